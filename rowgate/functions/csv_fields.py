@@ -18,6 +18,9 @@ from pyspark.sql.types import (
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# From narrow to wide. Each number type can hold the ones before it.
+INFERRED_TYPES = ["int", "bigint", "double", "date", "string"]
+
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 
@@ -58,7 +61,30 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     """Convert text to a type; the result is null unless both its form and its size fit."""
     if isinstance(data_type, StringType):
         return text
-    return F.when(text.rlike(rf"\A{_form(data_type)}\z"), text.try_cast(data_type))
+    return F.when(_written_as(text, data_type), text.try_cast(data_type))
+
+
+def narrowest_type(text: Column) -> Column:
+    """Return the place in ``INFERRED_TYPES`` of the first type that fits a non-null text."""
+    as_int, as_bigint, as_double, as_date, as_string = range(len(INFERRED_TYPES))
+    whole = text.try_cast(LongType())
+    number = (
+        F.when(text.contains("."), as_double)
+        .when(F.shiftright(whole, 31).isin(-1, 0), as_int)
+        .when(whole.isNotNull(), as_bigint)
+        .otherwise(as_double)
+    )
+    # Text that starts with neither a minus nor a digit needs no pattern matching.
+    return (
+        F.when(~text.between("-", ":"), as_string)
+        .when(_written_as(text, DoubleType()), number)
+        .when(typed_value(text, DateType()).isNotNull(), as_date)
+        .when(text.isNotNull(), as_string)
+    )
+
+
+def _written_as(text: Column, data_type: DataType) -> Column:
+    return text.rlike(rf"\A{_form(data_type)}\z")
 
 
 def _form(data_type: DataType) -> str:

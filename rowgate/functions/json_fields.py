@@ -1,17 +1,13 @@
 """Strict parsing of one JSON document.
 
-``from_json`` ignores text after the document and turns any value into a string on request. Here
-the whole text must be one object, and a value of the wrong type is null.
+``from_json`` ignores text after the document, turns any value into a string on request and takes
+many forms of time. Here the whole text must be one object, and a value of the wrong type is null.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    DataType,
-    DoubleType,
     LongType,
     MapType,
     StringType,
@@ -25,39 +21,34 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _ISO_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 _SEAL = "_seal"
 
+# The types that ``from_json`` is lenient about, and what they are parsed as instead.
+_STAND_INS = {StringType: VariantType(), TimestampNTZType: StringType()}
+
 
-def parse_sealed(text: Column, names: Sequence[str]) -> Column:
-    """Parse ``[text, seal]``, keeping the named fields untyped. Pass the result to ``unseal``.
+def parse_sealed(text: Column, schema: StructType) -> Column:
+    """Parse ``[text, seal]``. Pass the result to ``unseal``, and that to ``strict_field``.
 
     The parser reaches the seal, a hash of the text, only if the text is exactly one value.
     """
-    fields = [*(StructField(name, VariantType()) for name in names), StructField(_SEAL, LongType())]
+    fields = [StructField(f.name, _STAND_INS.get(type(f.dataType), f.dataType)) for f in schema]
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-    return F.from_json(sealed, ArrayType(StructType(fields)), _STANDARD_JSON)
+    return F.from_json(sealed, ArrayType(StructType(fields).add(_SEAL, LongType())), _STANDARD_JSON)
 
 
 def unseal(parsed: Column, text: Column) -> Column:
-    """Return the parsed fields if the whole text was one object, else null."""
+    """Return the parsed document if the whole text was one object, else null."""
     return F.when(F.get(parsed, 1)[_SEAL] == F.xxhash64(text), F.get(parsed, 0))
 
 
-def typed_field(value: Column, data_type: DataType) -> Column:
-    """Convert an untyped JSON value; the result is null unless it was written as that type."""
-    kind = F.schema_of_variant(value)
-    match data_type:
-        case LongType():
-            fits = kind == "BIGINT"
-        case DoubleType():
-            fits = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
+def strict_field(document: Column, field: StructField) -> Column:
+    """Return a document's field, or null unless it was written as the declared type."""
+    value = document[field.name]
+    match field.dataType:
         case StringType():
-            fits = kind == "STRING"
+            return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
         case TimestampNTZType():
-            value = value.try_cast("string")
-            fits = value.rlike(_ISO_TIMESTAMP)
+            return F.when(value.rlike(_ISO_TIMESTAMP), value.try_cast(field.dataType))
         case MapType():
-            entries = F.map_values(value.try_cast(MapType(StringType(), VariantType())))
-            fits = F.forall(entries, lambda one: typed_field(one, data_type.valueType).isNotNull())
-        case _:
-            raise ValueError(f"JSON fields of type {data_type.simpleString()} are not supported.")
-    return F.when(fits, value.try_cast(data_type))
+            return F.when(F.size(F.array_compact(F.map_values(value))) == F.size(value), value)
+    return value

@@ -20,22 +20,23 @@ def _words(df: DataFrame, column: str, *by: str) -> DataFrame:
     return df.where(F.isnotnull(column)).groupBy(word, *by).agg(F.bit_or(bit).alias("bits"))
 
 
-def _id_at(place: Column) -> Column:
-    return F.shiftleft("word", _WORD_SHIFT) + place
-
-
-def _ids_in(mask: Column) -> Column:
-    places = F.sequence(F.lit(0), F.lit(_LAST_BIT))
-    return F.transform(F.filter(places, lambda place: F.getbit(mask, place) == 1), _id_at)
+def _set_bits(words: DataFrame, mask: str) -> DataFrame:
+    """Return one row per set bit of a mask, with its ``place`` and the ``id`` it stands for."""
+    highest = F.length(F.bin(mask)) - 1
+    return (
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), highest)))
+        .where(F.getbit(mask, "place") == 1)
+        .withColumn("id", F.shiftleft("word", _WORD_SHIFT) + F.col("place"))
+    )
 
 
 def missing_ranges(df: DataFrame, column: str) -> DataFrame:
     """List the maximal ranges of integers that are absent between the least and greatest id."""
-    bits = F.col("bits")
-    starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    ends = bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))
-    runs = _words(df, column).select(
-        F.inline(F.arrays_zip(_ids_in(starts), _ids_in(ends))).alias("low", "high")
+    starts = F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1)))
+    onwards = F.bin(F.call_function("shiftrightunsigned", "bits", "place"))
+    run_length = F.length(F.substring_index(onwards, "0", -1))
+    runs = _set_bits(_words(df, column).withColumn("starts", starts), "starts").select(
+        F.col("id").alias("low"), (F.col("id") + (run_length - 1)).alias("high")
     )
     blocks = [*(F.shiftright("low", shift) for shift in _BLOCK_SHIFTS), F.lit(0).cast("long")]
     levels = (
@@ -56,11 +57,7 @@ def missing_ranges(df: DataFrame, column: str) -> DataFrame:
 def seen_in_earlier_period(df: DataFrame, column: str, period: str) -> DataFrame:
     """Return each distinct period and id, with ``seen`` if an earlier period has the id too."""
     earlier = Window.partitionBy("word").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
-    place = F.col("place")
-    return (
-        _words(df, column, period)
-        .withColumn("earlier", F.zeroifnull(F.bit_or("bits").over(earlier)))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_LAST_BIT))))
-        .where(F.getbit("bits", place) == 1)
-        .select(period, _id_at(place).alias(column), (F.getbit("earlier", place) == 1).alias("seen"))
+    known = F.zeroifnull(F.bit_or("bits").over(earlier))
+    return _set_bits(_words(df, column, period).withColumn("known", known), "bits").select(
+        period, F.col("id").alias(column), (F.getbit("known", "place") == 1).alias("seen")
     )

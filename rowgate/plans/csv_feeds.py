@@ -29,10 +29,16 @@ MALFORMED_LINES = "malformed_lines"
 
 
 class Columns(StrEnum):
-    """How the columns of a CSV file are recognized."""
+    """How the columns of a CSV file are recognized.
+
+    ``STANDARD`` wants exactly the declared header. ``BY_NAME`` takes the declared columns from
+    wherever a file has them, and ``BY_POSITION`` under any names, such as translated ones.
+    ``INFERRED`` keeps all columns, with the types that Spark infers.
+    """
 
     STANDARD = "standard"
     BY_NAME = "by-name"
+    BY_POSITION = "by-position"
     INFERRED = "inferred"
 
 
@@ -44,17 +50,17 @@ def csv_rules() -> list[Rule]:
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, columns: Columns = Columns.STANDARD
 ) -> DataFrame:
-    """Parse the CSV files under ``path`` once, and return their stored records.
-
-    ``STANDARD`` wants exactly the schema's header, ``BY_NAME`` takes the schema's columns from
-    wherever a file has them, and ``INFERRED`` keeps all columns, with types that Spark infers.
-    """
+    """Parse the CSV files under ``path`` once, and return their stored records."""
     if columns == Columns.INFERRED:
         well_formed = read_inferred(spark, path)
         return materialize(well_formed.withColumn(RAW_LINE, F.lit(None).cast("string")))
     with CsvFiles.open(read_text(spark.read, path)) as files:
-        parse = files.typed_by_name if columns == Columns.BY_NAME else files.typed
-        return materialize(parse(schema))
+        parsers = {
+            Columns.STANDARD: files.typed,
+            Columns.BY_NAME: files.typed_by_name,
+            Columns.BY_POSITION: files.typed_by_position,
+        }
+        return materialize(parsers[columns](schema))
 
 
 def read_customers(spark: SparkSession, path: str, columns: Columns = Columns.STANDARD) -> DataFrame:

@@ -55,11 +55,16 @@ def refresh(
 
 
 def refresh_without_repeats(
-    lake: Lake, sales: DataFrame, versions: DataFrame | None = None, limits: Limits = DEFAULT_LIMITS
+    lake: Lake,
+    sales: DataFrame,
+    versions: DataFrame | None = None,
+    rules: Sequence[Rule] | None = None,
+    limits: Limits = DEFAULT_LIMITS,
+    partition_by: str | None = None,
 ) -> Run:
     """Refresh, trusting the first valid delivery of each sale id and quarantining the others."""
     draft = start_refresh(lake)
-    by_rules = split_sales(sales)
+    by_rules = split_sales(sales, rules=rules)
     delivery_order = ["arrived_at", "source_file", *SALE_COLUMNS]
     firsts, repeats = split_repeats(by_rules.trusted, ["sale_id"], delivery_order)
     rejected = by_rules.quarantine.unionByName(repeats.withColumn(REASON, F.lit(REPEATED_ID)))
@@ -67,7 +72,7 @@ def refresh_without_repeats(
         layers = Layers(sales, firsts, rejected)
     else:
         layers = Layers(sales, enrich_sales(firsts, versions), rejected, before_join=firsts)
-    return close_run(draft, layers.append_to(draft), limits=limits)
+    return close_run(draft, layers.append_to(draft, partition_by), limits=limits)
 
 
 def replace_layers(lake: Lake, layers: Layers, partition_by: str | None = None) -> Run:

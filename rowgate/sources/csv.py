@@ -11,13 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from rowgate.functions.csv_fields import (
     BYTE_ORDER_MARK,
+    INFERRED_TYPES,
     clean_header_names,
     field_text,
     header_names,
+    narrowest_type,
     split_fields,
     typed_value,
 )
@@ -26,9 +28,6 @@ from rowgate.sources.scratch import cached
 
 RAW_LINE = "raw_line"
 
-# Tried in this order. Each number type can hold the ones before it.
-_INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), DateType(), StringType())
-
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read well-formed files that share a header, and let Spark infer the columns' types."""
@@ -93,15 +92,16 @@ class CsvFiles:
             headers = file_headers(lines, marked).withColumn("header", header).drop("marked")
             yield cls(lines.drop("bytes", "file_size"), measured(headers))
 
-    def typed(self, schema: StructType, header: str | None = None) -> DataFrame:
-        """Parse records by position. Those under any header but the expected one are malformed.
-
-        The expected header is the schema's names joined by commas, unless another is given.
-        """
-        expected = F.col("header") == (header or ",".join(schema.names))
-        records = self._records(_width=F.when(expected, len(schema)))
+    def typed(self, schema: StructType) -> DataFrame:
+        """Parse records. Those under any header but the schema's own names are malformed."""
+        standard = F.col("header") == ",".join(schema.names)
+        records = self._records(_width=F.when(standard, len(schema)))
         return _parse(records, schema, range(len(schema)))
 
+    def typed_by_position(self, schema: StructType) -> DataFrame:
+        """Parse records as the schema's columns in order, whatever the header calls them."""
+        return _parse(self._records(_width=F.lit(len(schema))), schema, range(len(schema)))
+
     def typed_by_name(self, schema: StructType) -> DataFrame:
         """Parse records by their file's cleaned header names. Columns a file lacks are null."""
         names = clean_header_names("header")
@@ -111,28 +111,22 @@ class CsvFiles:
 
     def inferred_types(self) -> DataFrame:
         """Return, per file and column, the narrowest type that fits all of its values."""
-        text, place = F.col("text"), ["source_file", "pos"]
-        kinds = [
-            F.when(typed_value(text, data_type).isNotNull(), number)
-            for number, data_type in enumerate(_INFERRED_TYPES)
-        ]
-        # Text that starts with anything but a sign or a digit needs no further test.
-        kind = F.when(text.between("-", ":"), F.coalesce(*kinds)).otherwise(kinds[-1])
+        place, fields = ["source_file", "pos"], F.col("_fields")
         seen = (
             self._records(_width=F.size(header_names("header")))
-            .select("source_file", "_width", "_fields", F.size("_fields").alias("_count"))
-            .select(
-                "source_file",
-                F.posexplode(F.when(F.col("_count") == F.col("_width"), F.col("_fields"))),
-            )
+            .select("source_file", F.posexplode(F.when(F.size(fields) == F.col("_width"), fields)))
             .select(*place, field_text(F.col("col")).alias("text"))
-            .select(*place, kind.alias("kind"))
+            .select(*place, narrowest_type(F.col("text")).alias("kind"))
             .groupBy(*place)
-            .agg(F.count("kind").alias("filled"), F.min("kind").alias("low"), F.max("kind").alias("high"))
+            .agg(
+                F.count("kind").alias("filled"),
+                F.min("kind").alias("low"),
+                F.max("kind").alias("high"),
+            )
         )
         low, high = F.col("low"), F.col("high")
-        compatible = (high <= _INFERRED_TYPES.index(DoubleType())) | (low == high)
-        type_name = F.get(F.lit([data_type.simpleString() for data_type in _INFERRED_TYPES]), high)
+        compatible = (high <= INFERRED_TYPES.index("double")) | (low == high)
+        type_name = F.get(F.lit(INFERRED_TYPES), high)
         columns = self.headers.select("source_file", F.posexplode(header_names("header")))
         return columns.join(seen, place, "left").select(
             "source_file",

@@ -22,7 +22,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.operators.joins import spread_join
+from rowgate.operators.joins import fits_broadcast, spread_join
 from rowgate.sources import files
 from rowgate.sources.scratch import scratch_folder
 
@@ -59,6 +59,11 @@ def partition_of(folder: str) -> str:
     return unquote(folder.partition("=")[2])
 
 
+def _laid_out(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Gather a partition's rows into few files, yet split a hot partition over many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 class Lake:
     """A set of tables and the logs of the runs that wrote them.
 
@@ -127,7 +132,9 @@ class Draft:
         self, rows: Mapping[str, DataFrame], partition_by: str | None = None
     ) -> dict[str, DataFrame]:
         """Add rows to the named tables, and return the added rows as read back from storage."""
-        return self._for_each(rows, lambda name: self._write(name, rows[name], partition_by))
+        return self._for_each(
+            rows, lambda name: self._write(name, _laid_out(rows[name], partition_by), partition_by)
+        )
 
     def upsert(
         self, rows: Mapping[str, DataFrame], keys: DataFrame, partition_by: str | None = None
@@ -139,13 +146,15 @@ class Draft:
         """
 
         def merge(name: str) -> DataFrame:
-            merged = rows[name]
+            merged = _laid_out(rows[name], partition_by)
             if touched := self._folders_holding(name, keys):
                 table = self.tables[name]
                 self.tables[name] = table.keeping(lambda folder: folder not in touched)
                 stored = table.keeping(lambda folder: folder in touched).scan(self._lake.spark)
-                others = spread_join(stored, keys, keys.columns, "left_anti", null_safe=True)
-                merged = others.unionByName(merged, allowMissingColumns=True)
+                kept = spread_join(stored, keys, keys.columns, "left_anti", null_safe=True)
+                # A broadcast join leaves stored rows in their layout, so they need no shuffle.
+                kept = kept if fits_broadcast(keys) else _laid_out(kept, partition_by)
+                merged = kept.unionByName(merged, allowMissingColumns=True)
             return self._write(name, merged, partition_by)
 
         self._for_each(rows, merge)
@@ -190,9 +199,8 @@ class Draft:
         write_id = f"run-{self._base['run_no'] + 1:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{location}/{write_id}"
         if partition_by:
-            # Rebalancing gives few files per partition, yet splits a hot one over many tasks.
             rows = rows.select(*rows.drop(partition_by).columns, partition_by)
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+            rows.write.partitionBy(partition_by).parquet(path)
             found = files.matching(spark, f"{path}/{partition_by}=*")
             folders = [f"{write_id}/{folder.rpartition('/')[2]}" for folder in found]
         else:

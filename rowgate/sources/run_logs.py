@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowgate.functions.json_fields import parse_sealed, typed_field, unseal
+from rowgate.functions.json_fields import parse_sealed, strict_field, unseal
 from rowgate.schemas import RUN_LOG
 
 COUNTS = ("input_rows", "trusted_rows", "quarantined_rows")
@@ -27,15 +28,15 @@ def parse_logs(logs: DataFrame, fields: Sequence[str] = OPTIONAL_FIELDS) -> Data
     A log is readable if its body is one JSON object with an ISO time and three counts that are
     not negative. A missing or wrongly typed value is null; nothing is recomputed.
     """
-    names = ["executed_at", *COUNTS, *fields]
+    schema = StructType([RUN_LOG[name] for name in ("executed_at", *COUNTS, *fields)])
     body, document = F.col("body"), F.col("_document")
-    values = (typed_field(document[name], RUN_LOG[name].dataType).alias(name) for name in names)
+    values = (strict_field(document, field).alias(field.name) for field in schema)
     readable = F.isnotnull("executed_at")
     for count in COUNTS:
         readable &= F.coalesce(F.col(count) >= 0, F.lit(False))
     # Later filters cannot be pushed through the generator, so each body is parsed only once.
     return (
-        logs.withColumn("_sealed", parse_sealed(body, names))
+        logs.withColumn("_sealed", parse_sealed(body, schema))
         .withColumn("_document", unseal(F.col("_sealed"), body))
         .select(*logs.columns, F.inline(F.array(F.struct(*values))))
         .withColumn("readable", readable)

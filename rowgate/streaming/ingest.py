@@ -26,6 +26,16 @@ from rowgate.streaming.batches import start_batches
 FILE_RUNS = "file_runs"
 HELD = "held"
 
+_CSV_COUNTS = (
+    "input_rows",
+    "malformed_rows",
+    "null_customer_rows",
+    "negative_total_rows",
+    "trusted_rows",
+    "unmatched_rows",
+    "quarantined_rows",
+)
+
 
 def start_ingest(
     lake: Lake, sales: DataFrame, read_versions: Callable[[], DataFrame], every: str | None = None
@@ -128,18 +138,17 @@ def _outcome_counts() -> list[Column]:
     ]
 
 
-def csv_file_report(file_runs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Report the logged CSV files by name, adding up the parts of a file that came in several."""
-    counts = (
-        "input_rows",
-        "malformed_rows",
-        "null_customer_rows",
-        "negative_total_rows",
-        "trusted_rows",
-        "unmatched_rows",
-        "quarantined_rows",
-    )
-    totals = file_runs.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in counts))
+def logged_csv_files(lake: Lake) -> DataFrame:
+    """Return the counts of each file that ``watch_csv_folder`` has processed, if there is any."""
+    if FILE_RUNS in lake.tables():
+        return lake.read(FILE_RUNS).select("source_file", *_CSV_COUNTS)
+    counts = (F.col("id").alias(name) for name in _CSV_COUNTS)
+    return lake.spark.range(0).select(F.lit("").alias("source_file"), *counts)
+
+
+def csv_file_report(files: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Grade ``logged_csv_files`` by name. Give several one name to grade them as one delivery."""
+    totals = files.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in _CSV_COUNTS))
     return with_grade(totals, limits).drop("quarantined_rows")
 
 
