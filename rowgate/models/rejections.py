@@ -60,8 +60,9 @@ def cluster_files(sales: DataFrame, clusters: int = DEFECT_CLUSTERS, seed: int =
     if files.isEmpty():
         return files.withColumn("cluster_no", F.lit(0))
     points = files.withColumn("features", array_to_vector(F.array(*defects)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    # The default solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_no")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def rejection_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

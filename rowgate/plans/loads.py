@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowgate.functions.periods import month_range
 from rowgate.operators.rules import REASON, Rule, not_null
 from rowgate.plans.layers import (
+    LAST_LOAD,
     MONTH,
     QUARANTINE,
     TRUSTED,
@@ -26,10 +27,20 @@ from rowgate.plans.sales import (
     standard_rules,
 )
 from rowgate.schemas import SALE_COLUMNS
-from rowgate.sources.lake import Lake
+from rowgate.sources.lake import Draft, Lake
 from rowgate.sources.tables import load
 
-LAST_LOAD = "last_load"
+
+def _latest_arrival(sales: DataFrame) -> str | None:
+    return sales.agg(F.max("arrived_at").cast("string")).first()[0]
+
+
+def _last_load(draft: Draft) -> tuple[int, str | None]:
+    """Return the number of loads so far, and the latest arrival that the layers hold."""
+    if last := draft.bookmarks.get(LAST_LOAD):
+        return last["load_no"], last["arrived_at"]
+    # A full refresh leaves no bookmark, so the first load after one looks at the stored rows.
+    return 0, _latest_arrival(both_layers(draft)) if TRUSTED in draft.tables else None
 
 
 def load_new_sales(
@@ -45,16 +56,15 @@ def load_new_sales(
     can be started again, and a repeated one finds nothing and returns ``None``.
     """
     draft = lake.draft()
-    last = draft.bookmarks.get(LAST_LOAD)
-    arrived_at = F.col("arrived_at")
+    loads, loaded_until = _last_load(draft)
     if until:
         sales, versions = sales.where(arrived_before(until)), versions.where(arrived_before(until))
-    if last:
-        sales = sales.where(arrived_at > F.lit(last["arrived_at"]).cast("timestamp_ntz"))
-    newest = sales.agg(F.max(arrived_at).cast("string")).first()[0]
+    if loaded_until:
+        sales = sales.where(F.col("arrived_at") > F.lit(loaded_until).cast("timestamp_ntz"))
+    newest = _latest_arrival(sales)
     if newest is None:
         return None
-    load_no = last["load_no"] + 1 if last else 1
+    load_no = loads + 1
     draft.bookmarks[LAST_LOAD] = {"load_no": load_no, "arrived_at": newest}
     layers = split_sales(sales.withColumn("load_no", F.lit(load_no)), versions)
     return close_load(draft, layers.append_to(draft, partition_by))

@@ -9,6 +9,7 @@ from rowgate.functions.grading import DEFAULT_LIMITS, Limits, percent
 from rowgate.operators.duplicates import split_repeats
 from rowgate.operators.rules import REASON, Rule
 from rowgate.plans.layers import (
+    LAST_LOAD,
     MONTH,
     QUARANTINE,
     TRUSTED,
@@ -37,6 +38,7 @@ def start_refresh(lake: Lake) -> Draft:
     """Start a run whose layers will take the place of the published ones."""
     draft = lake.draft()
     draft.clear(TRUSTED, QUARANTINE)
+    draft.bookmarks.pop(LAST_LOAD, None)
     return draft
 
 

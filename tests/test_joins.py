@@ -82,7 +82,7 @@ def test_followed_within_includes_both_ends(spark):
 def test_exactly_one_of_many_identical_rows_comes_first(facts):
     firsts, repeats = split_repeats(facts.drop("id"), ["key"], ["key"])
     assert tuples(firsts) == tuples(facts.select("key").distinct())
-    assert tuples(repeats.groupBy("key").count()) == [(None, ROWS // 3 - 1), (7, ROWS // 3 - 1)]
+    assert tuples(firsts.union(repeats)) == tuples(facts, "key")
 
 
 def test_current_versions_ignore_row_order_and_are_stable(spark, odd_dir):

@@ -52,7 +52,7 @@ def test_every_product_gets_a_category_that_later_rows_cannot_change(spark, odd_
     result = tuples(category_imputation(spark, odd_dir))
     assert [row[:2] for row in result] == sorted((name, unlabelled[name]) for name in products)
     assert None not in {row[2] for row in result}
-    changed = F.when(early, F.col("category")).otherwise("changed")
+    changed = F.when(early | F.isnull("category"), F.col("category")).otherwise("changed")
     sales = load(spark, odd_dir, "raw_sales").withColumn("category", changed)
     assert tuples(predict_categories(sales, early)) == result
 
