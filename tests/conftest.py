@@ -4,8 +4,7 @@ import pytest
 
 from rowgate.session import open_session
 from rowgate.sources.lake import Lake
-from tests.odd_tables import odd_tables
-from tests.support import settings, write_table
+from tests.support import settings, write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,20 +38,12 @@ def large_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
-    """Tables full of nulls, ties, copies and extreme values, each dealt over three files."""
-    folder = tmp_path_factory.mktemp("odd")
-    for name, rows in odd_tables().items():
-        for part in range(3):
-            write_table(folder, name, rows[part::3])
-    return str(folder)
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in odd_tables():
-        write_table(folder, name, [])
-    return str(folder)
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowgate.schemas import TABLES
 from rowgate.sources.lake import Draft
+from tests.odd_tables import odd_tables
 
 SCHEMAS = {name: to_arrow_schema(schema) for name, schema in TABLES.items()} | {
     "orders": pa.schema({"o_orderkey": pa.int64(), "o_custkey": pa.int64(), "o_totalprice": "f8"}),
@@ -83,6 +84,20 @@ def write_table(folder, name, rows):
     (table / "_next").rename(part)
 
 
+def write_odd_tables(folder, seed=0):
+    """Fill a data folder with nulls, ties, copies and extreme values, three files per table."""
+    for name, rows in odd_tables(seed).items():
+        for part in range(3):
+            write_table(folder, name, rows[part::3])
+    return str(folder)
+
+
+def write_empty_tables(folder):
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
 def run_sql(data_dir, statement):
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -117,7 +132,7 @@ def _order(row):
 def assert_same_rows(actual, expected):
     """Compare two results as multisets, allowing for rounding in floating-point values only."""
     if isinstance(expected, pa.Table):
-        actual = actual.toArrow()
+        actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
         assert actual.column_names == expected.column_names
         assert actual.schema.types == expected.schema.types
     actual, expected = tuples(actual), tuples(expected)
