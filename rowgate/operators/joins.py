@@ -101,7 +101,8 @@ def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[Dat
     The salt follows the input partition. That spreads even identical rows, and unlike a random
     salt it is the same when a lost task is run again.
     """
-    key_hash = F.xxhash64(*(F.col(key).try_cast(left.schema[key].dataType) for key in keys))
+    key_types = left.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key].dataType) for key in keys))
     hot = _salts_by_hot_key(left, key_hash)
     if not hot:
         return left, right

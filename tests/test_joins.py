@@ -43,6 +43,14 @@ def test_salted_join_equals_a_plain_one(facts, labels, how, null_safe):
     assert tuples(spread_join(facts, labels, ["key"], how, null_safe)) == tuples(expected)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_struct_with_a_required_field_can_be_a_salted_key(facts, labels):
+    key = F.struct(F.lit(1).alias("required"), "key")
+    left, right = facts.withColumn("key", key), labels.withColumn("key", key)
+    joined = spread_join(left, right, ["key"], "inner")
+    assert tuples(joined, "id", "label") == tuples(left.join(right, "key"), "id", "label")
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_identical_rows_of_a_hot_key_are_spread(spark, facts, labels):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
