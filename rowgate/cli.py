@@ -1,187 +1,110 @@
 """Check sales data, quarantine the bad rows and publish the rest."""
 
-import argparse
-import importlib
-import inspect
 import logging
-import pkgutil
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from rowgate import models, plans, streaming
-from rowgate.functions.grading import DEFAULT_LIMITS, Limits
+from rowgate.commands import STREAMS, Commands
+from rowgate.functions.grading import DEFAULT_LIMITS
 from rowgate.operators.checks import QualityError
-from rowgate.operators.rulebook import ACTIVE, in_stages, load_rules
-from rowgate.operators.rules import Rule
-from rowgate.plans.corrections import merge_corrections, reprocess_quarantine
-from rowgate.plans.csv_feeds import Columns, refresh_from_csv
-from rowgate.plans.customers import reenrich
-from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED
-from rowgate.plans.loads import backfill, load_new_sales
-from rowgate.plans.refresh import refresh, refresh_without_repeats
-from rowgate.session import open_session
-from rowgate.sources.catalog import register
-from rowgate.sources.lake import Lake
-from rowgate.sources.tables import load
-from rowgate.streaming.ingest import watch_csv_folder
+from rowgate.plans.csv_feeds import Columns
+from rowgate.queries import ready_made_queries
 
 logger = logging.getLogger("rowgate")
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Find every public function that takes a session and a data folder."""
-    found = {}
-    for package in (plans, streaming, models):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in functions:
-                takes_folder = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-                if takes_folder and not name.startswith("_"):
-                    found[name] = function
-    return found
-
-
-class Commands:
-    """One method per command. Its docstring is the command's help."""
-
-    def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self.spark = spark
-        self.args = args
-
-    def refresh(self) -> None:
-        """Rebuild both layers from CSV files, then check, grade and log the run."""
-        args = self.args
-        run = refresh_from_csv(
-            self.spark,
-            args.sales_path,
-            args.customers_path,
-            args.trusted_path,
-            args.quarantine_path,
-            args.logs_path,
-            columns=args.columns,
-            limits=self._limits(),
-            keep_last_good=args.keep_last_good,
-        )
-        run.raise_if_blocked()
-
-    def watch(self) -> None:
-        """Process each sales CSV file once as it lands in a folder."""
-        paths = self.args.sales_path, self.args.customers_path
-        watch_csv_folder(self._lake(), *paths, self.args.every, self._limits()).awaitTermination()
-
-    def publish(self) -> None:
-        """Rebuild both layers from typed tables, and publish them if their audit passes."""
-        job = refresh_without_repeats if self.args.quarantine_repeats else refresh
-        inputs = self._table("raw_sales"), self._versions()
-        job(self._lake(), *inputs, self._rules(), self._limits(), MONTH).raise_if_blocked()
-
-    def load(self) -> None:
-        """Append the sales that arrived since the last load."""
-        inputs = self._table("raw_sales"), self._versions()
-        if not load_new_sales(self._lake(), *inputs, self.args.until, MONTH):
-            logger.info("No sales have arrived since the last load")
-
-    def backfill(self) -> None:
-        """Rebuild a range of sale months, leaving the others untouched."""
-        months = self.args.first_month, self.args.last_month
-        backfill(self._lake(), self._table("raw_sales"), *months, self._rules(), self._versions())
-
-    def correct(self) -> None:
-        """Merge corrected sales into the layers."""
-        job = reprocess_quarantine if self.args.quarantine_only else merge_corrections
-        job(self._lake(), self._table("sale_corrections"), self._versions())
-
-    def reenrich(self) -> None:
-        """Bring the customer attributes of stored trusted sales up to date."""
-        reenrich(self._lake(), self._versions())
-
-    def register(self) -> None:
-        """Register the published layers in the catalog."""
-        register(self._lake(), self.args.database, TRUSTED, QUARANTINE)
-
-    def sql(self) -> None:
-        """Run a SQL query on the published tables, under names such as trusted."""
-        for name, table in self._lake().tables().items():
-            table.scan(self.spark).createOrReplaceTempView(name)
-        self._deliver(self.spark.sql(self.args.statement))
-
-    def query(self) -> None:
-        """Run a ready-made query on a folder of input tables."""
-        self._deliver(ready_made_queries()[self.args.name](self.spark, self.args.data_dir))
-
-    def _lake(self) -> Lake:
-        if self.args.lake:
-            return Lake(self.spark, self.args.lake)
-        return Lake(self.spark, self.args.logs_path, logs=self.args.logs_path)
-
-    def _limits(self) -> Limits:
-        return Limits(self.args.warning_rate, self.args.critical_rate, self.args.slow_seconds)
-
-    def _table(self, name: str) -> DataFrame:
-        return load(self.spark, self.args.data_dir, name)
-
-    def _versions(self) -> DataFrame:
-        return self._table("customer_versions")
-
-    def _rules(self) -> Sequence[Rule] | None:
-        if not self.args.configured_rules:
-            return None
-        book = load_rules(self._table("quality_rules"), self._table("raw_sales").schema)
-        return in_stages(book, ACTIVE)
-
-    def _deliver(self, result: DataFrame) -> None:
-        if self.args.output:
-            result.write.parquet(self.args.output)
-        else:
-            result.show(self.args.rows, truncate=60)
-
-
-def _parser() -> argparse.ArgumentParser:
-    feeds, lake, data, rules, limits, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+def _feeds(parser: ArgumentParser) -> None:
+    parser.add_argument("--sales-path", required=True, help="CSV file or folder of sales")
+    parser.add_argument("--customers-path", required=True, help="CSV file or folder of customers")
+
+
+def _columns(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--columns",
+        type=Columns,
+        choices=Columns,
+        default=Columns.STANDARD,
+        help="how a file's columns are recognized (default: %(default)s)",
     )
-    feeds.add_argument("--sales-path", required=True, help="CSV file or folder of sales")
-    feeds.add_argument("--customers-path", required=True, help="CSV file or folder of customers")
-    either = lake.add_mutually_exclusive_group(required=True)
+
+
+def _lake(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
     either.add_argument("--lake", help="folder of the layers and their logs")
     either.add_argument("--logs-path", help="log folder that was given to refresh")
-    data.add_argument("--data-dir", required=True, help="folder of the input tables")
-    rules.add_argument("--configured-rules", action="store_true", help="apply the rule table")
+
+
+def _data(parser: ArgumentParser) -> None:
+    parser.add_argument("--data-dir", required=True, help="folder of the input tables")
+
+
+def _rules(parser: ArgumentParser) -> None:
+    parser.add_argument("--configured-rules", action="store_true", help="apply the rule table")
+
+
+def _limits(parser: ArgumentParser) -> None:
     for name, default in vars(DEFAULT_LIMITS).items():
         flag = f"--{name.replace('_', '-')}"
-        limits.add_argument(flag, type=float, default=default, help="default: %(default)s")
-    output.add_argument("--output", help="new folder to write the result to, as Parquet")
-    output.add_argument("--rows", type=int, default=40, help="rows to show without --output")
+        parser.add_argument(flag, type=float, default=default, help="default: %(default)s")
+
+
+def _batches(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", help='keep running at an interval such as "1 minute"')
+    parser.add_argument("--batch-bytes", type=int, help="input to take in one batch (default: all)")
+
+
+def _rows(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=40, help="rows to show (default: %(default)s)")
 
-    parser = argparse.ArgumentParser("rowgate", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+def _output(parser: ArgumentParser) -> None:
+    _rows(parser)
+    parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("rowgate", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def command(name: str, *option_sets: Callable[[ArgumentParser], None]) -> ArgumentParser:
         summary = getattr(Commands, name).__doc__
-        return commands.add_parser(name, parents=parents, help=summary, description=summary)
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        for add_options in option_sets:
+            add_options(subparser)
+        return subparser
 
-    csv_refresh = command("refresh", feeds, limits)
+    refresh = command("refresh", _feeds, _columns, _limits)
     for name in ("trusted", "quarantine", "logs"):
-        csv_refresh.add_argument(f"--{name}-path", required=True)
-    csv_refresh.add_argument("--columns", type=Columns, choices=Columns, default=Columns.STANDARD)
-    csv_refresh.add_argument("--keep-last-good", action="store_true", help="publish no blocked run")
-    watch = command("watch", feeds, lake, limits)
-    watch.add_argument("--every", help='keep running at an interval such as "1 minute"')
-    publish = command("publish", data, lake, rules, limits)
+        refresh.add_argument(f"--{name}-path", required=True, help="output folder")
+    refresh.add_argument("--keep-last-good", action="store_true", help="publish no blocked run")
+    command("inspect", _feeds, _columns, _rows)
+    command("watch", _feeds, _lake, _batches, _limits)
+
+    publish = command("publish", _data, _lake, _rules, _limits)
     publish.add_argument("--quarantine-repeats", action="store_true", help="reject repeated ids")
-    command("load", data, lake).add_argument("--until", type=datetime.fromisoformat)
-    months = command("backfill", data, lake, rules)
+    load = command("load", _data, _lake, _rules)
+    load.add_argument("--until", type=datetime.fromisoformat, help="load only earlier arrivals")
+    backfill = command("backfill", _data, _lake, _rules)
     for name in ("first", "last"):
-        months.add_argument(f"--{name}-month", required=True, metavar="yyyy-MM")
-    correct = command("correct", data, lake)
+        backfill.add_argument(f"--{name}-month", required=True, metavar="yyyy-MM")
+    correct = command("correct", _data, _lake, _rules)
     correct.add_argument("--quarantine-only", action="store_true", help="change no trusted sale")
-    command("reenrich", data, lake)
-    command("register", lake).add_argument("--database", required=True)
-    command("sql", lake, output).add_argument("statement")
-    query = command("query", data, output)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    command("reenrich", _data, _lake)
+    command("customers", _data, _lake)
+    command("stream", _data, _lake, _batches, _limits).add_argument("name", choices=STREAMS)
+
+    command("report", _lake, _output).add_argument("by", nargs="+", help="columns to group by")
+    command("history", _lake, _output)
+    command("sql", _lake, _output).add_argument("statement")
+    command("register", _lake).add_argument("--database", required=True)
+    command("compact", _lake)
+    unused = command("unused", _lake)
+    unused.add_argument("--keep-runs", type=int, default=10, help="default: %(default)s")
+
+    query_name = {"choices": ready_made_queries(), "metavar": "name"}
+    command("query", _data, _output).add_argument("name", **query_name)
+    command("queries").add_argument("name", nargs="?", **query_name)
     return parser
 
 
@@ -191,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        getattr(Commands(open_session(), args), args.command)()
+        getattr(Commands(args), args.command)()
     except QualityError as error:
         logger.error("%s", error)
         return 1

@@ -35,6 +35,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(F.try_multiply(part, F.lit(100.0)), whole), F.lit(0.0))
 
 
+def rejection_rate() -> Column:
+    """Return ``quarantined_rows`` as a percentage of ``input_rows``."""
+    return percent("quarantined_rows", "input_rows")
+
+
 def grade(rate: Column, limits: Limits = DEFAULT_LIMITS, failed: Column | None = None) -> Column:
     """Return the status for a rejection rate. A ``failed`` check outranks any rate."""
     by_rate = (

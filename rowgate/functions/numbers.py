@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
-def log_band(value: Column | str, bands_per_e_fold: float) -> Column:
+def log_band(column: str, bands_per_e_fold: float) -> Column:
     """Cut numbers into bands of equal relative width. A greater number is never in a lower band."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(F.try_add(value, F.lit(0.0)))) * bands_per_e_fold)
+    size = F.abs(F.col(column).cast("double"))
+    return F.floor(F.signum(column) * F.log1p(size) * bands_per_e_fold)
 
 
 def to_units(amount: Column, decimal: DecimalType) -> Column:

@@ -58,31 +58,41 @@ def _customer_surprise(spend: Column) -> Column:
     """Compare a sale's log total with the customer's other sales, leaving the sale itself out."""
     others = F.col("history.sales") - 1
     mean = F.try_divide(F.col("history.total") - spend, others)
-    scatter = F.greatest(F.col("history.squares") - spend * spend - others * mean * mean, F.lit(0.0))
+    squares = F.col("history.squares") - spend * spend
+    scatter = F.greatest(squares - others * mean * mean, F.lit(0.0))
     variance = (scatter + _PRIOR_SALES * _PRIOR_VARIANCE) / (others + _PRIOR_SALES)
     return F.zeroifnull((spend - mean) ** 2 / (2 * variance * (1 + F.try_divide(F.lit(1), others))))
 
 
 def score_sales(sales: DataFrame) -> DataFrame:
-    """Add a ``<signal>_surprise`` per signal, their sum ``anomaly_score``, and the ``main_signal``."""
+    """Add each ``<signal>_surprise``, their sum ``anomaly_score``, and the ``main_signal``."""
     spend = F.log1p(F.abs("total_amount"))
     history = F.struct(
-        F.count(spend).alias("sales"), F.sum(spend).alias("total"), F.sum(spend * spend).alias("squares")
+        F.count(spend).alias("sales"),
+        F.sum(spend).alias("total"),
+        F.sum(spend * spend).alias("squares"),
     )
     customers = sales.groupBy("customer_id").agg(history.alias("history"))
-    with_history = spread_join(sales, customers, ["customer_id"], "left").withColumns(
-        {"customer_surprise": _customer_surprise(spend), "cell": _cell()}
-    )
+    cells = measured(_product_surprises(sales))
+    by_product = spread_join(sales.withColumn("cell", _cell()), cells, ["cell"], "left")
+    with_history = spread_join(by_product, customers, ["customer_id"], "left")
+
     surprises = {signal: F.col(f"{signal}_surprise") for signal in SIGNALS}
     largest = F.greatest(*surprises.values())
-    return spread_join(with_history, measured(_product_surprises(sales)), ["cell"], "inner").select(
+    main_signal = F.coalesce(*(F.when(value == largest, name) for name, value in surprises.items()))
+    return with_history.withColumn("customer_surprise", _customer_surprise(spend)).select(
         *sales.columns,
         *surprises.values(),
         sum(surprises.values(), F.lit(0.0)).alias("anomaly_score"),
-        F.coalesce(*(F.when(value == largest, s) for s, value in surprises.items())).alias("main_signal"),
+        main_signal.alias("main_signal"),
     )
 
 
 def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every valid sale against the other sales of its product and of its customer."""
-    return score_sales(valid_sales(load(spark, data_dir, "raw_sales")).drop("category", "status", "arrived_at"))
+    """Score every valid sale against the other sales of its product and of its customer.
+
+    A higher ``anomaly_score`` is more unusual, and ``main_signal`` says in what: ``price``,
+    ``quantity``, ``payment``, the ``arithmetic`` of its total, or the ``customer``'s spending.
+    """
+    sales = valid_sales(load(spark, data_dir, "raw_sales"))
+    return score_sales(sales.drop("category", "status", "arrived_at"))

@@ -33,7 +33,10 @@ def predict_categories(sales: DataFrame, in_training: Column) -> DataFrame:
         .withColumnRenamed("label", "category")
         .withColumn("rows", F.when(F.isnotnull("category"), F.col("rows")).otherwise(0))
         .groupBy("product")
-        .agg(F.sum("unlabelled_rows").alias("unlabelled_rows"), _best_category("rows").alias("category"))
+        .agg(
+            F.sum("unlabelled_rows").alias("unlabelled_rows"),
+            _best_category("rows").alias("category"),
+        )
     )
     labelled, unlabelled = counts.where(F.isnotnull("category")), counts.where(F.isnull("category"))
     word = F.explode(words("product")).alias("word")
@@ -64,5 +67,9 @@ def predict_categories(sales: DataFrame, in_training: Column) -> DataFrame:
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every product's category from the sales that arrived before the last quarter."""
+    """Suggest a category for every product from its text, to place sales that come without one.
+
+    Only sales that arrived before October are learned from. One row per product, with the number of
+    its rows that lack a category.
+    """
     return predict_categories(load(spark, data_dir, "raw_sales"), arrived_before(LAST_QUARTER))

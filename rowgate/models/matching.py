@@ -32,6 +32,8 @@ FIRST_GUESS = {
 _ITERATIONS = 50
 _SMOOTHING = 0.5
 
+# One field with its level of agreement, and a pair's levels in all three fields.
+Outcome = tuple[str, str]
 Pattern = tuple[str | None, str | None, str | None]
 
 
@@ -109,39 +111,56 @@ def pairs_by_place(people: DataFrame) -> dict[str, float]:
 def match_probabilities(
     counts: Mapping[Pattern, int], by_place: Mapping[str, float]
 ) -> dict[Pattern, float]:
-    """Learn the probability of a match for each pattern, of which there are at most 48.
-
-    Agreement by chance is measured against all the pairs in which the candidate search would
-    have noticed it: those in one place for a close name, and all possible pairs otherwise.
-    """
+    """Learn the probability of a match for each pattern, of which there are at most 48."""
     all_pairs = max(sum(by_place.values()), sum(counts.values())) + 1
-    searched = {("name", "close"): by_place["same"] + 1}
-    shares = {(field, level): share for field in FIRST_GUESS for level, share in FIRST_GUESS[field].items()}
-    known = {p: [key for key in zip(FIRST_GUESS, p) if key[1] is not None] for p in counts}
-    probability = {p: 0.9 if sum(level == "same" for level in p) > 1 else 0.1 for p in counts}
+    probability = {pattern: 0.9 if pattern.count("same") > 1 else 0.1 for pattern in counts}
     for _ in range(_ITERATIONS):
-        matched, unmatched = Counter(shares), Counter()
-        for pattern, pairs in counts.items():
-            for key in known[pattern]:
-                matched[key] += pairs * probability[pattern]
-                unmatched[key] += pairs * (1 - probability[pattern])
-        evidence = {}
-        for field, level in shares:
-            if field == "place":
-                chance = (by_place[level] + _SMOOTHING) / all_pairs
-            elif level == "different":
-                chance = 1.0
-            else:
-                chance = (unmatched[field, level] + _SMOOTHING) / searched.get((field, level), all_pairs)
-            compared = sum(matched[field, other] for other in FIRST_GUESS[field])
-            evidence[field, level] = matched[field, level] / compared / min(chance, 1.0)
+        evidence = _evidence(counts, probability, by_place, all_pairs)
         matches = sum(pairs * probability[pattern] for pattern, pairs in counts.items())
+        prior_odds = matches / (all_pairs - matches)
         for pattern in counts:
-            odds = matches / (all_pairs - matches) * math.prod(evidence[key] for key in known[pattern])
+            odds = prior_odds * math.prod(evidence[outcome] for outcome in _outcomes(pattern))
             probability[pattern] = odds / (1 + odds)
     return probability
 
 
+def _outcomes(pattern: Pattern) -> list[Outcome]:
+    return [(field, level) for field, level in zip(FIRST_GUESS, pattern) if level is not None]
+
+
+def _evidence(
+    counts: Mapping[Pattern, int],
+    probability: Mapping[Pattern, float],
+    by_place: Mapping[str, float],
+    all_pairs: float,
+) -> dict[Outcome, float]:
+    """Return how much likelier each outcome of a comparison is in a match than by chance.
+
+    Agreement by chance is measured against all the pairs in which the candidate search would
+    have noticed it: those in one place for a close name, and all possible pairs otherwise.
+    """
+    matched = {field: Counter(shares) for field, shares in FIRST_GUESS.items()}
+    unmatched = Counter()
+    for pattern, pairs in counts.items():
+        for field, level in _outcomes(pattern):
+            matched[field][level] += pairs * probability[pattern]
+            unmatched[field, level] += pairs * (1 - probability[pattern])
+
+    def chance(field: str, level: str) -> float:
+        if field == "place":
+            return (by_place[level] + _SMOOTHING) / all_pairs
+        if level == "different":
+            return 1.0
+        searched = by_place["same"] + 1 if (field, level) == ("name", "close") else all_pairs
+        return min((unmatched[field, level] + _SMOOTHING) / searched, 1.0)
+
+    return {
+        (field, level): pairs / levels.total() / chance(field, level)
+        for field, levels in matched.items()
+        for level, pairs in levels.items()
+    }
+
+
 def master_customers(versions: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Give each customer id its master record.
 
@@ -168,7 +187,8 @@ def master_customers(versions: DataFrame, threshold: float = MATCH_THRESHOLD) ->
         .groupBy("customer_id")
         .agg(F.max("probability").alias("match_probability"))
     )
-    members = materialize(connected_groups(people, "customer_id", links).join(best, "customer_id", "left"))
+    groups = connected_groups(people, "customer_id", links)
+    members = materialize(groups.join(best, "customer_id", "left"))
     return spread_join(members, _master_records(members), ["group_id"], "inner").select(
         "customer_id",
         F.col("group_id").alias("master_id"),
@@ -196,5 +216,8 @@ def _master_records(members: DataFrame) -> DataFrame:
 
 
 def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which customers are probably the same person, and give each id its master record."""
+    """Learn which customers are probably the same person, and give each id its master record.
+
+    One row per id. Ids are merged at a match probability of 0.9, under the least of them.
+    """
     return master_customers(load(spark, data_dir, "customer_versions"))

@@ -17,6 +17,7 @@ DEFECT_CLUSTERS = 5
 
 _TRAITS = ["category", "payment_method", "status", "quantity_band", "price_band"]
 _HASHED_FEATURES = 2**12
+_PENALTY = 0.01
 
 
 def _with_bands(sales: DataFrame) -> DataFrame:
@@ -39,12 +40,16 @@ def score_rejection_risk(training: DataFrame, sales: DataFrame) -> DataFrame:
         return sales.withColumn("risk", F.lit(base_rate or 0.0))
 
     hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=_TRAITS, categoricalCols=_TRAITS, outputCol="features"
+        numFeatures=_HASHED_FEATURES,
+        inputCols=_TRAITS,
+        categoricalCols=_TRAITS,
+        outputCol="features",
     )
-    regression = LogisticRegression(weightCol="count", regParam=3e-4, standardization=False, tol=1e-5)
+    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-5)
     model = regression.fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(_with_bands(sales)))
-    return scored.select(*sales.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
+    risk = F.round(vector_to_array("probability")[1], 6)
+    return scored.select(*sales.columns, risk.alias("risk"))
 
 
 def cluster_files(sales: DataFrame, clusters: int = DEFECT_CLUSTERS, seed: int = 0) -> DataFrame:
@@ -66,7 +71,10 @@ def cluster_files(sales: DataFrame, clusters: int = DEFECT_CLUSTERS, seed: int =
 
 
 def rejection_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from earlier sales which kinds are rejected, and score those of the last quarter."""
+    """Score the sales from October on by how often sales like them were rejected before.
+
+    One row per sale, with its ``risk`` from 0 to 1 beside whether it really was ``rejected``.
+    """
     sales = classify_sales(load(spark, data_dir, "raw_sales"))
     sales, early = sales.withColumn("rejected", F.isnotnull(REASON)), arrived_before(LAST_QUARTER)
     scored = score_rejection_risk(sales.where(early), sales.where(~early))
@@ -74,5 +82,8 @@ def rejection_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_defect_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the delivered files by their defects, so that a common cause is handled once."""
+    """Sort the delivered files into five kinds by their defects, so a shared cause is fixed once.
+
+    One row per file, with its four shares of defective rows and its ``cluster_no``.
+    """
     return cluster_files(load(spark, data_dir, "raw_sales"))

@@ -68,10 +68,18 @@ def fit_daily_volume(sales: DataFrame) -> DataFrame:
 
 
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each job's fixed overhead from its cost per row."""
+    """Separate each job's fixed overhead from its cost per row, for capacity planning.
+
+    One row per job, with its least-squares line and the duration that it predicts for twice the
+    largest input so far.
+    """
     return fit_durations(load(spark, data_dir, "run_logs"))
 
 
 def daily_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how many sales arrive per day, and flag days with missing or doubled deliveries."""
+    """Compare each day's arrivals with what its weekday and the trend lead one to expect.
+
+    One row per calendar day, empty ones too. Its ``finding`` is ``low`` under half of the expected
+    rows, ``high`` over twice as many, and otherwise ``normal``.
+    """
     return fit_daily_volume(load(spark, data_dir, "raw_sales"))

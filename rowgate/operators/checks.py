@@ -40,7 +40,9 @@ def check_unique(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return duplicate_keys(df, keys).agg(*_outcome(F.lit(name), F.count("*")))
 
 
-def check_known(name: str, df: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
+def check_known(
+    name: str, df: DataFrame, key: str, parents: DataFrame, parent_key: str
+) -> DataFrame:
     """Count the rows whose non-null key is missing from another table."""
     used = df.where(F.isnotnull(key)).groupBy(F.col(key).alias("key")).count()
     orphans = used.join(parents.select(F.col(parent_key).alias("key")), "key", "left_anti")
@@ -55,6 +57,7 @@ def check_row_count(name: str, source: DataFrame, *outputs: DataFrame) -> DataFr
 
 
 def all_checks(*checks: DataFrame) -> DataFrame:
+    """Combine checks into one query."""
     return reduce(DataFrame.unionByName, checks)
 
 

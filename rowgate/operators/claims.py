@@ -61,6 +61,8 @@ def _contested(claims: DataFrame) -> DataFrame:
 
 
 def _finish_in_task(claims: DataFrame) -> DataFrame:
+    """Play out the turns of open claims that have been counted and found few."""
+
     def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = set()
         for batch in batches:

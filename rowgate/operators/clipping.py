@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.numbers import from_units, to_units
@@ -39,7 +39,7 @@ def clipped_limits(
     kept_range = _kept_range(sigmas)
     large = (
         histogram.groupBy(key)
-        .agg(F.count("*").alias("values"), F.min("units").alias("low"), F.max("units").alias("high"))
+        .agg(F.count("*").alias("values"), *_extremes())
         .where(F.col("values") > task_values)
         .select(key, "low", "high", F.lit(0).alias("passes"))
     )
@@ -68,7 +68,13 @@ def clipped_limits(
     )
 
 
+def _extremes() -> list[Column]:
+    return [F.min("units").alias("low"), F.max("units").alias("high")]
+
+
 def _kept_range(sigmas: int) -> KeptRange:
+    """Return a closure, which reaches executors without this package being installed there."""
+
     def kept_range(rows: int, total: int, squares: int) -> tuple[int, int]:
         """Return the least and greatest integer within ``sigmas`` sample deviations of the mean."""
         reach = math.isqrt(sigmas**2 * rows * (rows * squares - total**2) // max(rows - 1, 1))
@@ -78,6 +84,8 @@ def _kept_range(sigmas: int) -> KeptRange:
 
 
 def _clip_in_tasks(histogram: DataFrame, key: str, kept_range: KeptRange) -> DataFrame:
+    """Clip keys with few values. With running sums, a pass costs two binary searches."""
+
     def clip(values: list[int], counts: list[int]) -> tuple[int, int, int]:
         sums = [
             [0, *itertools.accumulate(rows * value**power for value, rows in zip(values, counts))]
@@ -106,6 +114,8 @@ def _clip_in_tasks(histogram: DataFrame, key: str, kept_range: KeptRange) -> Dat
 def _clip_by_aggregation(
     histogram: DataFrame, limits: DataFrame, key: str, kept_range: KeptRange
 ) -> DataFrame:
+    """Narrow the ``limits`` of large keys pass by pass, until none of them moves."""
+
     @F.pandas_udf("low long, high long")
     def narrowed(moments: pd.DataFrame) -> pd.DataFrame:
         ranges = []
@@ -119,7 +129,7 @@ def _clip_by_aggregation(
     upper, lower = F.expr(f"units div {_PART}"), units % _PART
     terms = (F.lit(1), units, upper * upper, upper * lower, lower * lower)
     sums = [F.sum(term.cast("decimal(19,0)") * F.col("rows")) for term in terms]
-    extremes = [F.min(units).alias("low"), F.max(units).alias("high")]
+    extremes = _extremes()
     moved = F.col("kept") != F.col("extremes")
     while True:
         limits = materialize(

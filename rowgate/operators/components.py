@@ -31,9 +31,11 @@ def connected_groups(
     for earlier in reversed(steps):
         names = materialize(_renamed(earlier, "name", names))
 
-    groups = names.groupBy("name").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    groups = names.groupBy("name").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
     members = spread_join(names, groups, ["name"], "inner").select(
-        F.col("node").alias(key), F.col("least").alias("group_id"), F.col("size").alias("group_size")
+        F.col("node").alias(key), "group_id", "group_size"
     )
     return ids.join(members, key, "left").withColumns(
         {"group_id": F.coalesce("group_id", key), "group_size": F.coalesce("group_size", F.lit(1))}
@@ -47,7 +49,10 @@ def _tidy(links: DataFrame) -> DataFrame:
 
 def _random_neighbours(links: DataFrame, step: int) -> DataFrame:
     """Name each node after the one with the least hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("name")) for end in "ab"]
+    ends = [
+        F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("name"))
+        for end in ("a", "b")
+    ]
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
         .groupBy("node")
@@ -62,6 +67,8 @@ def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
 
 
 def _finish_in_task(links: DataFrame) -> DataFrame:
+    """Name the nodes of a contracted graph whose links have been counted and found few."""
+
     def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parent: dict[int, int] = {}
 

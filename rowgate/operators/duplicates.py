@@ -14,6 +14,32 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def rows_of_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs more than once. Finding those keys shuffles nothing else."""
+    repeated = measured(duplicate_keys(df, keys).select(*keys))
+    return spread_join(df, repeated, keys, "left_semi", null_safe=True)
+
+
+def conflicting_keys(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """List the keys whose rows disagree in any of the columns. Nulls are equal.
+
+    Each comes with its ``row_count``, the ``version_count`` of its distinct rows, and the names of
+    the ``differing_columns``, joined by commas.
+    """
+    versions = df.groupBy(*keys, *columns).agg(F.count("*").alias("_rows"))
+    # Inside a struct a null is a value like any other.
+    differing = (F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in columns)
+    return (
+        versions.groupBy(*keys)
+        .agg(
+            F.sum("_rows").alias("row_count"),
+            F.count("*").alias("version_count"),
+            F.concat_ws(",", *differing).alias("differing_columns"),
+        )
+        .where(F.col("version_count") > 1)
+    )
+
+
 def split_repeats(
     df: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,14 +1,14 @@
 """How much was rejected and why, and whether a stored split can be trusted."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.grading import DEFAULT_LIMITS, Limits, grade, percent
+from rowgate.functions.grading import DEFAULT_LIMITS, Limits, grade, rejection_rate
 from rowgate.operators.duplicates import duplicate_keys
 from rowgate.operators.rules import REASON
+from rowgate.operators.stacking import as_one_row
 
 
 def layer_counts() -> list[Column]:
@@ -24,7 +24,7 @@ def with_grade(
     counts: DataFrame, limits: Limits = DEFAULT_LIMITS, failed: Column | None = None
 ) -> DataFrame:
     """Add ``rejection_rate`` and ``status`` to a table of ``layer_counts``."""
-    rated = counts.withColumn("rejection_rate", percent("quarantined_rows", "input_rows"))
+    rated = counts.withColumn("rejection_rate", rejection_rate())
     return rated.withColumn("status", grade(F.col("rejection_rate"), limits, failed))
 
 
@@ -36,10 +36,10 @@ def reason_counts(classified: DataFrame) -> DataFrame:
 
 def rank_reasons(classified: DataFrame) -> DataFrame:
     """Number the reasons from the most frequent down; ties go by name."""
-    ranking = F.sort_array(F.collect_list(F.struct(-F.col("rejected_rows"), REASON, "rejected_rows")))
+    entry = F.struct(-F.col("rejected_rows"), REASON, "rejected_rows")
     return (
         reason_counts(classified)
-        .agg(ranking.alias("ranking"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
         .select(F.posexplode("ranking"))
         .select(f"col.{REASON}", "col.rejected_rows", (F.col("pos") + 1).alias("reason_rank"))
         .orderBy("reason_rank")
@@ -88,13 +88,12 @@ def audit_split(
         measures.append(duplicate_keys(trusted, unique).agg(F.count("*").alias("repeated_keys")))
         violations["repeated_keys"] = F.col("repeated_keys")
 
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), measures)
-    figures = stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
-    audit = figures.select(
+    by_name = F.map_from_arrays(F.lit(list(violations)), F.array(*violations.values()))
+    audit = as_one_row(*measures).select(
         "input_rows",
         "trusted_rows",
         "quarantined_rows",
         "rejections_by_reason",
-        F.map_from_arrays(F.lit(list(violations)), F.array(*violations.values())).alias("violations"),
+        by_name.alias("violations"),
     )
     return with_grade(audit, limits, F.exists(F.map_values("violations"), lambda n: n != 0))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 _WORD_SHIFT = 6
 _LAST_BIT = 63
-# Each level joins up the blocks of the one before, at most 2**21 of them in one window.
-_BLOCK_SHIFTS = (0, 21, 42, 63)
+# Each level joins up the blocks of the one before, at most 2**16 of them in one window.
+_BLOCK_SHIFTS = (0, 16, 32, 48)
 
 
 def _words(df: DataFrame, column: str, *by: str) -> DataFrame:
@@ -31,7 +31,11 @@ def _set_bits(words: DataFrame, mask: str) -> DataFrame:
 
 
 def missing_ranges(df: DataFrame, column: str) -> DataFrame:
-    """List the maximal ranges of integers that are absent between the least and greatest id."""
+    """List the maximal ranges of integers that are absent between the least and greatest id.
+
+    A gap lies between two runs of ids in one block, or between two blocks in a larger one. So
+    comparing neighbours at each level finds all gaps, and the ids are never sorted as a whole.
+    """
     starts = F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1)))
     onwards = F.bin(F.call_function("shiftrightunsigned", "bits", "place"))
     run_length = F.length(F.substring_index(onwards, "0", -1))

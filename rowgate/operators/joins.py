@@ -118,7 +118,7 @@ def _salts_by_hot_key(df: DataFrame, key_hash: Column) -> dict[int, int]:
     """Estimate from a sample how many salts each hot key needs. No result depends on this."""
     counts = (
         df.select(key_hash.alias("key"))
-        .sample(_SAMPLE_FRACTION, seed=0)
+        .sample(fraction=_SAMPLE_FRACTION, seed=0)
         .rollup("key")
         .count()
         .orderBy(F.desc("count"))

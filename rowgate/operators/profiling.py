@@ -1,36 +1,30 @@
 """Summaries that show what a table holds."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.grading import percent
 from rowgate.functions.text import spelling_key
-from rowgate.operators.joins import spread_join
+from rowgate.operators.joins import measured, spread_join
+from rowgate.operators.stacking import stack
 from rowgate.sources.scratch import materialize
 
 
-def count_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Return the ``row_count`` of each named ``stage``."""
-    counts = (
-        df.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
-        for stage, df in stages.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
-
-
 def missing_values(df: DataFrame) -> DataFrame:
     """Count the nulls and the blank strings of every column, in one pass."""
+    blanks = {
+        name: F.trim(name) == "" if kind == "string" else F.lit(False) for name, kind in df.dtypes
+    }
     per_column = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(name)).alias("null_rows"),
-            F.count_if(F.trim(name) == "" if kind == "string" else F.lit(False)).alias("blank_rows"),
+            F.count_if(blank).alias("blank_rows"),
         )
-        for name, kind in df.dtypes
+        for name, blank in blanks.items()
     )
     return (
         df.agg(F.array(*per_column).alias("columns"))
@@ -80,7 +74,7 @@ def value_profile(df: DataFrame) -> DataFrame:
         for names in names_by_type.values()
     )
     columns = df.sparkSession.range(1).select(F.explode(F.lit(df.columns)).alias("column_name"))
-    profile = columns.join(reduce(DataFrame.unionByName, profiles), "column_name", "left")
+    profile = columns.join(stack(*profiles), "column_name", "left")
     return profile.fillna(0, ["distinct_values", "top_rows"])
 
 
@@ -110,7 +104,7 @@ def monthly_drift(df: DataFrame, month: Column, columns: Sequence[str]) -> DataF
 
     ``drift`` is the total variation distance, from 0 for the same mix to 1 for no shared value.
     """
-    counts = (
+    counts = measured(
         df.select(month.alias("month"), *columns)
         .unpivot("month", list(columns), "column_name", "value")
         .groupBy("column_name", "month", "value")

@@ -20,18 +20,19 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int
     def wait_for_next(waited: Column, copy: Column) -> Column:
         return waited - F.log(uniform(F.xxhash64("_hash", copy))) / (copies - copy + 1)
 
+    waited = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), wait_for_next)
     quickest = Window.partitionBy(*strata).orderBy("_waited", *df.drop(*strata).columns)
     drawn = (
         df.groupBy(*df.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_hash", row_hash(df.columns, seed))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("_waited", F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), wait_for_next))
+        .withColumn("_waited", waited)
         .withColumn("sample_no", F.row_number().over(quickest))
         .where(F.col("sample_no") <= size)
         .select(stratum, "sample_no", *df.columns)
     )
-    sizes = df.groupBy(*strata).agg(F.count("*").alias("stratum_rows")).select(stratum, "stratum_rows")
-    return drawn.join(sizes, "_stratum").select(
+    sizes = df.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    return drawn.join(sizes.select(stratum, "stratum_rows"), "_stratum").select(
         *strata, "sample_no", "stratum_rows", *df.drop(*strata).columns
     )

@@ -59,6 +59,7 @@ def daily_sketches(df: DataFrame, day: str, column: str) -> DataFrame:
 
 
 def merge_daily_sketches(sketches: DataFrame, day: str) -> DataFrame:
+    """Merge the summaries that share a day, such as a stored one and one of late rows."""
     return sketches.groupBy(day).agg(
         F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
     )
@@ -91,9 +92,10 @@ def approximate_quantiles(
     )
     ranks = F.lit([level / 100 for level in percents])
     quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", _KLL_SIZE), ranks)
+    sketch = F.kll_sketch_agg_bigint("units", _KLL_SIZE)
     return (
         _sharded(values, *keys)
-        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_bigint("units", _KLL_SIZE).alias("sketch"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy(*keys)
         .agg(F.sum("rows").alias("value_count"), quantiles.alias("quantiles"))
         .select(*keys, "value_count", F.posexplode("quantiles"))

@@ -1,19 +1,21 @@
 """Corrections: whole replacement rows that are sent after a sale."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowgate.functions.periods import time_slot
-from rowgate.operators.checks import QualityError, tally
+from rowgate.functions.periods import month_label, month_start, time_slot
+from rowgate.operators.checks import tally
 from rowgate.operators.dimensions import latest_per_key
 from rowgate.operators.joins import measured, spread_join
 from rowgate.operators.ordered import running_minimum
-from rowgate.operators.rules import REASON
-from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED, both_layers, split_sales
+from rowgate.operators.rules import REASON, Rule
+from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED, both_layers, commit_if, split_sales
 from rowgate.plans.refresh import replace_layers
-from rowgate.plans.sales import classify_sales, rejected_sales, valid_sales
+from rowgate.plans.sales import REVENUE, classify_sales, rejected_sales, valid_sales
 from rowgate.schemas import SALE_COLUMNS
-from rowgate.sources.lake import Draft, Lake
+from rowgate.sources.lake import Lake
 from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load
 
@@ -27,7 +29,10 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def merge_corrections(
-    lake: Lake, corrections: DataFrame, versions: DataFrame | None = None
+    lake: Lake,
+    corrections: DataFrame,
+    versions: DataFrame | None = None,
+    rules: Sequence[Rule] | None = None,
 ) -> dict[str, int]:
     """Put each sale's last correction in place of all its stored rows, in the layer it now earns.
 
@@ -35,10 +40,32 @@ def merge_corrections(
     correction again changes nothing. Returns the row counts that were reconciled.
     """
     draft = lake.draft()
-    before = both_layers(draft)
-    latest = measured(latest_corrections(corrections))
+    before, partition_by = both_layers(draft), draft.table(TRUSTED).partition_by
+    changes = materialize(_not_yet_applied(measured(latest_corrections(corrections)), before))
+    corrected = split_sales(changes.drop("stored_rows"), versions, rules)
+    draft.upsert(corrected.tables(partition_by), changes.select("sale_id"), partition_by)
+    keyless = corrections.where(F.isnull("sale_id")).distinct()
+    draft.upsert({KEYLESS_CORRECTIONS: keyless}, keyless.select("correction_id"))
+
+    counts = tally(
+        rows_before=before,
+        rows_removed=(changes, F.col("stored_rows")),
+        rows_added=changes,
+        rows_after=both_layers(draft),
+    )
+    expected = counts["rows_before"] - counts["rows_removed"] + counts["rows_added"]
+    commit_if(counts["rows_after"] == expected, draft, counts)
+    return counts
+
+
+def _not_yet_applied(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep the corrections that would change anything, adding ``origin`` and ``stored_rows``.
+
+    One that was applied before counts again if the sale it replaced has since been loaded anew.
+    """
+    # Layers that were never corrected lack these columns, and get them as nulls.
     marks = latest.select("sale_id", *CORRECTION_ORDER, F.lit("").alias("origin")).limit(0)
-    marked = before.unionByName(marks, allowMissingColumns=True).select(*marks.columns)
+    marked = stored.unionByName(marks, allowMissingColumns=True).select(*marks.columns)
     held = (
         spread_join(marked, latest.select("sale_id"), ["sale_id"], "left_semi")
         .groupBy("sale_id")
@@ -48,29 +75,21 @@ def merge_corrections(
             F.max(F.struct(*CORRECTION_ORDER)).alias("applied"),
         )
     )
-    changes = materialize(
+    offered, applied = F.struct(*CORRECTION_ORDER), F.col("applied")
+    undone = (offered == applied) & (F.col("stored_rows") > 1)
+    return (
         latest.join(held, "sale_id", "left")
-        .where(F.isnull("applied") | (F.struct(*CORRECTION_ORDER) > F.col("applied")))
+        .where(applied.isNull() | (offered > applied) | undone)
         .fillna({"origin": "inserted"})
         .drop("applied")
     )
-    _swap_sales(draft, changes.drop("stored_rows"), versions)
-    keyless = corrections.where(F.isnull("sale_id")).distinct()
-    draft.upsert({KEYLESS_CORRECTIONS: keyless}, keyless.select("correction_id"))
-
-    counts = tally(
-        rows_before=before,
-        rows_removed=(changes, F.col("stored_rows")),
-        rows_added=changes,
-        rows_after=both_layers(draft),
-    )
-    expected = counts["rows_before"] - counts["rows_removed"] + counts["rows_added"]
-    _commit_if(counts["rows_after"] == expected, draft, counts)
-    return counts
 
 
 def reprocess_quarantine(
-    lake: Lake, corrections: DataFrame, versions: DataFrame | None = None
+    lake: Lake,
+    corrections: DataFrame,
+    versions: DataFrame | None = None,
+    rules: Sequence[Rule] | None = None,
 ) -> DataFrame:
     """Move to trusted the quarantined sales whose last correction is valid and whose id is new.
 
@@ -88,13 +107,16 @@ def reprocess_quarantine(
     decisions = materialize(
         quarantine.groupBy("sale_id")
         .agg(F.count("*").alias("quarantined_rows"))
-        .join(classify_sales(latest_corrections(corrections)), "sale_id", "left")
+        .join(classify_sales(latest_corrections(corrections), rules), "sale_id", "left")
         .join(trusted_ids, "sale_id", "left")
         .select(*corrections.columns, "quarantined_rows", outcome.alias("outcome"))
     )
     released = decisions.where(F.col("outcome") == "released")
     corrected = released.select(*corrections.columns, F.lit("replaced").alias("origin"))
-    _swap_sales(draft, corrected, versions)
+    partition_by = draft.table(TRUSTED).partition_by
+    added = split_sales(corrected, versions, rules).tables(partition_by)[TRUSTED]
+    draft.append({TRUSTED: added}, partition_by)
+    draft.remove([QUARANTINE], released.select("sale_id"))
 
     counts = tally(
         trusted_before=trusted,
@@ -106,21 +128,35 @@ def reprocess_quarantine(
     )
     gained = counts["trusted_after"] - counts["trusted_before"]
     drained = counts["quarantined_before"] - counts["quarantined_after"]
-    _commit_if((gained, drained) == (counts["released_sales"], counts["released_rows"]), draft, counts)
+    reconciled = gained == counts["released_sales"] and drained == counts["released_rows"]
+    commit_if(reconciled, draft, counts)
     return decisions
 
 
-def _swap_sales(draft: Draft, sales: DataFrame, versions: DataFrame | None) -> None:
-    """Take these sale ids out of both layers, and add each sale to the layer it belongs in."""
-    partition_by = draft.tables[TRUSTED].partition_by
-    rows = split_sales(sales, versions).tables(partition_by)
-    draft.upsert(rows, sales.select("sale_id"), partition_by)
-
-
-def _commit_if(reconciled: bool, draft: Draft, counts: dict[str, int]) -> None:
-    draft.commit(counts, publish=reconciled)
-    if not reconciled:
-        raise QualityError(f"The layers do not reconcile: {counts}")
+def restated_revenue(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Total each month's valid sales as delivered, and as ``merge_corrections`` leaves them."""
+    latest = measured(latest_corrections(corrections))
+    is_corrected = latest.select("sale_id", F.lit(True).alias("corrected"))
+    delivered = spread_join(valid_sales(sales), is_corrected, ["sale_id"], "left").withColumns(
+        {"before": F.lit(True), "after": F.isnull("corrected")}
+    )
+    replacements = valid_sales(latest).withColumns({"before": F.lit(False), "after": F.lit(True)})
+    before, after = (
+        F.zeroifnull(F.sum(F.when(F.col(side), F.col("total_amount"))))
+        for side in ("before", "after")
+    )
+    return (
+        delivered.unionByName(replacements, allowMissingColumns=True)
+        .groupBy(month_start("sale_date").alias(MONTH))
+        .agg(
+            F.count_if("before").alias("sales_before"),
+            F.count_if("after").alias("sales_after"),
+            before.alias("revenue_before"),
+            after.alias("revenue_after"),
+            (after - before).cast(REVENUE).alias("revenue_change"),
+        )
+        .withColumn(MONTH, month_label(MONTH))
+    )
 
 
 def daily_backlog(sales: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -129,9 +165,8 @@ def daily_backlog(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     A row leaves with its sale's first valid correction at or after its arrival. Arrivals and
     corrections are laid on one timeline and read backwards, so they are never paired.
     """
-    arrivals = (
-        rejected_sales(sales).groupBy("sale_id", F.col("arrived_at").alias("moment"), REASON).count()
-    )
+    rejected = rejected_sales(sales).withColumnRenamed("arrived_at", "moment")
+    arrivals = rejected.groupBy("sale_id", "moment", REASON).count()
     repairs = (
         valid_sales(corrections)
         .where(F.isnotnull("sale_id"))
@@ -145,45 +180,75 @@ def daily_backlog(sales: DataFrame, corrections: DataFrame) -> DataFrame:
         bucket=-time_slot(F.col("moment"), 3600),
         value="corrected_at",
     )
+    entry_and_exit = F.array("moment", "running_minimum").cast("array<date>")
     day, rows, entering = F.col("col"), F.col("count"), F.col("pos") == 0
+    growth = F.col("entered_rows") - F.col("released_rows")
     # After the aggregation a reason has one row per calendar day.
     so_far = Window.partitionBy(REASON).orderBy("activity_date")
     return (
         timeline.where(F.isnotnull(REASON))
-        .select(REASON, rows, F.posexplode(F.array("moment", "running_minimum").cast("array<date>")))
+        .select(REASON, rows, F.posexplode(entry_and_exit))
         .where(day.isNotNull())
         .groupBy(REASON, day.alias("activity_date"))
         .agg(
             F.sum(F.when(entering, rows).otherwise(0)).alias("entered_rows"),
             F.sum(F.when(entering, 0).otherwise(rows)).alias("released_rows"),
         )
-        .withColumn("backlog_rows", F.sum(F.col("entered_rows") - F.col("released_rows")).over(so_far))
+        .withColumn("backlog_rows", F.sum(growth).over(so_far))
     )
 
 
 def _stored_layers(spark: SparkSession, data_dir: str) -> Lake:
+    # All corrections at once touch every month, so partitions would only cost a shuffle.
     lake = Lake.temporary(spark)
-    replace_layers(lake, split_sales(load(spark, data_dir, "raw_sales")), MONTH)
+    replace_layers(lake, split_sales(load(spark, data_dir, "raw_sales")))
     return lake
 
 
 def corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both layers, merge all corrections into them, and return every row with its origin."""
+    """Store both layers, then put each sale's last correction in place of its stored rows.
+
+    Returns all rows of both layers afterwards. ``origin`` tells an ``original`` row from one that a
+    correction ``replaced``, or ``inserted`` because its sale was never delivered.
+    """
     lake = _stored_layers(spark, data_dir)
     merge_corrections(lake, load(spark, data_dir, "sale_corrections"))
     return both_layers(lake).select(*SALE_COLUMNS, REASON, "origin").fillna({"origin": "original"})
 
 
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both layers, retry the quarantine with the corrections, and report each sale's fate."""
+    """Store both layers, then give every quarantined sale a second chance through its correction.
+
+    One row per quarantined sale id. Its ``outcome`` is ``already_trusted``, ``no_correction``,
+    ``still_rejected`` or ``released``; a released sale shows its new customer and total.
+    """
     lake = _stored_layers(spark, data_dir)
     decisions = reprocess_quarantine(lake, load(spark, data_dir, "sale_corrections"))
     released = F.col("outcome") == "released"
-    new_values = (F.when(released, F.col(name)).alias(name) for name in ("customer_id", "total_amount"))
-    return decisions.select("sale_id", "quarantined_rows", "correction_id", "outcome", *new_values)
+    return decisions.select(
+        "sale_id",
+        "quarantined_rows",
+        "correction_id",
+        "outcome",
+        *(F.when(released, F.col(name)).alias(name) for name in ("customer_id", "total_amount")),
+    )
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview how merging the corrections would restate each month's trusted revenue.
+
+    One row per sale month, with the valid sales and their revenue before and after. Nothing is
+    stored, so finance can see the change before it is published.
+    """
+    sales = load(spark, data_dir, "raw_sales")
+    return restated_revenue(sales, load(spark, data_dir, "sale_corrections"))
 
 
 def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how the quarantine fills and drains each day as corrections come in."""
+    """Show whether corrections keep up with rejections.
+
+    One row per reason and day on which something moved: the rows that entered quarantine, those
+    that a valid correction released, and the backlog at the end of the day.
+    """
     sales = load(spark, data_dir, "raw_sales")
     return daily_backlog(sales, load(spark, data_dir, "sale_corrections"))

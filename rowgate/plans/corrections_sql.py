@@ -42,3 +42,15 @@ QUARANTINE_BACKLOG = f"""
            (sum(sum(step)) OVER (PARTITION BY quarantine_reason ORDER BY activity_date))::BIGINT
                AS backlog_rows
     FROM moves GROUP BY 1, 2"""
+
+CORRECTION_IMPACT = f"""
+    SELECT coalesce(strftime(sale_date, '%Y-%m'), 'unknown') AS sale_month,
+           count(*) FILTER (NOT merged) AS sales_before, count(*) FILTER (merged) AS sales_after,
+           coalesce(sum(total_amount) FILTER (NOT merged), 0)::DECIMAL(28,2) AS revenue_before,
+           coalesce(sum(total_amount) FILTER (merged), 0)::DECIMAL(28,2) AS revenue_after,
+           (revenue_after - revenue_before)::DECIMAL(28,2) AS revenue_change
+    FROM (SELECT sale_date, total_amount, false AS merged FROM {VALID}
+          UNION ALL
+          SELECT sale_date, total_amount, true FROM ({CORRECTIONS_UPSERT})
+          WHERE quarantine_reason IS NULL)
+    GROUP BY 1"""

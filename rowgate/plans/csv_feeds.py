@@ -12,6 +12,7 @@ from rowgate.plans.layers import Run, close_run, split_sales
 from rowgate.plans.refresh import start_refresh
 from rowgate.plans.sales import MALFORMED, standard_rules
 from rowgate.schemas import CUSTOMER, SALE, SALE_COLUMNS, SALE_WITH_CHANNEL
+from rowgate.session import side_by_side
 from rowgate.sources.csv import (
     RAW_LINE,
     CsvFiles,
@@ -63,11 +64,24 @@ def read_feed(
         return materialize(parsers[columns](schema))
 
 
-def read_customers(spark: SparkSession, path: str, columns: Columns = Columns.STANDARD) -> DataFrame:
+def read_customers(
+    spark: SparkSession, path: str, columns: Columns = Columns.STANDARD
+) -> DataFrame:
     """Return the well-formed customer records under ``path``."""
     return read_feed(spark, path, CUSTOMER, columns).where(F.isnull(RAW_LINE))
 
 
+def read_feeds(
+    spark: SparkSession, sales_path: str, customers_path: str, columns: Columns = Columns.STANDARD
+) -> list[DataFrame]:
+    """Return all sales records, malformed ones too, and the well-formed customer records."""
+    return side_by_side(
+        spark,
+        lambda: read_feed(spark, sales_path, SALE, columns),
+        lambda: read_customers(spark, customers_path, columns),
+    )
+
+
 def refresh_from_csv(
     spark: SparkSession,
     sales_path: str,
@@ -88,8 +102,7 @@ def refresh_from_csv(
     """
     lake = Lake(spark, logs_path, logs=logs_path, trusted=trusted_path, quarantine=quarantine_path)
     draft = start_refresh(lake)
-    sales = read_feed(spark, sales_path, SALE, columns)
-    customers = read_customers(spark, customers_path, columns)
+    sales, customers = read_feeds(spark, sales_path, customers_path, columns)
     stored = split_sales(sales, customers, csv_rules()).append_to(draft)
     publish_on = PASSING if keep_last_good else (*PASSING, *BLOCKING)
     return close_run(draft, stored, publish_on=publish_on, limits=limits)
@@ -114,7 +127,11 @@ def load_by_header(lake: Lake, path: str, schema: StructType = SALE_WITH_CHANNEL
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the column types of every delivered file, to show where one value changes a schema."""
+    """Work out the types that each delivered CSV file would be given on its own.
+
+    One row per feed, file and column, with the narrowest type that fits all of its values. A file
+    that differs from its neighbours holds a stray value. Lines that split badly are skipped.
+    """
     sales, customers = (
         CsvFiles.from_lines(load(spark, data_dir, f"{feed}_csv"))
         .inferred_types()
@@ -124,6 +141,25 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.unionByName(customers)
 
 
+def malformed_line_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the ``malformed_row`` rejections, so that a sender can be told what to fix.
+
+    One row per feed, file and ``cause``, and for a bad value also per column, with the number of
+    records and the first line to look at.
+    """
+    sales, customers = (
+        CsvFiles.from_lines(load(spark, data_dir, f"{feed}_csv"))
+        .faults(schema)
+        .select(F.lit(feed).alias("feed"), "*")
+        for feed, schema in (("sales", SALE), ("customers", CUSTOMER))
+    )
+    return sales.unionByName(customers)
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sales files whose header is not the standard one, and say how it differs."""
+    """Explain why a sales file's header is not accepted as the standard one.
+
+    One row per such file: the columns it lacks and adds, whether it reorders them or only writes
+    them differently, and how many records depend on it.
+    """
     return header_drift(file_headers(load(spark, data_dir, "sales_csv")), SALE_COLUMNS)

@@ -36,6 +36,26 @@ def _inferred_types(feed: str) -> str:
         GROUP BY source_file, column_no, column_name"""
 
 
+def _causes(feed: str, types: dict[str, str]) -> str:
+    misfits = " ".join(
+        f"WHEN NOT {fits(f'fields[{place}]', kind)} THEN '{name}'"
+        for place, (name, kind) in enumerate(types.items(), 1)
+    )
+    return f"""
+        SELECT '{feed}' AS feed, source_file, cause,
+               CASE WHEN cause = 'value' THEN misfit END AS column_name,
+               count(*) AS record_count, min(line_no) AS first_line_no
+        FROM (SELECT *, CASE {misfits} END AS misfit,
+                     CASE WHEN header <> '{",".join(types)}' THEN 'header'
+                          WHEN NOT well_quoted THEN 'quoting' WHEN NOT well_split THEN 'field_count'
+                          WHEN misfit IS NOT NULL THEN 'value' END AS cause
+              FROM {records(f"{feed}_csv")})
+        WHERE cause IS NOT NULL GROUP BY ALL"""
+
+
+MALFORMED_LINE_CAUSES = f"""
+    {_causes("sales", SALE_TYPES)} UNION ALL {_causes("customers", CUSTOMER_TYPES)}"""
+
 CSV_SCHEMA_INFERENCE = f"{_inferred_types('sales')} UNION ALL {_inferred_types('customers')}"
 
 CSV_HEADER_DRIFT = f"""

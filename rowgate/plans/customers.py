@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.hashing import checksum_term
-from rowgate.operators.checks import QualityError, check_unique, enforce, tally
+from rowgate.operators.checks import check_unique, enforce, tally
 from rowgate.operators.dimensions import daily_versions, validity_ranges
+from rowgate.operators.duplicates import conflicting_keys
 from rowgate.operators.joins import as_of_join, spread_join
 from rowgate.operators.profiling import first_rows
-from rowgate.plans.layers import MONTH, TRUSTED, split_sales
+from rowgate.plans.layers import TRUSTED, commit_if, split_sales
 from rowgate.plans.refresh import replace_layers
 from rowgate.plans.sales import (
     ATTRIBUTES,
@@ -40,10 +41,11 @@ def upsert_customers(lake: Lake, versions: DataFrame) -> DataFrame:
         version = F.struct(*VERSION_ORDER)
         stored = draft.read(CUSTOMERS).select("customer_id", version.alias("stored"))
         is_new = F.isnull("stored")
+        action = F.when(is_new, "inserted").otherwise("updated")
         changes = materialize(
             incoming.join(stored, "customer_id", "left")
             .where(is_new | (version > F.col("stored")))
-            .select(*CUSTOMER_COLUMNS, F.when(is_new, "inserted").otherwise("updated").alias("action"))
+            .select(*CUSTOMER_COLUMNS, action.alias("action"))
         )
         draft.upsert({CUSTOMERS: changes.drop("action")}, changes.select("customer_id"))
     else:
@@ -63,29 +65,8 @@ def reenrich(lake: Lake, versions: DataFrame) -> DataFrame:
     """
     draft = lake.draft()
     before = draft.read(TRUSTED)
-    columns = list(ATTRIBUTES.values())
-    had_attributes = F.coalesce(*columns).isNotNull()
-    was_known = F.coalesce(KNOWN, had_attributes) if KNOWN in before.columns else had_attributes
-    marked = before.withColumn(KNOWN, was_known)
-
-    fresh = F.struct(*(F.col(column).alias(name) for column, name in ATTRIBUTES.items()))
-    current = current_versions(versions).select("customer_id", fresh.alias("fresh"))
-    renewed = {name: F.col("fresh")[name] for name in columns} | {KNOWN: F.isnotnull("fresh")}
-    differs = F.struct(*columns) != F.struct(*(renewed[name] for name in columns))
-    stale = materialize(
-        marked.select("customer_id", *columns, KNOWN)
-        .distinct()
-        .join(current, "customer_id", "left")
-        .where(differs | (F.col(KNOWN) != renewed[KNOWN]))
-        .select("customer_id", "fresh")
-        .distinct()
-    )
-    affected = spread_join(marked, stale, ["customer_id"], "inner", null_safe=True)
-    draft.upsert(
-        {TRUSTED: affected.withColumns(renewed).select(*before.columns)},
-        stale.select("customer_id"),
-        draft.tables[TRUSTED].partition_by,
-    )
+    stale = materialize(_stale_customers(_marked(before), versions))
+    draft.update(TRUSTED, stale if KNOWN in before.columns else stale.drop(KNOWN), ["customer_id"])
 
     after, content = draft.read(TRUSTED), checksum_term(SALE_COLUMNS)
     figures = tally(
@@ -95,11 +76,51 @@ def reenrich(lake: Lake, versions: DataFrame) -> DataFrame:
         checksum_after=(after, content),
     )
     intact = all(figures[f"{of}_before"] == figures[f"{of}_after"] for of in ("rows", "checksum"))
-    draft.commit(figures, publish=intact)
-    if not intact:
-        raise QualityError(f"Enriching again changed the sales themselves: {figures}")
+    commit_if(intact, draft, figures)
+    return _changed_sales(_marked(before), stale)
+
+
+def _marked(trusted: DataFrame) -> DataFrame:
+    """Where a sale does not say if its customer was known, take any attribute as proof of it."""
+    has_attributes = F.coalesce(*ATTRIBUTES.values()).isNotNull()
+    stated = F.col(KNOWN) if KNOWN in trusted.columns else F.lit(None)
+    return trusted.withColumn(KNOWN, F.coalesce(stated, has_attributes))
+
+
+def _stale_customers(trusted: DataFrame, versions: DataFrame) -> DataFrame:
+    """Return the current attributes of each customer whom some stored sale shows differently."""
+    shown = F.struct(*ATTRIBUTES.values(), KNOWN)
+    current = current_versions(versions).withColumnsRenamed(ATTRIBUTES)
+    return (
+        trusted.select("customer_id", *ATTRIBUTES.values(), KNOWN)
+        .distinct()
+        .select("customer_id", shown.alias("stored"))
+        .join(current.withColumn(KNOWN, F.lit(True)), "customer_id", "left")
+        .fillna({KNOWN: False})
+        .where(shown != F.col("stored"))
+        .select("customer_id", *ATTRIBUTES.values(), KNOWN)
+        .distinct()
+    )
+
+
+def _changed_sales(trusted: DataFrame, stale: DataFrame) -> DataFrame:
+    attributes = F.struct(*ATTRIBUTES.values())
     kind = F.when(F.col(KNOWN), "changed").otherwise("resolved")
-    return affected.where(differs).withColumns({**renewed, "change_kind": kind}).drop("fresh")
+    sales = trusted.withColumns({"stored": attributes, "change_kind": kind})
+    renewed = spread_join(sales.drop(*ATTRIBUTES.values(), KNOWN), stale, ["customer_id"], "inner")
+    return renewed.where(attributes != F.col("stored")).drop("stored")
+
+
+def tied_versions(versions: DataFrame) -> DataFrame:
+    """List the customers with several different versions on their latest ``updated_at``."""
+    identified = versions.where(F.isnotnull("customer_id"))
+    latest = identified.groupBy("customer_id").agg(F.max("updated_at").alias("latest"))
+    return (
+        conflicting_keys(identified, ["customer_id", "updated_at"], list(ATTRIBUTES))
+        .join(latest, "customer_id")
+        .where(F.col("updated_at").eqNullSafe(F.col("latest")))
+        .drop("latest")
+    )
 
 
 def enrich_as_of(sales: DataFrame, versions: DataFrame) -> DataFrame:
@@ -113,17 +134,24 @@ def enrich_as_of(sales: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the versioned customer table to the latest whole row per customer."""
+    """Pick the one version of each customer that enrichment uses.
+
+    It is the whole row with the latest ``updated_at``; undated versions come last, and the other
+    columns break ties. Rows without an id count as one customer.
+    """
     return current_versions(load(spark, data_dir, "customer_versions"))
 
 
 def customer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first current customers by id."""
+    """Return the 40 current customers with the lowest ids, in order, for a quick look."""
     return first_rows(current_customers(spark, data_dir), ["customer_id"], PREVIEW_ROWS)
 
 
 def duplicate_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customer ids with several rows, which would multiply sales in a plain join."""
+    """Show which customers a join would match more than once if their versions were not reduced.
+
+    One row per id with several rows: how many it has, and how many of them differ.
+    """
     return (
         load(spark, data_dir, "customer_versions")
         .groupBy(*CUSTOMER_COLUMNS)
@@ -134,8 +162,21 @@ def duplicate_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_version_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the customers whose current version is settled by the tie-breakers and not by its date.
+
+    One row per customer with different versions on its latest ``updated_at``, naming the columns in
+    dispute. Only the source system can say which of them is right.
+    """
+    return tied_versions(load(spark, data_dir, "customer_versions"))
+
+
 def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that valid sales use but the customer table lacks, with their revenue."""
+    """Find trusted sales that point at a customer who was never delivered.
+
+    Such sales pass the rules but get no attributes. One row per missing id, with its sales, their
+    revenue and their first and last date.
+    """
     known = load(spark, data_dir, "customer_versions").select("customer_id").distinct()
     return (
         valid_sales(load(spark, data_dir, "raw_sales"))
@@ -151,21 +192,33 @@ def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn customer versions into a history with validity ranges."""
+    """Build a slowly changing dimension out of the customer versions.
+
+    One row per version that changed something, valid from its date up to, but not including,
+    ``valid_to``, which is null for the current one. Versions without an id or a date are left out.
+    """
     versions = load(spark, data_dir, "customer_versions")
     ranges = validity_ranges(versions, ["customer_id"], "updated_at", TIE_BREAKERS)
     return ranges.select("customer_id", *ATTRIBUTES, "valid_from", "valid_to")
 
 
 def enrich_as_of_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich valid sales as of their date, so that later moves do not rewrite past reports."""
+    """Give each valid sale its customer as of the day of the sale, for reports that must not shift.
+
+    The attributes and ``version_date`` are null if the sale has no date or the customer had no
+    dated version by then.
+    """
     sales = valid_sales(load(spark, data_dir, "raw_sales"))
     sales = sales.select("sale_id", "customer_id", "sale_date", "total_amount")
     return enrich_as_of(sales, load(spark, data_dir, "customer_versions"))
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the last quarter's versions into the stored customers, and say what each id got."""
+    """Store the customers known before October, then merge in the versions delivered since.
+
+    Returns the final table, in which ``action`` says whether a customer was ``inserted``,
+    ``updated`` or left ``unchanged``.
+    """
     lake = Lake.temporary(spark)
     versions, early = load(spark, data_dir, "customer_versions"), arrived_before(LAST_QUARTER)
     upsert_customers(lake, versions.where(early))
@@ -174,12 +227,15 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_customer_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store trusted as of the last quarter's start, enrich it again, and list what changed."""
+    """Store trusted as it stood before October, then catch it up with all customer versions.
+
+    Returns the sales whose attributes changed, with their new values. ``change_kind`` is
+    ``resolved`` if the customer had been unknown, and otherwise ``changed``.
+    """
     lake = Lake.temporary(spark)
     sales, versions = load(spark, data_dir, "raw_sales"), load(spark, data_dir, "customer_versions")
     early = arrived_before(LAST_QUARTER)
-    layers = split_sales(sales.where(early), versions.where(early), mark_known=True)
-    replace_layers(lake, layers, MONTH)
+    replace_layers(lake, split_sales(sales.where(early), versions.where(early), mark_known=True))
     return reenrich(lake, versions).select(
         "sale_id", "customer_id", "source_file", *ATTRIBUTES.values(), "change_kind"
     )

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the customer jobs."""
 
-from rowgate.plans.sales_sql import NEWEST_FIRST, REVENUE, VALID, current
+from rowgate.plans.sales_sql import NEWEST_FIRST, REVENUE, VALID, current, disagreement
 
 _EARLY = "arrived_at < TIMESTAMP '2025-10-01'"
 _NEW_ATTRIBUTES = """
@@ -61,3 +61,9 @@ LATE_CUSTOMER_REENRICH = f"""
     LEFT JOIN {current()} n ON n.customer_id = s.customer_id
     LEFT JOIN {current(_EARLY)} o ON o.customer_id = s.customer_id
     WHERE {_EARLY} AND ({_ATTRIBUTES_DIFFER})"""
+
+CUSTOMER_VERSION_TIES = f"""
+    SELECT customer_id, updated_at, {disagreement("name, email, city, state")}
+    FROM (SELECT * FROM customer_versions WHERE customer_id IS NOT NULL
+          QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST) = 1)
+    GROUP BY 1, 2 HAVING version_count > 1"""

@@ -1,13 +1,13 @@
 """The delivered files: whether they were announced, complete, on time, and sent only once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowgate.functions.grading import DEFAULT_LIMITS, PASSING, Limits
+from rowgate.functions.grading import BLOCKING, DEFAULT_LIMITS, PASSING, WARNING, Limits
 from rowgate.functions.hashing import checksum_term
 from rowgate.functions.text import folder_of
 from rowgate.operators.claims import refused_claimants
-from rowgate.operators.duplicates import duplicate_keys
+from rowgate.operators.duplicates import conflicting_keys, duplicate_keys, rows_of_repeated_keys
 from rowgate.operators.health import layer_counts, with_grade
 from rowgate.operators.id_sets import missing_ranges
 from rowgate.operators.joins import measured, spread_join
@@ -21,7 +21,9 @@ SALES_PREFIX = "raw/sales/"
 LATE_AFTER_DAYS = 3
 
 
-def triggers(events: DataFrame, bucket: str = SALES_BUCKET, prefix: str = SALES_PREFIX) -> DataFrame:
+def triggers(
+    events: DataFrame, bucket: str = SALES_BUCKET, prefix: str = SALES_PREFIX
+) -> DataFrame:
     """Keep the storage events that announce a new sales file. Repeated deliveries are kept."""
     key = F.col("detail.object.key")
     return events.where(
@@ -43,6 +45,36 @@ def file_counts(sales: DataFrame) -> DataFrame:
     return by_file.agg(F.min("arrived_at").alias("arrived_at"), *layer_counts())
 
 
+def file_verdicts(sales: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Count, check and grade each file, looking at no other file."""
+    repeats = (
+        duplicate_keys(valid_sales(sales), ["source_file", "sale_id"])
+        .groupBy("source_file")
+        .agg(F.count("*").alias("repeated_sale_ids"))
+    )
+    files = file_counts(sales).join(repeats, "source_file", "left").fillna({"repeated_sale_ids": 0})
+    return with_grade(files, limits, failed=F.col("repeated_sale_ids") > 0)
+
+
+def folder_scorecard(sales: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Add up the ``file_verdicts`` per folder, and grade each folder's overall rejection rate."""
+    status = F.col("status")
+    held_back = F.when(status.isin(*BLOCKING), F.col("trusted_rows")).otherwise(0)
+    totals = (
+        file_verdicts(sales, limits)
+        .groupBy(folder_of("source_file").alias("folder"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(status == WARNING).alias("warning_files"),
+            F.count_if(status.isin(*BLOCKING)).alias("blocked_files"),
+            F.sum("input_rows").alias("input_rows"),
+            F.sum("quarantined_rows").alias("quarantined_rows"),
+            F.sum(held_back).alias("held_back_rows"),
+        )
+    )
+    return with_grade(totals, limits)
+
+
 def copies_of_files(sales: DataFrame) -> DataFrame:
     """Pair each file with the first file that has the same rows, in any order.
 
@@ -72,9 +104,8 @@ def replay_publishing(sales: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
     published file. Only ids that occur more than once can matter, so the rest are dropped first.
     """
     valid = valid_sales(sales).select("source_file", "sale_id")
-    repeated = measured(duplicate_keys(valid, ["sale_id"]).select("sale_id"))
     shared = materialize(
-        spread_join(valid, repeated, ["sale_id"], "left_semi", null_safe=True)
+        rows_of_repeated_keys(valid, ["sale_id"])
         .groupBy("source_file", F.col("sale_id").alias("item"))
         .count()
     )
@@ -88,8 +119,8 @@ def replay_publishing(sales: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
         .withColumn("claimant", F.struct("arrived_at", "source_file"))
     )
     repeats_itself, passes = F.col("repeated_sale_ids") > 0, F.col("status").isin(*PASSING)
-    on_its_own = with_grade(files, limits, repeats_itself).select("source_file", "claimant", "status")
-    claims = spread_join(shared, on_its_own, ["source_file"], "inner")
+    alone = with_grade(files, limits, repeats_itself).select("source_file", "claimant", "status")
+    claims = spread_join(shared, alone, ["source_file"], "inner")
     eligible = claims.where(passes).select("claimant", "item")
 
     refused = materialize(refused_claimants(eligible))
@@ -119,14 +150,14 @@ def lateness_by_folder(sales: DataFrame) -> DataFrame:
     """
     day, lag, rows = F.col("day"), F.col("lag"), F.col("rows")
     counts = (
-        sales.withColumn("day", F.to_date("arrived_at"))
-        .groupBy(folder_of("source_file").alias("folder"), day, F.datediff(day, "sale_date").alias("lag"))
+        sales.withColumns({"folder": folder_of("source_file"), "day": F.to_date("arrived_at")})
+        .groupBy("folder", day, F.datediff(day, "sale_date").alias("lag"))
         .agg(F.count("*").alias("rows"), F.max("arrived_at").alias("latest"))
         .groupingSets([["folder", "lag"], ["folder", "day"]], "folder", "lag", "day")
         .agg((F.sum(rows) * F.grouping("day")).alias("rows"), F.max("latest").alias("latest"))
     )
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
 
     folder = Window.partitionBy("folder")
@@ -150,27 +181,66 @@ def lateness_by_folder(sales: DataFrame) -> DataFrame:
 
 
 def sale_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of sale ids that were never delivered, a sign of records lost upstream."""
+    """Look for holes in the serial sale ids, which mean that records were lost upstream.
+
+    One row per hole, from ``first_missing`` through ``last_missing``.
+    """
     return missing_ranges(load(spark, data_dir, "raw_sales"), "sale_id")
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sales files that were delivered again under another name."""
+    """Recognize files whose rows were all delivered before in a file of another name.
+
+    One row per copy, with the ``original_file`` that arrived first. The order of rows does not
+    matter, but files that only overlap are not copies.
+    """
     return copies_of_files(load(spark, data_dir, "raw_sales"))
 
 
+def restated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sale ids that were delivered with conflicting values, as opposed to plain resends.
+
+    One row per such id, naming the columns that differ. Dropping copies cannot settle these;
+    somebody has to choose a version.
+    """
+    sales = load(spark, data_dir, "raw_sales").select(*SALE_COLUMNS).where(F.isnotnull("sale_id"))
+    repeated = rows_of_repeated_keys(sales, ["sale_id"])
+    return conflicting_keys(repeated, ["sale_id"], sales.drop("sale_id").columns)
+
+
+def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stores by the quality of the files that they send.
+
+    One row per store folder: its files by verdict, its overall rate and grade, and
+    ``held_back_rows``, the valid sales that stay unpublished because their file is blocked.
+    """
+    return folder_scorecard(load(spark, data_dir, "raw_sales"))
+
+
 def replay_gated_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the publish history of all files, blocking those that repeat a published sale id."""
+    """Work out which files a strict gate would have published, taking them as they arrived.
+
+    One row per file, with its status. ``published_before`` counts its sale ids that an earlier
+    published file already holds; any such id blocks the file.
+    """
     return replay_publishing(load(spark, data_dir, "raw_sales"))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per store folder how late its sales arrive and how long it went without delivering."""
+    """Measure how promptly each store delivers.
+
+    One row per store folder: its rows that are undated, dated after their arrival or over three
+    days late, the 95th percentile of the delay, and its longest silence in days.
+    """
     return lateness_by_folder(load(spark, data_dir, "raw_sales"))
 
 
 def file_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match arrival events with loaded files, to find those never loaded or never announced."""
+    """Check the storage notifications against the sales that were loaded.
+
+    One row per file that either side knows. Its ``finding`` is ``not_loaded``, ``not_announced``,
+    ``rewritten`` if it was created several times, or ``ok``.
+    """
     announced = (
         triggers(load(spark, data_dir, "storage_events"))
         .select("object_key", "event_id", "event_time")

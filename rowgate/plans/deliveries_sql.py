@@ -1,6 +1,8 @@
 """DuckDB SQL for the reports on delivered files."""
 
-from rowgate.plans.sales_sql import SALE
+from rowgate.plans.sales_sql import IS_VALID, SALE, disagreement, grade, percent
+
+_FOLDER = "regexp_replace(source_file, '/?[^/]*$', '')"
 
 TRIGGERS = """(
     SELECT DISTINCT event_id, event_time,
@@ -25,9 +27,36 @@ RESENT_FILES = f"""
           FROM raw_sales GROUP BY 1)
     QUALIFY source_file <> original_file"""
 
-ARRIVAL_LATENESS = """
+RESTATED_SALES = f"""
+    SELECT sale_id, {disagreement(SALE.removeprefix("sale_id, "))}
+    FROM raw_sales WHERE sale_id IS NOT NULL GROUP BY 1 HAVING version_count > 1"""
+
+FILE_VERDICTS = f"""(
+    SELECT source_file, min(arrived_at) AS arrived_at, sum(n)::BIGINT AS input_rows,
+           sum(kept)::BIGINT AS trusted_rows, sum(n - kept)::BIGINT AS quarantined_rows,
+           count(*) FILTER (kept > 1) AS repeated_sale_ids,
+           {percent("sum(n - kept)", "sum(n)")} AS rejection_rate,
+           {grade("rejection_rate", "repeated_sale_ids > 0")} AS status
+    FROM (SELECT source_file, min(arrived_at) AS arrived_at, count(*) AS n,
+                 count(*) FILTER ({IS_VALID}) AS kept
+          FROM raw_sales GROUP BY source_file, sale_id)
+    GROUP BY 1)"""
+
+_FOLDER_RATE = percent("sum(quarantined_rows)", "sum(input_rows)")
+
+STORE_SCORECARD = f"""
+    SELECT {_FOLDER} AS folder, count(*) AS file_count,
+           count(*) FILTER (f.status = 'WARNING') AS warning_files,
+           count(*) FILTER (blocked) AS blocked_files, sum(input_rows)::BIGINT AS input_rows,
+           sum(quarantined_rows)::BIGINT AS quarantined_rows,
+           coalesce(sum(trusted_rows) FILTER (blocked), 0)::BIGINT AS held_back_rows,
+           {_FOLDER_RATE} AS rejection_rate, {grade(_FOLDER_RATE)} AS status
+    FROM (SELECT *, status IN ('CRITICAL', 'FAILED') AS blocked FROM {FILE_VERDICTS}) f
+    GROUP BY 1"""
+
+ARRIVAL_LATENESS = f"""
     WITH sales AS (
-        SELECT regexp_replace(source_file, '/?[^/]*$', '') AS folder, arrived_at,
+        SELECT {_FOLDER} AS folder, arrived_at,
                arrived_at::DATE - sale_date AS days_late,
                arrived_at::DATE - lag(arrived_at::DATE) OVER (
                    PARTITION BY folder ORDER BY arrived_at) AS pause

@@ -50,25 +50,40 @@ def _labelled(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct sale ids, customers and products per arrival month."""
+    """Count roughly how many different sale ids, customers and products arrive each month.
+
+    One row per month and column. ``filled_rows`` is exact; ``distinct_estimate`` comes from a
+    HyperLogLog sketch with a standard error under 1%.
+    """
     sales, columns = _by_arrival_month(spark, data_dir), ["sale_id", "customer_id", "product"]
     return _labelled(distinct_estimates(sales, ["arrival_month"], columns))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of valid sale totals per category, for choosing range rules."""
+    """Sketch the spread of valid totals in each category, as a guide to range rules.
+
+    One row per category and level of 1, 25, 50, 75 and 99 percent. ``amount`` is a total that
+    occurs, and lies within about 0.04% of that rank.
+    """
     sales = valid_sales(load(spark, data_dir, "raw_sales"))
     quantiles = approximate_quantiles(sales, ["category"], "total_amount", PERCENT_LEVELS)
     return quantiles.withColumnRenamed("total_amount", "amount")
 
 
 def approx_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customer ids with an outsized share of sales, such as default accounts."""
+    """Spot the customer ids that hold about half a percent or more of all sales with an id.
+
+    These are usually default accounts. ``estimated_rows`` comes from a frequent-items sketch.
+    """
     return frequent_keys(load(spark, data_dir, "raw_sales"), "customer_id", HOT_SHARE)
 
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's distinct buyers of the last 30 days from stored daily summaries."""
+    """Count roughly how many customers bought in the 30 days up to each sale day.
+
+    One sketch per day is stored and then merged, so a late sale only updates its own day.
+    ``sale_count`` is the exact number of valid sales on the day itself.
+    """
     lake = Lake.temporary(spark)
     update_daily_buyers(lake, load(spark, data_dir, "raw_sales"))
     rolling = rolling_distinct(lake.read(DAILY_BUYERS), "sale_date", ROLLING_DAYS)
@@ -76,17 +91,21 @@ def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_seen_sale_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen each month's sale ids against all earlier months.
+    """Flag the sale ids of each arrival month that an earlier month has already brought.
 
-    For serial ids a bitmap is smaller than a Bloom filter, and raises no false alarms.
+    One row per month and id. The ids are held in bitmaps, which for serial ids are smaller than a
+    Bloom filter and raise no false alarms.
     """
     seen = seen_in_earlier_period(_by_arrival_month(spark, data_dir), "sale_id", "arrival_month")
     return _labelled(seen).withColumnRenamed("seen", "maybe_seen")
 
 
 def sampled_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a delivery's rejection rate and grade from a tenth of its rows."""
-    sample = load(spark, data_dir, "raw_sales").sample(SAMPLE_FRACTION, seed=0)
+    """Guess a delivery's grade from a random tenth of its rows.
+
+    The one row holds the size of the sample, its rejected rows, their rate and the likely status.
+    """
+    sample = load(spark, data_dir, "raw_sales").sample(fraction=SAMPLE_FRACTION, seed=0)
     return graded_counts(sample).select(
         F.col("input_rows").alias("sample_size"),
         F.col("quarantined_rows").alias("sample_rejected"),
@@ -96,7 +115,11 @@ def sampled_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of rejected sales that covers every reason and month."""
+    """Choose rejected sales for people to read: 20 of each reason and arrival month.
+
+    Every row has the same chance, and the same input gives the same sample in any order.
+    ``stratum_rows`` says how many rows a group's sample stands for.
+    """
     strata = [REASON, "arrival_month"]
     rejected = rejected_sales(_by_arrival_month(spark, data_dir)).select(*strata, *SALE_COLUMNS)
     return _labelled(stratified_sample(rejected, strata, ROWS_PER_STRATUM))

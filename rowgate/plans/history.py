@@ -17,6 +17,7 @@ from rowgate.functions.grading import (
     Limits,
     grade,
     percent,
+    rejection_rate,
 )
 from rowgate.functions.periods import month_label, month_start, time_slot
 from rowgate.operators.ordered import preceding_values, running_total
@@ -37,10 +38,6 @@ RATE_TOLERANCE = 0.006
 _WIDE_COUNT = "decimal(28,0)"
 
 
-def _rate() -> Column:
-    return percent("quarantined_rows", "input_rows")
-
-
 def _hour() -> Column:
     return time_slot(F.col("executed_at"), 3600)
 
@@ -50,12 +47,17 @@ def _sum_of(counts: Column) -> Column:
     return F.aggregate(counts, zero, lambda total, count: (total + count).cast(_WIDE_COUNT))
 
 
+def with_recent(runs: DataFrame, value: Column, count: int = BASELINE_RUNS) -> DataFrame:
+    """Add ``preceding``: a value from each of the job's latest earlier runs, newest first."""
+    return preceding_values(runs, ["job_name"], "executed_at", _hour(), value, count)
+
+
 def load_history(lake: Lake, logs: DataFrame) -> None:
     """Add the logs not loaded before to the history, or with their text to the unreadable ones."""
     draft = lake.draft()
     if HISTORY in draft.tables:
-        loaded = draft.read(HISTORY).select("log_key").union(draft.read(UNREADABLE).select("log_key"))
-        logs = logs.join(loaded, "log_key", "left_anti")
+        loaded, set_aside = (draft.read(name).select("log_key") for name in (HISTORY, UNREADABLE))
+        logs = logs.join(loaded.union(set_aside), "log_key", "left_anti")
     readable = F.col("readable")
     parsed = parse_logs(logs).withColumn("body", F.when(~readable, F.col("body")))
     with cached(parsed):
@@ -74,8 +76,8 @@ def audit_logs(logs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     agreements = {
         "counts": F.col("input_rows") == F.try_add("trusted_rows", rejected),
         "reasons": _sum_of(F.map_values("rejections_by_reason")) == rejected,
-        "rate": F.abs(F.col("rejection_rate") - _rate()) <= RATE_TOLERANCE,
-        "status": (status == FAILED) | (status == grade(_rate(), limits)),
+        "rate": F.abs(F.col("rejection_rate") - rejection_rate()) <= RATE_TOLERANCE,
+        "status": (status == FAILED) | (status == grade(rejection_rate(), limits)),
     }
     faults = F.array(*(F.when(holds, None).otherwise(name) for name, holds in agreements.items()))
     findings = F.when(F.col("readable"), faults).otherwise(F.lit(["unreadable"]))
@@ -126,7 +128,8 @@ def monthly_reasons(logs: DataFrame) -> DataFrame:
     successors = months.select(F.add_months(month, 1).alias("month"), F.lit(0.0).alias("unlisted"))
     by_month = Window.partitionBy("reason").orderBy(month)
     listed_before = F.lag(month).over(by_month) == F.add_months(month, -1)
-    previous = F.when(listed_before, F.lag("reason_rate").over(by_month)).otherwise(F.col("unlisted"))
+    last_listed_rate = F.lag("reason_rate").over(by_month)
+    previous = F.when(listed_before, last_listed_rate).otherwise(F.col("unlisted"))
     return (
         totals.where(F.isnotnull("reason"))
         .join(months, "month")
@@ -145,9 +148,7 @@ def monthly_reasons(logs: DataFrame) -> DataFrame:
 def rate_against_baseline(logs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Mark a run ``worsened`` if its rate earns a warning and is over twice its recent runs'."""
     counts = F.struct("input_rows", "quarantined_rows")
-    runs = preceding_values(
-        distinct_runs(logs, []), ["job_name"], "executed_at", _hour(), counts, BASELINE_RUNS
-    ).withColumns(
+    runs = with_recent(distinct_runs(logs, []), counts).withColumns(
         {
             "base_input": _sum_of(F.col("preceding.input_rows")),
             "base_rejected": _sum_of(F.col("preceding.quarantined_rows")),
@@ -158,10 +159,10 @@ def rate_against_baseline(logs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> D
     return runs.select(
         "job_name",
         "executed_at",
-        _rate().alias("rejection_rate"),
+        rejection_rate().alias("rejection_rate"),
         F.size("preceding").alias("baseline_runs"),
         F.when(base_input > 0, percent(base_rejected, base_input)).alias("baseline_rate"),
-        ((_rate() > limits.warning_rate) & doubled).alias("worsened"),
+        ((rejection_rate() > limits.warning_rate) & doubled).alias("worsened"),
     )
 
 
@@ -172,10 +173,11 @@ def much_slower_runs(logs: DataFrame) -> DataFrame:
     lower, upper = (F.get("preceding", F.shiftright(n, 1)) for n in (known - 1, known))
 
     def excess(kind: str) -> Column:
+        """Positive above 1.5 medians. Decimals decide a tie exactly; doubles take huge values."""
         return seconds.try_cast(kind) * 4 - (lower.try_cast(kind) + upper.try_cast(kind)) * 3
 
     return (
-        preceding_values(timed, ["job_name"], "executed_at", _hour(), seconds, BASELINE_RUNS)
+        with_recent(timed, seconds)
         .where(known >= MIN_BASELINE_RUNS)
         .withColumn("preceding", F.sort_array("preceding"))
         .where(F.coalesce(excess("decimal(34,18)") > 0, excess("double") > 0))
@@ -190,7 +192,7 @@ def incidents(logs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """
     bad, moment = F.col("rate") > limits.warning_rate, F.col("executed_at")
     good = (~bad).cast("long")
-    runs = distinct_runs(logs, []).withColumn("rate", _rate())
+    runs = distinct_runs(logs, []).withColumn("rate", rejection_rate())
     return (
         running_total(runs, ["job_name"], "executed_at", _hour(), good)
         .groupBy("job_name", (F.col("running_total") - good).alias("good_before"))
@@ -228,7 +230,11 @@ def serving_runs(logs: DataFrame) -> DataFrame:
 
 
 def run_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the JSON logs into a typed history table, and return one row for every log."""
+    """Turn the JSON logs of past runs into a typed history table.
+
+    One row per log, with its values as logged and its reasons summed up. A log that is not
+    ``readable`` is set aside with its text, and shows only its key and job here.
+    """
     lake = Lake.temporary(spark)
     load_history(lake, load(spark, data_dir, "run_logs"))
     keys, reasons = ["log_key", "job_name"], F.map_values("rejections_by_reason")
@@ -244,7 +250,10 @@ def run_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the past runs that took longer than the limit. Slowness never changes a status."""
+    """Return the runs that logged a duration above 20 seconds.
+
+    Slowness is only a warning, so each keeps the status that it logged.
+    """
     return (
         distinct_runs(load(spark, data_dir, "run_logs"), ["duration_seconds", "status"])
         .where(F.col("duration_seconds") > DEFAULT_LIMITS.slow_seconds)
@@ -253,35 +262,59 @@ def slow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the logs against their own counts, to find runs that lost rows or were misgraded."""
+    """Recompute what each log claims from its own counts.
+
+    One row per log and ``finding``: ``unreadable``, or a disagreement in its ``counts``,
+    ``reasons``, ``rate`` or ``status``. A sound log gives no row.
+    """
     return audit_logs(load(spark, data_dir, "run_logs"))
 
 
 def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the run history per job and week."""
+    """Feed a dashboard with one row per job and week, starting on Monday.
+
+    It holds the runs by logged status, their rows and overall rejection rate, and their speed.
+    """
     return weekly_summary(load(spark, data_dir, "run_logs"))
 
 
 def reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each rejection reason month by month, to see which problems grow."""
+    """Show which rejection reasons are growing, over all jobs.
+
+    One row per month and reason, with its share of the month's input. ``previous_rate`` is its
+    share a month earlier: 0 if it did not occur, and null if nothing ran.
+    """
     return monthly_reasons(load(spark, data_dir, "run_logs"))
 
 
 def quality_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether quality got worse, by comparing each run with its job's recent runs."""
+    """Set each run's rejection rate beside the overall rate of its job's ten runs before it.
+
+    A run has ``worsened`` if its rate is above 5% and more than twice that baseline.
+    """
     return rate_against_baseline(load(spark, data_dir, "run_logs"))
 
 
 def duration_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether a job got slower, by comparing each run with its recent runs."""
+    """Return the runs that took over 1.5 times the median of their job's ten runs before them.
+
+    A job needs five earlier timed runs to have a baseline.
+    """
     return much_slower_runs(load(spark, data_dir, "run_logs"))
 
 
 def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each job's spells of bad runs, with their extent and time of recovery."""
+    """Report each unbroken series of runs above the warning rate as one incident.
+
+    A row says when it began, when the job recovered, if it has, and how many runs and rows it cost.
+    Its ``severity`` is the grade of its worst run.
+    """
     return incidents(load(spark, data_dir, "run_logs"))
 
 
 def last_good_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the run whose output each job should serve, and how many were blocked since."""
+    """Say for each job which run's output is safe to serve, and how stale it is.
+
+    That is its latest run logged as SUCCESS or WARNING. ``runs_since`` counts the runs after it.
+    """
     return serving_runs(load(spark, data_dir, "run_logs"))

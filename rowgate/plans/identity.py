@@ -15,7 +15,7 @@ MAX_IDS_PER_EMAIL = 10
 
 
 def shared_emails(versions: DataFrame, max_ids: int = MAX_IDS_PER_EMAIL) -> DataFrame:
-    """List each personal ``email`` that several customers have ever used, with their sorted ``ids``.
+    """List each personal ``email`` that several customers have ever used, with sorted ``ids``.
 
     One id beyond the limit proves a placeholder. Spark applies that rank limit before it
     shuffles, so the holders of a placeholder are never brought together.
@@ -52,10 +52,17 @@ def namesakes(versions: DataFrame) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer id the least id, and the size, of the group it shares emails with."""
+    """Link the customer ids that have ever shared an email, directly or through other ids.
+
+    One row per id, with the least id and the size of its group. An address that more than ten ids
+    use is taken for a placeholder and links nobody.
+    """
     return identity_groups(load(spark, data_dir, "customer_versions"))
 
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find customers probably registered twice: same city, and nearly the same name."""
+    """Look for second registrations: customers in one city whose names differ by at most one typo.
+
+    One row per customer with such a namesake, with how many there are and the least of their ids.
+    """
     return namesakes(load(spark, data_dir, "customer_versions"))

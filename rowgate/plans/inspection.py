@@ -1,7 +1,5 @@
 """Looks at the flow without storing anything: counts, checks, grades and samples."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +7,10 @@ from rowgate.functions.grading import CRITICAL
 from rowgate.operators.checks import all_checks, check_row_count, check_rules, check_unique
 from rowgate.operators.duplicates import left_join_audit, with_match_count
 from rowgate.operators.health import layer_counts, rank_reasons, with_grade
-from rowgate.operators.profiling import any_rows, count_stages, missing_values
-from rowgate.operators.rules import not_null
-from rowgate.plans.layers import split_sales
+from rowgate.operators.profiling import any_rows, missing_values
+from rowgate.operators.rules import not_null, split
+from rowgate.operators.stacking import stack
+from rowgate.plans.layers import Layers, split_sales
 from rowgate.plans.sales import (
     classify_sales,
     current_versions,
@@ -31,6 +30,29 @@ def graded_counts(sales: DataFrame, *by: str) -> DataFrame:
     return with_grade(classify_sales(sales).groupBy(*by).agg(*layer_counts(), *rejects_by_reason()))
 
 
+def flow_counts(classified: DataFrame, versions: DataFrame) -> DataFrame:
+    """Return the ``row_count`` of each ``stage`` that classified sales and customers go through."""
+    valid, _ = split(classified)
+    sales = classified.agg(*layer_counts()).toDF("sales", "valid", "quarantined")
+    customers = versions.agg(
+        F.count("*").alias("customer_versions"),
+        F.count_distinct(F.struct("customer_id")).alias("current_customers"),
+    )
+    joined = left_join_audit(valid, current_versions(versions), ["customer_id"])
+    totals = sales, customers, joined.select(F.col("rows_after").alias("enriched"))
+    return stack(*(df.unpivot([], None, "stage", "row_count") for df in totals))
+
+
+def publication_checks(layers: Layers) -> DataFrame:
+    """Check enriched layers as a run would before publishing them, with one row per check."""
+    return all_checks(
+        check_row_count("rows_reconcile", layers.source, layers.trusted, layers.quarantine),
+        check_row_count("join_keeps_rows", layers.before_join, layers.trusted),
+        check_rules(layers.trusted, not_null("customer_id", "customer_not_null")),
+        check_unique("sale_id_unique", layers.trusted, ["sale_id"]),
+    )
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         load(spark, data_dir, "raw_sales").select(*SALE_COLUMNS),
@@ -39,50 +61,53 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the counts, the rejection rate and the grade that a full run would get."""
+    """Work out the counts, the rejection rate and the grade that a full run would get.
+
+    Nothing is stored and no check is run; see ``layer_checks`` for those.
+    """
     return graded_counts(load(spark, data_dir, "raw_sales"))
 
 
 def daily_rejection_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every sale day by its rejection rate, and say which days must be blocked."""
+    """Apply the rejection limits to each sale day, since a bad day can hide in a good delivery.
+
+    One row per day, with its counts by outcome and its grade. A CRITICAL day is ``blocked``.
+    """
     days = graded_counts(load(spark, data_dir, "raw_sales"), "sale_date")
     return days.drop("quarantined_rows").withColumn("blocked", F.col("status") == CRITICAL)
 
 
 def ranked_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the quarantine reasons by how many sales each rejects."""
+    """Say which rule rejects the most sales.
+
+    One row per reason, the most frequent first. A sale counts under the first rule it breaks.
+    """
     return rank_reasons(classify_sales(load(spark, data_dir, "raw_sales")))
 
 
 def layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the checks that guard publication as a dry run, and report all of them together."""
-    layers = split_sales(*_inputs(spark, data_dir))
-    return all_checks(
-        check_row_count("rows_reconcile", layers.source, layers.trusted, layers.quarantine),
-        check_row_count("join_keeps_rows", layers.before_join, layers.trusted),
-        check_rules(layers.trusted, not_null("customer_id", "customer_not_null")),
-        check_unique("sale_id_unique", layers.trusted, ["sale_id"]),
-    )
+    """Run the checks that guard publication as a dry run, and report all of them together.
+
+    One row per check, with its number of ``violations`` and whether it ``passed``.
+    """
+    return publication_checks(split_sales(*_inputs(spark, data_dir)))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows at each stage of the flow, to see where rows leave."""
+    """Follow the row counts through a run, from both inputs to the enriched sales.
+
+    One row per ``stage``. Valid and quarantined sales must add up to all sales, and enrichment must
+    keep the count of the valid ones.
+    """
     sales, versions = _inputs(spark, data_dir)
-    layers = split_sales(sales)
-    customers = current_versions(versions)
-    per_customer = left_join_audit(layers.trusted, customers, ["customer_id"])
-    stages = {
-        "sales": sales,
-        "valid": layers.trusted,
-        "quarantined": layers.quarantine,
-        "customer_versions": versions,
-        "current_customers": customers,
-    }
-    return count_stages(stages).union(per_customer.select(F.lit("enriched"), "rows_after"))
+    return flow_counts(classify_sales(sales), versions)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values in every column of both raw inputs."""
+    """Measure how complete the sales and the customer versions are.
+
+    One row per table and column, with its nulls and, apart from them, its blank texts.
+    """
     sales, versions = (
         missing_values(df).select(F.lit(name).alias("table_name"), "*")
         for name, df in zip(("raw_sales", "customer_versions"), _inputs(spark, data_dir))
@@ -91,7 +116,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_join_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sale ids that repeat after a join, and tell repeated deliveries from fan-out."""
+    """Explain repeated sale ids: were they delivered twice, or would a careless join multiply them?
+
+    One row per id that repeats when joined to all customer versions. ``rows_with_current`` is above
+    1 only if the id repeats in the feed itself.
+    """
     sales, versions = _inputs(spark, data_dir)
     valid = valid_sales(sales).select("sale_id", "customer_id")
     return (
@@ -106,7 +135,11 @@ def post_join_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare row counts before and after enrichment, with and without deduplicated customers."""
+    """Prove that enrichment keeps the row count, and show what skipping deduplication would do.
+
+    One row each for a join to the ``current`` customers and to ``all_versions``. The multiplied
+    rows are counted, never produced.
+    """
     sales, versions = _inputs(spark, data_dir)
     current, everything = (
         left_join_audit(valid_sales(sales), dimension, ["customer_id"]).select(
@@ -118,11 +151,10 @@ def join_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show a few whole rows of each input and of the quarantine."""
+    """Return any 10 sales, 10 customer versions and 20 rejected sales, for a first look."""
     sales, versions = _inputs(spark, data_dir)
-    samples = (
+    return stack(
         any_rows(sales, "sales", INPUT_SAMPLE_ROWS),
         any_rows(rejected_sales(sales), "quarantine", QUARANTINE_SAMPLE_ROWS),
         any_rows(versions, "customers", INPUT_SAMPLE_ROWS),
     )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), samples)

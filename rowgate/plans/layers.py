@@ -4,7 +4,7 @@ A run splits its input, writes both halves, audits what was stored, and logs the
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -61,6 +61,7 @@ class Run:
     stored: Layers
 
     def describe(self) -> str:
+        """Sum the run up in one line, with every check that it failed."""
         log = self.log
         failures = "".join(f"; {name} = {n}" for name, n in log["violations"].items() if n)
         return (
@@ -69,6 +70,7 @@ class Run:
         )
 
     def raise_if_blocked(self) -> "Run":
+        """Raise a ``QualityError`` if the run is FAILED or CRITICAL."""
         if self.log["status"] in BLOCKING:
             raise QualityError(self.describe())
         return self
@@ -123,6 +125,13 @@ def close_run(
 
 
 def close_load(draft: Draft, stored: Layers, limits: Limits = DEFAULT_LIMITS) -> Run:
-    """Close a run that keeps repeated ids and any rejection rate, and fails only if rows are lost."""
+    """Close a run that allows repeated ids and any rejection rate, but no lost or added row."""
     run = close_run(draft, stored, check_keys=False, publish_on=(*PASSING, CRITICAL), limits=limits)
     return run if run.log["published"] else run.raise_if_blocked()
+
+
+def commit_if(reconciled: bool, draft: Draft, figures: Mapping[str, int]) -> None:
+    """Log a change to stored layers with its figures. Unless they reconcile, refuse and raise."""
+    draft.commit(figures, publish=reconciled)
+    if not reconciled:
+        raise QualityError(f"The layers do not reconcile: {figures}")

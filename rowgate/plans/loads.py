@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.periods import month_range
@@ -35,6 +35,10 @@ def _latest_arrival(sales: DataFrame) -> str | None:
     return sales.agg(F.max("arrived_at").cast("string")).first()[0]
 
 
+def _arrived_after(arrival: str) -> Column:
+    return F.col("arrived_at") > F.lit(arrival).cast("timestamp_ntz")
+
+
 def _last_load(draft: Draft) -> tuple[int, str | None]:
     """Return the number of loads so far, and the latest arrival that the layers hold."""
     if last := draft.bookmarks.get(LAST_LOAD):
@@ -49,6 +53,7 @@ def load_new_sales(
     versions: DataFrame,
     until: datetime | None = None,
     partition_by: str | None = None,
+    rules: Sequence[Rule] | None = None,
 ) -> Run | None:
     """Append the sales that arrived since the last load, and before ``until`` if it is given.
 
@@ -60,13 +65,13 @@ def load_new_sales(
     if until:
         sales, versions = sales.where(arrived_before(until)), versions.where(arrived_before(until))
     if loaded_until:
-        sales = sales.where(F.col("arrived_at") > F.lit(loaded_until).cast("timestamp_ntz"))
+        sales = sales.where(_arrived_after(loaded_until))
     newest = _latest_arrival(sales)
     if newest is None:
         return None
     load_no = loads + 1
     draft.bookmarks[LAST_LOAD] = {"load_no": load_no, "arrived_at": newest}
-    layers = split_sales(sales.withColumn("load_no", F.lit(load_no)), versions)
+    layers = split_sales(sales.withColumn("load_no", F.lit(load_no)), versions, rules)
     return close_load(draft, layers.append_to(draft, partition_by))
 
 
@@ -80,17 +85,25 @@ def backfill(
 ) -> Run:
     """Rebuild a range of sale months in both layers. The files of other months are not touched.
 
-    A month in the range that now has no rows in a layer is cleared from it.
+    A month in the range that now has no rows in a layer is cleared from it. Sales that arrived
+    after the last load are left for the next one, which would otherwise add them again.
     """
-    draft = lake.draft()
-    draft.clear(TRUSTED, QUARANTINE, partitions=month_range(first_month, last_month))
+    draft, months = lake.draft(), month_range(first_month, last_month)
+    _, loaded_until = _last_load(draft)
+    if loaded_until:
+        sales = sales.where(~_arrived_after(loaded_until))
+    draft.clear(TRUSTED, QUARANTINE, partitions=months)
     first, last = (F.lit(f"{month}-01").cast("date") for month in (first_month, last_month))
     in_range = sales.where(F.col("sale_date").between(first, F.last_day(last)))
     return close_load(draft, split_sales(in_range, versions, rules).append_to(draft, MONTH))
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the year in three runs, each with the customers known by then, and return trusted."""
+    """Fill the layers in three loads that each pick up where the last one stopped.
+
+    The loads see what arrived before July, before October, and everything. Returns trusted, each
+    sale with its ``load_no`` and its customer as that load knew them.
+    """
     lake = Lake.temporary(spark)
     sales, versions = load(spark, data_dir, "raw_sales"), load(spark, data_dir, "customer_versions")
     for until in (THIRD_QUARTER, LAST_QUARTER, None):
@@ -103,7 +116,11 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reprocess March to May with null totals rejected too, and summarize every stored month."""
+    """Apply a stricter rule to March to May after the fact, and summarize every stored month.
+
+    The added rule rejects a null total. One row per month and ``outcome``, which is ``trusted`` or
+    a quarantine reason, with its rows and their summed amount.
+    """
     lake = Lake.temporary(spark)
     sales = load(spark, data_dir, "raw_sales")
     replace_layers(lake, split_sales(sales), MONTH)

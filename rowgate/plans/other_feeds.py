@@ -9,8 +9,13 @@ from rowgate.sources.tables import load
 
 
 def order_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the order tables for nulls, negative totals, orphans and a repeated composite key."""
-    orders, lines, customers = (load(spark, data_dir, n) for n in ("orders", "lineitem", "customer"))
+    """Check the order tables for nulls, negative totals, orphans and a repeated composite key.
+
+    One row per check. A failed check does not stop the others.
+    """
+    orders, lines, customers = (
+        load(spark, data_dir, name) for name in ("orders", "lineitem", "customer")
+    )
     return all_checks(
         check_rules(
             orders,
@@ -24,7 +29,7 @@ def order_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user's latest whole event."""
+    """Keep each user's latest whole event, with the operator that picks current customers."""
     events = load(spark, data_dir, "events")
     events = events.select("user_id", "event_id", "ts", "event_type", "value", "props")
     return latest_per_key(events, ["user_id"], ["ts", "event_id", "event_type", "value", "props"])

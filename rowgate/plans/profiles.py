@@ -39,24 +39,40 @@ def outside_quartile_fences(sales: DataFrame, reach: int = 3, min_rows: int = 10
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each sale column by distinct values, range and commonest value."""
+    """Describe the values of each sale column, as a starting point for writing rules.
+
+    One row per column: its exact number of distinct values, its extremes and its commonest value,
+    all as text. Nulls are left out.
+    """
     return value_profile(load(spark, data_dir, "raw_sales").select(*SALE_COLUMNS))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find texts that differ only in case, spacing or Unicode form, and so split report groups."""
+    """Find the spellings that split one product or label over several report rows.
+
+    Texts belong together if only case, spacing or Unicode form sets them apart. One row per rarer
+    ``variant``, beside the ``preferred``, most frequent one.
+    """
     return variant_spellings(load(spark, data_dir, "raw_sales").select("product", *LABEL_COLUMNS))
 
 
 def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the mix of categories, payment methods and statuses shifts each month."""
+    """Notice when the mix of categories, payment methods or statuses changes between months.
+
+    One row per column and arrival month. ``drift`` runs from 0 for the same mix as in the month
+    before to 1 for no shared value; values that came and went are counted too.
+    """
     sales = load(spark, data_dir, "raw_sales")
     drift = monthly_drift(sales, month_start("arrived_at"), LABEL_COLUMNS)
-    return drift.withColumn("month", month_label("month")).withColumnRenamed("month", "arrival_month")
+    labelled = drift.withColumn("month", month_label("month"))
+    return labelled.withColumnRenamed("month", "arrival_month")
 
 
 def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the valid sales whose total is not quantity times unit price."""
+    """Recompute each valid sale's total from quantity and price, and list those that disagree.
+
+    No standard rule tests this. ``difference`` is the stated total less the computed one.
+    """
     difference = F.col("total_amount") - F.col("quantity") * F.col("unit_price")
     return (
         valid_sales(load(spark, data_dir, "raw_sales"))
@@ -67,14 +83,22 @@ def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the valid sales whose unit price is far outside the usual range of their product."""
+    """Return the valid sales priced far from the other sales of their product.
+
+    Far means over three interquartile ranges below ``q1`` or above ``q3``, both exact. A product
+    needs ten prices to be judged.
+    """
     sales = valid_sales(load(spark, data_dir, "raw_sales"))
     return outside_quartile_fences(sales.select("sale_id", "source_file", "product", "unit_price"))
 
 
 def clipped_price_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a price range per product, clipping repeatedly so gross errors hide no small ones."""
-    limits = clipped_limits(valid_sales(load(spark, data_dir, "raw_sales")), "product", "unit_price")
-    return limits.withColumnsRenamed(
+    """Find each product's usual price range by sigma clipping.
+
+    Prices over three standard deviations from the mean are dropped until none is left to drop, so a
+    huge error cannot cover a smaller one. One row per product, describing the prices kept.
+    """
+    sales = valid_sales(load(spark, data_dir, "raw_sales"))
+    return clipped_limits(sales, "product", "unit_price").withColumnsRenamed(
         {"passes": "rounds", "low": "low_price", "high": "high_price", "mean": "mean_price"}
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.functions.grading import DEFAULT_LIMITS, Limits, percent
+from rowgate.functions.grading import DEFAULT_LIMITS, Limits, rejection_rate
 from rowgate.operators.duplicates import split_repeats
 from rowgate.operators.rules import REASON, Rule
 from rowgate.plans.layers import (
@@ -21,7 +21,7 @@ from rowgate.plans.layers import (
 )
 from rowgate.plans.sales import NEGATIVE_TOTAL, NULL_CUSTOMER, REPEATED_ID, enrich_sales
 from rowgate.schemas import SALE_COLUMNS
-from rowgate.sources.catalog import register
+from rowgate.sources.catalog import describe_table, register
 from rowgate.sources.lake import Draft, Lake
 from rowgate.sources.tables import load
 
@@ -83,33 +83,16 @@ def replace_layers(lake: Lake, layers: Layers, partition_by: str | None = None)
     return close_load(draft, layers.append_to(draft, partition_by))
 
 
-def describe_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """List a catalog table's columns, with how many of its rows fill each."""
-    name = f"{database}.{table}"
-    columns = spark.table(name).dtypes
-    counts = ", ".join(f"count(`{column}`)" for column, _ in columns)
-    query = f"SELECT count(*) AS table_rows, array({counts}) AS filled FROM IDENTIFIER(:name)"
-    names, types = (F.lit(list(values)) for values in zip(*columns))
-    return (
-        spark.sql(query, {"name": name})
-        .select("table_rows", F.posexplode("filled"))
-        .select(
-            F.lit(table).alias("table_name"),
-            (F.col("pos") + 1).alias("column_no"),
-            F.get(names, "pos").alias("column_name"),
-            F.get(types, "pos").alias("data_type"),
-            "table_rows",
-            F.col("col").alias("filled_rows"),
-        )
-    )
-
-
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "raw_sales"), load(spark, data_dir, "customer_versions")
 
 
 def audited_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh both layers, publish them if their audit passes, and return the logged record."""
+    """Run a full refresh behind the audit, and return what it logged.
+
+    The one row holds the counts as stored, the outcome of each check, the status, and whether the
+    layers were published. A sale id that repeats in trusted makes the run FAILED.
+    """
     lake = Lake.temporary(spark)
     run = refresh(lake, *_inputs(spark, data_dir))
     log = spark.read.json(lake.log_path(run.log["run_no"]), _LOGGED_AUDIT, multiLine=True)
@@ -123,20 +106,27 @@ def audited_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
         violations["join_added_rows"].alias("join_added_rows"),
         violations["null_customer_id"].alias("trusted_null_customers"),
         violations["repeated_keys"].alias("repeated_sale_ids"),
-        percent("quarantined_rows", "input_rows").alias("rejection_rate"),
+        rejection_rate().alias("rejection_rate"),
         "status",
         "published",
     )
 
 
 def duplicate_sale_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh with repeated sale ids quarantined, and return the rows of both layers."""
+    """Refresh a feed that contains resends, trusting only the first delivery of each sale id.
+
+    Returns every input row with its ``quarantine_reason``: null if it is trusted, and
+    ``sale_id_repeated`` for a valid row that lost to an earlier one.
+    """
     sales = load(spark, data_dir, "raw_sales")
     return refresh_without_repeats(Lake.temporary(spark), sales).stored.rows()
 
 
 def catalog_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both layers, register them for SQL, and describe them as the catalog has them."""
+    """Store both layers, register them for SQL, and describe them as the catalog has them.
+
+    One row per table and column, with its type, the table's rows and how many of them fill it.
+    """
     lake = Lake.temporary(spark)
     replace_layers(lake, split_sales(*_inputs(spark, data_dir)))
     register(lake, DATABASE, TRUSTED, QUARANTINE)
@@ -145,7 +135,11 @@ def catalog_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trusted_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and register trusted partitioned by sale month, and summarize each partition."""
+    """Lay trusted out in a folder per sale month, so that a query on one month reads no other.
+
+    Returns each stored partition's sales, revenue and rows with a customer state. Sales without a
+    date are in the partition ``unknown``.
+    """
     lake = Lake.temporary(spark)
     replace_layers(lake, split_sales(*_inputs(spark, data_dir)), MONTH)
     register(lake, MONTHLY_DATABASE, TRUSTED)

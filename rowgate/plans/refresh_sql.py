@@ -27,7 +27,9 @@ AUDITED_PUBLISH_RUN = f"""
                {percent("count(quarantine_reason)", "count(*)")} AS rejection_rate
         FROM {CLASSIFIED})"""
 
-_DELIVERY_ORDER = ", ".join(f"{c} NULLS FIRST" for c in f"arrived_at, source_file, {SALE}".split(","))
+_DELIVERY_ORDER = ", ".join(
+    f"{column} NULLS FIRST" for column in f"arrived_at, source_file, {SALE}".split(", ")
+)
 
 DUPLICATE_SALE_QUARANTINE = f"""
     {QUARANTINED_SALES}

@@ -41,7 +41,8 @@ def totals_by_state(sales: DataFrame, versions: DataFrame, by: Sequence[str] = (
     Sales are totalled per customer before the join, so a customer with most of the sales is a
     few rows by then.
     """
-    states = current_versions(versions).select("customer_id", F.col("state").alias("customer_state"))
+    state = F.col("state").alias("customer_state")
+    states = current_versions(versions).select("customer_id", state)
     return (
         sales.groupBy("customer_id", *by)
         .agg(*sale_totals())
@@ -52,22 +53,32 @@ def totals_by_state(sales: DataFrame, versions: DataFrame, by: Sequence[str] = (
 
 
 def _added_up() -> list[Column]:
-    return [F.sum("sale_count").alias("sale_count"), F.sum("revenue").cast(REVENUE).alias("revenue")]
+    return [
+        F.sum("sale_count").alias("sale_count"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"),
+    ]
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales, items, revenue and the average ticket per category."""
+    """Total the valid sales of each category, highest revenue first.
+
+    A row holds the sales, the items sold, the revenue and the average ticket, which skips null
+    totals. Categories are taken as written, and null is one of them.
+    """
     return revenue_by(valid_sales(load(spark, data_dir, "raw_sales")), "category")
 
 
 def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales and revenue per payment method."""
+    """Total the valid sales and their revenue for each payment method, highest revenue first."""
     report = revenue_by(valid_sales(load(spark, data_dir, "raw_sales")), "payment_method")
     return report.select("payment_method", "sale_count", "revenue")
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales and revenue per customer state. Unknown customers are in the null group."""
+    """Total the valid sales by where their customer lives now, highest revenue first.
+
+    Unknown customers share the null group with those that have no state.
+    """
     sales = valid_sales(load(spark, data_dir, "raw_sales"))
     totals = totals_by_state(sales, load(spark, data_dir, "customer_versions"))
     return totals.orderBy(F.desc_nulls_last("revenue"))

@@ -17,10 +17,12 @@ from rowgate.operators.rulebook import (
     scorecard,
 )
 from rowgate.operators.rules import first_reason, split
+from rowgate.operators.stacking import stack
 from rowgate.plans.layers import Layers
 from rowgate.plans.profiles import LABEL_COLUMNS
 from rowgate.plans.refresh import replace_layers
 from rowgate.plans.sales import LAST_QUARTER, arrived_before, valid_sales
+from rowgate.session import side_by_side
 from rowgate.sources.lake import Lake
 from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load
@@ -68,7 +70,10 @@ def _histogram(df: DataFrame, columns: Sequence[str], in_training: Column) -> Da
         .unpivot("train", list(columns), "column_name", "value")
         .where(F.isnotnull("value"))
         .groupBy("column_name", "value")
-        .agg(F.count_if("train").alias("train_rows"), F.count_if(~F.col("train")).alias("test_rows"))
+        .agg(
+            F.count_if("train").alias("train_rows"),
+            F.count_if(~F.col("train")).alias("test_rows"),
+        )
     )
 
 
@@ -85,7 +90,11 @@ def _sales_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lis
 
 
 def configured_rule_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split sales by the active rules of the rule table, and return both layers as stored."""
+    """Fill both layers by the active rules of the rule table instead of the standard ones.
+
+    Returns every sale as stored, with the ``rule_id`` and reason of the first rule that it breaks.
+    Both are null for a trusted sale.
+    """
     sales, book = _sales_and_rules(spark, data_dir)
     valid, rejected = split(classify_by_active_rules(sales, book))
     run = replace_layers(Lake.temporary(spark), Layers(sales, valid.drop("rule_id"), rejected))
@@ -93,12 +102,20 @@ def configured_rule_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every configured rule on its own, with the violations an earlier rule would hide."""
+    """Try each rule of the rule table on all sales, to see which rules earn their place.
+
+    One row per rule, whatever its stage. ``sole_violations`` are the rows that no other active rule
+    would catch.
+    """
     return scorecard(*_sales_and_rules(spark, data_dir))
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the sales and money that would change layer or reason under the proposed rules."""
+    """Rehearse switching the proposed rules on.
+
+    One row per pair of ``reason_now`` and ``reason_after``, where null means trusted, with its
+    sales and their amount.
+    """
     sales, book = _sales_and_rules(spark, data_dir)
     return sales.groupBy(
         first_reason(in_stages(book, ACTIVE)).alias("reason_now"),
@@ -107,10 +124,17 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggested_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn range and value rules from earlier valid sales, and try them on the last quarter."""
+    """Propose rules from the valid sales before October, and try them on the later ones.
+
+    A number column gets the range that holds all but 0.1% at each end, and a label column the
+    values with at least 1% each. ``violations`` counts the later values that they would reject.
+    """
     sales, early = valid_sales(load(spark, data_dir, "raw_sales")), arrived_before(LAST_QUARTER)
-    return (
-        suggest_ranges(sales, NUMBER_COLUMNS, early)
-        .unionByName(suggest_values(sales, LABEL_COLUMNS, early), allowMissingColumns=True)
-        .select("column_name", "low_bound", "high_bound", "allowed_values", "test_values", "violations")
+    suggestions = side_by_side(
+        spark,
+        lambda: suggest_ranges(sales, NUMBER_COLUMNS, early),
+        lambda: suggest_values(sales, LABEL_COLUMNS, early),
+    )
+    return stack(*suggestions).select(
+        "column_name", "low_bound", "high_bound", "allowed_values", "test_values", "violations"
     )

@@ -74,7 +74,9 @@ _VALUES = f"""
            coalesce(string_agg(x, ',' ORDER BY x), '') AS allowed_values
     FROM {_COMMON}"""
 
+_OUTSIDE = "x NOT BETWEEN low_bound AND high_bound"
+
 SUGGESTED_RULES = " UNION ALL ".join(
-    [_suggested(column, _RANGE, "x NOT BETWEEN low_bound AND high_bound") for column in _NUMBERS[2:]]
+    [_suggested(column, _RANGE, _OUTSIDE) for column in _NUMBERS[2:]]
     + [_suggested(column, _VALUES, f"x NOT IN {_COMMON}") for column in _TEXTS[1:4]]
 )

@@ -38,14 +38,17 @@ def standard_rules() -> list[Rule]:
 
 
 def classify_sales(sales: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Add ``quarantine_reason`` by the given or the standard rules; it is null for a valid sale."""
     return classify(sales, standard_rules() if rules is None else rules)
 
 
 def valid_sales(sales: DataFrame) -> DataFrame:
+    """Keep the sales that pass the standard rules."""
     return keep_valid(sales, standard_rules())
 
 
 def rejected_sales(sales: DataFrame) -> DataFrame:
+    """Keep the sales that break a standard rule, with their ``quarantine_reason``."""
     return classify_sales(sales).where(F.isnotnull(REASON))
 
 
@@ -58,6 +61,7 @@ def rejects_by_reason() -> list[Column]:
 
 
 def arrived_before(moment: datetime) -> Column:
+    """Tell whether a row was delivered before a moment in UTC."""
     return F.col("arrived_at") < wall_clock(moment)
 
 
@@ -75,8 +79,8 @@ def enrich_sales(sales: DataFrame, versions: DataFrame, mark_known: bool = False
     customers = current_versions(versions)
     if not mark_known:
         return enrich(sales, customers, ["customer_id"], ATTRIBUTES)
-    marked = customers.withColumn(KNOWN, F.lit(True))
-    return enrich(sales, marked, ["customer_id"], {**ATTRIBUTES, KNOWN: KNOWN}).fillna({KNOWN: False})
+    marked, attributes = customers.withColumn(KNOWN, F.lit(True)), {**ATTRIBUTES, KNOWN: KNOWN}
+    return enrich(sales, marked, ["customer_id"], attributes).fillna({KNOWN: False})
 
 
 def trusted_sales(spark: SparkSession, data_dir: str) -> DataFrame:

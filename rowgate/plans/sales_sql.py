@@ -30,6 +30,15 @@ def grade(rate: str, failed: str = "false") -> str:
               WHEN {rate} > 5 THEN 'WARNING' ELSE 'SUCCESS' END)"""
 
 
+def disagreement(columns: str) -> str:
+    differing = ", ".join(
+        f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in columns.split(", ")
+    )
+    return f"""
+        count(*) AS row_count, count(DISTINCT row({columns})) AS version_count,
+        concat_ws(',', {differing}) AS differing_columns"""
+
+
 def current(condition: str = "true", versions: str = "customer_versions") -> str:
     return f"""(
         SELECT {CUSTOMER} FROM {versions} WHERE {condition}

@@ -1,8 +1,11 @@
-"""Opens a Spark session with the settings that the jobs expect."""
+"""The Spark session: the settings that the jobs expect, its shared folder and its threads."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -38,3 +41,16 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rowgate-"))
     return context.getCheckpointDir()
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that the Spark jobs of one fill the others' idle cores.
+
+    The steps keep the caller's job group, so stopping a stream cancels their jobs too.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [step.result() for step in started]

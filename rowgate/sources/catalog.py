@@ -1,9 +1,11 @@
 """Makes the published tables of a lake available to SQL."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowgate.sources import files
 from rowgate.sources.lake import Lake, Table
+from rowgate.sources.upkeep import compact
 
 
 def register(lake: Lake, database: str, *names: str) -> None:
@@ -12,24 +14,37 @@ def register(lake: Lake, database: str, *names: str) -> None:
     Registering again points the catalog at what has been published since. A catalog table has
     one folder, so a table that several runs have added to is compacted first.
     """
-    spark = lake.spark
-    tables = lake.tables()
-    if scattered := [name for name in names if _sole_folder(spark, tables[name]) is None]:
+    spark, published = lake.spark, lake.draft()
+    if scattered := [name for name in names if not _sole_folder(spark, published.table(name))]:
         compact(lake, *scattered)
-        tables = lake.tables()
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        published = lake.draft()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     for name in names:
-        _point_at(spark, f"{database}.{name}", tables[name])
+        _point_at(spark, _quoted(database, name), published.table(name))
 
 
-def compact(lake: Lake, *names: str) -> None:
-    """Publish each table again as one folder of well-sized files."""
-    draft = lake.draft()
-    for name in names:
-        rows, partition_by = draft.read(name), draft.tables[name].partition_by
-        draft.clear(name)
-        draft.append({name: rows if partition_by else rows.hint("rebalance")}, partition_by)
-    draft.commit({"compacted": list(names)})
+def describe_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """List a catalog table's columns, with how many of its rows fill each."""
+    name = _quoted(database, table)
+    columns = spark.table(name).dtypes
+    counts = ", ".join(f"count({_quoted(column)})" for column, _ in columns)
+    names, types = (F.lit(list(values)) for values in zip(*columns))
+    return (
+        spark.sql(f"SELECT count(*) AS table_rows, array({counts}) AS filled FROM {name}")
+        .select("table_rows", F.posexplode("filled"))
+        .select(
+            F.lit(table).alias("table_name"),
+            (F.col("pos") + 1).alias("column_no"),
+            F.get(names, "pos").alias("column_name"),
+            F.get(types, "pos").alias("data_type"),
+            "table_rows",
+            F.col("col").alias("filled_rows"),
+        )
+    )
+
+
+def _quoted(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
 def _sole_folder(spark: SparkSession, table: Table) -> str | None:
@@ -38,9 +53,9 @@ def _sole_folder(spark: SparkSession, table: Table) -> str | None:
     if len(writes) > 1:
         return None
     path = f"{table.location}/{writes.pop() if writes else 'empty'}"
-    if table.partition_by and len(files.matching(spark, f"{path}/*=*")) != len(table.folders):
-        return None
-    return path
+    if not table.partition_by:
+        return path
+    return path if len(files.names_matching(spark, f"{path}/*=*")) == len(table.folders) else None
 
 
 def _point_at(spark: SparkSession, name: str, table: Table) -> None:
@@ -48,7 +63,7 @@ def _point_at(spark: SparkSession, name: str, table: Table) -> None:
         # Dropping a managed table would remove its files; an external one only loses its entry.
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table.")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        spark.sql(f"DROP TABLE {name}")
     schema = None if table.folders else table.scan(spark).schema
     spark.catalog.createTable(name, _sole_folder(spark, table), "parquet", schema)
     if table.partition_by and table.folders:

@@ -28,6 +28,9 @@ from rowgate.sources.scratch import cached
 
 RAW_LINE = "raw_line"
 
+# Where each column of a schema is found among a record's fields, counted from 0.
+Places = Sequence[Column | int]
+
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read well-formed files that share a header, and let Spark infer the columns' types."""
@@ -65,6 +68,7 @@ class CsvFiles:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
+        """Take lines that are already numbered, in any order."""
         return cls(lines, measured(file_headers(lines)))
 
     @classmethod
@@ -94,9 +98,28 @@ class CsvFiles:
 
     def typed(self, schema: StructType) -> DataFrame:
         """Parse records. Those under any header but the schema's own names are malformed."""
-        standard = F.col("header") == ",".join(schema.names)
-        records = self._records(_width=F.when(standard, len(schema)))
-        return _parse(records, schema, range(len(schema)))
+        return _parse(self._standard_records(schema), schema, range(len(schema)))
+
+    def faults(self, schema: StructType) -> DataFrame:
+        """Count each file's records that ``typed`` finds malformed, by their first ``cause``.
+
+        The cause is ``header``, ``quoting``, ``field_count`` or, with a ``column_name``, ``value``.
+        """
+        cause = (
+            F.when(F.isnull("_width"), "header")
+            .when(F.isnull("_fields"), "quoting")
+            .when(F.size("_fields") != F.col("_width"), "field_count")
+            .when(F.isnotnull("_bad_column"), "value")
+        )
+        column = F.when(F.col("cause") == "value", F.col("_bad_column"))
+        # A filter on the cause itself would be pushed down, and have each line parsed twice.
+        return (
+            _with_values(self._standard_records(schema), schema, range(len(schema)))
+            .withColumn("cause", cause)
+            .groupBy("source_file", "cause", column.alias("column_name"))
+            .agg(F.count("cause").alias("record_count"), F.min("line_no").alias("first_line_no"))
+            .where(F.col("record_count") > 0)
+        )
 
     def typed_by_position(self, schema: StructType) -> DataFrame:
         """Parse records as the schema's columns in order, whatever the header calls them."""
@@ -136,9 +159,14 @@ class CsvFiles:
             F.when(compatible, type_name).otherwise("string").alias("inferred_type"),
         )
 
+    def _standard_records(self, schema: StructType) -> DataFrame:
+        standard = F.col("header") == ",".join(schema.names)
+        return self._records(_width=F.when(standard, len(schema)))
+
     def _records(self, **from_header: Column) -> DataFrame:
         """Split the records into ``_fields``, beside values worked out once per header."""
-        headers = self.headers.withColumns(from_header).select("source_file", "header_no", *from_header)
+        values = (value.alias(name) for name, value in from_header.items())
+        headers = self.headers.select("source_file", "header_no", *values)
         return (
             spread_join(self.lines, headers, ["source_file"], "inner")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != ""))
@@ -146,8 +174,11 @@ class CsvFiles:
         )
 
 
-def _parse(records: DataFrame, schema: StructType, places: Sequence[Column | int]) -> DataFrame:
-    """Type the fields at ``places``. Each step is its own projection, so it is evaluated once."""
+def _with_values(records: DataFrame, schema: StructType, places: Places) -> DataFrame:
+    """Type the fields at ``places``, and name the first that does not fit as ``_bad_column``.
+
+    Each step is its own projection, so that it is evaluated once.
+    """
     text_of = {field.name: f"_text_{i}" for i, field in enumerate(schema)}
     texts = records.withColumns(
         {text: field_text(F.get("_fields", at)) for text, at in zip(text_of.values(), places)}
@@ -155,12 +186,16 @@ def _parse(records: DataFrame, schema: StructType, places: Sequence[Column | int
     values = texts.withColumns(
         {field.name: typed_value(F.col(text_of[field.name]), field.dataType) for field in schema}
     )
-    sound = F.coalesce(F.size("_fields") == F.col("_width"), F.lit(False))
-    for field in schema:
-        if field.dataType != StringType():
-            sound &= F.isnull(text_of[field.name]) | F.isnotnull(field.name)
-    is_sound = F.col("_sound")
-    return values.withColumn("_sound", sound).select(
+    converted = [field.name for field in schema if field.dataType != StringType()]
+    misfits = (F.when(F.isnotnull(text_of[name]) & F.isnull(name), name) for name in converted)
+    return values.withColumn("_bad_column", F.coalesce(*misfits, F.lit(None).cast("string")))
+
+
+def _parse(records: DataFrame, schema: StructType, places: Places) -> DataFrame:
+    """Return each record's values if it is sound, and otherwise its line."""
+    well_split = F.coalesce(F.size("_fields") == F.col("_width"), F.lit(False))
+    values, is_sound = _with_values(records, schema, places), F.col("_sound")
+    return values.withColumn("_sound", well_split & F.isnull("_bad_column")).select(
         "source_file",
         *(F.when(is_sound, F.col(name)).alias(name) for name in schema.names),
         F.when(~is_sound, F.col("line")).alias(RAW_LINE),
@@ -171,6 +206,7 @@ def header_drift(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Describe how each of the ``file_headers`` departs from the expected names, if it does."""
     names, wanted = F.col("names"), F.lit(list(expected))
     extra = F.filter(names, lambda name: ~name.isin(*expected))
+    reordered = F.array_intersect(names, wanted) != F.array_intersect(wanted, names)
     return (
         headers.where(F.col("header") != ",".join(expected))
         .withColumn("names", clean_header_names("header"))
@@ -178,7 +214,7 @@ def header_drift(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
             "source_file",
             F.array_join(F.array_except(wanted, names), ",").alias("missing_columns"),
             F.array_join(extra, ",").alias("extra_columns"),
-            (F.array_intersect(names, wanted) != F.array_intersect(wanted, names)).alias("reordered"),
+            reordered.alias("reordered"),
             (F.array_join(names, ",") != F.col("header")).alias("restyled"),
             "record_count",
         )

@@ -50,11 +50,11 @@ def headers(table: str) -> str:
 def records(table: str) -> str:
     field = '"(?:[^"]|"")*"|[^",][^,]*|'
     return f"""(
-        SELECT source_file, line, header, cleaned,
+        SELECT source_file, line_no, line, header, cleaned,
                [nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
                 FOR f IN regexp_extract_all(line || ',', '({field}),', 1)] AS fields,
-               regexp_full_match(line || ',', '(?:(?:{field}),)*')
-                   AND len(fields) = len(cleaned) AS well_split
+               regexp_full_match(line || ',', '(?:(?:{field}),)*') AS well_quoted,
+               well_quoted AND len(fields) = len(cleaned) AS well_split
         FROM {table} JOIN {headers(table)} USING (source_file)
         WHERE line_no > header_no AND line <> '')"""
 

@@ -10,10 +10,16 @@ def _locate(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """List the paths that match a glob, in name order."""
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """List the last part of each path that matches a glob, in name order."""
     file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """Add up the sizes of all files under a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def read_last(spark: SparkSession, pattern: str) -> str | None:

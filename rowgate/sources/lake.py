@@ -11,18 +11,18 @@ Nothing is ever overwritten or removed. A lake takes one writer at a time.
 import json
 import time
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.operators.joins import fits_broadcast, spread_join
+from rowgate.session import side_by_side
 from rowgate.sources import files
 from rowgate.sources.scratch import scratch_folder
 
@@ -31,21 +31,23 @@ LOGS = "logs"
 
 @dataclass(frozen=True)
 class Table:
-    """The folders that make up a table, each relative to its location."""
+    """The folders that make up a table, each relative to its location and with its bytes."""
 
     location: str
     schema: str
     partition_by: str | None
-    folders: list[str]
+    folders: dict[str, int]
 
     @property
     def paths(self) -> list[str]:
         return [f"{self.location}/{folder}" for folder in self.folders]
 
     def keeping(self, wanted: Callable[[str], bool]) -> "Table":
-        return replace(self, folders=[folder for folder in self.folders if wanted(folder)])
+        """Return the part of the table that lies in the wanted folders."""
+        return replace(self, folders={f: size for f, size in self.folders.items() if wanted(f)})
 
     def scan(self, spark: SparkSession) -> DataFrame:
+        """Read the folders. A column that was added later is null in the earlier ones."""
         reader = spark.read.schema(self.schema)
         if not self.folders:
             return reader.parquet().limit(0)
@@ -64,6 +66,18 @@ def _laid_out(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return rows.hint("rebalance", partition_by) if partition_by else rows
 
 
+def _joined_in_layout(
+    stored: DataFrame, other: DataFrame, keys: Sequence[str], how: str, partition_by: str | None
+) -> DataFrame:
+    """Join stored rows for writing again. A broadcast leaves them in place and needs no shuffle."""
+    joined = spread_join(stored, other, keys, how, null_safe=True)
+    return joined if fits_broadcast(other) else _laid_out(joined, partition_by)
+
+
+def _tables_in(log: Mapping[str, Any]) -> dict[str, Table]:
+    return {name: Table(**table) for name, table in log["tables"].items()}
+
+
 class Lake:
     """A set of tables and the logs of the runs that wrote them.
 
@@ -81,12 +95,14 @@ class Lake:
         return cls(spark, scratch_folder(spark))
 
     def location(self, name: str) -> str:
+        """Return the folder for a table, the logs or the checkpoints."""
         return self._locations.get(name, f"{self.root}/{name}").rstrip("/")
 
     def log_path(self, run_no: int) -> str:
         return f"{self.location(LOGS)}/run-{run_no:010d}.json"
 
     def last_log(self) -> dict[str, Any]:
+        """Return the log of the latest run. An empty lake is at run 0."""
         text = files.read_last(self.spark, f"{self.location(LOGS)}/run-*.json")
         return json.loads(text) if text else {"run_no": 0, "bookmarks": {}, "tables": {}}
 
@@ -94,8 +110,13 @@ class Lake:
         """Start a run from what is published now."""
         return Draft(self)
 
-    def tables(self) -> dict[str, Table]:
-        return self.draft().tables
+    def tables(self, run_no: int | None = None) -> dict[str, Table]:
+        """Return the tables that are published now, or that were after the given run."""
+        if run_no is None:
+            return _tables_in(self.last_log())
+        if text := files.read_last(self.spark, self.log_path(run_no)):
+            return _tables_in(json.loads(text))
+        raise LookupError(f"There is no run {run_no} in {self.root}.")
 
     def read(self, name: str) -> DataFrame:
         """Read a published table."""
@@ -109,14 +130,18 @@ class Draft:
         self._started = time.monotonic()
         self._lake = lake
         self._base = lake.last_log()
-        self.tables = {name: Table(**table) for name, table in self._base["tables"].items()}
+        self.tables = _tables_in(self._base)
         self.bookmarks: dict[str, Any] = dict(self._base["bookmarks"])
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or some of its partitions, with the changes made so far."""
+    def table(self, name: str) -> Table:
+        """Look a table up, with the changes made so far."""
         if name not in self.tables:
             raise LookupError(f"No table {name!r} has been published in {self._lake.root}.")
-        table = self.tables[name]
+        return self.tables[name]
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """Read a table, or some of its partitions, with the changes made so far."""
+        table = self.table(name)
         if partitions is not None:
             table = table.keeping(lambda folder: partition_of(folder) in partitions)
         return table.scan(self._lake.spark)
@@ -132,9 +157,11 @@ class Draft:
         self, rows: Mapping[str, DataFrame], partition_by: str | None = None
     ) -> dict[str, DataFrame]:
         """Add rows to the named tables, and return the added rows as read back from storage."""
-        return self._for_each(
-            rows, lambda name: self._write(name, _laid_out(rows[name], partition_by), partition_by)
+        writes = (
+            partial(self._write, name, _laid_out(df, partition_by), partition_by)
+            for name, df in rows.items()
         )
+        return dict(zip(rows, side_by_side(self._lake.spark, *writes)))
 
     def upsert(
         self, rows: Mapping[str, DataFrame], keys: DataFrame, partition_by: str | None = None
@@ -145,31 +172,46 @@ class Draft:
         read several times, so it should be stored or cached.
         """
 
-        def merge(name: str) -> DataFrame:
+        def merge(name: str) -> None:
             merged = _laid_out(rows[name], partition_by)
             if touched := self._folders_holding(name, keys):
-                table = self.tables[name]
-                self.tables[name] = table.keeping(lambda folder: folder not in touched)
-                stored = table.keeping(lambda folder: folder in touched).scan(self._lake.spark)
-                kept = spread_join(stored, keys, keys.columns, "left_anti", null_safe=True)
-                # A broadcast join leaves stored rows in their layout, so they need no shuffle.
-                kept = kept if fits_broadcast(keys) else _laid_out(kept, partition_by)
+                stored = self._take_out(name, touched)
+                kept = _joined_in_layout(stored, keys, keys.columns, "left_anti", partition_by)
                 merged = kept.unionByName(merged, allowMissingColumns=True)
-            return self._write(name, merged, partition_by)
+            self._write(name, merged, partition_by)
+
+        side_by_side(self._lake.spark, *(partial(merge, name) for name in rows))
 
-        self._for_each(rows, merge)
+    def update(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Copy the other columns of ``changes``, which is unique by key, to the matching rows."""
+        if touched := self._folders_holding(name, changes.select(*keys)):
+            columns, partition_by = changes.drop(*keys).columns, self.tables[name].partition_by
+            changes = changes.select(*keys, F.struct(*columns).alias("_new"))
+            stored = self._take_out(name, touched)
+            joined = _joined_in_layout(stored, changes, keys, "left", partition_by)
+            values = {column: F.nvl2("_new", F.col("_new")[column], column) for column in columns}
+            self._write(name, joined.withColumns(values).drop("_new"), partition_by)
 
     def remove(self, names: Iterable[str], keys: DataFrame) -> None:
-        """Take the rows that match ``keys`` out of the named tables, as ``upsert`` does."""
+        """Take the rows that match ``keys`` out of the named tables."""
         for name in names:
-            self.upsert({name: self.read(name, ())}, keys, self.tables[name].partition_by)
+            if touched := self._folders_holding(name, keys):
+                stored, partition_by = self._take_out(name, touched), self.tables[name].partition_by
+                kept = _joined_in_layout(stored, keys, keys.columns, "left_anti", partition_by)
+                self._write(name, kept, partition_by)
+
+    def merge_folders(self, name: str, folders: Collection[str]) -> None:
+        """Swap some folders of a table for one write of their rows, in well-sized files."""
+        rows, partition_by = self._take_out(name, folders), self.tables[name].partition_by
+        rows = _laid_out(rows, partition_by) if partition_by else rows.hint("rebalance")
+        self._write(name, rows, partition_by)
 
     def commit(self, figures: Mapping[str, Any], publish: bool = True) -> dict[str, Any]:
         """Log the run and return its log. Unless ``publish`` is set, its changes are ignored."""
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
         log = {
             "run_no": self._base["run_no"] + 1,
-            "executed_at": datetime.now(timezone.utc).replace(tzinfo=None).isoformat(),
+            "executed_at": datetime.now(UTC).replace(tzinfo=None).isoformat(),
             **figures,
             "duration_seconds": round(time.monotonic() - self._started, 2),
             "published": publish,
@@ -180,18 +222,14 @@ class Draft:
         files.create(self._lake.spark, self._lake.log_path(log["run_no"]), text)
         return log
 
-    def _for_each(
-        self, names: Iterable[str], write: Callable[[str], DataFrame]
-    ) -> dict[str, DataFrame]:
-        """Submit the tables' Spark jobs side by side, so that one fills the other's idle cores."""
-        with ThreadPoolExecutor() as pool:
-            jobs = {
-                name: pool.submit(inheritable_thread_target(self._lake.spark)(write), name)
-                for name in names
-            }
-        return {name: job.result() for name, job in jobs.items()}
+    def _take_out(self, name: str, folders: Collection[str]) -> DataFrame:
+        """Leave some folders out of a table, and return their rows."""
+        table = self.table(name)
+        self.tables[name] = table.keeping(lambda folder: folder not in folders)
+        return table.keeping(lambda folder: folder in folders).scan(self._lake.spark)
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
+        """Store rows in a new folder of a table, and return them as read back."""
         spark, earlier = self._lake.spark, self.tables.get(name)
         if earlier:
             rows = self._conform(name, rows, partition_by)
@@ -201,13 +239,14 @@ class Draft:
         if partition_by:
             rows = rows.select(*rows.drop(partition_by).columns, partition_by)
             rows.write.partitionBy(partition_by).parquet(path)
-            found = files.matching(spark, f"{path}/{partition_by}=*")
-            folders = [f"{write_id}/{folder.rpartition('/')[2]}" for folder in found]
+            partitions = files.names_matching(spark, f"{path}/{partition_by}=*")
+            written = [f"{write_id}/{partition}" for partition in partitions]
         else:
             rows.write.parquet(path)
-            folders = [write_id]
+            written = [write_id]
+        folders = {folder: files.total_bytes(spark, f"{location}/{folder}") for folder in written}
         added = Table(location, rows.schema.toNullable().toDDL(), partition_by, folders)
-        self.tables[name] = replace(added, folders=earlier.folders + folders) if earlier else added
+        self.tables[name] = replace(added, folders=earlier.folders | folders) if earlier else added
         return added.scan(spark)
 
     def _conform(self, name: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
@@ -215,7 +254,7 @@ class Draft:
         table = self.tables[name]
         if partition_by != table.partition_by:
             raise ValueError(f"{name} is partitioned by {table.partition_by}, not {partition_by}.")
-        empty = replace(table, folders=[]).scan(self._lake.spark)
+        empty = replace(table, folders={}).scan(self._lake.spark)
         stored_types = dict(empty.dtypes)
         for column, kind in rows.dtypes:
             if stored_types.get(column, kind) != kind:
@@ -223,6 +262,7 @@ class Draft:
         return empty.unionByName(rows, allowMissingColumns=True)
 
     def _folders_holding(self, name: str, keys: DataFrame) -> set[str]:
+        """Find the folders with a row that matches ``keys``. Only the key columns are read."""
         if name not in self.tables or not self.tables[name].folders:
             return set()
         depth = 2 if self.tables[name].partition_by else 1

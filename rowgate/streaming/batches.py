@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rowgate.operators.joins import spread_join
 from rowgate.sources.lake import Draft, Lake
 from rowgate.sources.scratch import materialize, scratch_scope
+from rowgate.sources.upkeep import merge_small_folders
+
+CHECKPOINTS = "checkpoints"
 
 
 def start_batches(
@@ -34,6 +37,7 @@ def start_batches(
             raise RuntimeError(f"The checkpoint of {name} is not the one that filled {lake.root}.")
         if batch_no > done["batch_no"]:
             draft.bookmarks[name] = {"query_id": query_id, "batch_no": batch_no}
+            merge_small_folders(draft)
             with scratch_scope():
                 apply(batch, draft)
         elif aggregated:
@@ -44,7 +48,7 @@ def start_batches(
     return (
         stream.writeStream.foreachBatch(handle)
         .outputMode("update" if aggregated else "append")
-        .option("checkpointLocation", f"{lake.location('checkpoints')}/{name}")
+        .option("checkpointLocation", f"{lake.location(CHECKPOINTS)}/{name}")
         .trigger(**trigger)
         .start()
     )

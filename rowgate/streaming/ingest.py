@@ -8,20 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowgate.functions.grading import BLOCKING, DEFAULT_LIMITS, Limits
 from rowgate.operators.checks import check_row_count, enforce
-from rowgate.operators.duplicates import duplicate_keys
 from rowgate.operators.health import layer_counts, with_grade
 from rowgate.operators.joins import spread_join
 from rowgate.operators.rules import REASON
+from rowgate.operators.stacking import stack
 from rowgate.plans.csv_feeds import csv_rules, read_customers
-from rowgate.plans.deliveries import file_counts
+from rowgate.plans.deliveries import file_verdicts
 from rowgate.plans.layers import QUARANTINE, TRUSTED, both_layers, close_load, split_sales
-from rowgate.plans.sales import KNOWN, MALFORMED, rejects_by_reason, valid_sales
+from rowgate.plans.sales import KNOWN, MALFORMED, rejects_by_reason
 from rowgate.schemas import SALE
+from rowgate.session import side_by_side
 from rowgate.sources.csv import CsvFiles, read_text
-from rowgate.sources.lake import Draft, Lake
+from rowgate.sources.lake import LOGS, Draft, Lake
 from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load, load_stream
-from rowgate.streaming.batches import start_batches
+from rowgate.streaming.batches import CHECKPOINTS, start_batches
 
 FILE_RUNS = "file_runs"
 HELD = "held"
@@ -38,12 +39,16 @@ _CSV_COUNTS = (
 
 
 def start_ingest(
-    lake: Lake, sales: DataFrame, read_versions: Callable[[], DataFrame], every: str | None = None
+    lake: Lake,
+    sales: DataFrame,
+    read_versions: Callable[[], DataFrame],
+    every: str | None = None,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> StreamingQuery:
     """Append arriving sales to both layers. Customers are read anew for every batch."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        close_load(draft, split_sales(batch, read_versions()).append_to(draft))
+        close_load(draft, split_sales(batch, read_versions()).append_to(draft), limits)
 
     return start_batches(sales, lake, "ingest", apply, every)
 
@@ -63,37 +68,29 @@ def start_gated_ingest(
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        rows, reopened = batch, batch.select("source_file").limit(0)
-        if FILE_RUNS in draft.tables:
-            judged = draft.read(FILE_RUNS).select("source_file")
-            arrived = batch.select("source_file").distinct()
-            reopened = materialize(judged.join(arrived, "source_file", "left_semi"))
-            for table in () if reopened.isEmpty() else (TRUSTED, QUARANTINE, HELD):
-                stored = draft.read(table).select(*batch.columns)
-                rows = rows.union(spread_join(stored, reopened, ["source_file"], "left_semi"))
-
-        verdicts = materialize(file_verdicts(rows, limits))
+        rows = stack(batch, *_withdraw_continued_files(draft, batch))
+        verdicts = draft.append({FILE_RUNS: file_verdicts(rows, limits)})[FILE_RUNS]
         blocked = verdicts.where(F.col("status").isin(*BLOCKING)).select("source_file")
-        passing, held = (spread_join(rows, blocked, ["source_file"], how) for how in ("left_anti", "left_semi"))
-        tables = {**split_sales(passing, read_versions()).tables(), HELD: held}
-        if rows is not batch:
-            draft.remove([*tables, FILE_RUNS], reopened)
-        stored = draft.append({**tables, FILE_RUNS: verdicts})
-        enforce(check_row_count("rows_reconcile", rows, *(stored[name] for name in tables)))
+        passing = spread_join(rows, blocked, ["source_file"], "left_anti")
+        held = spread_join(rows, blocked, ["source_file"], "left_semi")
+        stored = draft.append({**split_sales(passing, read_versions()).tables(), HELD: held})
+        enforce(check_row_count("rows_reconcile", rows, *stored.values()))
         draft.commit({})
 
     return start_batches(sales, lake, "gated_ingest", apply, every)
 
 
-def file_verdicts(sales: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Count, check and grade each file, looking at no other file."""
-    repeats = (
-        duplicate_keys(valid_sales(sales), ["source_file", "sale_id"])
-        .groupBy("source_file")
-        .agg(F.count("*").alias("repeated_sale_ids"))
-    )
-    files = file_counts(sales).join(repeats, "source_file", "left").fillna({"repeated_sale_ids": 0})
-    return with_grade(files, limits, failed=F.col("repeated_sale_ids") > 0)
+def _withdraw_continued_files(draft: Draft, batch: DataFrame) -> list[DataFrame]:
+    """Take the files of which the batch has more rows out of the lake, and return their rows."""
+    if FILE_RUNS not in draft.tables:
+        return []
+    judged, arrived = draft.read(FILE_RUNS).select("source_file"), batch.select("source_file")
+    continued = materialize(judged.join(arrived.distinct(), "source_file", "left_semi"))
+    if continued.isEmpty():
+        return []
+    stored = [draft.read(name).select(*batch.columns) for name in (TRUSTED, QUARANTINE, HELD)]
+    draft.remove([TRUSTED, QUARANTINE, HELD, FILE_RUNS], continued)
+    return [spread_join(rows, continued, ["source_file"], "left_semi") for rows in stored]
 
 
 def watch_csv_folder(
@@ -110,14 +107,17 @@ def watch_csv_folder(
     as ``maxBytesPerTrigger`` size the batches.
     """
     watched = f"{sales_path.rstrip('/')}/"
-    places = map(lake.location, (TRUSTED, QUARANTINE, FILE_RUNS, "logs", "checkpoints"))
+    places = map(lake.location, (TRUSTED, QUARANTINE, FILE_RUNS, LOGS, CHECKPOINTS))
     if inside := [place for place in (customers_path, *places) if f"{place}/".startswith(watched)]:
         raise ValueError(f"{inside[0]} lies in the watched folder, and would be read as sales.")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        customers = read_customers(lake.spark, customers_path)
         with CsvFiles.open(batch) as files:
-            records = materialize(files.typed(SALE))
+            records, customers = side_by_side(
+                lake.spark,
+                lambda: materialize(files.typed(SALE)),
+                lambda: read_customers(lake.spark, customers_path),
+            )
             stored = split_sales(records, customers, csv_rules(), mark_known=True).append_to(draft)
             counts = stored.rows().groupBy("source_file").agg(*_outcome_counts())
             every_file = files.headers.select("source_file").join(counts, "source_file", "left")
@@ -159,12 +159,18 @@ def _ingested(spark: SparkSession, data_dir: str, start: Callable[..., Streaming
 
 
 def file_arrival_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales into the layers, and return the rows of both."""
+    """Stream the typed sales into both layers, enriching the trusted ones.
+
+    Returns every sale once the stream has caught up, with a null ``quarantine_reason`` if trusted.
+    """
     return both_layers(_ingested(spark, data_dir, start_ingest))
 
 
 def file_arrival_gated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales through the per-file gate, and return each file's record."""
+    """Stream the typed sales through a gate that passes or blocks each delivered file as a whole.
+
+    Returns each file's record: its counts and status, and how many of its rows are in trusted.
+    """
     lake = _ingested(spark, data_dir, start_gated_ingest)
     published = lake.read(TRUSTED).groupBy("source_file").agg(F.count("*").alias("published_rows"))
     return lake.read(FILE_RUNS).join(published, "source_file", "left").fillna({"published_rows": 0})

@@ -1,24 +1,16 @@
 """DuckDB SQL for what the ingest streams have stored once they have caught up."""
 
 from rowgate.plans.csv_feeds_sql import CSV_CUSTOMERS, CSV_SALES
-from rowgate.plans.sales_sql import CLASSIFIED, IS_VALID, current, enriched, grade, percent
+from rowgate.plans.deliveries_sql import FILE_VERDICTS
+from rowgate.plans.sales_sql import CLASSIFIED, current, enriched, grade, percent
 
 FILE_ARRIVAL_INGEST = f"""
     SELECT * EXCLUDE (quarantine_reason), quarantine_reason
     FROM {enriched(CLASSIFIED, current(), "quarantine_reason IS NULL")}"""
 
 FILE_ARRIVAL_GATED_RUNS = f"""
-    SELECT *, {grade("rejection_rate", "repeated_sale_ids > 0")} AS status,
-           CASE WHEN status IN ('SUCCESS', 'WARNING') THEN trusted_rows ELSE 0 END AS published_rows
-    FROM (
-        SELECT source_file, min(arrived_at) AS arrived_at, sum(n)::BIGINT AS input_rows,
-               sum(kept)::BIGINT AS trusted_rows, sum(n - kept)::BIGINT AS quarantined_rows,
-               count(*) FILTER (kept > 1) AS repeated_sale_ids,
-               {percent("sum(n - kept)", "sum(n)")} AS rejection_rate
-        FROM (SELECT source_file, min(arrived_at) AS arrived_at, count(*) AS n,
-                     count(*) FILTER ({IS_VALID}) AS kept
-              FROM raw_sales GROUP BY source_file, sale_id)
-        GROUP BY 1)"""
+    SELECT *, if(status IN ('SUCCESS', 'WARNING'), trusted_rows, 0) AS published_rows
+    FROM {FILE_VERDICTS}"""
 
 _RATE = percent("count(quarantine_reason)", "count(s.source_file)")
 

@@ -5,15 +5,15 @@ than executor state, and each batch is reduced before it meets that table.
 """
 
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowgate.functions.periods import month_label, month_start
 from rowgate.operators.joins import followed_within, spread_join
 from rowgate.operators.rules import REASON
+from rowgate.operators.stacking import stack
 from rowgate.plans.customers import CUSTOMERS
 from rowgate.plans.layers import MONTH
 from rowgate.plans.sales import VERSION_ORDER, classify_sales, rejected_sales
@@ -42,7 +42,9 @@ def _current_with_count(versions: DataFrame) -> DataFrame:
     )
 
 
-def start_customer_upsert(lake: Lake, versions: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_customer_upsert(
+    lake: Lake, versions: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep one row per customer: its latest version, and the number of ``versions_seen``."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
@@ -61,13 +63,23 @@ def start_sale_dedup(lake: Lake, sales: DataFrame, every: str | None = None) ->
     """Store each distinct sale once. A restated sale differs in some column, and so is kept."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        distinct = batch.dropDuplicates(list(SALE_COLUMNS)).withColumn(MONTH, month_label("sale_date"))
-        append_unseen(draft, DISTINCT_SALES, distinct, SALE_COLUMNS, MONTH)
+        rows = batch.dropDuplicates(list(SALE_COLUMNS)).withColumn(MONTH, month_label("sale_date"))
+        append_unseen(draft, DISTINCT_SALES, rows, SALE_COLUMNS, MONTH)
         draft.commit({})
 
     return start_batches(sales, lake, DISTINCT_SALES, apply, every)
 
 
+def _side(batch: DataFrame, columns: list[str], moment: str) -> DataFrame:
+    """Pick the rows of one input, which are those with its ``moment``, and add their month."""
+    return batch.where(F.isnotnull(moment)).select(*columns, month_label(moment).alias("month"))
+
+
+def _months_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    months = F.sequence(month_start(first), month_start(last), F.make_ym_interval(months=F.lit(1)))
+    return rows.select(F.explode(months)).select(month_label("col").alias("month"))
+
+
 def start_correction_match(
     lake: Lake,
     sales: DataFrame,
@@ -86,30 +98,23 @@ def start_correction_match(
     )
     reach = F.make_dt_interval(secs=F.lit(span.total_seconds()))
 
-    def side(batch: DataFrame, columns: list[str], moment: str) -> DataFrame:
-        return batch.where(F.isnotnull(moment)).select(*columns, month_label(moment).alias("month"))
-
-    def months_between(rows: DataFrame, first, last) -> DataFrame:
-        months = F.sequence(month_start(first), month_start(last), F.make_ym_interval(months=F.lit(1)))
-        return rows.select(F.explode(months)).select(month_label("col").alias("month"))
-
     def pairs(rejected: DataFrame, corrected: DataFrame) -> DataFrame:
         left, right = rejected.drop("month"), corrected.drop("month")
         return followed_within(left, right, ["sale_id"], "arrived_at", "corrected_at", span)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         arrived_at, corrected_at = F.col("arrived_at"), F.col("corrected_at")
-        delivered = side(batch, fixes.columns, "corrected_at").distinct()
+        delivered = _side(batch, fixes.columns, "corrected_at").distinct()
         new_fixes = append_unseen(draft, CORRECTIONS, delivered, ["correction_id"], "month")
         found = []
         if REJECTS in draft.tables:
-            months = months_between(new_fixes, corrected_at - reach, corrected_at)
+            months = _months_between(new_fixes, corrected_at - reach, corrected_at)
             found.append(pairs(stored_alongside(draft, REJECTS, months, "month"), new_fixes))
-        arrived = side(batch, rejects.columns, "arrived_at")
+        arrived = _side(batch, rejects.columns, "arrived_at")
         new_rejects = draft.append({REJECTS: arrived}, "month")[REJECTS]
-        months = months_between(new_rejects, arrived_at, arrived_at + reach)
+        months = _months_between(new_rejects, arrived_at, arrived_at + reach)
         found.append(pairs(new_rejects, stored_alongside(draft, CORRECTIONS, months, "month")))
-        draft.append({MATCHES: reduce(DataFrame.union, found)})
+        draft.append({MATCHES: stack(*found)})
         draft.commit({})
 
     both = rejects.unionByName(fixes, allowMissingColumns=True).where(F.isnotnull("sale_id"))
@@ -117,21 +122,31 @@ def start_correction_match(
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all customer versions, and return the table of current customers."""
-    lake = Lake.temporary(spark)
-    start_customer_upsert(lake, load_stream(spark, data_dir, "customer_versions")).awaitTermination()
+    """Stream the customer versions into a table of current customers.
+
+    One row per customer, the same in whatever order versions arrive, with its ``versions_seen``.
+    """
+    lake, versions = Lake.temporary(spark), load_stream(spark, data_dir, "customer_versions")
+    start_customer_upsert(lake, versions).awaitTermination()
     return lake.read(CUSTOMERS)
 
 
 def stream_sale_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales, and return them without the copies that were sent again."""
+    """Stream the sales into a table that holds each distinct sale once.
+
+    A copy is dropped however long after the original it comes. A sale that is sent again with other
+    values is no copy, and is kept.
+    """
     lake = Lake.temporary(spark)
     start_sale_dedup(lake, load_stream(spark, data_dir, "raw_sales")).awaitTermination()
     return lake.read(DISTINCT_SALES).drop(MONTH)
 
 
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream sales and corrections, and return the rejected sales corrected within a week."""
+    """Stream sales and corrections, and pair each reject with the corrections of its next week.
+
+    One row per pair; ``repairs`` says whether the correction passes the rules.
+    """
     lake = Lake.temporary(spark)
     streams = (load_stream(spark, data_dir, name) for name in ("raw_sales", "sale_corrections"))
     start_correction_match(lake, *streams).awaitTermination()

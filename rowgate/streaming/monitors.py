@@ -65,14 +65,20 @@ def start_daily_revenue(lake: Lake, sales: DataFrame, every: str | None = None)
 
 
 def stream_rejection_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales, and return the graded 24-hour windows that start every six hours."""
+    """Stream the sales, grading the rejection rate of the last 24 hours every six hours.
+
+    One row per window over the time of arrival. A late row still updates its four windows.
+    """
     lake = Lake.temporary(spark)
     start_rejection_windows(lake, load_stream(spark, data_dir, "raw_sales")).awaitTermination()
     return lake.read(WINDOWS)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales, and return the revenue report per day and category."""
+    """Stream the sales into a running revenue report.
+
+    One row per sale day and category, equal to what a batch report would give.
+    """
     lake = Lake.temporary(spark)
     start_daily_revenue(lake, load_stream(spark, data_dir, "raw_sales")).awaitTermination()
     return lake.read(DAILY_REVENUE)

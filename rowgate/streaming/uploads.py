@@ -43,7 +43,7 @@ def start_bursts(
     New requests are merged with the stored bursts near them. Unlike a session window, this never
     closes a burst for good, so an event of any age can extend one or join two.
     """
-    start, end = "first_event_time", "last_event_time"
+    start, end, sums = "first_event_time", "last_event_time", ["trigger_count", "total_bytes"]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         spans = _append_requests(draft, batch).select(
@@ -65,7 +65,7 @@ def start_bursts(
             )
             draft.remove([BURSTS], nearby.select("folder", start))
             spans = spans.union(nearby)
-        bursts = merge_spans(spans, "folder", start, end, gap_seconds, ["trigger_count", "total_bytes"])
+        bursts = merge_spans(spans, "folder", start, end, gap_seconds, sums)
         draft.append({BURSTS: bursts.withColumn(EVENT_MONTH, month_label(start))}, EVENT_MONTH)
         draft.commit({})
 
@@ -73,14 +73,21 @@ def start_bursts(
 
 
 def arrival_trigger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the storage events, and return the ones that must start a run."""
-    lake = Lake.temporary(spark)
-    start_requests(lake, triggers(load_stream(spark, data_dir, "storage_events"))).awaitTermination()
+    """Stream the storage notifications, and keep those that announce a new sales file.
+
+    One row per event, however often it is delivered. Files that the jobs write themselves lie under
+    other prefixes, and so never request a run.
+    """
+    lake, events = Lake.temporary(spark), load_stream(spark, data_dir, "storage_events")
+    start_requests(lake, triggers(events)).awaitTermination()
     return lake.read(REQUESTS).drop(EVENT_MONTH)
 
 
 def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the storage events, and return the bursts of uploads that one run could serve."""
-    lake = Lake.temporary(spark)
-    start_bursts(lake, triggers(load_stream(spark, data_dir, "storage_events"))).awaitTermination()
+    """Stream the storage notifications, and bundle the uploads that one run could serve.
+
+    One row per store folder and burst. A pause of over ten minutes ends a burst.
+    """
+    lake, events = Lake.temporary(spark), load_stream(spark, data_dir, "storage_events")
+    start_bursts(lake, triggers(events)).awaitTermination()
     return lake.read(BURSTS).drop(EVENT_MONTH)

@@ -126,7 +126,8 @@ def _corrections(draw):
     delays = [timedelta(hours=hours) for hours in (-1, 0, 0.5, 30, 168)]
     delays.append(timedelta(hours=168, microseconds=1))
     rows = [
-        _sale(draw) | {"correction_id": i, "corrected_at": draw.choice(MOMENTS) + draw.choice(delays)}
+        _sale(draw)
+        | {"correction_id": i, "corrected_at": draw.choice(MOMENTS) + draw.choice(delays)}
         for i in range(250)
     ]
     return rows + draw.sample(rows, 40)
@@ -141,7 +142,8 @@ def _field(draw, column):
         bad = ["1.234", ".5", "5.", '"41,90"', "n/a", "1e3", "10000000000000000", "NaN", "-"]
     elif column in ("sale_date", "updated_at"):
         good = ["2025-03-01", "2024-02-29", ""]
-        bad = ["2025-02-30", "2025-3-1", "0000-01-01", "2025-03-01 ", "2025-03-01\N{LINE SEPARATOR}"]
+        bad = ["2025-02-30", "2025-3-1", "0000-01-01", "2025-03-01 "]
+        bad.append("2025-03-01\N{LINE SEPARATOR}")
     else:
         good = ["plain", "", " ", '"a,b"', '"12"" pan"', '12" pan', 'a""b', '""""', "\\", "#", "é"]
         bad = ['"open', '"closed"x', '"', 'a,"b', "a\rb"]
@@ -161,7 +163,8 @@ def _csv(draw, columns):
     rows = [{"source_file": "only a header", "line_no": 4, "line": standard}]
     for number, header in enumerate(headers):
         names = header.lstrip(MARK).lower().replace(" ", "").split(",")
-        lines = [",".join(_field(draw, name) for name in names) for _ in range(draw.choice([4, 40]))]
+        count = draw.choice([4, 40])
+        lines = [",".join(_field(draw, name) for name in names) for _ in range(count)]
         lines += draw.sample(["", " ", header, lines[0], lines[0] + ",", lines[0][:9], "a;b"], 4)
         rows += [
             {"source_file": f"_in/é {number}%.csv", "line_no": number + 1 + 2 * i, "line": line}
@@ -195,13 +198,14 @@ def _log_body(draw):
     rows = draw.choice([0, 100, 100, 200, 10**12])
     rejected = rows * draw.choice([0, 3, 5, 6, 6, 12, 30, 31]) // 100
     moment = draw.choice(MOMENTS) + timedelta(minutes=draw.randrange(40) * 3)
+    reasons = [{}, {"a.b": rejected}, {"": 1, 'é "x"': rejected - 1}]
     log = {
         "executed_at": moment.isoformat(),
         "input_rows": rows,
         "trusted_rows": rows - rejected + draw.choice([0, 0, 0, 1]),
         "quarantined_rows": rejected,
         "rejection_rate": rejected * 100 / max(rows, 1) + draw.choice([0, 0, 0.005, 0.01]),
-        "rejections_by_reason": draw.choice([{}, {"a.b": rejected}, {"": 1, 'é "x"': rejected - 1}]),
+        "rejections_by_reason": draw.choice(reasons),
         "status": draw.choice(["SUCCESS", "WARNING", "CRITICAL", "FAILED", "success"]),
         "duration_seconds": draw.choice([0.1, 0.15, 0.2, 0.3, 0.1, 0.2, 20, 20.01, 30.0]),
     }
@@ -247,6 +251,7 @@ def _rules(draw):
     ]
     stages = ["active"] * 9 + draw.choices(["active", "active", "proposed", "Active"], k=8)
     rules.append(("status", "one_of", None, []))
+    stages.append("retired")
     return [
         {
             "rule_id": 2**40 - number,
@@ -257,7 +262,7 @@ def _rules(draw):
             "allowed": allowed,
             "stage": stage,
         }
-        for number, ((column, kind, bound, allowed), stage) in enumerate(zip(rules, [*stages, "retired"]))
+        for number, ((column, kind, bound, allowed), stage) in enumerate(zip(rules, stages))
     ]
 
 

@@ -4,6 +4,8 @@ import pytest
 
 from rowgate.models import trends, trends_sql
 from rowgate.plans import (
+    alerts,
+    alerts_sql,
     corrections,
     corrections_sql,
     csv_feeds,
@@ -35,6 +37,7 @@ from rowgate.plans import (
     sales,
     sales_sql,
 )
+from rowgate.queries import ready_made_queries
 from rowgate.streaming import (
     ingest,
     ingest_sql,
@@ -48,15 +51,20 @@ from rowgate.streaming import (
 from tests.support import assert_same_rows, run_sql
 
 EXPECTED = {
+    alerts.missed_runs: alerts_sql.MISSED_RUNS,
+    alerts.quality_alerts: alerts_sql.QUALITY_ALERTS,
+    corrections.correction_impact: corrections_sql.CORRECTION_IMPACT,
     corrections.corrections_upsert: corrections_sql.CORRECTIONS_UPSERT,
     corrections.quarantine_backlog: corrections_sql.QUARANTINE_BACKLOG,
     corrections.quarantine_reprocess: corrections_sql.QUARANTINE_REPROCESS,
     csv_feeds.csv_header_drift: csv_feeds_sql.CSV_HEADER_DRIFT,
     csv_feeds.csv_schema_inference: csv_feeds_sql.CSV_SCHEMA_INFERENCE,
+    csv_feeds.malformed_line_causes: csv_feeds_sql.MALFORMED_LINE_CAUSES,
     customers.current_customers: customers_sql.CURRENT_CUSTOMERS,
     customers.customer_history_ranges: customers_sql.CUSTOMER_HISTORY_RANGES,
     customers.customer_preview: customers_sql.CUSTOMER_PREVIEW,
     customers.customer_upsert: customers_sql.CUSTOMER_UPSERT,
+    customers.customer_version_ties: customers_sql.CUSTOMER_VERSION_TIES,
     customers.duplicate_customer_keys: customers_sql.DUPLICATE_CUSTOMER_KEYS,
     customers.enrich_as_of_sale_date: customers_sql.ENRICH_AS_OF_SALE_DATE,
     customers.late_customer_reenrich: customers_sql.LATE_CUSTOMER_REENRICH,
@@ -64,7 +72,9 @@ EXPECTED = {
     deliveries.arrival_lateness: deliveries_sql.ARRIVAL_LATENESS,
     deliveries.file_event_reconciliation: deliveries_sql.FILE_EVENT_RECONCILIATION,
     deliveries.resent_files: deliveries_sql.RESENT_FILES,
+    deliveries.restated_sales: deliveries_sql.RESTATED_SALES,
     deliveries.sale_id_gaps: deliveries_sql.SALE_ID_GAPS,
+    deliveries.store_scorecard: deliveries_sql.STORE_SCORECARD,
     estimates.approx_seen_sale_screen: estimates_sql.SEEN_SALE_SCREEN,
     history.duration_regressions: history_sql.DURATION_REGRESSIONS,
     history.last_good_run: history_sql.LAST_GOOD_RUN,
@@ -118,6 +128,10 @@ EXPECTED = {
     uploads.stream_upload_bursts: uploads_sql.UPLOAD_BURSTS,
 }
 
+# These may return any of several right results, so two runs of one need not agree.
+FREE_TO_CHOOSE = (inspection.sample_rows, merges.stream_sale_dedup)
+WITHOUT_SQL = [q for q in ready_made_queries().values() if q not in (*EXPECTED, *FREE_TO_CHOOSE)]
+
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
@@ -126,6 +140,19 @@ def test_query_agrees_with_its_sql(spark, request, query, tables):
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, EXPECTED[query]))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_the_plan_for_large_tables_agrees_with_the_sql(spark, odd_dir, query):
+    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, EXPECTED[query]))
+
+
+@pytest.mark.parametrize("query", WITHOUT_SQL, ids=lambda query: query.__name__)
+def test_the_plans_for_small_and_large_tables_agree(spark, request, odd_dir, query):
+    expected = query(spark, odd_dir).toArrow()
+    request.getfixturevalue("no_broadcast")
+    assert_same_rows(query(spark, odd_dir), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [

@@ -181,7 +181,8 @@ def test_chains_stars_and_loners_are_grouped(spark, task_links):
 
 
 def test_an_email_of_eleven_ids_is_a_placeholder(spark):
-    versions = [version(i, email="ten@x.example" if i < 10 else "eleven@x.example") for i in range(21)]
+    emails = ["ten@x.example"] * 10 + ["eleven@x.example"] * 11
+    versions = [version(key, email=email) for key, email in enumerate(emails)]
     groups = identity_groups(frame(spark, "customer_versions", versions * 2))
     assert tuples(groups) == [(i, 0, 10) if i < 10 else (i, i, 1) for i in range(21)]
 
@@ -189,6 +190,7 @@ def test_an_email_of_eleven_ids_is_a_placeholder(spark):
 @few_examples
 @given(st.lists(st.integers(-200, 200) | st.integers(-(2**63), 2**63 - 1)))
 @example([*range(-130, 130), *range(131, 400), 2**63 - 2, 2**63 - 1, -(2**63)])
+@example([2**bits + step for bits in (16, 32, 48) for step in (-3, -1, 0, 2)])
 def test_missing_ranges(spark, ids):
     df = spark.createDataFrame(pa.table({"id": pa.array([*ids, None], pa.int64())}))
     gaps = [(a + 1, b - 1) for a, b in itertools.pairwise(sorted(ids)) if b - a > 1]
@@ -198,7 +200,8 @@ def test_missing_ranges(spark, ids):
 @few_examples
 @given(st.dictionaries(st.integers(-(10**6), 10**6), st.integers(1, 50), min_size=1))
 def test_exact_quantiles(spark, counts):
-    columns = {"key": pa.nulls(len(counts), pa.int32()), "x": list(counts), "n": list(counts.values())}
+    keys = pa.nulls(len(counts), pa.int32())
+    columns = {"key": keys, "x": list(counts), "n": list(counts.values())}
     levels = {"low": Fraction(1, 1000), "middle": Fraction(1, 2), "top": Fraction(1)}
     values = sorted(Counter(counts).elements())
     picks = (values[math.ceil(level * len(values)) - 1] for level in levels.values())

@@ -1,8 +1,12 @@
+from pathlib import Path
+
 import pytest
 
-from rowgate.cli import main, ready_made_queries
+from rowgate.cli import main
+from rowgate.commands import STREAMS
 from rowgate.plans.layers import TRUSTED, both_layers
 from rowgate.plans.reports_sql import REVENUE_BY_PAYMENT
+from rowgate.queries import ready_made_queries
 from rowgate.schemas import CUSTOMER_COLUMNS
 from tests.support import assert_same_rows, read_rows, run_sql
 from tests.test_csv import HEADER, customer_line, sale_line, write_csv
@@ -20,6 +24,22 @@ def test_refresh_ends_in_error_above_the_critical_rate(tmp_path, capsys):
     assert main(["sql", outputs[-1], "SELECT customer_city FROM trusted"]) == 0
     assert "Norvale" in capsys.readouterr().out
 
+    assert main(["history", outputs[-1]]) == 0
+    history = capsys.readouterr().out
+    assert history.index("WARNING") < history.index("CRITICAL")
+    assert main(["unused", outputs[-1], "--keep-runs=1"]) == 0
+    layers = [Path(folder).parent.name for folder in capsys.readouterr().out.splitlines()]
+    assert layers == ["quarantine", "trusted"]
+
+
+def test_files_can_be_inspected_without_any_output_folder(tmp_path, capsys):
+    # The damaged line is made up for the test.
+    sales = write_csv(tmp_path / "sales.csv", HEADER, sale_line(1), "cut,short")
+    customers = write_csv(tmp_path / "people.csv", ",".join(CUSTOMER_COLUMNS), customer_line(1))
+    assert main(["inspect", f"--sales-path={sales}", f"--customers-path={customers}"]) == 0
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("malformed_row", "cut,short", "sale_id_unique"))
+
 
 def test_a_lake_is_kept_up_from_the_command_line(spark, lake, small_dir):
     places = [f"--data-dir={small_dir}", f"--lake={lake.root}"]
@@ -31,6 +51,8 @@ def test_a_lake_is_kept_up_from_the_command_line(spark, lake, small_dir):
     assert main(["reenrich", *places]) == 0
     assert both_layers(lake).count() == len(read_rows(small_dir, "raw_sales"))
     assert main(["correct", *places, "--quarantine-only"]) == 0
+    assert main(["customers", *places]) == 0
+    assert main(["compact", places[1]]) == 0
     assert main(["register", places[1], "--database=kept_up"]) == 0
     assert spark.table("kept_up.trusted").count() == lake.read(TRUSTED).count()
 
@@ -48,5 +70,30 @@ def test_a_ready_made_query_can_be_written_out(spark, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), run_sql(small_dir, REVENUE_BY_PAYMENT))
 
 
-def test_every_ready_made_query_says_what_it_does():
+def test_a_report_on_the_stored_layer_equals_the_one_on_the_input(spark, lake, small_dir, tmp_path):
+    place, output = f"--lake={lake.root}", str(tmp_path / "report")
+    assert main(["load", f"--data-dir={small_dir}", place]) == 0
+    assert main(["report", "payment_method", place, f"--output={output}"]) == 0
+    expected = run_sql(small_dir, REVENUE_BY_PAYMENT)
+    assert_same_rows(spark.read.parquet(output).select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_each_stream_catches_up_and_then_finds_nothing_new(lake, small_dir, name):
+    for _ in range(2):
+        assert main(["stream", name, f"--data-dir={small_dir}", f"--lake={lake.root}"]) == 0
+        assert lake.last_log()["run_no"] == 1
+
+
+def test_batches_can_be_limited_in_size(lake, odd_dir):
+    places = [f"--data-dir={odd_dir}", f"--lake={lake.root}"]
+    assert main(["stream", "customers", *places, "--batch-bytes=1"]) == 0
+    assert lake.last_log()["run_no"] == 3
+
+
+def test_every_ready_made_query_says_what_it_does(capsys):
     assert all(query.__doc__ for query in ready_made_queries().values())
+    assert main(["queries"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == len(ready_made_queries())
+    assert main(["queries", "slow_runs"]) == 0
+    assert "20 seconds" in capsys.readouterr().out

@@ -159,7 +159,8 @@ def test_line_ends_compression_and_byte_order_marks(spark, tmp_path):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    strict, by_name = (read_feed(spark, str(tmp_path), SALE, how) for how in ("standard", "by-name"))
+    strict = read_feed(spark, str(tmp_path), SALE, Columns.STANDARD)
+    by_name = read_feed(spark, str(tmp_path), SALE, Columns.BY_NAME)
     assert tuples(strict, "sale_id") == [(None,), (1,), (2,), (3,)]
     assert tuples(by_name, "sale_id") == [(1,), (2,), (3,), (4,)]
 

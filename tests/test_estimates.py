@@ -65,7 +65,8 @@ def test_quantiles(spark, data_dir, sales):
         rows = [row[1:] for row in result if row[0] == category]
         assert rows == sorted(rows, key=lambda row: row[2])
         for level, count, amount in rows:
-            first, last = bisect.bisect_left(values, amount) + 1, bisect.bisect_right(values, amount)
+            first = bisect.bisect_left(values, amount) + 1
+            last = bisect.bisect_right(values, amount)
             slack = count / 1000 + 1
             assert count == len(values) and first <= last
             assert first - slack <= count * level / 100 <= last + slack
@@ -73,7 +74,8 @@ def test_quantiles(spark, data_dir, sales):
 
 def test_hot_customers(spark, data_dir, sales):
     counts = Counter(row["customer_id"] for row in sales if row["customer_id"] is not None)
-    reported, total = dict(estimates.approx_hot_customers(spark, data_dir).collect()), counts.total()
+    total = counts.total()
+    reported = dict(estimates.approx_hot_customers(spark, data_dir).collect())
     assert {key for key, count in counts.items() if count > total * 0.005} <= reported.keys()
     for key, estimate in reported.items():
         assert counts[key] >= total * 0.004 and abs(estimate - counts[key]) <= total * 0.001

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from rowgate.operators.checks import QualityError
-from rowgate.operators.rules import REASON
+from rowgate.operators.rules import REASON, at_most
 from rowgate.plans import corrections, customers, history
 from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED, Layers, both_layers, split_sales
 from rowgate.plans.loads import backfill, load_new_sales
@@ -79,14 +79,28 @@ def test_a_load_adds_each_sale_once_and_leaves_earlier_files_alone(spark, lake,
 def test_backfill_clears_an_emptied_month_and_touches_no_other(spark, lake):
     sales = sales_of(spark, sale(1, None), sale(2, None, sale_date=date(2025, 4, 1)))
     replace_layers(lake, split_sales(sales), MONTH)
-    april = lake.tables()[QUARANTINE].folders[1]
+    _, april = lake.tables()[QUARANTINE].folders
     with stopped_at_commit():
         backfill(lake, sales, "2024-12", "2025-03", rules=[])
     assert lake.read(QUARANTINE).count() == 2
     for _ in range(2):
         backfill(lake, sales, "2024-12", "2025-03", rules=[])
         assert tuples(both_layers(lake), "sale_id", REASON) == [(1, None), (2, "customer_id_null")]
-        assert lake.tables()[QUARANTINE].folders == [april]
+        assert list(lake.tables()[QUARANTINE].folders) == [april]
+
+
+@pytest.mark.parametrize("first_run", ["load", "refresh"])
+def test_backfill_leaves_new_arrivals_to_the_next_load(spark, lake, versions, first_run):
+    early = sales_of(spark, sale(1))
+    if first_run == "load":
+        load_new_sales(lake, early, versions, partition_by=MONTH)
+    else:
+        refresh(lake, early, versions, partition_by=MONTH)
+    late = [sale(n, sale_date=date(2025, n, 1), arrived_at=LAST_QUARTER) for n in (3, 4)]
+    sales = early.union(sales_of(spark, *late))
+    backfill(lake, sales, "2025-03", "2025-03", versions=versions)
+    load_new_sales(lake, sales, versions, partition_by=MONTH)
+    assert tuples(both_layers(lake), "sale_id") == [(1,), (3,), (4,)]
 
 
 @pytest.mark.parametrize("months", [("2025-05", "2025-03"), ("2025-13", "2026-01"), ("", "")])
@@ -118,6 +132,27 @@ def test_the_same_or_an_older_correction_changes_nothing(spark, lake, versions):
     assert corrections.merge_corrections(lake, stale)["rows_added"] == 0
 
 
+def test_a_correction_is_applied_again_after_a_backfill_undid_it(spark, lake):
+    sales = sales_of(spark, sale(1))
+    moved = corrections_of(spark, correction(2, 1, sale_date=date(2025, 6, 1)))
+    older = corrections_of(spark, correction(1, 1, sale_date=date(2025, 5, 1)))
+    replace_layers(lake, split_sales(sales), MONTH)
+    corrections.merge_corrections(lake, moved)
+    backfill(lake, sales, "2025-03", "2025-03")
+    assert corrections.merge_corrections(lake, older)["rows_added"] == 0
+    corrections.merge_corrections(lake, moved)
+    assert tuples(both_layers(lake), "sale_id", MONTH) == [(1, "2025-06")]
+
+
+def test_loads_and_corrections_follow_the_rules_they_are_given(spark, lake, versions):
+    rules = [at_most("total_amount", 5, "too_much")]
+    load_new_sales(lake, sales_of(spark, sale(1), sale(2)), versions, rules=rules)
+    fixes = corrections_of(spark, correction(1, 1, total="5"), correction(2, 2, total="6"))
+    for job in (corrections.reprocess_quarantine, corrections.merge_corrections):
+        job(lake, fixes, versions, rules)
+        assert tuples(both_layers(lake), "sale_id", REASON) == [(1, None), (2, "too_much")]
+
+
 def test_reprocessing_releases_a_sale_once(spark, lake):
     sales = sales_of(spark, sale(1, None), sale(1, None), sale(2, None), sale(2), sale(3, None))
     replace_layers(lake, split_sales(sales), MONTH)

@@ -101,7 +101,7 @@ def test_current_versions_ignore_row_order_and_are_stable(spark, odd_dir):
 
 
 def test_latest_row_keeps_columns_that_have_no_order(spark):
-    rows = spark.sql("SELECT * FROM VALUES (1, NULL, map(1, 1)), (1, 2, map(2, 2)), (2, NULL, map())")
+    rows = spark.sql("VALUES (1, NULL, map(1, 1)), (1, 2, map(2, 2)), (2, NULL, map())")
     latest = latest_per_key(rows, ["col1"], ["col2"]).orderBy("col1")
     assert latest.collect() == [(1, 2, {2: 2}), (2, None, {})]
 

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from rowgate.session import CHECKPOINT_DIR, shared_folder
+from rowgate.session import CHECKPOINT_DIR, shared_folder, side_by_side
 from rowgate.sources.catalog import register
 from rowgate.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.support import tuples
@@ -64,6 +64,18 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, lake, request, br
     ]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_update_sets_only_the_given_columns_of_matching_rows(spark, lake, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
+    publish(lake, rows(spark, (1, "a", "x"), (2, "b", "y"), (2, "c", "y"), (3, "d", "y")), "month")
+    untouched, _ = lake.tables()["t"].folders
+    draft = lake.draft()
+    draft.update("t", rows(spark, (2, None, ""), (9, "absent", "")).drop("month"), ["id"])
+    assert untouched in draft.tables["t"].folders
+    assert tuples(draft.read("t")) == [(1, "a", "x"), (2, None, "y"), (2, None, "y"), (3, "d", "y")]
+
+
 def test_columns_may_be_added_but_not_retyped(spark, lake):
     publish(lake, spark.range(1))
     publish(lake, spark.range(1, 2).withColumn("note", F.lit("new")))
@@ -125,6 +137,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     outer = Path(urlparse(scratch_folder(spark)).path)
     with scratch_scope():
-        inner = Path(urlparse(scratch_folder(spark)).path)
+        (folder,) = side_by_side(spark, lambda: scratch_folder(spark))
+        inner = Path(urlparse(folder).path)
         assert inner.exists()
     assert outer.exists() and not inner.exists()

@@ -35,14 +35,16 @@ from tests.support import (
 
 
 def test_categories_of_later_sales_and_new_products(spark, medium_dir):
-    predicted = dict(tuples(category_imputation(spark, medium_dir), "product", "predicted_category"))
+    result = category_imputation(spark, medium_dir)
+    predicted = dict(tuples(result, "product", "predicted_category"))
     rows = read_rows(medium_dir, "raw_sales")
     labelled = [row for row in rows if None not in (row["product"], row["category"])]
     known = {row["product"] for row in labelled if row["arrived_at"] < LAST_QUARTER}
     later = [row for row in labelled if row["arrived_at"] >= LAST_QUARTER]
     unseen = [row for row in later if row["product"] not in known]
     for held_out, accuracy in ((later, 0.85), (unseen, 0.7)):
-        assert np.mean([predicted[row["product"]] == row["category"] for row in held_out]) >= accuracy
+        hits = [predicted[row["product"]] == row["category"] for row in held_out]
+        assert np.mean(hits) >= accuracy
 
 
 def test_every_product_gets_a_category_that_later_rows_cannot_change(spark, odd_dir):
@@ -139,7 +141,8 @@ def test_planted_errors_score_highest_for_the_right_reason(spark):
 
     def priced(sale_id, customer_id, price, quantity=1, **changes):
         price = Decimal(price)
-        return sale(sale_id, customer_id, price * quantity, unit_price=price, quantity=quantity) | changes
+        row = sale(sale_id, customer_id, price * quantity, unit_price=price, quantity=quantity)
+        return row | changes
 
     rows = [priced(i, i % 10, draw.randint(20, 24), draw.randint(1, 2)) for i in range(400)]
     rows += [priced(i, 50 + i % 5, 9000, product="Piano") for i in range(400, 500)]

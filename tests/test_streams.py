@@ -56,10 +56,30 @@ def read_versions(spark, odd_dir):
 @pytest.mark.parametrize(
     ("start", "inputs", "table", "statement"),
     [
-        (monitors.start_daily_revenue, ["raw_sales"], monitors.DAILY_REVENUE, monitors_sql.DAILY_REVENUE),
-        (monitors.start_rejection_windows, ["raw_sales"], monitors.WINDOWS, monitors_sql.REJECTION_WINDOWS),
-        (merges.start_customer_upsert, ["customer_versions"], CUSTOMERS, merges_sql.CUSTOMERS_WITH_VERSION_COUNTS),
-        (merges.start_correction_match, ["raw_sales", "sale_corrections"], merges.MATCHES, merges_sql.CORRECTION_MATCHES),
+        (
+            monitors.start_daily_revenue,
+            ["raw_sales"],
+            monitors.DAILY_REVENUE,
+            monitors_sql.DAILY_REVENUE,
+        ),
+        (
+            monitors.start_rejection_windows,
+            ["raw_sales"],
+            monitors.WINDOWS,
+            monitors_sql.REJECTION_WINDOWS,
+        ),
+        (
+            merges.start_customer_upsert,
+            ["customer_versions"],
+            CUSTOMERS,
+            merges_sql.CUSTOMERS_WITH_VERSION_COUNTS,
+        ),
+        (
+            merges.start_correction_match,
+            ["raw_sales", "sale_corrections"],
+            merges.MATCHES,
+            merges_sql.CORRECTION_MATCHES,
+        ),
     ],
     ids=["revenue", "windows", "customers", "matches"],
 )
@@ -71,7 +91,10 @@ def test_stored_table_survives_stops(lake, odd_dir, file_by_file, start, inputs,
 
 def test_requests_and_bursts_survive_stops(lake, odd_dir, file_by_file):
     run_with_stops(lambda: uploads.start_bursts(lake, triggers(file_by_file("storage_events"))))
-    expected = {uploads.REQUESTS: uploads_sql.RUN_REQUESTS, uploads.BURSTS: uploads_sql.UPLOAD_BURSTS}
+    expected = {
+        uploads.REQUESTS: uploads_sql.RUN_REQUESTS,
+        uploads.BURSTS: uploads_sql.UPLOAD_BURSTS,
+    }
     for table, statement in expected.items():
         assert_same_rows(lake.read(table).drop(uploads.EVENT_MONTH), run_sql(odd_dir, statement))
 
@@ -81,8 +104,11 @@ def test_ingest_survives_stops(lake, odd_dir, file_by_file, read_versions):
     assert_same_rows(both_layers(lake), run_sql(odd_dir, ingest_sql.FILE_ARRIVAL_INGEST))
 
 
-def test_a_file_spread_over_batches_is_judged_whole(spark, lake, odd_dir, file_by_file, read_versions):
-    run_with_stops(lambda: ingest.start_gated_ingest(lake, file_by_file("raw_sales"), read_versions))
+def test_a_file_spread_over_batches_is_judged_whole(
+    spark, lake, odd_dir, file_by_file, read_versions
+):
+    arriving = file_by_file("raw_sales")
+    run_with_stops(lambda: ingest.start_gated_ingest(lake, arriving, read_versions))
     records = lake.read(ingest.FILE_RUNS)
     expected = run_sql(odd_dir, ingest_sql.FILE_ARRIVAL_GATED_RUNS)
     assert_same_rows(records, expected.drop_columns("published_rows"))
@@ -124,7 +150,8 @@ def test_each_batch_sees_the_customers_of_its_time(spark, lake, tmp_path):
             )
         query.processAllAvailable()
     query.stop()
-    assert tuples(lake.read(TRUSTED), "sale_id", "customer_city") == [(0, "Norvale"), (1, "Westmoor")]
+    cities = tuples(lake.read(TRUSTED), "sale_id", "customer_city")
+    assert cities == [(0, "Norvale"), (1, "Westmoor")]
 
 
 def test_a_late_event_joins_two_bursts(spark, lake, tmp_path):
@@ -132,7 +159,10 @@ def test_a_late_event_joins_two_bursts(spark, lake, tmp_path):
     detail = {"bucket": {"name": "lake-main"}, "object": {"key": "raw/sales/a/x.csv", "size": 5}}
     created = {"event_source": "storage", "detail_type": "Object Created", "detail": detail}
     for minutes, sizes in (([0, 20], [(1,), (1,)]), ([10, 20], [(3,)])):
-        events = [{"event_id": f"e{m}", "event_time": start + timedelta(minutes=m)} for m in minutes]
+        events = [
+            {"event_id": f"e{minute}", "event_time": start + timedelta(minutes=minute)}
+            for minute in minutes
+        ]
         write_table(tmp_path, "storage_events", [created | event for event in events])
         arrivals = triggers(load_stream(spark, str(tmp_path), "storage_events"))
         uploads.start_bursts(lake, arrivals).awaitTermination()
