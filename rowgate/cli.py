@@ -2,13 +2,13 @@
 
 import logging
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from rowgate.commands import STREAMS, Commands
 from rowgate.functions.grading import DEFAULT_LIMITS
 from rowgate.operators.checks import QualityError
-from rowgate.plans.csv_feeds import Columns
+from rowgate.plans.csv_feeds import PARSERS, Columns
 from rowgate.queries import ready_made_queries
 
 logger = logging.getLogger("rowgate")
@@ -19,11 +19,11 @@ def _feeds(parser: ArgumentParser) -> None:
     parser.add_argument("--customers-path", required=True, help="CSV file or folder of customers")
 
 
-def _columns(parser: ArgumentParser) -> None:
+def _columns(parser: ArgumentParser, choices: Collection[Columns] = Columns) -> None:
     parser.add_argument(
         "--columns",
         type=Columns,
-        choices=Columns,
+        choices=choices,
         default=Columns.STANDARD,
         help="how a file's columns are recognized (default: %(default)s)",
     )
@@ -79,7 +79,7 @@ def _parser() -> ArgumentParser:
         refresh.add_argument(f"--{name}-path", required=True, help="output folder")
     refresh.add_argument("--keep-last-good", action="store_true", help="publish no blocked run")
     command("inspect", _feeds, _columns, _rows)
-    command("watch", _feeds, _lake, _batches, _limits)
+    _columns(command("watch", _feeds, _lake, _batches, _limits), PARSERS)
 
     publish = command("publish", _data, _lake, _rules, _limits)
     publish.add_argument("--quarantine-repeats", action="store_true", help="reject repeated ids")

@@ -17,11 +17,11 @@ from rowgate.operators.profiling import missing_values
 from rowgate.operators.rulebook import ACTIVE, in_stages, load_rules
 from rowgate.operators.rules import Rule
 from rowgate.plans.corrections import merge_corrections, reprocess_quarantine
-from rowgate.plans.csv_feeds import csv_rules, read_feeds, refresh_from_csv
+from rowgate.plans.csv_feeds import csv_rules, read_feeds, refresh_from_csv, split_records
 from rowgate.plans.customers import reenrich, upsert_customers
 from rowgate.plans.deliveries import triggers
 from rowgate.plans.inspection import flow_counts, publication_checks
-from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED, split_sales
+from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED
 from rowgate.plans.loads import backfill, load_new_sales
 from rowgate.plans.refresh import refresh, refresh_without_repeats
 from rowgate.plans.reports import revenue_by
@@ -47,6 +47,8 @@ STREAMS = (
     "upload-bursts",
 )
 
+_CELL_WIDTH = 60
+
 logger = logging.getLogger("rowgate")
 
 
@@ -86,7 +88,7 @@ class Commands:
         """Show what a refresh would find in CSV files, without publishing anything."""
         args = self.args
         sales, people = read_feeds(self.spark, args.sales_path, args.customers_path, args.columns)
-        layers = split_sales(sales, people, csv_rules())
+        layers = split_records(sales, people)
         views = {
             "Rows per stage": flow_counts(classify_sales(sales, csv_rules()), people),
             "Missing values in sales": missing_values(sales),
@@ -99,13 +101,13 @@ class Commands:
         print(f"Sales: {sales.schema.toDDL()}\nCustomers: {people.schema.toDDL()}\n")
         for title, view in views.items():
             print(title)
-            view.show(args.rows)
+            view.show(args.rows, truncate=_CELL_WIDTH)
 
     def watch(self) -> None:
         """Process each sales CSV file once as it lands in a folder."""
-        paths = self.args.sales_path, self.args.customers_path
+        args, paths = self.args, (self.args.sales_path, self.args.customers_path)
         query = ingest.watch_csv_folder(
-            self.lake, *paths, self.args.every, self._limits(), **self._batch_size()
+            self.lake, *paths, args.every, self._limits(), args.columns, **self._batch_size()
         )
         query.awaitTermination()
 
@@ -230,4 +232,4 @@ class Commands:
         if self.args.output:
             result.write.parquet(self.args.output)
         else:
-            result.show(self.args.rows, truncate=60)
+            result.show(self.args.rows, truncate=_CELL_WIDTH)

@@ -1,5 +1,6 @@
 """Jobs that start from delivered CSV files."""
 
+from dataclasses import replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rowgate.functions.grading import BLOCKING, DEFAULT_LIMITS, PASSING, Limits
 from rowgate.operators.rules import Rule
-from rowgate.plans.layers import Run, close_run, split_sales
+from rowgate.plans.layers import Layers, Run, close_run, split_sales
 from rowgate.plans.refresh import start_refresh
 from rowgate.plans.sales import MALFORMED, standard_rules
 from rowgate.schemas import CUSTOMER, SALE, SALE_COLUMNS, SALE_WITH_CHANNEL
@@ -43,11 +44,24 @@ class Columns(StrEnum):
     INFERRED = "inferred"
 
 
+PARSERS = {
+    Columns.STANDARD: CsvFiles.typed,
+    Columns.BY_NAME: CsvFiles.typed_by_name,
+    Columns.BY_POSITION: CsvFiles.typed_by_position,
+}
+
+
 def csv_rules() -> list[Rule]:
     """The standard rules, after one for records that could not be parsed."""
     return [Rule(MALFORMED, F.isnotnull(RAW_LINE)), *standard_rules()]
 
 
+def split_records(records: DataFrame, customers: DataFrame, mark_known: bool = False) -> Layers:
+    """Split parsed sales records, enriching trusted. Only quarantine keeps ``raw_line``."""
+    layers = split_sales(records, customers, csv_rules(), mark_known)
+    return replace(layers, trusted=layers.trusted.drop(RAW_LINE))
+
+
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, columns: Columns = Columns.STANDARD
 ) -> DataFrame:
@@ -56,12 +70,7 @@ def read_feed(
         well_formed = read_inferred(spark, path)
         return materialize(well_formed.withColumn(RAW_LINE, F.lit(None).cast("string")))
     with CsvFiles.open(read_text(spark.read, path)) as files:
-        parsers = {
-            Columns.STANDARD: files.typed,
-            Columns.BY_NAME: files.typed_by_name,
-            Columns.BY_POSITION: files.typed_by_position,
-        }
-        return materialize(parsers[columns](schema))
+        return materialize(PARSERS[columns](files, schema))
 
 
 def read_customers(
@@ -103,7 +112,7 @@ def refresh_from_csv(
     lake = Lake(spark, logs_path, logs=logs_path, trusted=trusted_path, quarantine=quarantine_path)
     draft = start_refresh(lake)
     sales, customers = read_feeds(spark, sales_path, customers_path, columns)
-    stored = split_sales(sales, customers, csv_rules()).append_to(draft)
+    stored = split_records(sales, customers).append_to(draft)
     publish_on = PASSING if keep_last_good else (*PASSING, *BLOCKING)
     return close_run(draft, stored, publish_on=publish_on, limits=limits)
 

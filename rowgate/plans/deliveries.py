@@ -79,7 +79,7 @@ def copies_of_files(sales: DataFrame) -> DataFrame:
     """Pair each file with the first file that has the same rows, in any order.
 
     Content is compared by row count and two independent sums of row hashes, so only one short
-    row per file is shuffled.
+    row per file is shuffled. Two different files pass for equal with a chance of about 2**-128.
     """
     content = ["row_count", "sum_0", "sum_1"]
     sums = (F.sum(checksum_term(SALE_COLUMNS, seed)).alias(f"sum_{seed}") for seed in (0, 1))

@@ -40,7 +40,7 @@ def _arrived_after(arrival: str) -> Column:
 
 
 def _last_load(draft: Draft) -> tuple[int, str | None]:
-    """Return the number of loads so far, and the latest arrival that the layers hold."""
+    """Return the number of the last load, and the latest arrival that the layers hold."""
     if last := draft.bookmarks.get(LAST_LOAD):
         return last["load_no"], last["arrived_at"]
     # A full refresh leaves no bookmark, so the first load after one looks at the stored rows.
@@ -54,22 +54,24 @@ def load_new_sales(
     until: datetime | None = None,
     partition_by: str | None = None,
     rules: Sequence[Rule] | None = None,
+    load_no: int | None = None,
 ) -> Run | None:
     """Append the sales that arrived since the last load, and before ``until`` if it is given.
 
     The bookmark, the latest arrival loaded, is published together with the rows. So a stopped run
-    can be started again, and a repeated one finds nothing and returns ``None``.
+    can be started again, and a repeated one finds nothing and returns ``None``. Rows are stamped
+    with ``load_no``, by default one more than that of the last load.
     """
     draft = lake.draft()
-    loads, loaded_until = _last_load(draft)
+    last_no, loaded_until = _last_load(draft)
     if until:
         sales, versions = sales.where(arrived_before(until)), versions.where(arrived_before(until))
     if loaded_until:
         sales = sales.where(_arrived_after(loaded_until))
     newest = _latest_arrival(sales)
-    if newest is None:
+    if newest is None and TRUSTED in draft.tables:
         return None
-    load_no = loads + 1
+    load_no = last_no + 1 if load_no is None else load_no
     draft.bookmarks[LAST_LOAD] = {"load_no": load_no, "arrived_at": newest}
     layers = split_sales(sales.withColumn("load_no", F.lit(load_no)), versions, rules)
     return close_load(draft, layers.append_to(draft, partition_by))
@@ -106,13 +108,9 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.temporary(spark)
     sales, versions = load(spark, data_dir, "raw_sales"), load(spark, data_dir, "customer_versions")
-    for until in (THIRD_QUARTER, LAST_QUARTER, None):
-        load_new_sales(lake, sales, versions, until)
-    if TRUSTED in lake.tables():
-        trusted = lake.read(TRUSTED)
-    else:
-        trusted = split_sales(sales.withColumn("load_no", F.lit(1)), versions).trusted
-    return trusted.select(*SALE_COLUMNS, *ATTRIBUTES.values(), "load_no")
+    for load_no, until in enumerate((THIRD_QUARTER, LAST_QUARTER, None), 1):
+        load_new_sales(lake, sales, versions, until, load_no=load_no)
+    return lake.read(TRUSTED).select(*SALE_COLUMNS, *ATTRIBUTES.values(), "load_no")
 
 
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let the steps of a job and the batches of a stream share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

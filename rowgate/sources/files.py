@@ -10,6 +10,18 @@ def _locate(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """Return the one full spelling of a path, with its scheme."""
+    file_system, path = _locate(spark, uri)
+    return file_system.makeQualified(path).toString()
+
+
+def absolute(spark: SparkSession, uri: str) -> str:
+    """Return a path that means the same in any working directory."""
+    _, path = _locate(spark, uri)
+    return uri if path.isAbsolute() else qualified(spark, uri)
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """List the last part of each path that matches a glob, in name order."""
     file_system, path = _locate(spark, pattern)

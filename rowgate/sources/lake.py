@@ -230,10 +230,10 @@ class Draft:
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
         """Store rows in a new folder of a table, and return them as read back."""
-        spark, earlier = self._lake.spark, self.tables.get(name)
+        lake, spark, earlier = self._lake, self._lake.spark, self.tables.get(name)
         if earlier:
             rows = self._conform(name, rows, partition_by)
-        location = earlier.location if earlier else self._lake.location(name)
+        location = files.absolute(spark, earlier.location if earlier else lake.location(name))
         write_id = f"run-{self._base['run_no'] + 1:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{location}/{write_id}"
         if partition_by:

@@ -12,13 +12,14 @@ from rowgate.operators.health import layer_counts, with_grade
 from rowgate.operators.joins import spread_join
 from rowgate.operators.rules import REASON
 from rowgate.operators.stacking import stack
-from rowgate.plans.csv_feeds import csv_rules, read_customers
+from rowgate.plans.csv_feeds import PARSERS, Columns, read_customers, split_records
 from rowgate.plans.deliveries import file_verdicts
 from rowgate.plans.layers import QUARANTINE, TRUSTED, both_layers, close_load, split_sales
 from rowgate.plans.sales import KNOWN, MALFORMED, rejects_by_reason
 from rowgate.schemas import SALE
 from rowgate.session import side_by_side
 from rowgate.sources.csv import CsvFiles, read_text
+from rowgate.sources.files import qualified
 from rowgate.sources.lake import LOGS, Draft, Lake
 from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load, load_stream
@@ -99,6 +100,7 @@ def watch_csv_folder(
     customers_path: str,
     every: str | None = None,
     limits: Limits = DEFAULT_LIMITS,
+    columns: Columns = Columns.STANDARD,
     **options: str | int,
 ) -> StreamingQuery:
     """Process each CSV file that lands under ``sales_path`` once, and log it in ``file_runs``.
@@ -106,19 +108,22 @@ def watch_csv_folder(
     Nothing outside that folder starts a batch. A file's status blocks nothing. ``options`` such
     as ``maxBytesPerTrigger`` size the batches.
     """
-    watched = f"{sales_path.rstrip('/')}/"
-    places = map(lake.location, (TRUSTED, QUARANTINE, FILE_RUNS, LOGS, CHECKPOINTS))
-    if inside := [place for place in (customers_path, *places) if f"{place}/".startswith(watched)]:
-        raise ValueError(f"{inside[0]} lies in the watched folder, and would be read as sales.")
+    if columns not in PARSERS:
+        raise ValueError("A stream needs declared column types, and cannot infer them.")
+    watched = f"{qualified(lake.spark, sales_path).rstrip('/')}/"
+    outputs = map(lake.location, (TRUSTED, QUARANTINE, FILE_RUNS, LOGS, CHECKPOINTS))
+    for place in (customers_path, *outputs):
+        if f"{qualified(lake.spark, place)}/".startswith(watched):
+            raise ValueError(f"{place} lies in the watched folder, and would be read as sales.")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         with CsvFiles.open(batch) as files:
             records, customers = side_by_side(
                 lake.spark,
-                lambda: materialize(files.typed(SALE)),
-                lambda: read_customers(lake.spark, customers_path),
+                lambda: materialize(PARSERS[columns](files, SALE)),
+                lambda: read_customers(lake.spark, customers_path, columns),
             )
-            stored = split_sales(records, customers, csv_rules(), mark_known=True).append_to(draft)
+            stored = split_records(records, customers, mark_known=True).append_to(draft)
             counts = stored.rows().groupBy("source_file").agg(*_outcome_counts())
             every_file = files.headers.select("source_file").join(counts, "source_file", "left")
             draft.append({FILE_RUNS: with_grade(every_file.fillna(0), limits)})

@@ -92,6 +92,7 @@ def test_a_typical_day(job):
     assert (log["input_rows"], log["trusted_rows"], log["quarantined_rows"]) == (41, 33, 8)
     assert (log["rejection_rate"], log["status"]) == (19.51, "WARNING")
     assert log["rejections_by_reason"] == {"customer_id_null": 7, "total_amount_negative": 1}
+    assert "raw_line" not in job.lake.read(TRUSTED).columns
     emails = Counter(row.customer_email for row in job.lake.read(TRUSTED).collect())
     assert emails == {"v1@shop.example": 29, "v9@shop.example": 4}
 
@@ -211,6 +212,15 @@ def test_only_new_sales_files_start_a_batch(lake, tmp_path):
     assert stored == [(1, "v1@shop.example"), (2, "v2@shop.example")]
 
 
-def test_outputs_may_not_lie_in_the_watched_folder(lake, tmp_path):
+def test_a_watched_folder_may_have_translated_headers(lake, tmp_path):
+    write_csv(tmp_path / "in/a.csv", HEADER.replace("product", "ware"), sale_line(1))
+    people = write_csv(tmp_path / "people.csv", "nr,name,post,ort,land,tag", customer_line(1))
+    feeds = str(tmp_path / "in"), people
+    watch_csv_folder(lake, *feeds, columns=Columns.BY_POSITION).awaitTermination()
+    assert tuples(lake.read(TRUSTED), "product", "customer_city") == [("Oak Tray", "Norvale")]
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_outputs_may_not_lie_in_the_watched_folder(lake, tmp_path, scheme):
     with pytest.raises(ValueError, match="watched folder"):
-        watch_csv_folder(lake, lake.root, str(tmp_path / "people"))
+        watch_csv_folder(lake, scheme + lake.root, str(tmp_path / "people"))

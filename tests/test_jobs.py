@@ -9,7 +9,7 @@ from rowgate.operators.checks import QualityError
 from rowgate.operators.rules import REASON, at_most
 from rowgate.plans import corrections, customers, history
 from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED, Layers, both_layers, split_sales
-from rowgate.plans.loads import backfill, load_new_sales
+from rowgate.plans.loads import backfill, incremental_load, load_new_sales
 from rowgate.plans.refresh import refresh, refresh_without_repeats, replace_layers
 from rowgate.plans.sales import (
     LAST_QUARTER,
@@ -19,7 +19,7 @@ from rowgate.plans.sales import (
     valid_sales,
 )
 from rowgate.sources.tables import load
-from tests.support import correction, frame, sale, stopped_at_commit, tuples, version
+from tests.support import correction, frame, sale, stopped_at_commit, tuples, version, write_table
 
 
 @pytest.fixture
@@ -76,6 +76,12 @@ def test_a_load_adds_each_sale_once_and_leaves_earlier_files_alone(spark, lake,
     assert first_files < set(both_layers(lake).inputFiles())
 
 
+def test_a_load_keeps_its_number_when_earlier_ones_found_nothing(spark, tmp_path):
+    write_table(tmp_path, "raw_sales", [sale(1, arrived_at=LAST_QUARTER)])
+    write_table(tmp_path, "customer_versions", [])
+    assert tuples(incremental_load(spark, str(tmp_path)), "sale_id", "load_no") == [(1, 3)]
+
+
 def test_backfill_clears_an_emptied_month_and_touches_no_other(spark, lake):
     sales = sales_of(spark, sale(1, None), sale(2, None, sale_date=date(2025, 4, 1)))
     replace_layers(lake, split_sales(sales), MONTH)

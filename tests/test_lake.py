@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowgate.session import CHECKPOINT_DIR, shared_folder, side_by_side
 from rowgate.sources.catalog import register
+from rowgate.sources.lake import Lake
 from rowgate.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.support import tuples
 
@@ -36,6 +38,13 @@ def test_nothing_is_visible_before_commit_or_without_publishing(spark, lake):
         lake.read("u")
 
 
+def test_a_lake_made_with_a_relative_path_logs_where_its_tables_really_are(spark, tmp_path):
+    publish(Lake(spark, os.path.relpath(tmp_path)), spark.range(2))
+    reopened = Lake(spark, str(tmp_path))
+    assert urlparse(reopened.tables()["t"].location).path == str(tmp_path / "t")
+    assert reopened.read("t").count() == 2
+
+
 def test_the_second_of_two_overlapping_runs_is_refused(spark, lake):
     late = lake.draft()
     publish(lake, spark.range(1))
