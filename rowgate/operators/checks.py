@@ -45,7 +45,8 @@ def check_known(
 ) -> DataFrame:
     """Count the rows whose non-null key is missing from another table."""
     used = df.where(F.isnotnull(key)).groupBy(F.col(key).alias("key")).count()
-    orphans = used.join(parents.select(F.col(parent_key).alias("key")), "key", "left_anti")
+    known = parents.select(F.col(parent_key).alias("key")).distinct()
+    orphans = used.join(known, "key", "left_anti")
     return orphans.agg(*_outcome(F.lit(name), F.zeroifnull(F.sum("count"))))
 
 

@@ -23,6 +23,8 @@ _SCORES = (
 
 @dataclass(frozen=True, eq=False)
 class ConfiguredRule(Rule):
+    """A row of the rule table. Only one in the stage ``active`` rejects anything."""
+
     rule_id: int
     stage: str
 
@@ -57,6 +59,7 @@ def _violated(rule: Row, schema: StructType) -> Column:
 
 
 def in_stages(book: Sequence[ConfiguredRule], *stages: str) -> list[ConfiguredRule]:
+    """Keep the rules of the given stages, in their order."""
     return [rule for rule in book if rule.stage in stages]
 
 

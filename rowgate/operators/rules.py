@@ -21,27 +21,33 @@ class Rule:
 
 
 def not_null(column: str, reason: str | None = None) -> Rule:
+    """Reject nulls. This is the only ready-made rule that a null breaks."""
     return Rule(reason or f"{column}_null", F.isnull(column))
 
 
 def non_negative(column: str, reason: str | None = None) -> Rule:
+    """Reject numbers below zero."""
     return at_least(column, 0, reason or f"{column}_negative")
 
 
 def at_least(column: str, bound: Number, reason: str | None = None) -> Rule:
+    """Reject numbers below a bound."""
     return Rule(reason or f"{column}_too_low", F.col(column) < bound)
 
 
 def at_most(column: str, bound: Number, reason: str | None = None) -> Rule:
+    """Reject numbers above a bound."""
     return Rule(reason or f"{column}_too_high", F.col(column) > bound)
 
 
 def one_of(column: str, allowed: Iterable[str | None], reason: str | None = None) -> Rule:
+    """Reject texts that are not exactly one of the allowed ones."""
     listed = F.col(column).isin([value for value in allowed if value is not None])
     return Rule(reason or f"{column}_unknown", F.isnotnull(column) & ~listed)
 
 
 def max_length(column: str, bound: Number, reason: str | None = None) -> Rule:
+    """Reject texts of more than ``bound`` code points."""
     return Rule(reason or f"{column}_too_long", F.length(column) > bound)
 
 

@@ -21,16 +21,19 @@ CLASSIFIED = f"(SELECT *, {REASON} AS quarantine_reason FROM raw_sales)"
 
 
 def percent(part: str, whole: str) -> str:
+    """Express one number as a percentage of another, or as 0 if that is not positive."""
     return f"(CASE WHEN {whole} > 0 THEN ({part})::DOUBLE * 100 / ({whole}) ELSE 0 END)"
 
 
 def grade(rate: str, failed: str = "false") -> str:
+    """Express the status that a rejection rate earns under the default limits."""
     return f"""
         (CASE WHEN {failed} THEN 'FAILED' WHEN {rate} > 30 THEN 'CRITICAL'
               WHEN {rate} > 5 THEN 'WARNING' ELSE 'SUCCESS' END)"""
 
 
 def disagreement(columns: str) -> str:
+    """List the aggregates that tell how a group's rows differ in comma-separated columns."""
     differing = ", ".join(
         f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in columns.split(", ")
     )
@@ -40,12 +43,14 @@ def disagreement(columns: str) -> str:
 
 
 def current(condition: str = "true", versions: str = "customer_versions") -> str:
+    """Select each customer's latest version among those that meet a condition."""
     return f"""(
         SELECT {CUSTOMER} FROM {versions} WHERE {condition}
         QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {NEWEST_FIRST}) = 1)"""
 
 
 def enriched(sales: str, customers: str, only_if: str = "true") -> str:
+    """Select sales with their customer's attributes, which are null unless ``only_if`` holds."""
     return f"""(
         SELECT s.*, c.name AS customer_name, c.email AS customer_email,
                c.city AS customer_city, c.state AS customer_state

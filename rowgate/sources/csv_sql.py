@@ -31,6 +31,7 @@ _FORMS = {
 
 
 def fits(text: str, kind: str) -> str:
+    """Express whether a text is null or a well-written value of a type."""
     if kind == "VARCHAR":
         return "true"
     in_range = ">= DATE '0001-01-01'" if kind == "DATE" else "IS NOT NULL"
@@ -40,6 +41,7 @@ def fits(text: str, kind: str) -> str:
 
 
 def headers(table: str) -> str:
+    """Select each file's header, with its names as written and as cleaned."""
     return f"""(
         SELECT source_file, min(line_no) AS header_no, arg_min(line, line_no) AS header,
                string_split(regexp_replace(header, '^' || chr(65279), ''), ',') AS written,
@@ -48,6 +50,7 @@ def headers(table: str) -> str:
 
 
 def records(table: str) -> str:
+    """Select each record with its fields, and whether it splits as its header does."""
     field = '"(?:[^"]|"")*"|[^",][^,]*|'
     return f"""(
         SELECT source_file, line_no, line, header, cleaned,
@@ -60,6 +63,7 @@ def records(table: str) -> str:
 
 
 def typed(table: str, types: dict[str, str], by_name: bool = False) -> str:
+    """Select each record's typed values if it is sound, and otherwise its line."""
     texts = {name: f"fields[list_position(cleaned, '{name}')]" for name in types}
     header_fits = "true" if by_name else f"header = '{','.join(types)}'"
     values_fit = " AND ".join(fits(texts[name], kind) for name, kind in types.items())

@@ -42,6 +42,10 @@ class Table:
     def paths(self) -> list[str]:
         return [f"{self.location}/{folder}" for folder in self.folders]
 
+    @property
+    def total_bytes(self) -> int:
+        return sum(self.folders.values())
+
     def keeping(self, wanted: Callable[[str], bool]) -> "Table":
         """Return the part of the table that lies in the wanted folders."""
         return replace(self, folders={f: size for f, size in self.folders.items() if wanted(f)})
@@ -153,6 +157,13 @@ class Draft:
             if partitions is not None:
                 self.tables[name] = table.keeping(lambda f: partition_of(f) not in partitions)
 
+    def take_out(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
+        """Leave all folders of a table, or the given ones, out of it, and return their rows."""
+        table = self.table(name)
+        taken = table if folders is None else table.keeping(lambda folder: folder in folders)
+        self.tables[name] = table.keeping(lambda folder: folder not in taken.folders)
+        return taken.scan(self._lake.spark)
+
     def append(
         self, rows: Mapping[str, DataFrame], partition_by: str | None = None
     ) -> dict[str, DataFrame]:
@@ -175,7 +186,7 @@ class Draft:
         def merge(name: str) -> None:
             merged = _laid_out(rows[name], partition_by)
             if touched := self._folders_holding(name, keys):
-                stored = self._take_out(name, touched)
+                stored = self.take_out(name, touched)
                 kept = _joined_in_layout(stored, keys, keys.columns, "left_anti", partition_by)
                 merged = kept.unionByName(merged, allowMissingColumns=True)
             self._write(name, merged, partition_by)
@@ -187,7 +198,7 @@ class Draft:
         if touched := self._folders_holding(name, changes.select(*keys)):
             columns, partition_by = changes.drop(*keys).columns, self.tables[name].partition_by
             changes = changes.select(*keys, F.struct(*columns).alias("_new"))
-            stored = self._take_out(name, touched)
+            stored = self.take_out(name, touched)
             joined = _joined_in_layout(stored, changes, keys, "left", partition_by)
             values = {column: F.nvl2("_new", F.col("_new")[column], column) for column in columns}
             self._write(name, joined.withColumns(values).drop("_new"), partition_by)
@@ -196,13 +207,13 @@ class Draft:
         """Take the rows that match ``keys`` out of the named tables."""
         for name in names:
             if touched := self._folders_holding(name, keys):
-                stored, partition_by = self._take_out(name, touched), self.tables[name].partition_by
+                stored, partition_by = self.take_out(name, touched), self.tables[name].partition_by
                 kept = _joined_in_layout(stored, keys, keys.columns, "left_anti", partition_by)
                 self._write(name, kept, partition_by)
 
     def merge_folders(self, name: str, folders: Collection[str]) -> None:
         """Swap some folders of a table for one write of their rows, in well-sized files."""
-        rows, partition_by = self._take_out(name, folders), self.tables[name].partition_by
+        rows, partition_by = self.take_out(name, folders), self.tables[name].partition_by
         rows = _laid_out(rows, partition_by) if partition_by else rows.hint("rebalance")
         self._write(name, rows, partition_by)
 
@@ -222,12 +233,6 @@ class Draft:
         files.create(self._lake.spark, self._lake.log_path(log["run_no"]), text)
         return log
 
-    def _take_out(self, name: str, folders: Collection[str]) -> DataFrame:
-        """Leave some folders out of a table, and return their rows."""
-        table = self.table(name)
-        self.tables[name] = table.keeping(lambda folder: folder not in folders)
-        return table.keeping(lambda folder: folder in folders).scan(self._lake.spark)
-
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
         """Store rows in a new folder of a table, and return them as read back."""
         lake, spark, earlier = self._lake, self._lake.spark, self.tables.get(name)

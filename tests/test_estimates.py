@@ -5,7 +5,6 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowgate.operators.rules import REASON
 from rowgate.operators.sampling import stratified_sample

@@ -89,6 +89,19 @@ def test_stored_table_survives_stops(lake, odd_dir, file_by_file, start, inputs,
     assert_same_rows(lake.read(table), run_sql(odd_dir, statement))
 
 
+@pytest.mark.parametrize(("pending_share", "written_by"), [(0.01, 3), (100, 1)])
+def test_a_large_customer_table_waits_for_enough_changes(
+    lake, odd_dir, file_by_file, monkeypatch, pending_share, written_by
+):
+    monkeypatch.setattr(merges, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(merges, "PENDING_SHARE", pending_share)
+    run_with_stops(lambda: merges.start_customer_upsert(lake, file_by_file("customer_versions")))
+    (folder,) = lake.tables()[CUSTOMERS].folders
+    assert folder.startswith(f"run-{written_by:010d}")
+    expected = run_sql(odd_dir, merges_sql.CUSTOMERS_WITH_VERSION_COUNTS)
+    assert_same_rows(merges.streamed_customers(lake), expected)
+
+
 def test_requests_and_bursts_survive_stops(lake, odd_dir, file_by_file):
     run_with_stops(lambda: uploads.start_bursts(lake, triggers(file_by_file("storage_events"))))
     expected = {
