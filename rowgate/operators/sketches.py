@@ -112,17 +112,16 @@ def frequent_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     """List the keys whose ``estimated_rows`` exceed a share of the rows with a non-null key."""
     if not 10 / _TRACKED_KEYS <= share <= 1:
         raise ValueError(f"The share must be from {10 / _TRACKED_KEYS} to 1.")
-    keys = df.select(key).dropna()
-    summary = (
+    sketches = _sharded(df.select(key).dropna()).agg(
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", key, F.lit(_TRACKED_KEYS)).alias("sketch"),
     )
-    # Merging needs at least one sketch, so an empty one is added.
-    sketches = _sharded(keys).agg(*summary).drop("_shard").union(keys.limit(0).agg(*summary))
     merged = F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_KEYS))
     top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
+    # Spark fails on merging no sketches, which without a group every empty partition would do.
     return (
-        sketches.agg(F.sum("rows").alias("rows"), top.alias("top"))
+        sketches.groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
         .select("rows", F.inline("top"))
         .where(F.col("count") > F.col("rows") * share)
         .select(F.col("item").alias(key), F.col("count").alias("estimated_rows"))

@@ -15,7 +15,7 @@ from rowgate.plans.sales import LAST_QUARTER, arrived_before
 from rowgate.plans.sales_sql import QUARANTINED_SALES
 from rowgate.schemas import CUSTOMER_COLUMNS, SALE_COLUMNS
 from rowgate.sources.tables import load
-from tests.support import is_valid, read_rows, run_sql, tuples
+from tests.support import is_valid, read_rows, run_sql, settings, tuples
 
 
 @pytest.fixture(scope="module", params=["large_dir", "odd_dir", "empty_dir"])
@@ -80,6 +80,12 @@ def test_hot_customers(spark, data_dir, sales):
         assert counts[key] >= total * 0.004 and abs(estimate - counts[key]) <= total * 0.001
 
 
+def test_hot_customers_when_some_partitions_are_empty(spark, odd_dir):
+    expected = tuples(estimates.approx_hot_customers(spark, odd_dir))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert tuples(estimates.approx_hot_customers(spark, odd_dir)) == expected
+
+
 def test_rolling_buyers_with_and_without_late_sales(spark, lake, data_dir, sales):
     buyers = defaultdict(list)
     for row in sales:
