@@ -15,6 +15,7 @@ from rowgate.functions.text import spelling_key
 from rowgate.operators.components import connected_groups
 from rowgate.operators.joins import spread_join
 from rowgate.operators.near_names import deletions, sharing_a_half
+from rowgate.operators.stacking import stack
 from rowgate.plans.identity import shared_emails
 from rowgate.plans.sales import VERSION_ORDER, current_versions
 from rowgate.sources.scratch import materialize
@@ -40,34 +41,41 @@ Pattern = tuple[str | None, str | None, str | None]
 def candidate_pairs(people: DataFrame, versions: DataFrame) -> DataFrame:
     """Pair customers who share an email, a name, or a place and nearly a name.
 
-    Each member of such a block is paired with its least id only. They all agree in the same way,
-    and groups are closed afterwards, so the number of pairs stays linear in the customers.
+    Each member of such a block is paired with its least id, and matches are closed into groups
+    afterwards, so the number of pairs stays linear in the customers. Members who agree in more
+    than the block asks for meet again in a narrower block.
     """
     named = people.where(F.isnotnull("name_key")).select("customer_id", "name_key", "city", "state")
     placed = sharing_a_half(named.dropna(), "customer_id", "name_key", ["city", "state"])
-    by_name = F.array(F.xxhash64("name_key"), F.xxhash64("name_key", "state"))
+    emails = shared_emails(versions).select("email", F.explode("ids").alias("customer_id"))
+    sharers = emails.join(people.drop("email"), "customer_id")
     blocks = materialize(
-        deletions(placed, "name_key")
-        .select("customer_id", F.xxhash64("city", "state", "variant").alias("block"))
-        .union(named.select("customer_id", F.explode(by_name)))
+        stack(
+            _blocks(deletions(placed, "name_key"), "variant", ["city", "state"]),
+            _blocks(named, "name_key", [], ["state"]),
+            _blocks(sharers, "email", [], ["name_key"], ["state"], ["city"]),
+        )
     )
     anchors = (
         blocks.groupBy("block")
         .agg(F.min("customer_id").alias("a"), F.max("customer_id").alias("greatest"))
         .where(F.col("a") < F.col("greatest"))
     )
-    alike = spread_join(blocks, anchors, ["block"], "inner").select(
-        "a", F.col("customer_id").alias("b"), F.lit(False).alias("same_email")
-    )
-    by_email = shared_emails(versions).select(F.get("ids", 0), F.explode("ids"), F.lit(True))
     return (
-        alike.union(by_email)
-        .where(F.col("a") != F.col("b"))
-        .groupBy("a", "b")
+        spread_join(blocks, anchors, ["block"], "inner")
+        .where(F.col("a") != F.col("customer_id"))
+        .groupBy("a", F.col("customer_id").alias("b"))
         .agg(F.bool_or("same_email").alias("same_email"))
     )
 
 
+def _blocks(people: DataFrame, shared: str, *also_shared: list[str]) -> DataFrame:
+    """Put each person in one block per list of columns, with those equal in it and ``shared``."""
+    blocks = (F.xxhash64(F.lit([shared, *columns]), shared, *columns) for columns in also_shared)
+    same_email = F.lit(shared == "email").alias("same_email")
+    return people.select("customer_id", F.explode(F.array(*blocks)).alias("block"), same_email)
+
+
 def compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     """Give each pair its agreement in ``name``, ``email`` and ``place``."""
     traits = F.struct("name_key", "city", "state", F.col("email").contains("@").alias("has_email"))

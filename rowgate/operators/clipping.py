@@ -117,7 +117,7 @@ def _clip_by_aggregation(
     """Narrow the ``limits`` of large keys pass by pass, until none of them moves."""
 
     @F.pandas_udf("low long, high long")
-    def narrowed(moments: pd.DataFrame) -> pd.DataFrame:
+    def next_limits(moments: pd.DataFrame) -> pd.DataFrame:
         ranges = []
         for sums in moments.itertuples(index=False):
             least, greatest, rows, total, uppers, mixed, lowers = map(int, sums)
@@ -137,7 +137,7 @@ def _clip_by_aggregation(
             .where(units.between(F.col("low"), F.col("high")))
             .groupBy(key, "passes")
             .agg(F.struct(*extremes).alias("extremes"), F.struct(*extremes, *sums).alias("moments"))
-            .withColumn("kept", narrowed("moments"))
+            .withColumn("kept", next_limits("moments"))
             .withColumns({"moved": moved, "passes": F.col("passes") + moved.cast("int")})
             .select(key, "kept.*", "passes", "moved")
         )

@@ -28,6 +28,18 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a large table for a few lookups, by dropping the rows that are not wanted.
+
+    Spark cannot broadcast the left side of a left join, so a small batch would otherwise have the
+    whole table shuffled. The table comes back as it is unless only the wanted keys fit a broadcast.
+    """
+    wanted = wanted.select(*keys)
+    if fits_broadcast(table.select(*keys)) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:

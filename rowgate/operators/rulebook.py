@@ -76,7 +76,8 @@ def scorecard(df: DataFrame, book: Sequence[ConfiguredRule]) -> DataFrame:
     patterns = df.groupBy(
         *(F.when(rule.violated, 1).otherwise(0).alias(flag) for flag, rule in flags.items())
     ).count()
-    active = sum((F.col(flag) for flag, rule in flags.items() if rule.stage == ACTIVE), F.lit(0))
+    active_flags = F.array(*(flag for flag, rule in flags.items() if rule.stage == ACTIVE))
+    active = F.size(F.array_remove(active_flags, 0))
 
     def score(flag: str, rule: ConfiguredRule) -> Column:
         rows = F.col(flag) * F.col("count")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowgate.functions.periods import month_label, month_start, time_slot
 from rowgate.operators.checks import tally
 from rowgate.operators.dimensions import latest_per_key
-from rowgate.operators.joins import measured, spread_join
+from rowgate.operators.joins import measured, narrowed, spread_join
 from rowgate.operators.ordered import running_minimum
 from rowgate.operators.rules import REASON, Rule
 from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED, both_layers, commit_if, split_sales
@@ -97,7 +97,7 @@ def reprocess_quarantine(
     """
     draft = lake.draft()
     trusted, quarantine = draft.read(TRUSTED), draft.read(QUARANTINE)
-    trusted_ids = trusted.select("sale_id").distinct().withColumn("is_trusted", F.lit(True))
+    trusted_ids = narrowed(trusted, quarantine, ["sale_id"]).select("sale_id").distinct()
     outcome = (
         F.when(F.col("is_trusted"), "already_trusted")
         .when(F.isnull("correction_id"), "no_correction")
@@ -108,7 +108,7 @@ def reprocess_quarantine(
         quarantine.groupBy("sale_id")
         .agg(F.count("*").alias("quarantined_rows"))
         .join(classify_sales(latest_corrections(corrections), rules), "sale_id", "left")
-        .join(trusted_ids, "sale_id", "left")
+        .join(trusted_ids.withColumn("is_trusted", F.lit(True)), "sale_id", "left")
         .select(*corrections.columns, "quarantined_rows", outcome.alias("outcome"))
     )
     released = decisions.where(F.col("outcome") == "released")

@@ -7,7 +7,7 @@ from rowgate.functions.hashing import checksum_term
 from rowgate.operators.checks import check_unique, enforce, tally
 from rowgate.operators.dimensions import daily_versions, validity_ranges
 from rowgate.operators.duplicates import conflicting_keys
-from rowgate.operators.joins import as_of_join, spread_join
+from rowgate.operators.joins import as_of_join, narrowed, spread_join
 from rowgate.operators.profiling import first_rows
 from rowgate.plans.layers import TRUSTED, commit_if, split_sales
 from rowgate.plans.refresh import replace_layers
@@ -39,7 +39,8 @@ def upsert_customers(lake: Lake, versions: DataFrame) -> DataFrame:
     incoming = current_versions(versions.where(F.isnotnull("customer_id")))
     if CUSTOMERS in draft.tables:
         version = F.struct(*VERSION_ORDER)
-        stored = draft.read(CUSTOMERS).select("customer_id", version.alias("stored"))
+        stored = narrowed(draft.read(CUSTOMERS), versions, ["customer_id"])
+        stored = stored.select("customer_id", version.alias("stored"))
         is_new = F.isnull("stored")
         action = F.when(is_new, "inserted").otherwise("updated")
         changes = materialize(

@@ -25,8 +25,9 @@ from rowgate.sources.catalog import describe_table, register
 from rowgate.sources.lake import Draft, Lake
 from rowgate.sources.tables import load
 
-DATABASE = "rowgate"
-MONTHLY_DATABASE = "rowgate_monthly"
+# The ready-made queries register their temporary lakes here, away from any lasting tables.
+DATABASE = "rowgate_scratch"
+MONTHLY_DATABASE = "rowgate_scratch_monthly"
 
 _LOGGED_AUDIT = """
     input_rows bigint, trusted_rows bigint, quarantined_rows bigint, status string,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.periods import wall_clock
 from rowgate.operators.dimensions import enrich, latest_per_key
+from rowgate.operators.joins import narrowed
 from rowgate.operators.rules import REASON, Rule, classify, keep_valid, non_negative, not_null
 from rowgate.schemas import CUSTOMER_COLUMNS
 from rowgate.sources.tables import load
@@ -76,7 +77,7 @@ def enrich_sales(sales: DataFrame, versions: DataFrame, mark_known: bool = False
     ``mark_known`` also adds ``customer_known``, which tells an unknown customer from one whose
     attributes are all null.
     """
-    customers = current_versions(versions)
+    customers = current_versions(narrowed(versions, sales, ["customer_id"]))
     if not mark_known:
         return enrich(sales, customers, ["customer_id"], ATTRIBUTES)
     marked, attributes = customers.withColumn(KNOWN, F.lit(True)), {**ATTRIBUTES, KNOWN: KNOWN}

@@ -14,10 +14,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rowgate.schemas import TABLES
+from rowgate.schemas import SALE_COLUMNS, TABLES
 from rowgate.sources.lake import Draft
 from tests.odd_tables import odd_tables
 
+HEADER = ",".join(SALE_COLUMNS)
+
 SCHEMAS = {name: to_arrow_schema(schema) for name, schema in TABLES.items()} | {
     "orders": pa.schema({"o_orderkey": pa.int64(), "o_custkey": pa.int64(), "o_totalprice": "f8"}),
     "lineitem": pa.schema({"l_orderkey": pa.int64(), "l_linenumber": pa.int32()}),
@@ -74,6 +76,32 @@ def frame(spark, name, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[name]), TABLES[name])
 
 
+def sale_line(sale_id, customer_id=1, total="10.00", status="approved"):
+    return f"{sale_id},{customer_id},Oak Tray,kitchen,1,10.00,{total},card,{status},2025-03-01"
+
+
+def customer_line(customer_id, day=1):
+    return f"{customer_id},Person,v{day}@shop.example,Norvale,NV,2025-01-{day:02d}"
+
+
+def write_csv(path, *lines):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
+def notes(spark, *values):
+    return spark.createDataFrame(values, "id long, note string, month string").coalesce(1)
+
+
+def publish(lake, df, partition_by=None, replace=False):
+    draft = lake.draft()
+    if replace:
+        draft.clear("t")
+    draft.append({"t": df}, partition_by)
+    draft.commit({})
+
+
 def write_table(folder, name, rows):
     """Add one file to a table of a data folder."""
     table = Path(folder) / f"{name}.parquet"

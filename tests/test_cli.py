@@ -8,8 +8,15 @@ from rowgate.plans.layers import TRUSTED, both_layers
 from rowgate.plans.reports_sql import REVENUE_BY_PAYMENT
 from rowgate.queries import ready_made_queries
 from rowgate.schemas import CUSTOMER_COLUMNS
-from tests.support import assert_same_rows, read_rows, run_sql
-from tests.test_csv import HEADER, customer_line, sale_line, write_csv
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    customer_line,
+    read_rows,
+    run_sql,
+    sale_line,
+    write_csv,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 

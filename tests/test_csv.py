@@ -15,29 +15,23 @@ from rowgate.plans import csv_feeds_sql
 from rowgate.plans.csv_feeds import Columns, load_by_header, read_feed, refresh_from_csv
 from rowgate.plans.history import audit_logs, serving_runs
 from rowgate.plans.layers import QUARANTINE, TRUSTED, both_layers
-from rowgate.schemas import CUSTOMER_COLUMNS, SALE, SALE_COLUMNS
+from rowgate.schemas import CUSTOMER_COLUMNS, SALE
 from rowgate.sources.lake import Lake
 from rowgate.sources.run_logs import read_log_files
 from rowgate.streaming.ingest import csv_file_report, logged_csv_files, watch_csv_folder
 from rowgate.streaming.ingest_sql import CSV_FILE_REPORT
 from tests.odd_tables import MARK
-from tests.support import assert_same_rows, read_rows, run_sql, settings, tuples
-
-HEADER = ",".join(SALE_COLUMNS)
-
-
-def sale_line(sale_id, customer_id=1, total="10.00", status="approved"):
-    return f"{sale_id},{customer_id},Oak Tray,kitchen,1,10.00,{total},card,{status},2025-03-01"
-
-
-def customer_line(customer_id, day=1):
-    return f"{customer_id},Person,v{day}@shop.example,Norvale,NV,2025-01-{day:02d}"
-
-
-def write_csv(path, *lines):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
-    return str(path)
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    customer_line,
+    read_rows,
+    run_sql,
+    sale_line,
+    settings,
+    tuples,
+    write_csv,
+)
 
 
 class Job:

@@ -10,8 +10,7 @@ from rowgate.plans.customers import tied_versions
 from rowgate.plans.deliveries import folder_scorecard, restated_sales
 from rowgate.schemas import SALE
 from rowgate.sources.csv import CsvFiles
-from tests.support import correction, frame, sale, tuples, version, write_table
-from tests.test_csv import HEADER, sale_line
+from tests.support import HEADER, correction, frame, sale, sale_line, tuples, version, write_table
 
 
 def hour(number):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowgate.operators.dimensions import enrich, latest_per_key
 from rowgate.operators.duplicates import split_repeats
-from rowgate.operators.joins import as_of_join, followed_within, spread_join
+from rowgate.operators.joins import as_of_join, followed_within, narrowed, spread_join
 from rowgate.plans.sales import current_versions, enrich_sales
 from rowgate.sources.tables import load
 from tests.support import frame, plan_of, sale, settings, tuples, version
@@ -64,6 +64,23 @@ def test_only_a_side_that_fits_is_broadcast(spark, facts, labels, capsys):
         assert "Broadcast" not in plan_of(spread_join(facts, labels, ["key"], "left"), capsys)
 
 
+def test_a_table_is_narrowed_only_for_keys_that_fit_a_broadcast(spark, facts, labels):
+    few = spark.range(6, 15).select(F.col("id").alias("key"))
+    assert narrowed(labels, few, ["key"]) is labels
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert tuples(narrowed(labels, few.union(few), ["key"]), "key") == [(7,), (14,)]
+        assert narrowed(labels, facts, ["key"]) is labels
+
+
+def test_a_small_batch_is_enriched_alike_from_a_large_customer_table(spark, medium_dir, capsys):
+    sales = frame(spark, "raw_sales", [sale(1, key) for key in (None, 1, 1, 1012, -5)])
+    versions = load(spark, medium_dir, "customer_versions")
+    expected = tuples(enrich_sales(sales, versions))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        enriched = enrich_sales(sales, versions)
+        assert "LeftSemi" in plan_of(enriched, capsys) and tuples(enriched) == expected
+
+
 def test_as_of_join_spreads_a_hot_key_and_finds_each_version(spark, facts):
     rows = facts.withColumn("at", F.nullif(F.col("id") % 100, F.lit(99)))
     versions = spark.range(10, 100, 10).select(F.lit(7).alias("key"), F.col("id").alias("since"))

@@ -10,19 +10,7 @@ from rowgate.session import CHECKPOINT_DIR, shared_folder, side_by_side
 from rowgate.sources.catalog import register
 from rowgate.sources.lake import Lake
 from rowgate.sources.scratch import materialize, scratch_folder, scratch_scope
-from tests.support import tuples
-
-
-def rows(spark, *values):
-    return spark.createDataFrame(values, "id long, note string, month string").coalesce(1)
-
-
-def publish(lake, df, partition_by=None, replace=False):
-    draft = lake.draft()
-    if replace:
-        draft.clear("t")
-    draft.append({"t": df}, partition_by)
-    draft.commit({})
+from tests.support import notes, publish, tuples
 
 
 def test_nothing_is_visible_before_commit_or_without_publishing(spark, lake):
@@ -57,9 +45,9 @@ def test_the_second_of_two_overlapping_runs_is_refused(spark, lake):
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, lake, request, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcast")
-    publish(lake, rows(spark, (1, "a", "x"), (None, "b", "y: z"), (3, "c", "y: z")), "month")
+    publish(lake, notes(spark, (1, "a", "x"), (None, "b", "y: z"), (3, "c", "y: z")), "month")
     untouched, touched = lake.tables()["t"].folders
-    changes = rows(spark, (None, "moved", "x"), (4, "new", "w"))
+    changes = notes(spark, (None, "moved", "x"), (4, "new", "w"))
     draft = lake.draft()
     draft.upsert({"t": changes}, changes.select("id"), "month")
     draft.commit({})
@@ -77,10 +65,10 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, lake, request, br
 def test_update_sets_only_the_given_columns_of_matching_rows(spark, lake, request, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcast")
-    publish(lake, rows(spark, (1, "a", "x"), (2, "b", "y"), (2, "c", "y"), (3, "d", "y")), "month")
+    publish(lake, notes(spark, (1, "a", "x"), (2, "b", "y"), (2, "c", "y"), (3, "d", "y")), "month")
     untouched, _ = lake.tables()["t"].folders
     draft = lake.draft()
-    draft.update("t", rows(spark, (2, None, ""), (9, "absent", "")).drop("month"), ["id"])
+    draft.update("t", notes(spark, (2, None, ""), (9, "absent", "")).drop("month"), ["id"])
     assert untouched in draft.tables["t"].folders
     assert tuples(draft.read("t")) == [(1, "a", "x"), (2, None, "y"), (2, None, "y"), (3, "d", "y")]
 
@@ -92,19 +80,19 @@ def test_columns_may_be_added_but_not_retyped(spark, lake):
     with pytest.raises(ValueError, match="t.id is bigint"):
         publish(lake, spark.range(1).select(F.col("id").cast("string")))
     with pytest.raises(ValueError, match="partitioned"):
-        publish(lake, rows(spark, (1, "a", "x")), "month")
+        publish(lake, notes(spark, (1, "a", "x")), "month")
 
 
 def test_registering_again_shows_what_was_published_since(spark, lake):
     for count in (2, 0, 3):
-        publish(lake, rows(spark, *[(i, "a", "x") for i in range(count)]), "month", replace=True)
+        publish(lake, notes(spark, *[(i, "a", "x") for i in range(count)]), "month", replace=True)
         register(lake, "refreshed", "t")
         assert spark.sql("SELECT count(note) FROM refreshed.t").first()[0] == count
 
 
 def test_a_one_month_query_reads_only_that_partition(spark, lake):
-    publish(lake, rows(spark, (1, "a", "2025-01"), (2, "b", "2025-02")), "month")
-    publish(lake, rows(spark, (3, "c", "2025-01")), "month")
+    publish(lake, notes(spark, (1, "a", "2025-01"), (2, "b", "2025-02")), "month")
+    publish(lake, notes(spark, (3, "c", "2025-01")), "month")
     register(lake, "pruned", "t")
     for part in Path(lake.tables()["t"].paths[1]).glob("*.parquet"):
         part.write_text("made unreadable for the test")
@@ -113,7 +101,7 @@ def test_a_one_month_query_reads_only_that_partition(spark, lake):
 
 
 def test_a_cleared_partition_does_not_come_back_in_the_catalog(spark, lake):
-    publish(lake, rows(spark, (1, "a", "x"), (2, "b", "y")), "month")
+    publish(lake, notes(spark, (1, "a", "x"), (2, "b", "y")), "month")
     draft = lake.draft()
     draft.clear("t", partitions=["y"])
     draft.commit({})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowgate.models.anomalies import sale_anomaly_scores, score_sales
 from rowgate.models.categories import category_imputation, predict_categories
-from rowgate.models.matching import customer_match_model, master_customers
+from rowgate.models.matching import candidate_pairs, customer_match_model, master_customers
 from rowgate.models.rejections import (
     cluster_files,
     file_defect_clusters,
@@ -198,6 +198,19 @@ def test_planted_duplicates_are_merged_and_namesakes_are_not(spark):
     assert len(found & true) >= 0.95 * len(true)
 
 
+def test_two_registrations_meet_although_others_lead_their_email_and_their_name(spark):
+    # These people are made up: a relative, a namesake, and one person before and after a move.
+    rows = [
+        version(1, name="relative", email="home@x.example"),
+        version(2, name="mover", email="other@x.example"),
+        version(3, name="mover", email="home@x.example", city="Eastmoor", state="EM"),
+        version(4, name="mover", email="home@x.example", city="Westmoor", state="WM"),
+    ]
+    versions = frame(spark, "customer_versions", rows)
+    pairs = candidate_pairs(versions.withColumn("name_key", F.col("name")), versions)
+    assert (3, 4, True) in tuples(pairs)
+
+
 def test_a_master_record_takes_the_newest_usable_values(spark):
     rows = [version(i, name=f"{i} " * 9, city=f"City {i}") for i in range(100, 160)]
     rows += [version(1), version(2, date(2025, 6, 1), name="PERSON 1", email="n/a")]

@@ -9,8 +9,7 @@ from rowgate.sources import upkeep
 from rowgate.sources.tables import load, load_stream
 from rowgate.streaming.ingest import start_ingest
 from rowgate.streaming.ingest_sql import FILE_ARRIVAL_INGEST
-from tests.support import assert_same_rows, run_sql, tuples
-from tests.test_lake import publish, rows
+from tests.support import assert_same_rows, notes, publish, run_sql, tuples
 
 
 @pytest.fixture
@@ -20,11 +19,11 @@ def merge_early(monkeypatch):
 
 @pytest.mark.usefixtures("merge_early")
 def test_only_the_small_folders_of_crowded_partitions_are_merged(spark, lake, monkeypatch):
-    publish(lake, rows(spark, *[(i, f"large {i}", "x") for i in range(10, 2000)]), "month")
+    publish(lake, notes(spark, *[(i, f"large {i}", "x") for i in range(10, 2000)]), "month")
     ((large, size),) = lake.tables()["t"].folders.items()
     monkeypatch.setattr(upkeep, "SMALL_FOLDER_BYTES", size)
-    publish(lake, rows(spark, (1, "a", "x"), (2, "b", "y")), "month")
-    publish(lake, rows(spark, (3, "c", "x")), "month")
+    publish(lake, notes(spark, (1, "a", "x"), (2, "b", "y")), "month")
+    publish(lake, notes(spark, (3, "c", "x")), "month")
     (alone,) = (folder for folder in lake.tables()["t"].folders if folder.endswith("=y"))
 
     draft = lake.draft()
@@ -60,7 +59,7 @@ def test_replaced_and_blocked_folders_become_unused_but_stay(spark, lake):
 
 
 def test_a_partly_replaced_write_is_listed_by_partition(spark, lake):
-    publish(lake, rows(spark, (1, "a", "x"), (2, "b", "y")), "month")
+    publish(lake, notes(spark, (1, "a", "x"), (2, "b", "y")), "month")
     _, cleared = lake.tables()["t"].paths
     draft = lake.draft()
     draft.clear("t", partitions=["y"])
