@@ -15,10 +15,7 @@ ACTIVE = "active"
 PROPOSED = "proposed"
 MAX_RULES = 2000
 
-_SCORES = (
-    "array<struct<rule_id: bigint, reason: string, stage: string,"
-    " violations: bigint, sole_violations: bigint>>"
-)
+_LABELS = "array<struct<rule_id: bigint, reason: string, stage: string>>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,26 +68,29 @@ def classify_by_active_rules(df: DataFrame, book: Sequence[ConfiguredRule]) -> D
 
 
 def scorecard(df: DataFrame, book: Sequence[ConfiguredRule]) -> DataFrame:
-    """Count each rule's violations, and those that no other active rule catches, in one pass."""
-    flags = {f"fired_{i}": rule for i, rule in enumerate(book)}
-    patterns = df.groupBy(
-        *(F.when(rule.violated, 1).otherwise(0).alias(flag) for flag, rule in flags.items())
-    ).count()
-    active_flags = F.array(*(flag for flag, rule in flags.items() if rule.stage == ACTIVE))
-    active = F.size(F.array_remove(active_flags, 0))
-
-    def score(flag: str, rule: ConfiguredRule) -> Column:
-        rows = F.col(flag) * F.col("count")
-        alone = F.col("active") == int(rule.stage == ACTIVE)
-        labels = map(F.lit, (rule.rule_id, rule.reason, rule.stage))
-        return F.struct(*labels, F.sum(rows), F.sum(F.when(alone, rows)))
-
-    scores = F.array(*(score(flag, rule) for flag, rule in flags.items())).cast(_SCORES)
+    """Count each rule's violations, and those that no other active rule catches.
+
+    Rows are counted by the set of rules that they break, and only those sets are taken apart.
+    """
+    places = (F.when(rule.violated, place).otherwise(-1) for place, rule in enumerate(book))
+    active = F.lit([place for place, rule in enumerate(book) if rule.stage == ACTIVE])
+    other_active = F.array_remove(F.array_intersect("broken", active), F.col("pos"))
+    counts = (
+        df.groupBy(F.array_remove(F.array(*places), -1).alias("broken"))
+        .count()
+        .withColumn("pos", F.explode("broken"))
+        .groupBy("pos")
+        .agg(
+            F.sum("count").alias("violations"),
+            F.sum(F.when(F.size(other_active) == 0, F.col("count"))).alias("sole_violations"),
+        )
+    )
+    labels = (F.struct(*map(F.lit, (rule.rule_id, rule.reason, rule.stage))) for rule in book)
     return (
-        patterns.withColumn("active", active)
-        .agg(scores.alias("scores"), F.sum("count").alias("all_rows"))
-        .select(F.inline("scores"), "all_rows")
+        df.sparkSession.range(1)
+        .select(F.posexplode(F.array(*labels).cast(_LABELS)))
+        .join(counts, "pos", "left")
+        .select("col.*", "violations", "sole_violations")
         .fillna(0, ["violations", "sole_violations"])
-        .withColumn("violation_rate", percent("violations", "all_rows"))
-        .drop("all_rows")
+        .withColumn("violation_rate", percent("violations", df.agg(F.count("*")).scalar()))
     )

@@ -57,6 +57,13 @@ def test_an_oversized_rule_table_is_refused(spark, odd_dir, monkeypatch):
         rulebook.load_rules(load(spark, odd_dir, "quality_rules"), spark.range(1).schema)
 
 
+def test_the_largest_rule_table_can_be_scored(spark):
+    count = rulebook.MAX_RULES
+    book = [rulebook.ConfiguredRule("high", F.col("id") >= n, n, "active") for n in range(count)]
+    scores = tuples(rulebook.scorecard(spark.range(3), book), "violations", "sole_violations")
+    assert scores == [(0, 0)] * (count - 3) + [(1, 0), (2, 0), (3, 1)]
+
+
 def test_tied_reasons_are_ranked_by_name(spark):
     classified = classify_sales(frame(spark, "raw_sales", [sale(1, 1, "-1"), sale(2, None)]))
     assert rank_reasons(classified).collect() == [
