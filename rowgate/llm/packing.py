@@ -53,21 +53,23 @@ def curve_key(text: Column | str, dimensions: int = 6, seed: int = 0) -> Column:
     """A text's place on the curve. Texts with the same words in the same shares have the same."""
     bits = min(62 // dimensions, 31)
 
-    def keys(texts: Sequence[str], directions: np.ndarray) -> np.ndarray:
+    def project(texts: Sequence[str], directions: np.ndarray) -> np.ndarray:
         words, bounds = word_hashes(texts)
         owners = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(bounds))
-        cells, counts = tally((owners << _BUCKET_BITS) | (words >> (32 - _BUCKET_BITS)))
+        hashed = (words >> (64 - _BUCKET_BITS)).astype(np.uint32)
+        cells, counts = tally((owners << _BUCKET_BITS) | hashed)
         rows, buckets = np.divmod(cells.astype(np.intp), 1 << _BUCKET_BITS)
         norms = np.sqrt(np.bincount(rows, counts**2, len(texts))).clip(min=1)
-        points = [np.bincount(rows, way[buckets] * counts, len(texts)) / norms for way in directions]
-        # The coordinates are standard normal; this is close to their distribution function.
-        evened = (1 + np.tanh(0.85 * np.column_stack(points))) / 2
-        return hilbert_index(evened * ((1 << bits) - 1), bits)
+        sums = [np.bincount(rows, way[buckets] * counts, len(texts)) for way in directions]
+        return np.column_stack(sums) / norms[:, None]
 
     @F.arrow_udf("long")
     def hilbert_key(texts: pa.Array) -> pa.Array:
         directions = np.random.default_rng(seed).standard_normal((dimensions, 1 << _BUCKET_BITS))
-        return pa.array(np.concatenate([keys(part, directions) for part in portions(texts)]))
+        points = np.concatenate([project(part, directions) for part in portions(texts)])
+        # The coordinates are standard normal; this is close to their distribution function.
+        evened = (1 + np.tanh(0.85 * points)) / 2
+        return pa.array(hilbert_index(evened * ((1 << bits) - 1), bits))
 
     return hilbert_key(whole_text(text))
 
@@ -122,10 +124,17 @@ def pack_sequences(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """Return one row per piece of the sequences, with the piece's own ``token_ids``."""
+    """Return one row per piece of the sequences, with its own ``token_ids`` and their CRC-32."""
     own = F.substring("token_ids", F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
-    return sequences.select("sequence_id", F.inline("pieces"), "token_ids").withColumn(
-        "token_ids", own
+    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(own).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        own.alias("token_ids"),
     )
 
 

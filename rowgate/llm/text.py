@@ -57,7 +57,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Return a 32-bit hash of every word, and the bounds of the texts.
+    """Return a 64-bit hash of every word, and the bounds of the texts.
 
     A word is a run of letters, marks and digits, or one Kana or Han character. Case is ignored.
     """
@@ -69,7 +69,7 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     powers = np.cumprod(np.full(len(letters), _ODD, np.uint64))
     inverse = np.uint64(pow(_ODD, -len(letters), 1 << 64))
     sums = np.add.reduceat(powers * letters, starts) * powers[::-1][starts] * inverse
-    return (scramble(sums) >> 32).astype(np.uint32), np.searchsorted(starts, bounds)
+    return scramble(sums), np.searchsorted(starts, bounds)
 
 
 def words_by_text(texts: pa.Array) -> Iterator[np.ndarray]:

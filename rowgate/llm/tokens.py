@@ -5,11 +5,12 @@ them come out as one token. A task then splits its texts into pre-tokens, looks
 the merges only for the distinct pre-tokens that are left.
 """
 
+import codecs
 import json
 import os
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rowgate.llm.text import code_points, portions, translate, whole_text
 
@@ -47,21 +49,19 @@ def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
 
 
 class ShortcutTokenizer:
-    """Gives the ids of a ``tokenizers`` byte-level BPE file, without added begin or end tokens.
+    """Gives the ids that a byte-level BPE tokenizer gives, without added begin or end tokens.
 
-    The string of a special token counts as that token, and nothing is truncated. ``path`` is read
-    only where the job is submitted, and defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
-    Another kind of tokenizer raises ``ValueError``.
+    The string of a special token counts as that token, and nothing is truncated.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        tokenizer, whole = _proven(Path(path).read_text(encoding="utf-8"))
+    def __init__(self, spark: SparkSession, tokenizer: Tokenizer, proven: Mapping[str, int]):
+        whole = {string: token.to_bytes(ID_BYTES, "little") for string, token in proven.items()}
         # A worker keeps its copy of a broadcast between tasks, and with it the memo of merges.
         self._shared = spark.sparkContext.broadcast((tokenizer, whole, {}))
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(added, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._alphabet = _byte_alphabet()
 
     def counts(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Yield the number of tokens of each text, for a portion of the batch at a time."""
@@ -91,7 +91,8 @@ class ShortcutTokenizer:
 
     def _merge(self, pre_token: str) -> bytes:
         tokenizer, _, merged = self._shared.value
-        ids = array("I", tokenizer.encode(pre_token, add_special_tokens=False).ids).tobytes()
+        symbols, _ = codecs.charmap_decode(pre_token.encode(), "strict", self._alphabet)
+        ids = array("I", [token.id for token in tokenizer.model.tokenize(symbols)]).tobytes()
         if len(pre_token) <= _MEMO_CHARACTERS:
             if len(merged) >= _MEMO_ENTRIES:
                 merged.clear()
@@ -129,6 +130,16 @@ class ShortcutTokenizer:
         return _SPACE
 
 
+def load_tokenizer(spark: SparkSession, path: str | None = None) -> ShortcutTokenizer:
+    """Read a ``tokenizers`` file, prove its whole tokens, and broadcast both.
+
+    ``path`` is read only where the job is submitted, and defaults to ``byte_bpe_50k.json`` in
+    ``$TOKENIZER_DIR``. A tokenizer that is not plain byte-level BPE raises ``ValueError``.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return ShortcutTokenizer(spark, *_proven(Path(path).read_text(encoding="utf-8")))
+
+
 def count_tokens(docs: DataFrame, tokenizer: ShortcutTokenizer, text: str = "text") -> DataFrame:
     """Set ``n_tokens`` to the number of tokens in each whole text, without a shuffle.
 
@@ -143,7 +154,7 @@ def count_tokens(docs: DataFrame, tokenizer: ShortcutTokenizer, text: str = "tex
 
 
 @lru_cache(maxsize=2)
-def _proven(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _proven(definition: str) -> tuple[Tokenizer, dict[str, int]]:
     config = json.loads(definition)
     split = config["pre_tokenizer"] or {}
     if (
@@ -158,8 +169,14 @@ def _proven(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole = whole_tokens(tokenizer).items()
-    return tokenizer, {string: token.to_bytes(ID_BYTES, "little") for string, token in whole}
+    return tokenizer, whole_tokens(tokenizer)
+
+
+def _byte_alphabet() -> str:
+    """Return the character that stands for each byte: its own if printable, else the next spare."""
+    used = set(ByteLevel.alphabet())
+    spare = iter(sorted(symbol for symbol in used if ord(symbol) > 255))
+    return "".join(chr(byte) if chr(byte) in used else next(spare) for byte in range(256))
 
 
 def _pre_token_starts(points: np.ndarray, kinds: np.ndarray, walls: np.ndarray) -> np.ndarray:
