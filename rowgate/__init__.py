@@ -1,3 +1,10 @@
 """Rowgate checks raw tables, quarantines bad rows and publishes the rest, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the code that they run with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,8 +8,8 @@ from datetime import datetime
 from rowgate.commands import STREAMS, Commands
 from rowgate.functions.grading import DEFAULT_LIMITS
 from rowgate.operators.checks import QualityError
-from rowgate.plans.csv_feeds import PARSERS, Columns
 from rowgate.queries import ready_made_queries
+from rowgate.sources.csv_headers import Columns
 
 logger = logging.getLogger("rowgate")
 
@@ -51,7 +51,7 @@ def _limits(parser: ArgumentParser) -> None:
 
 def _batches(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help='keep running at an interval such as "1 minute"')
-    parser.add_argument("--batch-bytes", type=int, help="input to take in one batch (default: all)")
+    parser.add_argument("--batch-bytes", type=int, help="input of one batch (default: 64 GiB)")
 
 
 def _rows(parser: ArgumentParser) -> None:
@@ -79,7 +79,9 @@ def _parser() -> ArgumentParser:
         refresh.add_argument(f"--{name}-path", required=True, help="output folder")
     refresh.add_argument("--keep-last-good", action="store_true", help="publish no blocked run")
     command("inspect", _feeds, _columns, _rows)
-    _columns(command("watch", _feeds, _lake, _batches, _limits), PARSERS)
+    watch = command("watch", _feeds, _lake, _batches, _limits)
+    _columns(watch, [columns for columns in Columns if columns != Columns.INFERRED])
+    watch.add_argument("--gated", action="store_true", help="hold failed and critical files back")
 
     publish = command("publish", _data, _lake, _rules, _limits)
     publish.add_argument("--quarantine-repeats", action="store_true", help="reject repeated ids")

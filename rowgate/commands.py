@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 from functools import cached_property, partial
 
@@ -28,12 +29,11 @@ from rowgate.plans.reports import revenue_by
 from rowgate.plans.sales import classify_sales
 from rowgate.queries import ready_made_queries
 from rowgate.session import open_session
-from rowgate.sources.catalog import register
 from rowgate.sources.lake import LOGS, Lake
 from rowgate.sources.run_logs import distinct_runs, read_log_files
 from rowgate.sources.tables import load, load_stream
 from rowgate.sources.upkeep import compact, unused_folders
-from rowgate.streaming import ingest, merges, monitors, uploads
+from rowgate.streaming import csv_folders, ingest, merges, monitors, uploads
 
 STREAMS = (
     "ingest",
@@ -57,6 +57,7 @@ class Commands:
 
     def __init__(self, args: argparse.Namespace):
         self.args = args
+        self.started = time.monotonic()
 
     @cached_property
     def spark(self) -> SparkSession:
@@ -65,8 +66,8 @@ class Commands:
     @cached_property
     def lake(self) -> Lake:
         if self.args.lake:
-            return Lake(self.spark, self.args.lake)
-        return Lake(self.spark, self.args.logs_path, logs=self.args.logs_path)
+            return Lake(self.spark, self.args.lake, self.started)
+        return Lake(self.spark, self.args.logs_path, self.started, logs=self.args.logs_path)
 
     def refresh(self) -> None:
         """Rebuild both layers from CSV files, then check, grade and log the run."""
@@ -81,14 +82,17 @@ class Commands:
             columns=args.columns,
             limits=self._limits(),
             keep_last_good=args.keep_last_good,
+            started=self.started,
         )
+        for layer, (folder,) in run.folders().items():
+            print(f"{layer}: {folder}")
         run.raise_if_blocked()
 
     def inspect(self) -> None:
         """Show what a refresh would find in CSV files, without publishing anything."""
         args = self.args
         sales, people = read_feeds(self.spark, args.sales_path, args.customers_path, args.columns)
-        layers = split_records(sales, people)
+        layers = split_records(sales, people).append_to(Lake.temporary(self.spark).draft())
         views = {
             "Rows per stage": flow_counts(classify_sales(sales, csv_rules()), people),
             "Missing values in sales": missing_values(sales),
@@ -106,7 +110,8 @@ class Commands:
     def watch(self) -> None:
         """Process each sales CSV file once as it lands in a folder."""
         args, paths = self.args, (self.args.sales_path, self.args.customers_path)
-        query = ingest.watch_csv_folder(
+        start = csv_folders.gate_csv_folder if args.gated else csv_folders.watch_csv_folder
+        query = start(
             self.lake, *paths, args.every, self._limits(), args.columns, **self._batch_size()
         )
         query.awaitTermination()
@@ -118,7 +123,7 @@ class Commands:
         job(self.lake, *inputs, self._rules(), self._limits(), MONTH).raise_if_blocked()
 
     def load(self) -> None:
-        """Append the sales that arrived since the last load."""
+        """Append the deliveries that no earlier run took in."""
         inputs = self._table("raw_sales"), self._versions()
         if not load_new_sales(self.lake, *inputs, self.args.until, MONTH, self._rules()):
             logger.info("No sales have arrived since the last load")
@@ -161,8 +166,8 @@ class Commands:
         self._deliver(self.spark.sql(self.args.statement))
 
     def register(self) -> None:
-        """Register the published layers in the catalog."""
-        register(self.lake, self.args.database, TRUSTED, QUARANTINE)
+        """Serve the layers as catalog tables, which follow every later run."""
+        self.lake.register(self.args.database, TRUSTED, QUARANTINE)
 
     def compact(self) -> None:
         """Publish all tables of a lake again in few, well-sized files."""

@@ -37,3 +37,8 @@ def words(text: Column | str) -> Column:
 def without_character(text: Column, position: Column) -> Column:
     """Delete the code point at a position counted from 1. Position 0 deletes nothing."""
     return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+
+
+def sql_string(text: str) -> str:
+    """Write a text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +16,19 @@ _SAMPLE_FRACTION = 0.01
 # A key beyond this rank holds under 0.1% of the rows, and is left to adaptive execution.
 _HOT_KEY_RANKS = 1000
 _SALTS_PER_PARTITION = 4
+_KEY_RANGES = 32
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Tell whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Where the session does not reveal its estimates the answer is no, and Spark picks the join.
+    """
+    try:
+        limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    except (AttributeError, Py4JError):
+        return False
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -40,6 +48,26 @@ def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
 
 
+def within_key_ranges(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep at least the rows whose key is wanted, by a filter that lets a scan skip most files.
+
+    Whole numbers are covered by several ranges, so that a few old ids among many new ones do not
+    open everything between them.
+    """
+    column = F.col(key)
+    bounds = F.min(column), F.max(column)
+    low, high, nulls = wanted.agg(*bounds, F.count_if(column.isNull())).first()
+    ranges = [] if low is None else [(low, high)]
+    if isinstance(low, int):
+        width = (high - low) / _KEY_RANGES + 1
+        cells = wanted.dropna(subset=[key]).groupBy(F.floor(column / width)).agg(*bounds)
+        ranges = [cell[1:] for cell in cells.collect()]
+    near = column.isNull() if nulls else F.lit(False)
+    for first, last in ranges:
+        near |= column.between(first, last)
+    return table.where(near)
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:

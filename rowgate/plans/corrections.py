@@ -11,7 +11,16 @@ from rowgate.operators.dimensions import latest_per_key
 from rowgate.operators.joins import measured, narrowed, spread_join
 from rowgate.operators.ordered import running_minimum
 from rowgate.operators.rules import REASON, Rule
-from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED, both_layers, commit_if, split_sales
+from rowgate.plans.layers import (
+    DELIVERY,
+    MONTH,
+    QUARANTINE,
+    TRUSTED,
+    both_layers,
+    commit_if,
+    loaded_deliveries,
+    split_sales,
+)
 from rowgate.plans.refresh import replace_layers
 from rowgate.plans.sales import REVENUE, classify_sales, rejected_sales, valid_sales
 from rowgate.schemas import SALE_COLUMNS
@@ -37,9 +46,11 @@ def merge_corrections(
     """Put each sale's last correction in place of all its stored rows, in the layer it now earns.
 
     A merged row records its ``origin`` and its correction, so merging the same or an older
-    correction again changes nothing. Returns the row counts that were reconciled.
+    correction again changes nothing. It keeps the sale's first delivery, if the layers name one.
+    Returns the row counts that were reconciled.
     """
     draft = lake.draft()
+    loaded_deliveries(draft)
     before, partition_by = both_layers(draft), draft.table(TRUSTED).partition_by
     changes = materialize(_not_yet_applied(measured(latest_corrections(corrections)), before))
     corrected = split_sales(changes.drop("stored_rows"), versions, rules)
@@ -61,11 +72,12 @@ def merge_corrections(
 def _not_yet_applied(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """Keep the corrections that would change anything, adding ``origin`` and ``stored_rows``.
 
-    One that was applied before counts again if the sale it replaced has since been loaded anew.
+    One that was applied before counts again if a stream has since added its sale anew.
     """
     # Layers that were never corrected lack these columns, and get them as nulls.
     marks = latest.select("sale_id", *CORRECTION_ORDER, F.lit("").alias("origin")).limit(0)
-    marked = stored.unionByName(marks, allowMissingColumns=True).select(*marks.columns)
+    delivery = [column for column in reversed(DELIVERY) if column in stored.columns]
+    marked = stored.unionByName(marks, allowMissingColumns=True).select(*marks.columns, *delivery)
     held = (
         spread_join(marked, latest.select("sale_id"), ["sale_id"], "left_semi")
         .groupBy("sale_id")
@@ -73,12 +85,14 @@ def _not_yet_applied(latest: DataFrame, stored: DataFrame) -> DataFrame:
             F.count("*").alias("stored_rows"),
             F.max(F.coalesce("origin", F.lit("replaced"))).alias("origin"),
             F.max(F.struct(*CORRECTION_ORDER)).alias("applied"),
+            *(F.min(F.struct(*delivery))[column].alias(column) for column in delivery),
         )
     )
     offered, applied = F.struct(*CORRECTION_ORDER), F.col("applied")
     undone = (offered == applied) & (F.col("stored_rows") > 1)
     return (
-        latest.join(held, "sale_id", "left")
+        latest.drop(*delivery)
+        .join(held, "sale_id", "left")
         .where(applied.isNull() | (offered > applied) | undone)
         .fillna({"origin": "inserted"})
         .drop("applied")
@@ -96,6 +110,7 @@ def reprocess_quarantine(
     Returns each quarantined sale id with its row count, its last correction and the ``outcome``.
     """
     draft = lake.draft()
+    loaded_deliveries(draft)
     trusted, quarantine = draft.read(TRUSTED), draft.read(QUARANTINE)
     trusted_ids = narrowed(trusted, quarantine, ["sale_id"]).select("sale_id").distinct()
     outcome = (
@@ -199,9 +214,8 @@ def daily_backlog(sales: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def _stored_layers(spark: SparkSession, data_dir: str) -> Lake:
-    # All corrections at once touch every month, so partitions would only cost a shuffle.
     lake = Lake.temporary(spark)
-    replace_layers(lake, split_sales(load(spark, data_dir, "raw_sales")))
+    replace_layers(lake, split_sales(load(spark, data_dir, "raw_sales")), MONTH)
     return lake
 
 

@@ -1,27 +1,31 @@
 """Jobs that start from delivered CSV files."""
 
-from dataclasses import replace
-from enum import StrEnum
+import re
+from dataclasses import dataclass, replace
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowgate.functions.grading import BLOCKING, DEFAULT_LIMITS, PASSING, Limits
-from rowgate.operators.rules import Rule
-from rowgate.plans.layers import Layers, Run, close_run, split_sales
+from rowgate.operators.rules import REASON, Rule
+from rowgate.plans.layers import DELIVERY, MONTH, Layers, Run, close_load, close_run, split_sales
 from rowgate.plans.refresh import start_refresh
-from rowgate.plans.sales import MALFORMED, standard_rules
-from rowgate.schemas import CUSTOMER, SALE, SALE_COLUMNS, SALE_WITH_CHANNEL
+from rowgate.plans.sales import ATTRIBUTES, KNOWN, MALFORMED, standard_rules
+from rowgate.schemas import CUSTOMER, SALE, SALE_COLUMNS, SALE_WITH_CHANNEL, TABLES
 from rowgate.session import side_by_side
+from rowgate.sources.catalog import WRITE_ID
 from rowgate.sources.csv import (
     RAW_LINE,
     CsvFiles,
     file_headers,
     header_drift,
+    parse_files,
     read_inferred,
     read_text,
 )
+from rowgate.sources.csv_headers import Columns
 from rowgate.sources.lake import Lake
 from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load
@@ -29,26 +33,22 @@ from rowgate.sources.tables import load
 RECORDS = "records"
 MALFORMED_LINES = "malformed_lines"
 
+# The columns that some job puts into the layers.
+_OWN_COLUMNS = {
+    *TABLES["sale_corrections"].names,
+    *ATTRIBUTES.values(),
+    *DELIVERY,
+    *(KNOWN, MONTH, RAW_LINE, REASON, WRITE_ID, "load_no", "origin"),
+}
+_EXTRA = "extra_"
 
-class Columns(StrEnum):
-    """How the columns of a CSV file are recognized.
-
-    ``STANDARD`` wants exactly the declared header. ``BY_NAME`` takes the declared columns from
-    wherever a file has them, and ``BY_POSITION`` under any names, such as translated ones.
-    ``INFERRED`` keeps all columns, with the types that Spark infers.
-    """
-
-    STANDARD = "standard"
-    BY_NAME = "by-name"
-    BY_POSITION = "by-position"
-    INFERRED = "inferred"
 
+@dataclass(frozen=True)
+class Feed:
+    """The stored records of some CSV files, and the ``source_file`` of each, even without any."""
 
-PARSERS = {
-    Columns.STANDARD: CsvFiles.typed,
-    Columns.BY_NAME: CsvFiles.typed_by_name,
-    Columns.BY_POSITION: CsvFiles.typed_by_position,
-}
+    records: DataFrame
+    files: DataFrame
 
 
 def csv_rules() -> list[Rule]:
@@ -62,22 +62,50 @@ def split_records(records: DataFrame, customers: DataFrame, mark_known: bool = F
     return replace(layers, trusted=layers.trusted.drop(RAW_LINE))
 
 
+def extra_column(name: str) -> str:
+    """Name the column for an undeclared header name. No two names get the same column.
+
+    A plain name stays. One that is taken, or has other characters, gets a prefix and is escaped.
+    """
+    if re.fullmatch("[a-z][a-z0-9_]*", name) and not (name in _OWN_COLUMNS or name.startswith(_EXTRA)):
+        return name
+    return _EXTRA + quote(name, safe="").replace(".", "%2E")
+
+
+def listed_extras(layer: DataFrame) -> Column:
+    """A row's extra values as ``name=value``, by header name and joined by semicolons, or null."""
+    extras = {unquote(c.removeprefix(_EXTRA)): c for c in layer.columns if c not in _OWN_COLUMNS}
+    pairs = (F.concat(F.lit(f"{name}="), extras[name]) for name in sorted(extras))
+    return F.nullif(F.concat_ws(";", *pairs), F.lit(""))
+
+
+def store_feed(text: DataFrame, schema: StructType, columns: Columns) -> Feed:
+    """Parse the lines from ``read_text`` once. Extra sales columns become columns of their own."""
+    if columns == Columns.WITH_EXTRAS and schema == CUSTOMER:
+        columns = Columns.BY_NAME
+    parsed = materialize(parse_files(text, schema, columns))
+    headers, records = parsed.where("is_header"), parsed.where(~F.col("is_header"))
+    extras = []
+    if columns == Columns.WITH_EXTRAS:
+        names = sorted(headers.select(F.explode(F.map_keys("extras"))).distinct().collect())
+        extras = [F.col("extras")[F.lit(name)].alias(extra_column(name)) for (name,) in names]
+    records = records.select("source_file", *schema.names, *extras, RAW_LINE)
+    return Feed(records, headers.select("source_file"))
+
+
+def well_formed(records: DataFrame) -> DataFrame:
+    """Leave out the records that could not be parsed."""
+    return records.where(F.isnull(RAW_LINE))
+
+
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, columns: Columns = Columns.STANDARD
 ) -> DataFrame:
     """Parse the CSV files under ``path`` once, and return their stored records."""
     if columns == Columns.INFERRED:
-        well_formed = read_inferred(spark, path)
-        return materialize(well_formed.withColumn(RAW_LINE, F.lit(None).cast("string")))
-    with CsvFiles.open(read_text(spark.read, path)) as files:
-        return materialize(PARSERS[columns](files, schema))
-
-
-def read_customers(
-    spark: SparkSession, path: str, columns: Columns = Columns.STANDARD
-) -> DataFrame:
-    """Return the well-formed customer records under ``path``."""
-    return read_feed(spark, path, CUSTOMER, columns).where(F.isnull(RAW_LINE))
+        inferred = read_inferred(spark, path)
+        return materialize(inferred.withColumn(RAW_LINE, F.lit(None).cast("string")))
+    return store_feed(read_text(spark.read, path), schema, columns).records
 
 
 def read_feeds(
@@ -87,7 +115,7 @@ def read_feeds(
     return side_by_side(
         spark,
         lambda: read_feed(spark, sales_path, SALE, columns),
-        lambda: read_customers(spark, customers_path, columns),
+        lambda: well_formed(read_feed(spark, customers_path, CUSTOMER, columns)),
     )
 
 
@@ -102,14 +130,17 @@ def refresh_from_csv(
     columns: Columns = Columns.STANDARD,
     limits: Limits = DEFAULT_LIMITS,
     keep_last_good: bool = False,
+    started: float | None = None,
 ) -> Run:
     """Rebuild both layers from sales and customer CSV files, then check, grade and log the run.
 
     The new layers replace the old ones whatever the status, unless ``keep_last_good`` is set.
-    Read them with ``Lake(spark, root, logs=logs_path)``, and call ``raise_if_blocked`` on the
-    result to turn a failed or critical run into an error, as the command line does.
+    Nothing is removed: each layer is a new folder under its path, which the result's ``folders``
+    names for any Parquet reader. Call ``raise_if_blocked`` on the result to turn a failed or critical
+    run into an error, as the command line does. ``started`` is as for ``Lake``.
     """
-    lake = Lake(spark, logs_path, logs=logs_path, trusted=trusted_path, quarantine=quarantine_path)
+    places = {"logs": logs_path, "trusted": trusted_path, "quarantine": quarantine_path}
+    lake = Lake(spark, logs_path, started, **places)
     draft = start_refresh(lake)
     sales, customers = read_feeds(spark, sales_path, customers_path, columns)
     stored = split_records(sales, customers).append_to(draft)
@@ -117,6 +148,17 @@ def refresh_from_csv(
     return close_run(draft, stored, publish_on=publish_on, limits=limits)
 
 
+def load_with_extras(lake: Lake, sales_path: str, customers_path: str) -> Run:
+    """Append sales files to both layers, each under its own header and with all of its columns.
+
+    A column that no earlier load had widens the layers, and is null in the earlier rows. Malformed
+    lines go to quarantine with their text, and no rejection rate stops the load.
+    """
+    draft = lake.draft()
+    sales, customers = read_feeds(lake.spark, sales_path, customers_path, Columns.WITH_EXTRAS)
+    return close_load(draft, split_records(sales, customers).append_to(draft))
+
+
 def load_by_header(lake: Lake, path: str, schema: StructType = SALE_WITH_CHANNEL) -> DataFrame:
     """Store files with differing headers as one typed table, and set malformed lines aside.
 

@@ -16,6 +16,15 @@ LAYERS_FROM_CSV = f"""
 RECORDS_BY_HEADER = f"""
     SELECT * FROM {typed("sales_csv", SALE_TYPES | {"channel": "VARCHAR"}, by_name=True)}"""
 
+_EXTRAS = f"""nullif(array_to_string(
+    [n || '=' || fields[list_position(cleaned, n)] FOR n IN list_sort(list_distinct(cleaned))
+     IF n NOT IN {["", *SALE_TYPES]}], ';'), '')"""
+
+LAYERS_WITH_EXTRAS = f"""
+    SELECT source_file, {SALE}, extras,
+           CASE WHEN raw_line IS NOT NULL THEN 'malformed_row' ELSE {REASON} END AS quarantine_reason
+    FROM {typed("sales_csv", SALE_TYPES, by_name=True, extras=_EXTRAS)}"""
+
 
 def _inferred_types(feed: str) -> str:
     table = f"{feed}_csv"

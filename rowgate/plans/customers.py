@@ -9,7 +9,7 @@ from rowgate.operators.dimensions import daily_versions, validity_ranges
 from rowgate.operators.duplicates import conflicting_keys
 from rowgate.operators.joins import as_of_join, narrowed, spread_join
 from rowgate.operators.profiling import first_rows
-from rowgate.plans.layers import TRUSTED, commit_if, split_sales
+from rowgate.plans.layers import MONTH, TRUSTED, commit_if, split_sales
 from rowgate.plans.refresh import replace_layers
 from rowgate.plans.sales import (
     ATTRIBUTES,
@@ -22,7 +22,7 @@ from rowgate.plans.sales import (
     valid_sales,
 )
 from rowgate.schemas import CUSTOMER_COLUMNS, SALE_COLUMNS
-from rowgate.sources.lake import Lake
+from rowgate.sources.lake import Draft, Lake
 from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load
 
@@ -36,31 +36,34 @@ def upsert_customers(lake: Lake, versions: DataFrame) -> DataFrame:
     Returns the rows that were written, with ``action`` as ``inserted`` or ``updated``.
     """
     draft = lake.draft()
-    incoming = current_versions(versions.where(F.isnotnull("customer_id")))
-    if CUSTOMERS in draft.tables:
-        version = F.struct(*VERSION_ORDER)
-        stored = narrowed(draft.read(CUSTOMERS), versions, ["customer_id"])
-        stored = stored.select("customer_id", version.alias("stored"))
-        is_new = F.isnull("stored")
-        action = F.when(is_new, "inserted").otherwise("updated")
-        changes = materialize(
-            incoming.join(stored, "customer_id", "left")
-            .where(is_new | (version > F.col("stored")))
-            .select(*CUSTOMER_COLUMNS, action.alias("action"))
-        )
-        draft.upsert({CUSTOMERS: changes.drop("action")}, changes.select("customer_id"))
-    else:
-        changes = draft.append({CUSTOMERS: incoming})[CUSTOMERS]
-        changes = changes.withColumn("action", F.lit("inserted"))
-    enforce(check_unique("customer_id_unique", draft.read(CUSTOMERS), ["customer_id"]))
+    changes = merge_versions(draft, versions)
+    touched = draft.read(CUSTOMERS).join(changes, "customer_id", "left_semi")
+    enforce(check_unique("customer_id_unique", touched, ["customer_id"]))
     draft.commit({})
     return changes
 
 
+def merge_versions(draft: Draft, versions: DataFrame) -> DataFrame:
+    """Do the merge of ``upsert_customers`` as one step of a larger run."""
+    incoming = current_versions(versions.where(F.isnotnull("customer_id")))
+    if CUSTOMERS not in draft.tables:
+        inserted = draft.append({CUSTOMERS: incoming})[CUSTOMERS]
+        return inserted.withColumn("action", F.lit("inserted"))
+    version, is_new = F.struct(*VERSION_ORDER), F.isnull("stored")
+    stored = narrowed(draft.read(CUSTOMERS), versions, ["customer_id"])
+    changes = materialize(
+        incoming.join(stored.select("customer_id", version.alias("stored")), "customer_id", "left")
+        .where(is_new | (version > F.col("stored")))
+        .select(*CUSTOMER_COLUMNS, F.when(is_new, "inserted").otherwise("updated").alias("action"))
+    )
+    draft.upsert({CUSTOMERS: changes.drop("action")}, changes.select("customer_id"))
+    return changes
+
+
 def reenrich(lake: Lake, versions: DataFrame) -> DataFrame:
     """Bring the customer attributes of stored trusted sales up to date.
 
-    Stale customers are found per customer, not per sale, and only folders that hold their sales
+    Stale customers are found per customer, not per sale, and only files that hold their sales
     are written again. Returns the changed sales, with ``change_kind`` as ``resolved`` where the
     customer was unknown before and ``changed`` otherwise.
     """
@@ -236,7 +239,8 @@ def late_customer_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     sales, versions = load(spark, data_dir, "raw_sales"), load(spark, data_dir, "customer_versions")
     early = arrived_before(LAST_QUARTER)
-    replace_layers(lake, split_sales(sales.where(early), versions.where(early), mark_known=True))
+    layers = split_sales(sales.where(early), versions.where(early), mark_known=True)
+    replace_layers(lake, layers, MONTH)
     return reenrich(lake, versions).select(
         "sale_id", "customer_id", "source_file", *ATTRIBUTES.values(), "change_kind"
     )

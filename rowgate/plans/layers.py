@@ -18,11 +18,14 @@ from rowgate.operators.health import audit_split
 from rowgate.operators.rules import Rule, split
 from rowgate.plans.sales import classify_sales, enrich_sales
 from rowgate.sources.lake import Draft, Lake
+from rowgate.sources.layout import Table
 
 TRUSTED = "trusted"
 QUARANTINE = "quarantine"
 MONTH = "sale_month"
 LAST_LOAD = "last_load"
+DELIVERIES = "loaded_deliveries"
+DELIVERY = ("source_file", "arrived_at")
 
 logger = logging.getLogger("rowgate")
 
@@ -69,6 +72,11 @@ class Run:
             f"{log['input_rows']} rows rejected ({log['rejection_rate']}%){failures}"
         )
 
+    def folders(self) -> dict[str, list[str]]:
+        """Name the published folders of each layer. After a refresh, each has one of plain Parquet."""
+        tables = self.log["tables"]
+        return {name: Table(**tables[name]).paths for name in (TRUSTED, QUARANTINE) if name in tables}
+
     def raise_if_blocked(self) -> "Run":
         """Raise a ``QualityError`` if the run is FAILED or CRITICAL."""
         if self.log["status"] in BLOCKING:
@@ -94,6 +102,19 @@ def both_layers(lake: Lake | Draft) -> DataFrame:
     return lake.read(TRUSTED).unionByName(lake.read(QUARANTINE), allowMissingColumns=True)
 
 
+def loaded_deliveries(draft: Draft) -> DataFrame | None:
+    """Return the deliveries that the layers have taken in, if their rows name any.
+
+    Freshly refreshed layers still show every delivery. The first job that goes on from them notes
+    these in a table, which then holds whatever corrections do to the rows.
+    """
+    if DELIVERIES not in draft.tables:
+        if TRUSTED not in draft.tables or not {*DELIVERY} <= {*draft.read(TRUSTED).columns}:
+            return None
+        draft.append({DELIVERIES: both_layers(draft).select(*DELIVERY).distinct()})
+    return draft.read(DELIVERIES)
+
+
 def close_run(
     draft: Draft,
     stored: Layers,
@@ -101,11 +122,12 @@ def close_run(
     check_keys: bool = True,
     publish_on: Collection[str] = PASSING,
     limits: Limits = DEFAULT_LIMITS,
+    **noted: int,
 ) -> Run:
     """Audit the stored rows, log the run whatever its status, and publish if the status allows.
 
     Counts must always reconcile. With ``check_keys``, trusted must also hold no null customer
-    and no repeated sale id.
+    and no repeated sale id. Any ``noted`` counts are logged too.
     """
     audit = audit_split(
         stored.source,
@@ -117,16 +139,17 @@ def close_run(
         limits=limits,
     )
     (figures,) = audit.withColumn("rejection_rate", F.round("rejection_rate", 2)).collect()
-    run = Run(draft.commit(figures.asDict(), publish=figures.status in publish_on), stored)
+    run = Run(draft.commit(figures.asDict() | noted, publish=figures.status in publish_on), stored)
     logger.log(logging.INFO if figures.status == SUCCESS else logging.WARNING, run.describe())
     if (seconds := run.log["duration_seconds"]) > limits.slow_seconds:
         logger.warning("The run took %s s; the limit is %s s", seconds, limits.slow_seconds)
     return run
 
 
-def close_load(draft: Draft, stored: Layers, limits: Limits = DEFAULT_LIMITS) -> Run:
+def close_load(draft: Draft, stored: Layers, limits: Limits = DEFAULT_LIMITS, **noted: int) -> Run:
     """Close a run that allows repeated ids and any rejection rate, but no lost or added row."""
-    run = close_run(draft, stored, check_keys=False, publish_on=(*PASSING, CRITICAL), limits=limits)
+    publish_on = (*PASSING, CRITICAL)
+    run = close_run(draft, stored, check_keys=False, publish_on=publish_on, limits=limits, **noted)
     return run if run.log["published"] else run.raise_if_blocked()
 
 

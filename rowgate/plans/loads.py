@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.periods import month_range
+from rowgate.operators.joins import measured, spread_join
 from rowgate.operators.rules import REASON, Rule, not_null
+from rowgate.plans.corrections import merge_corrections
 from rowgate.plans.layers import (
+    DELIVERIES,
+    DELIVERY,
     LAST_LOAD,
     MONTH,
     QUARANTINE,
@@ -16,11 +20,13 @@ from rowgate.plans.layers import (
     Run,
     both_layers,
     close_load,
+    loaded_deliveries,
     split_sales,
 )
 from rowgate.plans.refresh import replace_layers
 from rowgate.plans.sales import (
     ATTRIBUTES,
+    KNOWN,
     LAST_QUARTER,
     THIRD_QUARTER,
     arrived_before,
@@ -28,23 +34,24 @@ from rowgate.plans.sales import (
 )
 from rowgate.schemas import SALE_COLUMNS
 from rowgate.sources.lake import Draft, Lake
+from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load
 
 
-def _latest_arrival(sales: DataFrame) -> str | None:
-    return sales.agg(F.max("arrived_at").cast("string")).first()[0]
+def _corrected_rows(draft: Draft) -> DataFrame | None:
+    """Return the stored rows that came from a correction, if any was ever merged."""
+    if TRUSTED in draft.tables and "correction_id" in draft.read(TRUSTED).columns:
+        return both_layers(draft).where(F.isnotnull("correction_id"))
+    return None
 
 
-def _arrived_after(arrival: str) -> Column:
-    return F.col("arrived_at") > F.lit(arrival).cast("timestamp_ntz")
-
-
-def _last_load(draft: Draft) -> tuple[int, str | None]:
-    """Return the number of the last load, and the latest arrival that the layers hold."""
-    if last := draft.bookmarks.get(LAST_LOAD):
-        return last["load_no"], last["arrived_at"]
-    # A full refresh leaves no bookmark, so the first load after one looks at the stored rows.
-    return 0, _latest_arrival(both_layers(draft)) if TRUSTED in draft.tables else None
+def _not_superseded(sales: DataFrame, corrected: DataFrame | None) -> tuple[DataFrame, int]:
+    """Leave out the sales that a stored correction stands for, and count them."""
+    if corrected is None:
+        return sales, 0
+    ids = measured(corrected.select("sale_id"))
+    superseded = spread_join(sales.select("sale_id"), ids, ["sale_id"], "left_semi").count()
+    return spread_join(sales, ids, ["sale_id"], "left_anti"), superseded
 
 
 def load_new_sales(
@@ -56,25 +63,36 @@ def load_new_sales(
     rules: Sequence[Rule] | None = None,
     load_no: int | None = None,
 ) -> Run | None:
-    """Append the sales that arrived since the last load, and before ``until`` if it is given.
+    """Append the deliveries that no earlier run took in, if they arrived before ``until``.
 
-    The bookmark, the latest arrival loaded, is published together with the rows. So a stopped run
-    can be started again, and a repeated one finds nothing and returns ``None``. Rows are stamped
-    with ``load_no``, by default one more than that of the last load.
+    A delivery is a ``source_file`` with its ``arrived_at``, and must be whole once it shows. The
+    list of loaded ones is published together with the rows. So a stopped run can be started again,
+    and a repeated one finds nothing and returns ``None``. A sale that has already been corrected is
+    left out, and logged among the ``superseded_rows``. Rows are stamped with ``load_no``, by default
+    one more than that of the last load.
     """
     draft = lake.draft()
-    last_no, loaded_until = _last_load(draft)
     if until:
         sales, versions = sales.where(arrived_before(until)), versions.where(arrived_before(until))
-    if loaded_until:
-        sales = sales.where(_arrived_after(loaded_until))
-    newest = _latest_arrival(sales)
-    if newest is None and TRUSTED in draft.tables:
+    new = sales.select(*DELIVERY).distinct()
+    if (loaded := loaded_deliveries(draft)) is not None:
+        new = new.subtract(loaded.select(*DELIVERY))
+    new = materialize(new)
+    count, earliest = new.agg(F.count("*"), F.min("arrived_at").cast("string")).first()
+    if not count and TRUSTED in draft.tables:
         return None
-    load_no = last_no + 1 if load_no is None else load_no
-    draft.bookmarks[LAST_LOAD] = {"load_no": load_no, "arrived_at": newest}
-    layers = split_sales(sales.withColumn("load_no", F.lit(load_no)), versions, rules)
-    return close_load(draft, layers.append_to(draft, partition_by))
+
+    if load_no is None:
+        load_no = draft.bookmarks.get(LAST_LOAD, {"load_no": 0})["load_no"] + 1
+    draft.bookmarks[LAST_LOAD] = {"load_no": load_no}
+    new = draft.append({DELIVERIES: new.withColumn("load_no", F.lit(load_no))})[DELIVERIES]
+    # The time filter lets the scan skip the files of earlier loads.
+    is_recent = F.col("arrived_at") >= F.lit(earliest).cast("timestamp_ntz")
+    recent = sales.where(is_recent | F.isnull("arrived_at"))
+    arrived = spread_join(recent, new, DELIVERY, "inner", null_safe=True)
+    rows, superseded = _not_superseded(arrived, _corrected_rows(draft))
+    stored = split_sales(rows, versions, rules).append_to(draft, partition_by)
+    return close_load(draft, stored, superseded_rows=superseded)
 
 
 def backfill(
@@ -87,17 +105,28 @@ def backfill(
 ) -> Run:
     """Rebuild a range of sale months in both layers. The files of other months are not touched.
 
-    A month in the range that now has no rows in a layer is cleared from it. Sales that arrived
-    after the last load are left for the next one, which would otherwise add them again.
+    A month in the range that now has no rows in a layer is cleared from it. Deliveries that are not
+    loaded yet are left for the next load, which would otherwise add them again. A corrected sale
+    keeps its corrected values, and is judged again if those put it in the range.
     """
     draft, months = lake.draft(), month_range(first_month, last_month)
-    _, loaded_until = _last_load(draft)
-    if loaded_until:
-        sales = sales.where(~_arrived_after(loaded_until))
-    draft.clear(TRUSTED, QUARANTINE, partitions=months)
     first, last = (F.lit(f"{month}-01").cast("date") for month in (first_month, last_month))
-    in_range = sales.where(F.col("sale_date").between(first, F.last_day(last)))
-    return close_load(draft, split_sales(in_range, versions, rules).append_to(draft, MONTH))
+    rows = sales.where(F.col("sale_date").between(first, F.last_day(last)))
+    if (loaded := loaded_deliveries(draft)) is not None:
+        rows = spread_join(rows, loaded, DELIVERY, "inner", null_safe=True)
+    corrected = _corrected_rows(draft)
+    rows, superseded = _not_superseded(rows, corrected)
+    if corrected is not None:
+        derived = REASON, MONTH, KNOWN, *ATTRIBUTES.values()
+        in_range = corrected.where(F.col(MONTH).isin(months)).drop(*derived)
+        rows = rows.unionByName(in_range, allowMissingColumns=True)
+    draft.clear(TRUSTED, QUARANTINE, partitions=months)
+    stored = split_sales(rows, versions, rules).append_to(draft, MONTH)
+    return close_load(draft, stored, superseded_rows=superseded)
+
+
+def _stricter_rules() -> list[Rule]:
+    return [*standard_rules(), not_null("total_amount")]
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +151,25 @@ def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     sales = load(spark, data_dir, "raw_sales")
     replace_layers(lake, split_sales(sales), MONTH)
-    backfill(lake, sales, "2025-03", "2025-05", [*standard_rules(), not_null("total_amount")])
+    backfill(lake, sales, "2025-03", "2025-05", _stricter_rules())
     return (
         both_layers(lake)
         .groupBy(MONTH, F.coalesce(REASON, F.lit(TRUSTED)).alias("outcome"))
         .agg(F.count("*").alias("row_count"), F.sum("total_amount").alias("amount"))
     )
+
+
+def layer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one pair of layers through a refresh, the corrections, a load and a backfill.
+
+    The refresh sees what arrived before October, and the backfill also rejects null totals from
+    March to May. Returns every final row: a corrected sale once, with its ``correction_id``, and
+    every other sale as often as it was delivered.
+    """
+    lake = Lake.temporary(spark)
+    sales, versions = load(spark, data_dir, "raw_sales"), load(spark, data_dir, "customer_versions")
+    replace_layers(lake, split_sales(sales.where(arrived_before(LAST_QUARTER)), versions), MONTH)
+    merge_corrections(lake, load(spark, data_dir, "sale_corrections"), versions)
+    load_new_sales(lake, sales, versions, partition_by=MONTH)
+    backfill(lake, sales, "2025-03", "2025-05", _stricter_rules(), versions)
+    return both_layers(lake).select(*SALE_COLUMNS, "correction_id", "customer_state", REASON)

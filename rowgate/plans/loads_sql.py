@@ -1,6 +1,15 @@
 """DuckDB SQL for the results of the incremental load and the backfill."""
 
-from rowgate.plans.sales_sql import ATTRIBUTES, CLASSIFIED, REVENUE, SALE, VALID, current, enriched
+from rowgate.plans.sales_sql import (
+    ATTRIBUTES,
+    CLASSIFIED,
+    REASON,
+    REVENUE,
+    SALE,
+    VALID,
+    current,
+    enriched,
+)
 
 
 def _load(number: int, start: str, end: str) -> str:
@@ -23,3 +32,18 @@ BACKFILL_MONTHS = f"""
     FROM (SELECT *, coalesce(strftime(sale_date, '%Y-%m'), 'unknown') AS sale_month
           FROM {CLASSIFIED})
     GROUP BY 1, 2"""
+
+_CORRECTED_SALES = f"""(
+    WITH latest AS (
+        SELECT {SALE}, correction_id FROM sale_corrections WHERE sale_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY sale_id ORDER BY corrected_at DESC, correction_id DESC) = 1)
+    SELECT *, coalesce({REASON}, CASE
+        WHEN total_amount IS NULL AND sale_date BETWEEN '2025-03-01' AND '2025-05-31'
+        THEN 'total_amount_null' END) AS quarantine_reason
+    FROM (FROM latest
+          UNION ALL SELECT {SALE}, NULL FROM raw_sales ANTI JOIN latest USING (sale_id)))"""
+
+LAYERS_AFTER_LIFECYCLE = f"""
+    SELECT {SALE}, correction_id, customer_state, quarantine_reason
+    FROM {enriched(_CORRECTED_SALES, current(), "quarantine_reason IS NULL")}"""

@@ -1,5 +1,6 @@
 """Full refreshes: each run replaces both layers."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from rowgate.functions.grading import DEFAULT_LIMITS, Limits, rejection_rate
 from rowgate.operators.duplicates import split_repeats
 from rowgate.operators.rules import REASON, Rule
 from rowgate.plans.layers import (
+    DELIVERIES,
     LAST_LOAD,
     MONTH,
     QUARANTINE,
@@ -19,9 +21,17 @@ from rowgate.plans.layers import (
     close_run,
     split_sales,
 )
-from rowgate.plans.sales import NEGATIVE_TOTAL, NULL_CUSTOMER, REPEATED_ID, enrich_sales
+from rowgate.plans.sales import (
+    LAST_QUARTER,
+    NEGATIVE_TOTAL,
+    NULL_CUSTOMER,
+    REPEATED_ID,
+    THIRD_QUARTER,
+    arrived_before,
+    enrich_sales,
+)
 from rowgate.schemas import SALE_COLUMNS
-from rowgate.sources.catalog import describe_table, register
+from rowgate.sources.catalog import describe_table, served_run
 from rowgate.sources.lake import Draft, Lake
 from rowgate.sources.tables import load
 
@@ -33,12 +43,16 @@ _LOGGED_AUDIT = """
     input_rows bigint, trusted_rows bigint, quarantined_rows bigint, status string,
     rejections_by_reason map<string, bigint>, violations map<string, bigint>, published boolean
 """
+_SERVED = """
+    run_no int, status string, served_run int, trusted_rows bigint, quarantined_rows bigint,
+    revenue decimal(28,2)
+"""
 
 
 def start_refresh(lake: Lake) -> Draft:
     """Start a run whose layers will take the place of the published ones."""
     draft = lake.draft()
-    draft.clear(TRUSTED, QUARANTINE)
+    draft.clear(TRUSTED, QUARANTINE, DELIVERIES)
     draft.bookmarks.pop(LAST_LOAD, None)
     return draft
 
@@ -130,11 +144,39 @@ def catalog_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.temporary(spark)
     replace_layers(lake, split_sales(*_inputs(spark, data_dir)))
-    register(lake, DATABASE, TRUSTED, QUARANTINE)
+    lake.register(DATABASE, TRUSTED, QUARANTINE)
     trusted, quarantine = (describe_table(spark, DATABASE, name) for name in (TRUSTED, QUARANTINE))
     return trusted.unionByName(quarantine)
 
 
+def catalog_follows_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh three times, and ask SQL after each run what the catalog tables show.
+
+    The runs see what arrived before July, before October, and everything. The second fails on a
+    repeated sale id, where the others quarantine it. One row per run, with its status and then the
+    ``served_run`` with its counts and revenue, which are null while nothing is published.
+    """
+    lake, database = Lake.temporary(spark), f"{DATABASE}_{uuid.uuid4().hex}"
+    lake.register(database, TRUSTED, QUARANTINE)
+    totals = f"""
+        SELECT count(*), (SELECT count(*) FROM {database}.{QUARANTINE}), sum(total_amount)
+        FROM {database}.{TRUSTED}"""
+    runs = (
+        (refresh_without_repeats, arrived_before(THIRD_QUARTER)),
+        (refresh, arrived_before(LAST_QUARTER)),
+        (refresh_without_repeats, F.lit(True)),
+    )
+    numbers, rows = {}, []
+    for number, (job, is_seen) in enumerate(runs, 1):
+        log = job(lake, *(table.where(is_seen) for table in _inputs(spark, data_dir))).log
+        numbers[log["run_no"]] = number
+        served = numbers.get(served_run(spark, database, TRUSTED))
+        shown = spark.sql(totals).first() if served else (None, None, None)
+        rows.append((number, log["status"], served, *shown))
+    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    return spark.createDataFrame(rows, _SERVED)
+
+
 def trusted_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay trusted out in a folder per sale month, so that a query on one month reads no other.
 
@@ -143,7 +185,7 @@ def trusted_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.temporary(spark)
     replace_layers(lake, split_sales(*_inputs(spark, data_dir)), MONTH)
-    register(lake, MONTHLY_DATABASE, TRUSTED)
+    lake.register(MONTHLY_DATABASE, TRUSTED)
     return (
         spark.table(f"{MONTHLY_DATABASE}.{TRUSTED}")
         .groupBy(MONTH)

@@ -3,6 +3,7 @@
 from rowgate.plans.sales_sql import (
     ATTRIBUTES,
     CLASSIFIED,
+    IS_VALID,
     QUARANTINED_SALES,
     REVENUE,
     SALE,
@@ -58,3 +59,24 @@ TRUSTED_BY_MONTH = f"""
     SELECT coalesce(strftime(sale_date, '%Y-%m'), 'unknown') AS sale_month, count(*) AS sale_count,
            {REVENUE} AS revenue, count(customer_state) AS rows_with_state
     FROM {TRUSTED} GROUP BY 1"""
+
+SERVED_AFTER_EACH_REFRESH = f"""
+    WITH cutoffs(run_no, cutoff) AS (
+        VALUES (1, TIMESTAMP '2025-07-01'), (2, TIMESTAMP '2025-10-01'), (3, TIMESTAMP 'infinity')),
+    seen AS (
+        SELECT run_no, total_amount, {IS_VALID} AS is_valid,
+               row_number() OVER (
+                   PARTITION BY run_no, is_valid, sale_id
+                   ORDER BY arrived_at, source_file, {SALE.replace(",", " NULLS FIRST,")} NULLS FIRST
+               ) = 1 AND is_valid AS is_trusted
+        FROM cutoffs JOIN raw_sales ON arrived_at < cutoff),
+    runs AS (
+        SELECT run_no, count(*) FILTER (is_trusted) AS trusted_rows,
+               count(*) FILTER (NOT is_trusted) AS quarantined_rows,
+               (sum(total_amount) FILTER (is_trusted))::DECIMAL(28,2) AS revenue,
+               {percent("quarantined_rows", "trusted_rows + quarantined_rows")} AS rate,
+               {grade("rate", "run_no = 2 AND count(*) FILTER (is_valid) > trusted_rows")} AS status
+        FROM cutoffs LEFT JOIN seen USING (run_no) GROUP BY run_no)
+    SELECT r.run_no, r.status, p.run_no AS served_run, p.trusted_rows, p.quarantined_rows, p.revenue
+    FROM runs r ASOF LEFT JOIN (FROM runs WHERE status IN ('SUCCESS', 'WARNING')) p
+        ON r.run_no >= p.run_no"""

@@ -1,26 +1,67 @@
-"""Makes the published tables of a lake available to SQL."""
+"""Makes the published tables of a lake available to SQL, without copying their rows."""
+
+import uuid
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgate.functions.text import sql_string
 from rowgate.sources import files
-from rowgate.sources.lake import Lake, Table
-from rowgate.sources.upkeep import compact
+from rowgate.sources.layout import Table, partition_of, write_of
+
+WRITE_ID = "write_id"
+
+_RUN, _SHAPE = "rowgate.run_no", "rowgate.shape"
+
 
+def serve(spark: SparkSession, database: str, name: str, table: Table, run_no: int) -> None:
+    """Point an external table at the folders that a run has published, creating it if need be.
 
-def register(lake: Lake, database: str, *names: str) -> None:
-    """Register published tables as external tables, with the schema found in their files.
+    A catalog knows one folder per partition. So while a partition, or an unpartitioned table, lies
+    in several folders, the table has one more partition column: ``write_id``.
 
-    Registering again points the catalog at what has been published since. A catalog table has
-    one folder, so a table that several runs have added to is compacted first.
+    The table is altered in place. Only if its columns change is another built and swapped in.
     """
-    spark, published = lake.spark, lake.draft()
-    if scattered := [name for name in names if not _sole_folder(spark, published.table(name))]:
-        compact(lake, *scattered)
-        published = lake.draft()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in names:
-        _point_at(spark, _quoted(database, name), published.table(name))
+    refuse_managed(spark, database, name)
+    keys = {table.partition_by: partition_of} if table.partition_by else {}
+    columns = table.schema
+    if len(set(map(partition_of, table.folders))) < len(table.folders):
+        keys[WRITE_ID], columns = write_of, f"{columns}, {WRITE_ID} STRING"
+    partitioned = f"PARTITIONED BY ({', '.join(map(_quoted, keys))})" if keys else ""
+    shape, location = f"({columns}) USING parquet {partitioned}", sql_string(_root(spark, table))
+
+    served = target = _quoted(database, name)
+    if _properties(spark, served).get(_SHAPE) == shape:
+        spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
+    else:
+        if spark.catalog.tableExists(served):
+            target = _quoted(database, f"{name}_{uuid.uuid4().hex}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        spark.sql(f"CREATE TABLE {target} {shape} LOCATION {location}")
+    if keys:
+        specs = (_spec((key, value_of(f)) for key, value_of in keys.items()) for f in table.folders)
+        _set_partitions(spark, target, dict(zip(specs, table.paths)), WRITE_ID not in keys)
+    properties = f"'{_RUN}' = '{run_no}', '{_SHAPE}' = {sql_string(shape)}"
+    spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({properties})")
+    if target != served:
+        spark.sql(f"DROP TABLE {served}")
+        spark.sql(f"ALTER TABLE {target} RENAME TO {served}")
+    spark.catalog.refreshTable(served)
+
+
+def served_run(spark: SparkSession, database: str, name: str) -> int | None:
+    """Return the number of the run that a catalog table shows, if there is such a table."""
+    run_no = _properties(spark, _quoted(database, name)).get(_RUN)
+    return run_no and int(run_no)
+
+
+def refuse_managed(spark: SparkSession, database: str, name: str) -> None:
+    """Raise if the name is taken by a table whose files would go when it is replaced."""
+    served = _quoted(database, name)
+    if spark.catalog.tableExists(served) and spark.catalog.getTable(served).tableType != "EXTERNAL":
+        raise ValueError(f"{served} exists and is not an external table.")
 
 
 def describe_table(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -47,24 +88,34 @@ def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _sole_folder(spark: SparkSession, table: Table) -> str | None:
-    """Return the folder that holds all of the table and nothing else, if there is one."""
-    writes = {folder.partition("/")[0] for folder in table.folders}
-    if len(writes) > 1:
-        return None
-    path = f"{table.location}/{writes.pop() if writes else 'empty'}"
-    if not table.partition_by:
-        return path
-    return path if len(files.names_matching(spark, f"{path}/*=*")) == len(table.folders) else None
-
-
-def _point_at(spark: SparkSession, name: str, table: Table) -> None:
-    if spark.catalog.tableExists(name):
-        # Dropping a managed table would remove its files; an external one only loses its entry.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table.")
-        spark.sql(f"DROP TABLE {name}")
-    schema = None if table.folders else table.scan(spark).schema
-    spark.catalog.createTable(name, _sole_folder(spark, table), "parquet", schema)
-    if table.partition_by and table.folders:
-        spark.catalog.recoverPartitions(name)
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    exists = spark.catalog.tableExists(name)
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if exists else {}
+
+
+def _root(spark: SparkSession, table: Table) -> str:
+    """Return the folder that holds all of the table and nothing else, or else an empty place."""
+    writes = set(map(write_of, table.folders))
+    if len(writes) == 1:
+        path = f"{table.location}/{writes.pop()}"
+        if len(files.names_matching(spark, f"{path}/*=*")) <= len(table.folders):
+            return path
+    return f"{table.location}/empty"
+
+
+def _spec(values: Iterable[tuple[str, str]]) -> str:
+    return f"PARTITION ({', '.join(f'{_quoted(k)} = {sql_string(value)}' for k, value in values)})"
+
+
+def _set_partitions(spark: SparkSession, name: str, paths: Mapping[str, str], move: bool) -> None:
+    """Leave a table with exactly the given partitions. With ``move``, known ones are repointed."""
+    known = {
+        _spec(map(unquote, part.split("=")) for part in listed.split("/"))
+        for (listed,) in spark.sql(f"SHOW PARTITIONS {name}").collect()
+    }
+    for spec in sorted(known & paths.keys()) if move else ():
+        spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {sql_string(paths[spec])}")
+    if new := [f"{spec} LOCATION {sql_string(paths[spec])}" for spec in paths.keys() - known]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+    if gone := known - paths.keys():
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(gone)}")

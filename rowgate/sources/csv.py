@@ -4,8 +4,7 @@ A file's first line is its header, and each other non-empty line is one record.
 dropped or repaired: a malformed one comes back with null values and its text in ``raw_line``.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -14,7 +13,6 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from rowgate.functions.csv_fields import (
-    BYTE_ORDER_MARK,
     INFERRED_TYPES,
     clean_header_names,
     field_text,
@@ -24,7 +22,7 @@ from rowgate.functions.csv_fields import (
     typed_value,
 )
 from rowgate.operators.joins import measured, spread_join
-from rowgate.sources.scratch import cached
+from rowgate.sources.csv_headers import Columns, file_layout
 
 RAW_LINE = "raw_line"
 
@@ -39,20 +37,47 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read the lines of all files under ``path`` for ``CsvFiles.open``. Large files are split."""
+    """Read the lines of all files under ``path`` for ``parse_files``. Large files are split."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        "value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"
+        "value", "_metadata.file_path", "_metadata.file_block_start"
     )
 
 
-def file_headers(lines: DataFrame, *extra: Column) -> DataFrame:
+def parse_files(text: DataFrame, schema: StructType, columns: Columns) -> DataFrame:
+    """Parse the lines from ``read_text`` in the tasks that read them, with no join or shuffle.
+
+    Each record has its ``source_file``, and either its values and a map of ``extras`` or its
+    ``raw_line``. Each file also gives one row that ``is_header``, with the names of its extras.
+    """
+    value, layout = F.col("value"), F.col("_layout")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    records = (
+        text.withColumn("line", line)
+        .withColumn("_layout", file_layout(schema.names, columns))
+        .where(layout["is_header"] | (F.col("line") != ""))
+        .withColumn("_fields", split_fields(F.col("line")))
+    )
+    values = _with_values(records, schema, [layout["places"][n] for n in range(len(schema))])
+    well_split = F.coalesce(F.size("_fields") == layout["width"], F.lit(False))
+    extras = F.transform_values(layout["extras"], lambda _, at: field_text(F.get("_fields", at)))
+    is_sound = F.col("_sound")
+    has_extras = (is_sound | layout["is_header"]) & (columns == Columns.WITH_EXTRAS)
+    return values.withColumn("_sound", well_split & F.isnull("_bad_column")).select(
+        F.col("file_path").alias("source_file"),
+        *(F.when(is_sound, F.col(name)).alias(name) for name in schema.names),
+        F.when(~is_sound, F.col("line")).alias(RAW_LINE),
+        F.when(has_extras, extras).alias("extras"),
+        layout["is_header"].alias("is_header"),
+    )
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
     """Return each file's ``header``, the ``header_no`` of that line and its ``record_count``."""
     first = F.min(F.struct("line_no", "line"))
     return lines.groupBy("source_file").agg(
         first["line_no"].alias("header_no"),
         first["line"].alias("header"),
         (F.count_if(F.col("line") != "") - (first["line"] != "").cast("int")).alias("record_count"),
-        *extra,
     )
 
 
@@ -71,37 +96,8 @@ class CsvFiles:
         """Take lines that are already numbered, in any order."""
         return cls(lines, measured(file_headers(lines)))
 
-    @classmethod
-    @contextmanager
-    def open(cls, text: DataFrame) -> Iterator["CsvFiles"]:
-        """Number the lines from ``read_text``, reading the files once.
-
-        The numbers hold only while the lines are cached, so store results inside the block.
-        """
-        value = F.col("value")
-        numbered = text.select(
-            F.col("file_path").alias("source_file"),
-            F.struct("file_block_start", F.monotonically_increasing_id()).alias("line_no"),
-            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
-            .otherwise(value)
-            .alias("line"),
-            F.octet_length(value).alias("bytes"),
-            "file_size",
-        )
-        # The text reader drops a byte-order mark. It shows as 3 bytes that no line accounts for,
-        # or 2 if the file lacks its last line end.
-        marked = (F.max("file_size") - F.sum(F.col("bytes") + 1)).isin(2, 3).alias("marked")
-        header = F.concat(F.when(F.col("marked"), BYTE_ORDER_MARK).otherwise(""), "header")
-        with cached(numbered) as lines:
-            headers = file_headers(lines, marked).withColumn("header", header).drop("marked")
-            yield cls(lines.drop("bytes", "file_size"), measured(headers))
-
-    def typed(self, schema: StructType) -> DataFrame:
-        """Parse records. Those under any header but the schema's own names are malformed."""
-        return _parse(self._standard_records(schema), schema, range(len(schema)))
-
     def faults(self, schema: StructType) -> DataFrame:
-        """Count each file's records that ``typed`` finds malformed, by their first ``cause``.
+        """Count each file's records that are malformed under ``schema``, by their first ``cause``.
 
         The cause is ``header``, ``quoting``, ``field_count`` or, with a ``column_name``, ``value``.
         """
@@ -121,17 +117,6 @@ class CsvFiles:
             .where(F.col("record_count") > 0)
         )
 
-    def typed_by_position(self, schema: StructType) -> DataFrame:
-        """Parse records as the schema's columns in order, whatever the header calls them."""
-        return _parse(self._records(_width=F.lit(len(schema))), schema, range(len(schema)))
-
-    def typed_by_name(self, schema: StructType) -> DataFrame:
-        """Parse records by their file's cleaned header names. Columns a file lacks are null."""
-        names = clean_header_names("header")
-        places = F.transform(F.lit(schema.names), lambda name: F.array_position(names, name) - 1)
-        records = self._records(_width=F.size(names), _places=places.cast("array<int>"))
-        return _parse(records, schema, [F.get("_places", i) for i in range(len(schema))])
-
     def inferred_types(self) -> DataFrame:
         """Return, per file and column, the narrowest type that fits all of its values."""
         place, fields = ["source_file", "pos"], F.col("_fields")
@@ -191,17 +176,6 @@ def _with_values(records: DataFrame, schema: StructType, places: Places) -> Data
     return values.withColumn("_bad_column", F.coalesce(*misfits, F.lit(None).cast("string")))
 
 
-def _parse(records: DataFrame, schema: StructType, places: Places) -> DataFrame:
-    """Return each record's values if it is sound, and otherwise its line."""
-    well_split = F.coalesce(F.size("_fields") == F.col("_width"), F.lit(False))
-    values, is_sound = _with_values(records, schema, places), F.col("_sound")
-    return values.withColumn("_sound", well_split & F.isnull("_bad_column")).select(
-        "source_file",
-        *(F.when(is_sound, F.col(name)).alias(name) for name in schema.names),
-        F.when(~is_sound, F.col("line")).alias(RAW_LINE),
-    )
-
-
 def header_drift(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Describe how each of the ``file_headers`` departs from the expected names, if it does."""
     names, wanted = F.col("names"), F.lit(list(expected))

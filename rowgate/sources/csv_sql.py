@@ -62,15 +62,13 @@ def records(table: str) -> str:
         WHERE line_no > header_no AND line <> '')"""
 
 
-def typed(table: str, types: dict[str, str], by_name: bool = False) -> str:
-    """Select each record's typed values if it is sound, and otherwise its line."""
+def typed(table: str, types: dict[str, str], by_name: bool = False, **more: str) -> str:
+    """Select each record's typed values and ``more`` if it is sound, and otherwise its line."""
     texts = {name: f"fields[list_position(cleaned, '{name}')]" for name in types}
     header_fits = "true" if by_name else f"header = '{','.join(types)}'"
     values_fit = " AND ".join(fits(texts[name], kind) for name, kind in types.items())
-    values = ", ".join(
-        f"CASE WHEN sound THEN try_cast({texts[name]} AS {kind}) END AS {name}"
-        for name, kind in types.items()
-    )
+    casts = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in types.items()} | more
+    values = ", ".join(f"CASE WHEN sound THEN {cast} END AS {name}" for name, cast in casts.items())
     return f"""(
         SELECT source_file, {values}, CASE WHEN NOT sound THEN line END AS raw_line
         FROM (SELECT *, well_split AND {header_fits} AND {values_fit} AS sound

@@ -34,13 +34,16 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def read_last(spark: SparkSession, pattern: str) -> str | None:
-    """Return the text of the last file, in name order, that matches a glob."""
-    file_system, path = _locate(spark, pattern)
-    found = file_system.globStatus(path)
-    if not found:
-        return None
-    stream = file_system.open(found[len(found) - 1].getPath())
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Tell whether there is a file or folder at a path."""
+    file_system, path = _locate(spark, uri)
+    return file_system.exists(path)
+
+
+def read(spark: SparkSession, uri: str) -> str:
+    """Return the text of a file."""
+    file_system, path = _locate(spark, uri)
+    stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:

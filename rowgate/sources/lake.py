@@ -5,69 +5,35 @@ log, ``logs/run-<number>.json``. Beside the run's figures the log names the fold
 each table, and readers follow the newest log. So logging and publishing are one step, and a run
 that is blocked or interrupted leaves the published tables as they were.
 
+A merge writes again only the files that hold a changed row, and the log names those it replaced.
 Nothing is ever overwritten or removed. A lake takes one writer at a time.
 """
 
 import json
 import time
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.operators.joins import fits_broadcast, spread_join
 from rowgate.session import side_by_side
-from rowgate.sources import files
+from rowgate.sources import catalog, files
+from rowgate.sources.layout import Table, folder_of, partition_of
 from rowgate.sources.scratch import scratch_folder
 
 LOGS = "logs"
 
 
-@dataclass(frozen=True)
-class Table:
-    """The folders that make up a table, each relative to its location and with its bytes."""
-
-    location: str
-    schema: str
-    partition_by: str | None
-    folders: dict[str, int]
-
-    @property
-    def paths(self) -> list[str]:
-        return [f"{self.location}/{folder}" for folder in self.folders]
-
-    @property
-    def total_bytes(self) -> int:
-        return sum(self.folders.values())
-
-    def keeping(self, wanted: Callable[[str], bool]) -> "Table":
-        """Return the part of the table that lies in the wanted folders."""
-        return replace(self, folders={f: size for f, size in self.folders.items() if wanted(f)})
-
-    def scan(self, spark: SparkSession) -> DataFrame:
-        """Read the folders. A column that was added later is null in the earlier ones."""
-        reader = spark.read.schema(self.schema)
-        if not self.folders:
-            return reader.parquet().limit(0)
-        if self.partition_by:
-            reader = reader.options(basePath=self.location, ignoreInvalidPartitionPaths=True)
-        return reader.parquet(*self.paths)
-
-
-def partition_of(folder: str) -> str:
-    """Return the value in a folder name such as ``<write id>/sale_month=2025-03``."""
-    return unquote(folder.partition("=")[2])
-
-
-def _laid_out(rows: DataFrame, partition_by: str | None) -> DataFrame:
+def _laid_out(rows: DataFrame, partition_by: str | None, sort_by: str | None = None) -> DataFrame:
     """Gather a partition's rows into few files, yet split a hot partition over many tasks."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
+    rows = rows.hint("rebalance", partition_by) if partition_by else rows
+    return rows.sortWithinPartitions(*filter(None, (partition_by, sort_by))) if sort_by else rows
 
 
 def _joined_in_layout(
@@ -86,12 +52,17 @@ class Lake:
     """A set of tables and the logs of the runs that wrote them.
 
     Tables and logs lie under ``root``, unless a keyword gives one of them a place of its own.
+    ``started`` is the ``time.monotonic()`` at which the first run began, if that was before Spark.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **locations: str):
+    def __init__(
+        self, spark: SparkSession, root: str, started: float | None = None, **locations: str
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._started = started
         self._locations = locations
+        self._known_run = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
@@ -107,35 +78,63 @@ class Lake:
 
     def last_log(self) -> dict[str, Any]:
         """Return the log of the latest run. An empty lake is at run 0."""
-        text = files.read_last(self.spark, f"{self.location(LOGS)}/run-*.json")
-        return json.loads(text) if text else {"run_no": 0, "bookmarks": {}, "tables": {}}
+        self._known_run = self._last_run_no()
+        blank = {"run_no": 0, "bookmarks": {}, "registered": {}, "tables": {}}
+        return blank | self._log(self._known_run) if self._known_run else blank
 
     def draft(self) -> "Draft":
         """Start a run from what is published now."""
-        return Draft(self)
+        started, self._started = self._started or time.monotonic(), None
+        return Draft(self, started)
 
     def tables(self, run_no: int | None = None) -> dict[str, Table]:
         """Return the tables that are published now, or that were after the given run."""
-        if run_no is None:
-            return _tables_in(self.last_log())
-        if text := files.read_last(self.spark, self.log_path(run_no)):
-            return _tables_in(json.loads(text))
-        raise LookupError(f"There is no run {run_no} in {self.root}.")
+        return _tables_in(self.last_log() if run_no is None else self._log(run_no))
 
     def read(self, name: str) -> DataFrame:
         """Read a published table."""
-        return self.draft().read(name)
+        return Draft(self, time.monotonic()).read(name)
+
+    def register(self, database: str, *names: str) -> None:
+        """Serve tables as external tables of the catalog, now and after every later publication."""
+        draft = self.draft()
+        for name in names:
+            catalog.refuse_managed(self.spark, database, name)
+            draft.registered[name] = sorted({*draft.registered.get(name, ()), database})
+        draft.commit({})
+
+    def _log(self, run_no: int) -> dict[str, Any]:
+        if not self._has_run(run_no):
+            raise LookupError(f"There is no run {run_no} in {self.root}.")
+        return json.loads(files.read(self.spark, self.log_path(run_no)))
+
+    def _has_run(self, run_no: int) -> bool:
+        return files.exists(self.spark, self.log_path(run_no))
+
+    def _last_run_no(self) -> int:
+        """Runs are numbered without gaps, so a few looks find the last among any number of logs."""
+        last, step = max(self._known_run, 1), 1
+        if not self._has_run(last):
+            # The lake is empty, or its early logs have expired.
+            names = files.names_matching(self.spark, f"{self.location(LOGS)}/run-*.json")
+            return int(names[-1].removeprefix("run-").removesuffix(".json")) if names else 0
+        while self._has_run(last + step):
+            last, step = last + step, step * 2
+        while step := step // 2:
+            last += step if self._has_run(last + step) else 0
+        return last
 
 
 class Draft:
     """One run's changes to a lake. Nobody else sees them before ``commit``."""
 
-    def __init__(self, lake: Lake):
-        self._started = time.monotonic()
+    def __init__(self, lake: Lake, started: float):
+        self._started = started
         self._lake = lake
         self._base = lake.last_log()
         self.tables = _tables_in(self._base)
         self.bookmarks: dict[str, Any] = dict(self._base["bookmarks"])
+        self.registered: dict[str, list[str]] = dict(self._base["registered"])
 
     def table(self, name: str) -> Table:
         """Look a table up, with the changes made so far."""
@@ -157,19 +156,18 @@ class Draft:
             if partitions is not None:
                 self.tables[name] = table.keeping(lambda f: partition_of(f) not in partitions)
 
-    def take_out(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
-        """Leave all folders of a table, or the given ones, out of it, and return their rows."""
-        table = self.table(name)
-        taken = table if folders is None else table.keeping(lambda folder: folder in folders)
-        self.tables[name] = table.keeping(lambda folder: folder not in taken.folders)
-        return taken.scan(self._lake.spark)
-
     def append(
-        self, rows: Mapping[str, DataFrame], partition_by: str | None = None
+        self,
+        rows: Mapping[str, DataFrame],
+        partition_by: str | None = None,
+        sort_by: str | None = None,
     ) -> dict[str, DataFrame]:
-        """Add rows to the named tables, and return the added rows as read back from storage."""
+        """Add rows to the named tables, and return the added rows as read back from storage.
+
+        Files that are sorted by a column let a lookup of its values skip most of them.
+        """
         writes = (
-            partial(self._write, name, _laid_out(df, partition_by), partition_by)
+            partial(self._write, name, _laid_out(df, partition_by, sort_by), partition_by)
             for name, df in rows.items()
         )
         return dict(zip(rows, side_by_side(self._lake.spark, *writes)))
@@ -179,14 +177,14 @@ class Draft:
     ) -> None:
         """In each named table, swap the stored rows that match ``keys`` for the given rows.
 
-        Nulls match each other. Only the folders that hold a match are written again. ``keys`` is
+        Nulls match each other. Only the files that hold a match are written again. ``keys`` is
         read several times, so it should be stored or cached.
         """
 
         def merge(name: str) -> None:
             merged = _laid_out(rows[name], partition_by)
-            if touched := self._folders_holding(name, keys):
-                stored = self.take_out(name, touched)
+            if touched := self._files_holding(name, keys):
+                stored = self._take_files(name, touched)
                 kept = _joined_in_layout(stored, keys, keys.columns, "left_anti", partition_by)
                 merged = kept.unionByName(merged, allowMissingColumns=True)
             self._write(name, merged, partition_by)
@@ -195,10 +193,10 @@ class Draft:
 
     def update(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Copy the other columns of ``changes``, which is unique by key, to the matching rows."""
-        if touched := self._folders_holding(name, changes.select(*keys)):
+        if touched := self._files_holding(name, changes.select(*keys)):
             columns, partition_by = changes.drop(*keys).columns, self.tables[name].partition_by
             changes = changes.select(*keys, F.struct(*columns).alias("_new"))
-            stored = self.take_out(name, touched)
+            stored = self._take_files(name, touched)
             joined = _joined_in_layout(stored, changes, keys, "left", partition_by)
             values = {column: F.nvl2("_new", F.col("_new")[column], column) for column in columns}
             self._write(name, joined.withColumns(values).drop("_new"), partition_by)
@@ -206,19 +204,28 @@ class Draft:
     def remove(self, names: Iterable[str], keys: DataFrame) -> None:
         """Take the rows that match ``keys`` out of the named tables."""
         for name in names:
-            if touched := self._folders_holding(name, keys):
-                stored, partition_by = self.take_out(name, touched), self.tables[name].partition_by
+            if touched := self._files_holding(name, keys):
+                partition_by = self.tables[name].partition_by
+                stored = self._take_files(name, touched)
                 kept = _joined_in_layout(stored, keys, keys.columns, "left_anti", partition_by)
                 self._write(name, kept, partition_by)
 
     def merge_folders(self, name: str, folders: Collection[str]) -> None:
         """Swap some folders of a table for one write of their rows, in well-sized files."""
-        rows, partition_by = self.take_out(name, folders), self.tables[name].partition_by
+        table = self.table(name)
+        self.tables[name] = table.keeping(lambda folder: folder not in folders)
+        rows = table.keeping(lambda folder: folder in folders).scan(self._lake.spark)
+        partition_by = table.partition_by
         rows = _laid_out(rows, partition_by) if partition_by else rows.hint("rebalance")
         self._write(name, rows, partition_by)
 
     def commit(self, figures: Mapping[str, Any], publish: bool = True) -> dict[str, Any]:
         """Log the run and return its log. Unless ``publish`` is set, its changes are ignored."""
+        served = sorted(self.registered.keys() & self.tables.keys()) if publish else []
+        for name in served:
+            # A catalog serves whole folders, so none may keep a replaced file.
+            if replaced := self.tables[name].replaced:
+                self.merge_folders(name, set(map(folder_of, replaced)))
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
         log = {
             "run_no": self._base["run_no"] + 1,
@@ -227,10 +234,14 @@ class Draft:
             "duration_seconds": round(time.monotonic() - self._started, 2),
             "published": publish,
             "bookmarks": self.bookmarks if publish else self._base["bookmarks"],
+            "registered": self.registered,
             "tables": tables if publish else self._base["tables"],
         }
         text = json.dumps(log, indent=2, ensure_ascii=False)
         files.create(self._lake.spark, self._lake.log_path(log["run_no"]), text)
+        for name in served:
+            for database in self.registered[name]:
+                catalog.serve(self._lake.spark, database, name, self.tables[name], log["run_no"])
         return log
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
@@ -251,7 +262,10 @@ class Draft:
             written = [write_id]
         folders = {folder: files.total_bytes(spark, f"{location}/{folder}") for folder in written}
         added = Table(location, rows.schema.toNullable().toDDL(), partition_by, folders)
-        self.tables[name] = replace(added, folders=earlier.folders | folders) if earlier else added
+        self.tables[name] = added
+        if earlier:
+            folders = earlier.folders | folders
+            self.tables[name] = replace(earlier, schema=added.schema, folders=folders)
         return added.scan(spark)
 
     def _conform(self, name: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
@@ -266,12 +280,19 @@ class Draft:
                 raise ValueError(f"{name}.{column} is {stored_types[column]}, not {kind}.")
         return empty.unionByName(rows, allowMissingColumns=True)
 
-    def _folders_holding(self, name: str, keys: DataFrame) -> set[str]:
-        """Find the folders with a row that matches ``keys``. Only the key columns are read."""
-        if name not in self.tables or not self.tables[name].folders:
-            return set()
-        depth = 2 if self.tables[name].partition_by else 1
-        stored = self.read(name).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+    def _files_holding(self, name: str, keys: DataFrame) -> dict[str, int]:
+        """Find the files with a row that matches ``keys``, and their bytes. Only keys are read."""
+        table = self.tables.get(name)
+        if not table or not table.folders:
+            return {}
+        file = table.file().alias("_file"), F.col("_metadata.file_size").alias("_bytes")
+        stored = self.read(name).select(*keys.columns, *file)
         matches = spread_join(stored, keys, keys.columns, "left_semi", null_safe=True)
-        folder = F.substring_index(F.substring_index("_file", "/", -depth - 1), "/", depth)
-        return {unquote(row[0]) for row in matches.select(folder).distinct().collect()}
+        return dict(matches.select("_file", "_bytes").distinct().collect())
+
+    def _take_files(self, name: str, touched: Mapping[str, int]) -> DataFrame:
+        """Leave some files out of a table, and return their rows."""
+        table, folders = self.tables[name], set(map(folder_of, touched))
+        self.tables[name] = table.without(touched)
+        rows = table.keeping(lambda folder: folder in folders).scan(self._lake.spark)
+        return rows.where(table.is_in(touched)) if folders & self.tables[name].folders.keys() else rows

@@ -1,9 +1,12 @@
 """Reads the input tables of a data folder, which holds one ``<name>.parquet`` per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from rowgate.schemas import TABLES
 
+BATCH_BYTES = 64 * 2**30
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
@@ -15,4 +18,11 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, **options: str |
     """Read a table as a stream. ``options`` such as ``maxBytesPerTrigger`` size its batches."""
     # A file stream refuses the path of a single file, but a glob may match a file or a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)
+    return stream_reader(spark, **options).schema(TABLES[name]).parquet(pattern)
+
+
+def stream_reader(spark: SparkSession, **options: str | int) -> DataStreamReader:
+    """Read files of any age, and a backlog in batches of 64 GiB unless ``options`` say otherwise."""
+    size = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": BATCH_BYTES}
+    # By default Spark would skip a file that is copied in with a date over a week old.
+    return spark.readStream.options(**{"maxFileAge": "36500d", **size, **options})

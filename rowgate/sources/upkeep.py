@@ -1,9 +1,12 @@
 """Keeps a lake quick to read as runs pile up, and says which of its folders can be let go."""
 
 from collections import defaultdict
+from urllib.parse import unquote
 
 from rowgate.sources import files
-from rowgate.sources.lake import Draft, Lake, partition_of
+from rowgate.sources.catalog import served_run
+from rowgate.sources.lake import Draft, Lake
+from rowgate.sources.layout import partition_of, write_of
 
 SMALL_FOLDER_BYTES = 2**30
 MAX_SMALL_FOLDERS = 32
@@ -34,23 +37,27 @@ def merge_small_folders(draft: Draft) -> None:
 
 
 def unused_folders(lake: Lake, keep_runs: int = 1) -> list[str]:
-    """List the folders that were replaced, blocked or abandoned before the last few runs.
+    """List the folders and files that were replaced, blocked or abandoned before the last runs.
 
     The library never removes them, since a reader may still be at work on one. Hand the list to
-    the storage's own expiry rules. A run that is under way has none of its folders listed.
+    the storage's own expiry rules. A run that is under way has none of its folders listed, and
+    neither has one that the catalog still shows because a later run was stopped.
     """
     if keep_runs < 1:
         raise ValueError("The last run must be kept.")
-    last = lake.last_log()["run_no"]
-    kept_runs = range(max(last - keep_runs, 0) + 1, last + 1)
+    last = lake.last_log()
+    registered = [(db, name) for name, databases in last["registered"].items() for db in databases]
+    served = filter(None, (served_run(lake.spark, *table) for table in registered))
+    kept_runs = range(min([max(last["run_no"] - keep_runs, 0) + 1, *served]), last["run_no"] + 1)
     in_use = defaultdict(set)
     for run_no in kept_runs:
         for table in lake.tables(run_no).values():
             in_use[table.location].update(table.folders)
 
-    unused = []
+    oldest = lake.tables(kept_runs.start).values() if kept_runs else ()
+    unused = [f"{table.location}/{unquote(file)}" for table in oldest for file in table.replaced]
     for location, folders in sorted(in_use.items()):
-        partly_used = {folder.partition("/")[0] for folder in folders}
+        partly_used = set(map(write_of, folders))
         for write in files.names_matching(lake.spark, f"{location}/run-[0-9]*-*"):
             if int(write.split("-")[1]) >= kept_runs.start or write in folders:
                 continue

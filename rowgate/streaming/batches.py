@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowgate.operators.joins import measured, spread_join
+from rowgate.operators.joins import measured, spread_join, within_key_ranges
 from rowgate.sources.lake import Draft, Lake
 from rowgate.sources.scratch import materialize, scratch_scope
 from rowgate.sources.upkeep import merge_small_folders
@@ -66,15 +66,16 @@ def append_unseen(
     """Append those of ``rows``, which are unique by key, that the table lacks, and return them.
 
     The table itself remembers what was seen, so nothing expires and no executor holds state.
-    Copies must fall into the same partition. The first key should be an id: rows are screened by
-    it alone, so the other stored columns are read only in partitions where an id comes again.
+    Copies must fall into the same partition. The first key should be an id: files are sorted by it,
+    and rows are screened by it alone, so the other columns are read only where an id comes again.
     """
     if table not in draft.tables:
-        return draft.append({table: rows}, partition_by)[table]
+        return draft.append({table: rows}, partition_by, sort_by=keys[0])[table]
     rows = materialize(rows)
 
     def stored_values(of: DataFrame, columns: Sequence[str]) -> DataFrame:
-        stored = stored_alongside(draft, table, of, partition_by).select(*columns)
+        stored = stored_alongside(draft, table, of, partition_by)
+        stored = within_key_ranges(stored, of, keys[0]).select(*columns)
         wanted = of.select(*columns).distinct()
         found = spread_join(stored, wanted, columns, "left_semi", null_safe=True)
         return measured(found.distinct())
@@ -84,4 +85,4 @@ def append_unseen(
         suspects = materialize(spread_join(rows, seen, keys[:1], "left_semi", null_safe=True))
         seen = stored_values(suspects, keys)
     unseen = spread_join(rows, seen, keys, "left_anti", null_safe=True)
-    return draft.append({table: unseen}, partition_by)[table]
+    return draft.append({table: unseen}, partition_by, sort_by=keys[0])[table]

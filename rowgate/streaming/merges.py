@@ -19,20 +19,16 @@ from rowgate.plans.layers import MONTH
 from rowgate.plans.sales import VERSION_ORDER, classify_sales, rejected_sales
 from rowgate.schemas import CUSTOMER_COLUMNS, SALE_COLUMNS
 from rowgate.sources.lake import Draft, Lake
+from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load_stream
 from rowgate.streaming.batches import append_unseen, start_batches, stored_alongside
 
-PENDING = "pending_customers"
 DISTINCT_SALES = "distinct_sales"
 REJECTS = "seen_rejects"
 CORRECTIONS = "seen_corrections"
 MATCHES = "correction_matches"
 MATCH_SPAN = timedelta(hours=168)
 
-# A larger customer table is written again only once its pending changes reach this share of it.
-SMALL_TABLE_BYTES = 2**30
-PENDING_SHARE = 0.1
-
 
 def _current_with_count(versions: DataFrame) -> DataFrame:
     return (
@@ -51,36 +47,24 @@ def start_customer_upsert(
 ) -> StreamingQuery:
     """Keep one row per customer: its latest version, and the number of ``versions_seen``.
 
-    A small table takes in every batch at once. Beside a large one the changes are collected until
-    there are enough, so the writing grows with the input and not with the table times the number
-    of batches. ``streamed_customers`` includes the changes that are still pending.
+    Every batch is merged at once, and only the files that hold one of its customers are written.
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         changes = _current_with_count(batch.withColumn("versions_seen", F.lit(1)))
-        draft.append({PENDING if CUSTOMERS in draft.tables else CUSTOMERS: changes})
-        stored, pending = draft.table(CUSTOMERS).total_bytes, _pending_bytes(draft)
-        if pending and (stored <= SMALL_TABLE_BYTES or pending >= stored * PENDING_SHARE):
-            both = stack(draft.take_out(CUSTOMERS), draft.take_out(PENDING))
-            draft.append({CUSTOMERS: _current_with_count(both)})
+        if CUSTOMERS in draft.tables:
+            changes = materialize(changes)
+            changed = changes.select("customer_id")
+            stored = draft.read(CUSTOMERS).join(changed, "customer_id", "left_semi")
+            draft.upsert({CUSTOMERS: _current_with_count(stack(stored, changes))}, changed)
+        else:
+            draft.append({CUSTOMERS: changes})
         draft.commit({})
 
     identified = versions.where(F.isnotnull("customer_id")).select(*CUSTOMER_COLUMNS)
     return start_batches(identified, lake, CUSTOMERS, apply, every)
 
 
-def streamed_customers(lake: Lake) -> DataFrame:
-    """Return one row per customer, as of the last batch of ``start_customer_upsert``."""
-    published = lake.draft()
-    if not _pending_bytes(published):
-        return published.read(CUSTOMERS)
-    return _current_with_count(stack(published.read(CUSTOMERS), published.read(PENDING)))
-
-
-def _pending_bytes(draft: Draft) -> int:
-    return draft.table(PENDING).total_bytes if PENDING in draft.tables else 0
-
-
 def start_sale_dedup(lake: Lake, sales: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store each distinct sale once. A restated sale differs in some column, and so is kept."""
 
@@ -150,7 +134,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, versions = Lake.temporary(spark), load_stream(spark, data_dir, "customer_versions")
     start_customer_upsert(lake, versions).awaitTermination()
-    return streamed_customers(lake)
+    return lake.read(CUSTOMERS)
 
 
 def stream_sale_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

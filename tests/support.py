@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -102,6 +103,19 @@ def publish(lake, df, partition_by=None, replace=False):
     draft.commit({})
 
 
+def files_of(df):
+    """Return the paths of the files that hold a stored table's rows."""
+    return {Path(urlparse(url).path) for (url,) in tuples(df, "_metadata.file_path")}
+
+
+def spoil_rows(path):
+    """Make the rows of a Parquet file unreadable, and leave its footer as it is."""
+    content = path.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(b"PAR1".ljust(footer, b"\xff") + content[footer:])
+    path.with_name(f".{path.name}.crc").write_bytes(b"")
+
+
 def write_table(folder, name, rows):
     """Add one file to a table of a data folder."""
     table = Path(folder) / f"{name}.parquet"

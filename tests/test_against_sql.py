@@ -98,6 +98,7 @@ EXPECTED = {
     inspection.stage_counts: inspection_sql.STAGE_COUNTS,
     loads.backfill_months: loads_sql.BACKFILL_MONTHS,
     loads.incremental_load: loads_sql.INCREMENTAL_LOAD,
+    loads.layer_lifecycle: loads_sql.LAYERS_AFTER_LIFECYCLE,
     merges.stream_correction_match: merges_sql.CORRECTION_MATCHES,
     merges.stream_customer_upsert: merges_sql.CUSTOMERS_WITH_VERSION_COUNTS,
     monitors.stream_daily_revenue: monitors_sql.DAILY_REVENUE,
@@ -110,6 +111,7 @@ EXPECTED = {
     profiles.spelling_variants: profiles_sql.SPELLING_VARIANTS,
     profiles.total_mismatches: profiles_sql.TOTAL_MISMATCHES,
     refresh.audited_publish_run: refresh_sql.AUDITED_PUBLISH_RUN,
+    refresh.catalog_follows_publish: refresh_sql.SERVED_AFTER_EACH_REFRESH,
     refresh.catalog_layers: refresh_sql.CATALOG_LAYERS,
     refresh.duplicate_sale_quarantine: refresh_sql.DUPLICATE_SALE_QUARANTINE,
     refresh.trusted_by_month: refresh_sql.TRUSTED_BY_MONTH,

@@ -28,6 +28,7 @@ def test_refresh_ends_in_error_above_the_critical_rate(tmp_path, capsys):
     command = ["refresh", f"--sales-path={sales}", f"--customers-path={customers}", *outputs]
     assert main(command) == 1
     assert main([*command, "--critical-rate=50"]) == 0
+    assert f"trusted: {tmp_path}/trusted/run-0000000002-" in capsys.readouterr().out
     assert main(["sql", outputs[-1], "SELECT customer_city FROM trusted"]) == 0
     assert "Norvale" in capsys.readouterr().out
 

@@ -1,9 +1,14 @@
 """Jobs on real CSV files. All lines, damaged ones included, are made up for the tests."""
 
+import bz2
 import gzip
 import json
 import logging
+import os
+import re
+import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,23 +17,40 @@ from rowgate.functions.grading import Limits
 from rowgate.operators.checks import QualityError
 from rowgate.operators.rules import REASON
 from rowgate.plans import csv_feeds_sql
-from rowgate.plans.csv_feeds import Columns, load_by_header, read_feed, refresh_from_csv
+from rowgate.plans.csv_feeds import (
+    listed_extras,
+    load_by_header,
+    load_with_extras,
+    read_feed,
+    refresh_from_csv,
+)
 from rowgate.plans.history import audit_logs, serving_runs
 from rowgate.plans.layers import QUARANTINE, TRUSTED, both_layers
 from rowgate.schemas import CUSTOMER_COLUMNS, SALE
+from rowgate.sources.csv import parse_files, read_text
+from rowgate.sources.csv_headers import Columns
 from rowgate.sources.lake import Lake
 from rowgate.sources.run_logs import read_log_files
-from rowgate.streaming.ingest import csv_file_report, logged_csv_files, watch_csv_folder
+from rowgate.streaming.csv_folders import (
+    csv_file_report,
+    gate_csv_folder,
+    gated_file_history,
+    logged_csv_files,
+    watch_csv_folder,
+)
+from rowgate.streaming.ingest import HELD
 from rowgate.streaming.ingest_sql import CSV_FILE_REPORT
 from tests.odd_tables import MARK
 from tests.support import (
     HEADER,
     assert_same_rows,
     customer_line,
+    plan_of,
     read_rows,
     run_sql,
     sale_line,
     settings,
+    stopped_at_commit,
     tuples,
     write_csv,
 )
@@ -98,6 +120,13 @@ def test_an_empty_delivery_replaces_both_layers(job):
     assert both_layers(job.lake).count() == 0
 
 
+def test_each_run_names_plain_parquet_folders_with_exactly_its_rows(spark, job):
+    for ids in ([1, 2, 3], [4, 5], []):
+        folders = job([sale_line(n) for n in ids]).folders()
+        assert tuples(spark.read.parquet(*folders[TRUSTED]), "sale_id") == list(zip(ids))
+        assert spark.read.parquet(*folders[QUARANTINE]).isEmpty()
+
+
 def test_blocked_runs_are_logged_and_can_leave_the_last_good_layers(spark, job):
     job([sale_line(i) for i in range(31)] + [sale_line(31, "")])
     with pytest.raises(QualityError, match="CRITICAL"):
@@ -160,6 +189,28 @@ def test_line_ends_compression_and_byte_order_marks(spark, tmp_path):
     assert tuples(by_name, "sale_id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_compressed_files_parse_like_their_plain_copies(spark, tmp_path):
+    # The lengths vary, so that some file is about as long packed as it is plain.
+    for n in range(60):
+        line = sale_line(n, status="x" * (n // 2 + 1))
+        content = f"{MARK * (n % 2)}{HEADER}\n{line}\n".encode()
+        for suffix, pack in (("", bytes), (".gz", gzip.compress), (".bz2", bz2.compress)):
+            (tmp_path / f"é {n}+100%.csv{suffix}").write_bytes(pack(content))
+    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(f"{HEADER}\n{sale_line(99)}".encode()))
+    found = Counter(n for (n,) in tuples(read_feed(spark, str(tmp_path), SALE), "sale_id"))
+    assert found == {None: 90, 99: 1} | dict.fromkeys(range(0, 60, 2), 3)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("columns", [Columns.STANDARD, Columns.WITH_EXTRAS])
+def test_lines_are_parsed_where_they_are_read(spark, tmp_path, capsys, columns):
+    path = write_csv(tmp_path / "a.csv", HEADER, *map(sale_line, range(7)))
+    parsed = parse_files(read_text(spark.read, path), SALE, columns)
+    assert not re.search("Exchange|Sort|Join|InMemoryTable", plan_of(parsed, capsys))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert tuples(parsed.where("NOT is_header"), "sale_id") == list(zip(range(7)))
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     line = sale_line(1).replace("Oak Tray", '"' + 'a,""' * 100_000 + '"')
     (record,) = read_feed(spark, write_csv(tmp_path / "a.csv", HEADER, line), SALE).collect()
@@ -180,6 +231,97 @@ def test_loading_by_header_agrees_with_its_sql(lake, delivered):
     assert_same_rows(named_as_delivered(load_by_header(lake, sales_path)), expected)
 
 
+def test_loading_with_extras_agrees_with_its_sql(lake, delivered):
+    data_dir, *feeds = delivered
+    load_with_extras(lake, *feeds)
+    expected, rows = run_sql(data_dir, csv_feeds_sql.LAYERS_WITH_EXTRAS), both_layers(lake)
+    rows = named_as_delivered(rows.withColumn("extras", listed_extras(rows)))
+    assert_same_rows(rows.select(expected.column_names), expected)
+
+
+def test_extra_columns_widen_the_layers_and_overwrite_nothing(lake, tmp_path):
+    people = write_csv(tmp_path / "people.csv", ",".join(CUSTOMER_COLUMNS), customer_line(1))
+    odd_names = "Customer_City,extra_customer_city,a.`b`,,raw_line,RAW_LINE,extras"
+    loads = [
+        (f"{HEADER}, Channel", f"{sale_line(1)},web"),
+        (f"{odd_names},{HEADER}", *(f"1,2,3,4,5,6,7,{sale_line(2, n)}" for n in (1, "")), "cut"),
+    ]
+    for number, lines in enumerate(loads):
+        load_with_extras(lake, write_csv(tmp_path / f"{number}.csv", *lines), people)
+    rows, odd = both_layers(lake), "a.`b`=3;customer_city=1;extra_customer_city=2;extras=7;raw_line=5"
+    assert tuples(rows, "sale_id", "channel", "customer_city", listed_extras(rows), "raw_line") == [
+        (None, None, None, None, "cut"),
+        (1, "web", "Norvale", "channel=web", None),
+        (2, None, None, odd, None),
+        (2, None, "Norvale", odd, None),
+    ]
+
+
+def judged_one_by_one(data_dir):
+    """Return what a gate does with each sales file, when it takes them in name order."""
+    records = run_sql(data_dir, f"FROM {csv_feeds_sql.CSV_SALES}").to_pylist()
+    known = run_sql(data_dir, f"FROM {csv_feeds_sql.CSV_CUSTOMERS}")["customer_id"].to_pylist()
+    published = set()
+    for name in sorted({row["source_file"] for row in read_rows(data_dir, "sales_csv")}):
+        own = [row for row in records if row["source_file"] == name]
+        valid = [row for row in own if row[REASON] is None]
+        ids, rejected = Counter(row["sale_id"] for row in valid), len(own) - len(valid)
+        faults = sum(count > 1 for count in ids.values()), len(published & ids.keys())
+        rate = 100 * rejected / max(len(own), 1)
+        status = "FAILED" if any(faults) else ("SUCCESS", "WARNING", "CRITICAL")[(rate > 5) + (rate > 30)]
+        kept = valid if status in ("SUCCESS", "WARNING") else []
+        published.update(row["sale_id"] for row in kept)
+        unmatched = sum(row["customer_id"] not in known for row in kept)
+        yield name, len(own), rejected, rate, *faults, status, len(kept), unmatched
+
+
+def test_the_gate_agrees_with_judging_the_files_one_by_one(lake, delivered):
+    data_dir, *feeds = delivered
+    files = sorted(Path(feeds[0]).iterdir())
+    for second, path in enumerate(files):
+        os.utime(path, (second, second))
+    gate_csv_folder(lake, *feeds, maxFilesPerTrigger=len(files) // 2 + 1).awaitTermination()
+    assert_same_rows(named_as_delivered(gated_file_history(lake)), judged_one_by_one(data_dir))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_resent_and_critical_files_are_held_and_the_gate_goes_on(lake, tmp_path):
+    people = write_csv(tmp_path / "people.csv", ",".join(CUSTOMER_COLUMNS), customer_line(1))
+
+    def land(**files):
+        for name, ids in files.items():
+            write_csv(tmp_path / "in" / name, HEADER, *map(sale_line, ids))
+        gate_csv_folder(lake, str(tmp_path / "in"), people).awaitTermination()
+
+    with stopped_at_commit(published=True):
+        land(a=[1, ""], b=[1, 2], c=[2, 3], d=[4, "bad"], e=[5, 5], f=[])
+    land(g=[""], h=[4, 5])
+    history = tuples(gated_file_history(lake), "source_file", "status", "published_before")
+    assert [(name[-1], *verdict) for name, *verdict in history] == [
+        ("a", "SUCCESS", 0),
+        ("b", "FAILED", 1),
+        ("c", "SUCCESS", 0),
+        ("d", "CRITICAL", 0),
+        ("e", "FAILED", 0),
+        ("f", "SUCCESS", 0),
+        ("g", "FAILED", 1),
+        ("h", "SUCCESS", 0),
+    ]
+    assert tuples(both_layers(lake), "sale_id") == list(zip([None, 1, 2, 3, 4, 5]))
+    assert (lake.read(HELD).count(), lake.last_log()["run_no"]) == (7, 2)
+
+
+def test_a_later_batch_opens_no_old_customer_file(lake, tmp_path):
+    people = tmp_path / "people.csv.gz"
+    people.write_bytes(gzip.compress(f"{','.join(CUSTOMER_COLUMNS)}\n{customer_line(1)}".encode()))
+    for number in range(2):
+        os.utime(people, (1, 1))
+        write_csv(tmp_path / f"in/{number}.csv", HEADER, sale_line(number))
+        watch_csv_folder(lake, str(tmp_path / "in"), str(people)).awaitTermination()
+        people.write_bytes(b"?" * people.stat().st_size)
+    assert tuples(lake.read(TRUSTED), "customer_city") == [("Norvale",)] * 2
+
+
 def test_watching_a_folder_agrees_with_its_sql(lake, delivered):
     data_dir, *feeds = delivered
     expected = run_sql(data_dir, CSV_FILE_REPORT)

@@ -8,7 +8,15 @@ import pytest
 from rowgate.operators.checks import QualityError
 from rowgate.operators.rules import REASON, at_most
 from rowgate.plans import corrections, customers, history
-from rowgate.plans.layers import MONTH, QUARANTINE, TRUSTED, Layers, both_layers, split_sales
+from rowgate.plans.layers import (
+    DELIVERY,
+    MONTH,
+    QUARANTINE,
+    TRUSTED,
+    Layers,
+    both_layers,
+    split_sales,
+)
 from rowgate.plans.loads import backfill, incremental_load, load_new_sales
 from rowgate.plans.refresh import refresh, refresh_without_repeats, replace_layers
 from rowgate.plans.sales import (
@@ -19,7 +27,16 @@ from rowgate.plans.sales import (
     valid_sales,
 )
 from rowgate.sources.tables import load
-from tests.support import correction, frame, sale, stopped_at_commit, tuples, version, write_table
+from tests.support import (
+    correction,
+    files_of,
+    frame,
+    sale,
+    stopped_at_commit,
+    tuples,
+    version,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -76,6 +93,39 @@ def test_a_load_adds_each_sale_once_and_leaves_earlier_files_alone(spark, lake,
     assert first_files < set(both_layers(lake).inputFiles())
 
 
+def test_no_arrival_time_hides_a_later_delivery(spark, lake, versions):
+    rows = [
+        sale(1),
+        sale(2, source_file="same time.csv"),
+        sale(3, source_file="future.csv", arrived_at=datetime(2999, 1, 1)),
+        sale(4, source_file="past.csv", arrived_at=datetime(2020, 1, 1)),
+    ]
+    for count in range(1, 5):
+        assert load_new_sales(lake, sales_of(spark, *rows[:count]), versions).log["input_rows"] == 1
+    assert tuples(both_layers(lake), "sale_id", "load_no") == [(n, n) for n in range(1, 5)]
+
+
+@pytest.mark.parametrize("job", [corrections.merge_corrections, corrections.reprocess_quarantine])
+def test_a_load_brings_no_corrected_sale_back(spark, lake, versions, job):
+    rows = [sale(1), sale(2, None, source_file="newest.csv", arrived_at=LAST_QUARTER)]
+    replace_layers(lake, split_sales(sales_of(spark, *rows), versions))
+    job(lake, corrections_of(spark, correction(1, 2, total="4.00")), versions)
+    assert load_new_sales(lake, sales_of(spark, *rows), versions) is None
+    resent = sales_of(spark, *rows, sale(2, source_file="again.csv"))
+    assert load_new_sales(lake, resent, versions).log["superseded_rows"] == 1
+    assert tuples(both_layers(lake), "sale_id", "total_amount") == [(1, 10), (2, 4)]
+
+
+def test_one_correction_leaves_the_files_of_all_other_months_alone(spark, lake):
+    sales = sales_of(spark, *(sale(n, sale_date=date(2025, n % 12 + 1, 1)) for n in range(36)))
+    replace_layers(lake, split_sales(sales), MONTH)
+    before = files_of(lake.read(TRUSTED))
+    corrections.merge_corrections(lake, corrections_of(spark, correction(1, 2, total="4.00")))
+    (rewritten,) = before - files_of(lake.read(TRUSTED))
+    assert rewritten.parent.name == f"{MONTH}=2025-03"
+    assert tuples(lake.read(TRUSTED), "sale_id", *DELIVERY) == tuples(sales, "sale_id", *DELIVERY)
+
+
 def test_a_load_keeps_its_number_when_earlier_ones_found_nothing(spark, tmp_path):
     write_table(tmp_path, "raw_sales", [sale(1, arrived_at=LAST_QUARTER)])
     write_table(tmp_path, "customer_versions", [])
@@ -138,16 +188,20 @@ def test_the_same_or_an_older_correction_changes_nothing(spark, lake, versions):
     assert corrections.merge_corrections(lake, stale)["rows_added"] == 0
 
 
-def test_a_correction_is_applied_again_after_a_backfill_undid_it(spark, lake):
-    sales = sales_of(spark, sale(1))
-    moved = corrections_of(spark, correction(2, 1, sale_date=date(2025, 6, 1)))
+def test_a_backfill_keeps_corrected_sales_as_corrected(spark, lake, versions):
+    sales = sales_of(spark, sale(1), sale(2), sale(3))
+    fixes = correction(2, 1, sale_date=date(2025, 6, 1)), correction(3, 2, total="40")
     older = corrections_of(spark, correction(1, 1, sale_date=date(2025, 5, 1)))
-    replace_layers(lake, split_sales(sales), MONTH)
-    corrections.merge_corrections(lake, moved)
-    backfill(lake, sales, "2025-03", "2025-03")
+    load_new_sales(lake, sales, versions, partition_by=MONTH)
+    corrections.merge_corrections(lake, corrections_of(spark, *fixes), versions)
+    for _ in range(2):
+        backfill(lake, sales, "2025-03", "2025-03", [at_most("total_amount", 20, "much")], versions)
+        assert tuples(both_layers(lake), "sale_id", MONTH, "total_amount", REASON, "load_no") == [
+            (1, "2025-06", 10, None, None),
+            (2, "2025-03", 40, "much", None),
+            (3, "2025-03", 10, None, 1),
+        ]
     assert corrections.merge_corrections(lake, older)["rows_added"] == 0
-    corrections.merge_corrections(lake, moved)
-    assert tuples(both_layers(lake), "sale_id", MONTH) == [(1, "2025-06")]
 
 
 def test_loads_and_corrections_follow_the_rules_they_are_given(spark, lake, versions):

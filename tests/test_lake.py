@@ -1,4 +1,5 @@
 import os
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgate.session import CHECKPOINT_DIR, shared_folder, side_by_side
-from rowgate.sources.catalog import register
+from rowgate.sources import files
 from rowgate.sources.lake import Lake
 from rowgate.sources.scratch import materialize, scratch_folder, scratch_scope
-from tests.support import notes, publish, tuples
+from tests.support import files_of, notes, publish, stopped_at_commit, tuples
 
 
 def test_nothing_is_visible_before_commit_or_without_publishing(spark, lake):
@@ -73,6 +74,39 @@ def test_update_sets_only_the_given_columns_of_matching_rows(spark, lake, reques
     assert tuples(draft.read("t")) == [(1, "a", "x"), (2, None, "y"), (2, None, "y"), (3, "d", "y")]
 
 
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, lake):
+    publish(lake, spark.range(0, 40, numPartitions=20).withColumn("note", F.lit("old")))
+    for key in (7, 7, 30):
+        before, draft = files_of(lake.read("t")), lake.draft()
+        change = spark.range(key, key + 1).withColumn("note", F.lit("new"))
+        draft.upsert({"t": change}, change.select("id"))
+        draft.commit({})
+        assert len(before - files_of(lake.read("t"))) == 1
+    expected = [(n, "new" if n in (7, 30) else "old") for n in range(40)]
+    assert tuples(lake.read("t")) == expected
+    lake.register("merged", "t")
+    assert tuples(spark.table("merged.t"), "id", "note") == expected
+
+
+def test_the_last_log_is_found_without_listing_them(spark, lake, monkeypatch):
+    lake.draft().commit({})
+    monkeypatch.setattr(files, "names_matching", None)
+    for run_no in range(2, 20):
+        lake.draft().commit({})
+        assert Lake(spark, lake.root).last_log()["run_no"] == run_no
+
+
+def test_the_last_log_is_found_after_the_early_ones_have_expired(spark, lake):
+    files.create(spark, lake.log_path(41), '{"run_no": 41}')
+    assert lake.draft().commit({})["run_no"] == 42
+
+
+def test_only_the_first_run_counts_the_time_before_the_session(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), started=time.monotonic() - 100)
+    first, second = (lake.draft().commit({})["duration_seconds"] for _ in range(2))
+    assert second < 100 <= first
+
+
 def test_columns_may_be_added_but_not_retyped(spark, lake):
     publish(lake, spark.range(1))
     publish(lake, spark.range(1, 2).withColumn("note", F.lit("new")))
@@ -86,14 +120,43 @@ def test_columns_may_be_added_but_not_retyped(spark, lake):
 def test_registering_again_shows_what_was_published_since(spark, lake):
     for count in (2, 0, 3):
         publish(lake, notes(spark, *[(i, "a", "x") for i in range(count)]), "month", replace=True)
-        register(lake, "refreshed", "t")
+        lake.register("refreshed", "t")
         assert spark.sql("SELECT count(note) FROM refreshed.t").first()[0] == count
 
 
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_the_catalog_follows_every_publication_and_copies_nothing(spark, lake, partition_by):
+    database = f"follows_{partition_by}"
+    lake.register(database, "t")
+    deliveries = [[(1, "a", "x"), (2, "b", "it's: y")], [(3, "c", "z")], [(4, "d", "x")], []]
+    for replace in (False, True):
+        for rows in deliveries:
+            before = set() if replace or not lake.tables() else files_of(lake.read("t"))
+            publish(lake, notes(spark, *rows), partition_by, replace)
+            served = spark.table(f"{database}.t").drop("write_id")
+            assert tuples(served) == tuples(lake.read("t")) and before <= files_of(served)
+
+
+def test_blocked_and_stopped_runs_leave_the_catalog_and_a_new_column_reaches_it(spark, lake):
+    lake.register("guarded", "t")
+    publish(lake, spark.range(2))
+    draft = lake.draft()
+    draft.append({"t": spark.range(5)})
+    draft.commit({}, publish=False)
+    with stopped_at_commit():
+        publish(lake, spark.range(9), replace=True)
+    assert tuples(spark.table("guarded.t")) == [(0,), (1,)]
+
+    publish(lake, notes(spark, (1, "a", "x")), replace=True)
+    details = {row[0]: row[1] for row in spark.sql("DESCRIBE EXTENDED guarded.t").collect()}
+    for served in (spark.table("guarded.t"), spark.read.parquet(details["Location"])):
+        assert tuples(served) == [(1, "a", "x")]
+
+
 def test_a_one_month_query_reads_only_that_partition(spark, lake):
     publish(lake, notes(spark, (1, "a", "2025-01"), (2, "b", "2025-02")), "month")
     publish(lake, notes(spark, (3, "c", "2025-01")), "month")
-    register(lake, "pruned", "t")
+    lake.register("pruned", "t")
     for part in Path(lake.tables()["t"].paths[1]).glob("*.parquet"):
         part.write_text("made unreadable for the test")
     for table in (spark.table("pruned.t"), lake.read("t")):
@@ -105,7 +168,7 @@ def test_a_cleared_partition_does_not_come_back_in_the_catalog(spark, lake):
     draft = lake.draft()
     draft.clear("t", partitions=["y"])
     draft.commit({})
-    register(lake, "cleared", "t")
+    lake.register("cleared", "t")
     assert tuples(spark.table("cleared.t")) == [(1, "a", "x")]
 
 
@@ -114,7 +177,7 @@ def test_a_managed_table_is_never_replaced(spark, lake):
     spark.range(4).write.saveAsTable("managed.t")
     publish(lake, spark.range(1))
     with pytest.raises(ValueError, match="not an external table"):
-        register(lake, "managed", "t")
+        lake.register("managed", "t")
     assert spark.table("managed.t").count() == 4
 
 

@@ -25,8 +25,11 @@ from rowgate.streaming import (
 from tests.support import (
     assert_same_rows,
     correction,
+    files_of,
     run_sql,
     sale,
+    settings,
+    spoil_rows,
     stopped_at_commit,
     tuples,
     version,
@@ -89,17 +92,25 @@ def test_stored_table_survives_stops(lake, odd_dir, file_by_file, start, inputs,
     assert_same_rows(lake.read(table), run_sql(odd_dir, statement))
 
 
-@pytest.mark.parametrize(("pending_share", "written_by"), [(0.01, 3), (100, 1)])
-def test_a_large_customer_table_waits_for_enough_changes(
-    lake, odd_dir, file_by_file, monkeypatch, pending_share, written_by
-):
-    monkeypatch.setattr(merges, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(merges, "PENDING_SHARE", pending_share)
-    run_with_stops(lambda: merges.start_customer_upsert(lake, file_by_file("customer_versions")))
-    (folder,) = lake.tables()[CUSTOMERS].folders
-    assert folder.startswith(f"run-{written_by:010d}")
-    expected = run_sql(odd_dir, merges_sql.CUSTOMERS_WITH_VERSION_COUNTS)
-    assert_same_rows(merges.streamed_customers(lake), expected)
+def test_customers_are_current_after_a_batch_that_rewrote_one_file(spark, lake, tmp_path):
+    def catch_up(rows):
+        write_table(tmp_path, "customer_versions", rows)
+        arriving = load_stream(spark, str(tmp_path), "customer_versions")
+        merges.start_customer_upsert(lake, arriving).awaitTermination()
+        return files_of(lake.read(CUSTOMERS))
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        before = catch_up([version(n) for n in range(100)])
+    after = catch_up([version(5, city="Westmoor"), version(100)])
+    assert len(before) == 8 and len(before - after) == 1
+    expected = [(5, "Westmoor", 2) if n == 5 else (n, "Norvale", 1) for n in range(101)]
+    assert tuples(lake.read(CUSTOMERS), "customer_id", "city", "versions_seen") == expected
+
+
+def test_a_backlog_is_read_in_batches_by_default(spark, lake, odd_dir, monkeypatch):
+    monkeypatch.setattr("rowgate.sources.tables.BATCH_BYTES", 1)
+    monitors.start_daily_revenue(lake, load_stream(spark, odd_dir, "raw_sales")).awaitTermination()
+    assert lake.last_log()["run_no"] == 3
 
 
 def test_requests_and_bursts_survive_stops(lake, odd_dir, file_by_file):
@@ -151,6 +162,20 @@ def test_seen_sales_are_remembered_across_stops(spark, lake, odd_dir, file_by_fi
     assert_one_copy_of_each_sale(result, load(spark, odd_dir, "raw_sales"))
 
 
+def test_a_small_batch_skips_the_stored_files_of_other_ids(spark, lake, tmp_path):
+    def catch_up(*ids):
+        write_table(tmp_path, "raw_sales", [sale(n) for n in ids])
+        arriving = load_stream(spark, str(tmp_path), "raw_sales")
+        merges.start_sale_dedup(lake, arriving).awaitTermination()
+        return lake.read(merges.DISTINCT_SALES)
+
+    oldest = files_of(catch_up(1, 2))
+    for unrelated in files_of(catch_up(500, 501)) - oldest:
+        spoil_rows(unrelated)
+    stored = catch_up(2, 1000).where("sale_id < 500 OR sale_id > 501")
+    assert tuples(stored, "sale_id") == [(1,), (2,), (1000,)]
+
+
 def test_each_batch_sees_the_customers_of_its_time(spark, lake, tmp_path):
     folder = str(tmp_path)
     for number, city in enumerate(("Norvale", "Westmoor")):

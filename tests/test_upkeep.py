@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 from rowgate.plans.layers import TRUSTED, both_layers
-from rowgate.sources import upkeep
+from rowgate.sources import catalog, upkeep
 from rowgate.sources.tables import load, load_stream
 from rowgate.streaming.ingest import start_ingest
 from rowgate.streaming.ingest_sql import FILE_ARRIVAL_INGEST
-from tests.support import assert_same_rows, notes, publish, run_sql, tuples
+from tests.support import assert_same_rows, files_of, notes, publish, run_sql, tuples
 
 
 @pytest.fixture
@@ -67,6 +67,26 @@ def test_a_partly_replaced_write_is_listed_by_partition(spark, lake):
     assert upkeep.unused_folders(lake) == [cleared]
 
 
+def test_a_replaced_file_is_listed_on_its_own(spark, lake):
+    publish(lake, spark.range(0, 4, numPartitions=2))
+    before, draft = files_of(lake.read("t")), lake.draft()
+    draft.remove(["t"], spark.range(1))
+    draft.commit({})
+    assert upkeep.unused_folders(lake, keep_runs=2) == []
+    assert set(map(Path, upkeep.unused_folders(lake))) == before - files_of(lake.read("t"))
+
+
+def test_a_folder_that_the_catalog_still_serves_is_in_use(spark, lake, monkeypatch):
+    lake.register("behind", "t")
+    publish(lake, spark.range(1))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(catalog, "serve", lambda *_: None)
+        publish(lake, spark.range(2), replace=True)
+    assert spark.table("behind.t").count() == 1 and upkeep.unused_folders(lake) == []
+    lake.draft().commit({})
+    assert spark.table("behind.t").count() == 2 and len(upkeep.unused_folders(lake)) == 1
+
+
 def test_an_empty_lake_has_nothing_unused_and_the_last_run_is_always_kept(lake):
     assert upkeep.unused_folders(lake) == []
     with pytest.raises(ValueError, match="last run"):
