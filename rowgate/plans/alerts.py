@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.grading import BLOCKING, DEFAULT_LIMITS, Limits, rejection_rate
 from rowgate.functions.periods import seconds_since_epoch
+from rowgate.operators.stacking import stack
 from rowgate.plans.history import MIN_BASELINE_RUNS, with_recent
 from rowgate.sources.run_logs import distinct_runs
+from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load
 
 # An alarm is on while this many of a job's last runs breach its limit.
@@ -55,18 +57,30 @@ def alarm_changes(
 
 
 def long_pauses(logs: DataFrame, factor: int = PAUSE_FACTOR) -> DataFrame:
-    """List the pauses between runs that exceed ``factor`` times the job's mean recent pause."""
+    """List the pauses of a job that exceed ``factor`` times its mean recent pause.
+
+    A pause that has not ended has no ``resumed_at``, and is measured up to the newest log of any job.
+    """
+    runs = materialize(distinct_runs(logs, []).select("job_name", "executed_at"))
+    newest = runs.agg(F.max("executed_at")).scalar()
+    still_silent = (
+        runs.groupBy("job_name")
+        .agg(F.max("executed_at").alias("latest"))
+        .where(F.col("latest") < newest)
+        .select("job_name", newest.alias("executed_at"))
+    )
+    pause_ends = stack(runs.withColumn("resumed_at", F.col("executed_at")), still_silent)
     known = F.size("preceding")
     moments = F.col("executed_at"), F.get("preceding", 0), F.get("preceding", known - 1)
     resumed, last, first = map(seconds_since_epoch, moments)
     return (
-        with_recent(distinct_runs(logs, []), F.col("executed_at"))
+        with_recent(pause_ends, F.col("executed_at"))
         .where(known >= MIN_BASELINE_RUNS)
         .where((resumed - last) * (known - 1) > (last - first) * factor)
         .select(
             "job_name",
             F.get("preceding", 0).alias("last_run_at"),
-            F.col("executed_at").alias("resumed_at"),
+            "resumed_at",
             (resumed - last).alias("pause_seconds"),
             ((last - first) / (known - 1)).alias("usual_seconds"),
         )
@@ -86,6 +100,6 @@ def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the times at which a job fell silent, which no check inside a run can notice.
 
     One row per pause of over five times the mean spacing of the job's last ten runs. A job needs
-    five earlier runs to be judged.
+    five earlier runs to be judged. ``resumed_at`` is null if the job is still silent.
     """
     return long_pauses(load(spark, data_dir, "run_logs"))

@@ -23,15 +23,19 @@ QUALITY_ALERTS = f"""
     QUALIFY (breaching_runs >= 3) <> (lag(breaching_runs, 1, 0) OVER ({_PER_ALARM}) >= 3)"""
 
 MISSED_RUNS = f"""
-    WITH pauses AS (
-        SELECT job_name, executed_at AS resumed_at,
-               lag(executed_at) OVER (PARTITION BY job_name ORDER BY executed_at) AS last_run_at,
+    WITH runs AS {RUNS},
+    pause_ends AS (
+        SELECT job_name, executed_at, executed_at AS resumed_at FROM runs
+        UNION ALL SELECT job_name, (SELECT max(executed_at) FROM runs), NULL FROM runs
+                  GROUP BY job_name HAVING max(executed_at) < (SELECT max(executed_at) FROM runs)),
+    pauses AS (
+        SELECT *, lag(executed_at) OVER (PARTITION BY job_name ORDER BY executed_at) AS last_run_at,
                date_diff('second', last_run_at, executed_at) AS pause_seconds
-        FROM {RUNS})
+        FROM pause_ends)
     SELECT job_name, last_run_at, resumed_at, pause_seconds,
            avg(pause_seconds) OVER recent AS usual_seconds
     FROM pauses
     WINDOW recent AS (
-        PARTITION BY job_name ORDER BY resumed_at ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
+        PARTITION BY job_name ORDER BY executed_at ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
     QUALIFY count(pause_seconds) OVER recent >= 4
         AND pause_seconds * count(pause_seconds) OVER recent > 5 * sum(pause_seconds) OVER recent"""

@@ -1,14 +1,13 @@
-"""Looks at the flow without storing anything: counts, checks, grades and samples."""
+"""Looks at the flow without publishing anything: counts, checks, grades and samples."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.grading import CRITICAL
-from rowgate.operators.checks import all_checks, check_row_count, check_rules, check_unique
 from rowgate.operators.duplicates import left_join_audit, with_match_count
-from rowgate.operators.health import layer_counts, rank_reasons, with_grade
+from rowgate.operators.health import audit_split, layer_counts, rank_reasons, with_grade
 from rowgate.operators.profiling import any_rows, missing_values
-from rowgate.operators.rules import not_null, split
+from rowgate.operators.rules import split
 from rowgate.operators.stacking import stack
 from rowgate.plans.layers import Layers, split_sales
 from rowgate.plans.sales import (
@@ -19,11 +18,20 @@ from rowgate.plans.sales import (
     valid_sales,
 )
 from rowgate.schemas import CUSTOMER_COLUMNS, SALE_COLUMNS
+from rowgate.sources.lake import Lake
 from rowgate.sources.tables import load
 
 INPUT_SAMPLE_ROWS = 10
 QUARANTINE_SAMPLE_ROWS = 20
 
+# Each check, and what a run's log calls its violations.
+_CHECKS = {
+    "rows_reconcile": "unaccounted_rows",
+    "join_keeps_rows": "join_added_rows",
+    "customer_not_null": "null_customer_id",
+    "sale_id_unique": "repeated_keys",
+}
+
 
 def graded_counts(sales: DataFrame, *by: str) -> DataFrame:
     """Count sales by outcome and grade their rejection rate, overall or per group."""
@@ -44,13 +52,21 @@ def flow_counts(classified: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def publication_checks(layers: Layers) -> DataFrame:
-    """Check enriched layers as a run would before publishing them, with one row per check."""
-    return all_checks(
-        check_row_count("rows_reconcile", layers.source, layers.trusted, layers.quarantine),
-        check_row_count("join_keeps_rows", layers.before_join, layers.trusted),
-        check_rules(layers.trusted, not_null("customer_id", "customer_not_null")),
-        check_unique("sale_id_unique", layers.trusted, ["sale_id"]),
+    """Check layers as a run would before publishing them, with one row per check.
+
+    Pass them as read back from storage, where a faulty join or write would show.
+    """
+    audit = audit_split(
+        layers.source,
+        layers.trusted,
+        layers.quarantine,
+        before_join=layers.before_join,
+        required=["customer_id"],
+        unique=["sale_id"],
     )
+    counts = (F.abs(F.col("violations")[key]).alias(name) for name, key in _CHECKS.items())
+    checks = audit.select(*counts).unpivot([], None, "check_name", "violations")
+    return checks.withColumn("passed", F.col("violations") == 0)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +104,11 @@ def ranked_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks that guard publication as a dry run, and report all of them together.
 
-    One row per check, with its number of ``violations`` and whether it ``passed``.
+    The layers are written to scratch space and read back. One row per check, with its number of
+    ``violations`` and whether it ``passed``.
     """
-    return publication_checks(split_sales(*_inputs(spark, data_dir)))
+    layers = split_sales(*_inputs(spark, data_dir))
+    return publication_checks(layers.append_to(Lake.temporary(spark).draft()))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,13 @@ def hour(number):
     return datetime(2025, 1, 1) + timedelta(hours=number)
 
 
-def logs_of(spark, rejected_by_hour):
+def logs_of(spark, rejected_by_hour, job="shop"):
     """Return the logs of a job, made up for the tests, that reads 100 rows in every run."""
     rows = []
     for number, rejected in rejected_by_hour.items():
         counts = {"input_rows": 100, "trusted_rows": 100 - rejected, "quarantined_rows": rejected}
         body = json.dumps({"executed_at": hour(number).isoformat(), **counts})
-        rows.append({"log_key": f"{number}.json", "job_name": "shop", "body": body})
+        rows.append({"log_key": f"{number}.json", "job_name": job, "body": body})
     return frame(spark, "run_logs", rows)
 
 
@@ -42,6 +42,11 @@ def test_a_pause_is_judged_against_the_usual_spacing(spark):
     assert tuples(long_pauses(logs_of(spark, beyond))) == [("shop", hour(4), hour(10), 21600, 3600)]
 
 
+def test_a_job_that_has_stopped_is_reported(spark):
+    logs = logs_of(spark, dict.fromkeys(range(5), 0)).union(logs_of(spark, {10: 0}, "other"))
+    assert tuples(long_pauses(logs)) == [("shop", hour(4), None, 21600, 3600)]
+
+
 def test_a_malformed_line_gets_its_first_cause(spark):
     # These damaged lines are made up for the test.
     files = {
