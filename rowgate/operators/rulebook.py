@@ -13,7 +13,6 @@ from rowgate.operators.rules import Rule
 
 ACTIVE = "active"
 PROPOSED = "proposed"
-MAX_RULES = 2000
 
 _LABELS = "array<struct<rule_id: bigint, reason: string, stage: string>>"
 
@@ -31,9 +30,7 @@ def load_rules(rule_table: DataFrame, schema: StructType) -> list[ConfiguredRule
 
     The data is then tested in generated code, and is never joined to the rules.
     """
-    rows = rule_table.orderBy("rule_id").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES} rules.")
+    rows = rule_table.orderBy("rule_id").collect()
     return [ConfiguredRule(r.reason, _violated(r, schema), r.rule_id, r.stage) for r in rows]
 
 

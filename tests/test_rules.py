@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,17 +53,15 @@ def test_an_existing_reason_column_is_not_overwritten(spark):
         classify(spark.range(1).withColumn(REASON.upper(), F.lit("mine")), [])
 
 
-def test_an_oversized_rule_table_is_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(rulebook, "MAX_RULES", 3)
-    with pytest.raises(ValueError, match="at most 3"):
-        rulebook.load_rules(load(spark, odd_dir, "quality_rules"), spark.range(1).schema)
-
-
-def test_the_largest_rule_table_can_be_scored(spark):
-    count = rulebook.MAX_RULES
-    book = [rulebook.ConfiguredRule("high", F.col("id") >= n, n, "active") for n in range(count)]
-    scores = tuples(rulebook.scorecard(spark.range(3), book), "violations", "sole_violations")
+def test_thousands_of_rules_can_be_applied_and_scored(spark):
+    count, values = 2500, spark.range(3)
+    common = {"reason": "high", "column_name": "id", "kind": "max", "stage": "active"}
+    rows = [common | {"rule_id": n, "bound": Decimal(count - n - 2)} for n in range(count)]
+    book = rulebook.load_rules(frame(spark, "quality_rules", rows), values.schema)
+    scores = tuples(rulebook.scorecard(values, book), "violations", "sole_violations")
     assert scores == [(0, 0)] * (count - 3) + [(1, 0), (2, 0), (3, 1)]
+    classified = rulebook.classify_by_active_rules(values, book)
+    assert tuples(classified) == [(n, count - 1 - n, "high") for n in range(3)]
 
 
 def test_tied_reasons_are_ranked_by_name(spark):
