@@ -3,7 +3,8 @@
 It is trained by FTRL-proximal (McMahan et al., 2013). Every weight has its own learning rate, so a
 rare insult is learned from a few examples, and the L1 penalty leaves nearly all weights at zero, so
 the model is small to broadcast. A feature counts once per text, however long the text is: an insult
-is not diluted by the words around it.
+is not diluted by the words around it. The hashes have 64 bits, because with fewer, some harmless
+phrase of a long text would share the hash of an insult.
 """
 
 import math
@@ -21,11 +22,12 @@ THRESHOLD = 0.7
 
 # Word offsets of the features: words, pairs, and pairs with one word skipped.
 _GRAMS = ((0,), (0, 1), (0, 2))
-_BUCKET_BITS = 22
-_BIAS = 1 << _BUCKET_BITS
+_SIEVE_BITS = 20
+_SLICE_BITS = 4
 # How many made-up texts pull each feature's share of toxic texts towards the overall share.
 _PRIOR_TEXTS = 10
 
+# The numbers of a text's features, and its label.
 Example = tuple[np.ndarray, int]
 
 
@@ -35,22 +37,22 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 0.015
+    l1: float = 0.01
     l2: float = 0.1
     epochs: int = 5
-    dropout: float = 0.4
+    dropout: float = 0.5
     seed: int = 0
 
-    def train(self, examples: Sequence[Example]) -> np.ndarray:
-        """Return the weight of every bucket, and last the bias."""
-        scales = _log_count_ratios(examples)
-        z, n = np.zeros((2, _BIAS + 1), np.float32)
+    def train(self, examples: Sequence[Example], size: int) -> np.ndarray:
+        """Return the weights of the ``size`` features, and last the bias."""
+        scales = np.append(_log_count_ratios(examples, size), np.float32(1))
+        z, n = np.zeros((2, size + 1), np.float32)
         random, penalty = np.random.default_rng(self.seed), 0.0
         for _ in range(self.epochs):
             penalty += self.l1 * math.sqrt(len(examples))
-            for buckets, label in examples:
+            for features, label in examples:
                 # Hiding features at random makes each cue count without its usual companions.
-                seen = np.append(buckets[random.random(len(buckets)) >= self.dropout], _BIAS)
+                seen = np.append(features[random.random(len(features)) >= self.dropout], size)
                 values, squares = scales[seen], n[seen]
                 weights = self._weights(z[seen], squares, penalty)
                 gradient = (_sigmoid(weights @ values) - label) * values
@@ -64,10 +66,11 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The buckets whose weight is not zero, and those weights: 32 MB at the very most."""
+    """The ascending hashes of the features whose weight is not zero, and those weights."""
 
-    buckets: np.ndarray
+    hashes: np.ndarray
     weights: np.ndarray
+    bias: float
 
 
 def fit_toxicity(
@@ -77,13 +80,14 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     max_per_class: int = 10_000,
-    max_features: int = 50_000_000,
+    max_features: int = 25_000_000,
     settings: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn from the whole texts whose ``key`` has a ``label`` of 0 or 1 in ``labels``.
 
     Online training is sequential, so one task runs it on a seeded sample. That has at most
-    ``max_per_class`` documents of each label, and ends once it holds ``max_features`` features.
+    ``max_per_class`` documents of each label, and ends once it holds ``max_features`` features,
+    which also bounds the model.
 
     Null ids, labels and texts are left out. An id with both labels is toxic, an id with several
     texts gives the one that sorts first, and copies of a text count once. With no example at all,
@@ -97,21 +101,26 @@ def fit_toxicity(
         .withColumn("draw", F.xxhash64(F.lit(settings.seed), "id"))
     )
     clean, toxic = (
-        known.where(F.col("label") == value).orderBy("draw").limit(max_per_class) for value in (0, 1)
+        known.where(F.col("label") == kind).orderBy("draw").limit(max_per_class) for kind in (0, 1)
     )
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([_buckets(words).tobytes() for words in words_by_text(texts)], pa.binary())
+        hashes = (tally(_feature_hashes(words))[0] for words in words_by_text(texts))
+        return pa.array([distinct.tobytes() for distinct in hashes], pa.binary())
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, room = [], max_features
         for row in (row for batch in batches for row in batch.to_pylist() if room > 0):
-            examples.append((np.frombuffer(row["features"], np.int32), row["label"]))
+            examples.append((np.frombuffer(row["features"], np.uint64), row["label"]))
             room -= len(examples[-1][0])
-        weights = settings.train(examples)
-        buckets = np.flatnonzero(weights).astype(np.int32)
-        yield pa.record_batch({"bucket": buckets, "weight": weights[buckets]})
+        hashes = _recurring([own for own, _ in examples])
+        for number, (own, label) in enumerate(examples):
+            examples[number] = _places(own, hashes), label
+        weights = settings.train(examples, len(hashes))
+        used = np.flatnonzero(weights[:-1])
+        model = [[hashes[used].tobytes()], [weights[used].tobytes()], weights[-1:]]
+        yield pa.record_batch(model, ["hashes", "weights", "bias"])
 
     learned = (
         docs.select(F.col(key).alias("id"), F.make_valid_utf8(text).alias("text"))
@@ -123,10 +132,11 @@ def fit_toxicity(
         .distinct()
         .repartition(1)
         .sortWithinPartitions(F.xxhash64(F.lit(settings.seed), "features"), "label")
-        .mapInArrow(train, "bucket int, weight float")
-        .toArrow()
+        .mapInArrow(train, "hashes binary, weights binary, bias float")
+        .collect()
     )
-    return ToxicityModel(learned["bucket"].to_numpy(), learned["weight"].to_numpy())
+    hashes, weights, bias = learned[0] if learned else (b"", b"", 0.0)
+    return ToxicityModel(np.frombuffer(hashes, np.uint64), np.frombuffer(weights, np.float32), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -146,36 +156,53 @@ def drop_toxic(
 
 
 def _score(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
-    sparse = spark.sparkContext.broadcast((model.buckets, model.weights))
+    shared, bias = spark.sparkContext.broadcast((model.hashes, model.weights)), model.bias
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        weights = np.zeros(_BIAS + 1, np.float32)
-        weights.put(*sparse.value)
-        sums = [weights.take(_buckets(words)).sum() for words in words_by_text(texts)]
-        return pa.array(_sigmoid(np.array(sums, np.float64) + weights[_BIAS]))
+        hashes, weights = shared.value
+        # Nearly all features have no weight, which their first bits show without a search.
+        sieve, margins = np.zeros(1 << _SIEVE_BITS, bool), []
+        sieve[hashes >> (64 - _SIEVE_BITS)] = True
+        for own in map(_feature_hashes, words_by_text(texts)):
+            likely, _ = tally(own[sieve[own >> (64 - _SIEVE_BITS)]])
+            margins.append(bias + weights[_places(likely, hashes)].sum(dtype=np.float64))
+        return pa.array(_sigmoid(np.array(margins)))
 
     return toxicity(whole_text(text))
 
 
-def _buckets(words: np.ndarray) -> np.ndarray:
-    hashes = np.concatenate([gram_hashes(words, offsets) for offsets in _GRAMS])
-    return tally((hashes >> (64 - _BUCKET_BITS)).astype(np.int32))[0]
+def _feature_hashes(words: np.ndarray) -> np.ndarray:
+    return np.concatenate([gram_hashes(words, offsets) for offsets in _GRAMS])
 
 
-def _log_count_ratios(examples: Sequence[Example]) -> np.ndarray:
+def _recurring(hash_sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Return the hashes that several sets hold, ascending. Only a slice of them is copied at once."""
+    found = [np.zeros(0, np.uint64)]
+    for part in range(1 << _SLICE_BITS) if hash_sets else ():
+        slices = [own[own >> (64 - _SLICE_BITS) == part] for own in hash_sets]
+        hashes, counts = tally(np.concatenate(slices))
+        found.append(hashes[counts > 1])
+    return np.concatenate(found)
+
+
+def _places(own: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Return where those of ``own`` stand that the ascending ``known`` hashes hold."""
+    places = np.searchsorted(known, own).astype(np.int32)
+    return places[known.take(places, mode="clip") == own] if len(known) else places[:0]
+
+
+def _log_count_ratios(examples: Sequence[Example], size: int) -> np.ndarray:
     """Scale each feature by how unevenly the labels share it (Wang and Manning, 2012).
 
     This keeps the thousands of neutral words of a long text from drowning the few telling ones.
     """
-    counts = np.zeros((2, _BIAS + 1), np.float32)
-    for buckets, label in examples:
-        counts[label, buckets] += 1
+    counts = np.zeros((2, size), np.float32)
+    for features, label in examples:
+        counts[label, features] += 1
     totals = counts.sum(axis=1, keepdims=True) + 1
     clean, toxic = np.log(counts * (totals.sum() / totals) + _PRIOR_TEXTS)
-    scales = np.abs(toxic - clean)
-    scales[_BIAS] = 1
-    return scales
+    return np.abs(toxic - clean)
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
