@@ -47,6 +47,7 @@ _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""display\s*:\s*none|^(?:"[^"]*+"|[^"])*?\shidden(?![\w-])""", re.IGNORECASE)
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
+_STANDINGS = {"main": _IN_MAIN, "article": _IN_ARTICLE}
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,8 @@ class _Element(NamedTuple):
     name: str
     is_furniture: bool
     standing: int
+    # "prose" inside a paragraph or heading, else "link" inside a link.
+    role: str | None
     first_line: int
 
 
@@ -106,7 +109,7 @@ class _Stripper:
 
     def __init__(self, gap: int):
         self._gap = gap
-        self._open = [_Element("", False, _OUTSIDE, 0)]
+        self._open = [_Element("", False, _OUTSIDE, None, 0)]
         self._depth: Counter[str] = Counter()
         self._lines: list[tuple[str, int]] = []
         self._blanks_before: Counter[int] = Counter()
@@ -144,13 +147,15 @@ class _Stripper:
                 self._close(name)
         if name in _VOID or (attributes.endswith("/") and name != "a"):
             return
-        _, inherited, standing, _ = self._open[-1]
+        _, inherited, standing, role, _ = self._open[-1]
         is_headline = name == "header" and standing == _IN_ARTICLE
         is_furniture = name not in ("html", "body", "main") and (
             inherited or (name in _FURNITURE and not is_headline) or _is_labelled_away(attributes)
         )
-        standing = max(standing, {"article": _IN_ARTICLE, "main": _IN_MAIN}.get(name, _OUTSIDE))
-        self._open.append(_Element(name, is_furniture, standing, len(self._lines)))
+        if name in _STANDINGS:
+            standing, role = max(standing, _STANDINGS[name]), None
+        role = "prose" if name in _PROSE else role or ("link" if name == "a" else None)
+        self._open.append(_Element(name, is_furniture, standing, role, len(self._lines)))
         self._depth[name] += 1
 
     def _close(self, name: str) -> None:
@@ -168,7 +173,7 @@ class _Stripper:
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_furniture:
             self._parts.append(unescape(text))
-            if self._depth["a"] and not any(self._depth[name] for name in _PROSE):
+            if self._open[-1].role == "link":
                 self._has_link = True
             elif any(map(str.isalnum, self._parts[-1])):
                 self._has_words = True
