@@ -2,15 +2,13 @@
 
 import gzip
 import io
-import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow import fs
+from rowgate.sources.task_files import locate
 
 # What reading raises when a compressed file is cut off or corrupt.
 BROKEN_STREAM = (EOFError, gzip.BadGzipFile, zlib.error)
@@ -21,7 +19,7 @@ _BUFFER_BYTES = 1 << 20
 @contextmanager
 def open_archive(uri: str) -> Iterator[BinaryIO]:
     """Open a file for reading, and decompress it if it starts like gzip."""
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as stream:
         yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
 
@@ -40,7 +38,7 @@ def write_archive(uri: str, records: Iterable[bytes], gzip_level: int = 1) -> No
 
     The file gets its name only when it is whole. A lost attempt leaves at most a hidden file.
     """
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     folder = path.rpartition("/")[0]
     file_system.create_dir(folder)
     hidden = f"{folder}/_{uuid.uuid4().hex}"
@@ -48,10 +46,3 @@ def write_archive(uri: str, records: Iterable[bytes], gzip_level: int = 1) -> No
         for record in records:
             stream.write(zlib.compress(record, gzip_level, wbits=zlib.MAX_WBITS + 16))
     file_system.move(hidden, path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Take a full path as Spark spells it: with a scheme, and with nothing escaped."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups("")
-    scheme = {"s3a": "s3"}.get(scheme, scheme)
-    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
