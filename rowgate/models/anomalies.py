@@ -2,53 +2,80 @@
 
 Each signal is a surprise in nats: the logarithm of how much rarer the sale is than a typical one
 of its product or customer. Their sum is a histogram-based outlier score (Goldstein and Dengel,
-2012), and the largest signal explains it.
+2012), and the largest signal explains it. A product with few other sales is judged mostly by the
+sales of all products, and its rarity is a signal too.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.numbers import log_band
 from rowgate.operators.joins import measured, spread_join
 from rowgate.plans.sales import valid_sales
+from rowgate.sources.scratch import materialize
 from rowgate.sources.tables import load
 
 PRODUCT_SIGNALS = ("price", "quantity", "payment", "arithmetic")
-SIGNALS = (*PRODUCT_SIGNALS, "customer")
+SIGNALS = (*PRODUCT_SIGNALS, "product", "customer")
 
 # A customer's spread of log totals starts as if this many sales had shown this variance.
 _PRIOR_SALES = 4
 _PRIOR_VARIANCE = 1.5
-_PAYMENT_SLOTS = 4096
+# A product starts as if this many of its sales had been spread like those of all products.
+_PRIOR_PRODUCT_SALES = 20
 
 
 def _cell() -> Column:
-    """Place a sale in a grid that has a bounded number of cells per product."""
+    """Place a sale in a grid, by its product and by its band of each signal."""
     implied_total = F.col("quantity") * F.col("unit_price")
+    bands = (
+        log_band("unit_price", 2),
+        log_band("quantity", 1),
+        F.col("payment_method"),
+        F.col("total_amount") == implied_total,
+    )
     return F.struct(
         F.xxhash64("product").alias("product"),
-        log_band("unit_price", 2).alias("price"),
-        log_band("quantity", 1).alias("quantity"),
-        F.pmod(F.xxhash64("payment_method"), F.lit(_PAYMENT_SLOTS)).alias("payment"),
-        (F.col("total_amount") == implied_total).alias("arithmetic"),
+        F.array(*(band.cast("string") for band in bands)).alias("bands"),
     )
 
 
 def _product_surprises(sales: DataFrame) -> DataFrame:
-    """Compare each cell's band, per signal, with the commonest band of its product."""
-    product = Window.partitionBy("product")
-    in_band = {s: F.sum("count").over(Window.partitionBy("product", s)) for s in PRODUCT_SIGNALS}
+    """Compare each cell's band, per signal, with the commonest band of its product's other sales."""
+    cells = materialize(sales.groupBy(_cell().alias("cell")).count())
+    banded = cells.select(
+        "cell", "cell.product", "count", F.posexplode("cell.bands").alias("signal", "band")
+    )
+    in_band, in_product = ["product", "signal", "band"], ["product", "signal"]
+    overall = materialize(banded.groupBy("signal", "band").agg(F.sum("count").alias("all_rows")))
+    commonest = dict(overall.groupBy("signal").max("all_rows").collect())
+    sizes = cells.groupBy("cell.product").agg(F.sum("count").alias("rows"))
+    total, log_sizes = sizes.agg(F.sum("rows"), F.sum(F.col("rows") * F.log("rows"))).fillna(1).first()
+
+    prior = _PRIOR_PRODUCT_SALES / total
+    own = banded.groupBy(*in_band).agg(F.sum("count").alias("rows"))
+    weights = materialize(
+        spread_join(own, overall, ["signal", "band"], "inner", null_safe=True).withColumn(
+            "weight", F.col("rows") - 1 + F.col("all_rows") * prior
+        )
+    )
+    unseen = F.lit([commonest.get(signal, 0) * prior for signal in range(len(PRODUCT_SIGNALS))])
+    usual = weights.groupBy(*in_product).agg(
+        F.max(F.greatest("weight", unseen[F.col("signal")])).alias("usual"),
+        F.sum("rows").alias("product_rows"),
+    )
+    rarities = spread_join(weights, usual, in_product, "inner")
+    surprise = F.log(F.col("usual") / F.col("weight"))
     return (
-        sales.groupBy(_cell().alias("cell"))
-        .count()
-        .select("cell", "cell.*", "count")
-        .repartition("product")
-        .select("cell", "product", *(rows.alias(f"{s}_rows") for s, rows in in_band.items()))
-        .select(
-            "cell",
+        spread_join(banded, measured(rarities), in_band, "inner", null_safe=True)
+        .groupBy("cell")
+        .agg(
             *(
-                F.log(F.max(f"{s}_rows").over(product) / F.col(f"{s}_rows")).alias(f"{s}_surprise")
-                for s in PRODUCT_SIGNALS
+                F.max(F.when(F.col("signal") == number, surprise)).alias(f"{signal}_surprise")
+                for number, signal in enumerate(PRODUCT_SIGNALS)
+            ),
+            F.greatest(log_sizes / total - F.log(F.max("product_rows")), F.lit(0.0)).alias(
+                "product_surprise"
             ),
         )
     )
@@ -92,7 +119,8 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid sale against the other sales of its product and of its customer.
 
     A higher ``anomaly_score`` is more unusual, and ``main_signal`` says in what: ``price``,
-    ``quantity``, ``payment``, the ``arithmetic`` of its total, or the ``customer``'s spending.
+    ``quantity``, ``payment``, the ``arithmetic`` of its total, a rare ``product``, or the
+    ``customer``'s spending.
     """
     sales = valid_sales(load(spark, data_dir, "raw_sales"))
     return score_sales(sales.drop("category", "status", "arrived_at"))

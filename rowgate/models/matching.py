@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.text import spelling_key
 from rowgate.operators.components import connected_groups
-from rowgate.operators.joins import spread_join
+from rowgate.operators.joins import measured, spread_join
 from rowgate.operators.near_names import deletions, sharing_a_half
 from rowgate.operators.stacking import stack
 from rowgate.plans.identity import shared_emails
@@ -41,39 +41,53 @@ Pattern = tuple[str | None, str | None, str | None]
 def candidate_pairs(people: DataFrame, versions: DataFrame) -> DataFrame:
     """Pair customers who share an email, a name, or a place and nearly a name.
 
-    Each member of such a block is paired with its least id, and matches are closed into groups
-    afterwards, so the number of pairs stays linear in the customers. Members who agree in more
-    than the block asks for meet again in a narrower block.
+    An email has ten holders at most, and every two of them are paired. The other blocks may be of
+    any size. What their members agree in is known, so two of them compare alike unless one lacks a
+    value, and each member meets one anchor per combination of missing values. Matches are closed
+    into groups afterwards, and members who agree in more meet again in a narrower block. Anchors are
+    picked by their values, so the numbering of the ids decides nothing.
     """
-    named = people.where(F.isnotnull("name_key")).select("customer_id", "name_key", "city", "state")
-    placed = sharing_a_half(named.dropna(), "customer_id", "name_key", ["city", "state"])
-    emails = shared_emails(versions).select("email", F.explode("ids").alias("customer_id"))
-    sharers = emails.join(people.drop("email"), "customer_id")
-    blocks = materialize(
+    named = people.where(F.isnotnull("name_key"))
+    place = ["city", "state"]
+    placed = sharing_a_half(named.dropna(subset=place), "customer_id", "name_key", place)
+    members = materialize(
         stack(
-            _blocks(deletions(placed, "name_key"), "variant", ["city", "state"]),
-            _blocks(named, "name_key", [], ["state"]),
-            _blocks(sharers, "email", [], ["name_key"], ["state"], ["city"]),
+            _blocks(deletions(placed, "name_key"), "variant", place),
+            _blocks(named, "name_key", [], ["state"], ["city"], place),
         )
     )
+    anchor = F.min_by("customer_id", "content")
     anchors = (
-        blocks.groupBy("block")
-        .agg(F.min("customer_id").alias("a"), F.max("customer_id").alias("greatest"))
-        .where(F.col("a") < F.col("greatest"))
+        members.groupBy("block", "missing")
+        .agg(anchor.alias("anchor"), F.count("*").alias("members"))
+        .groupBy("block")
+        .agg(F.collect_list("anchor").alias("partners"), F.sum("members").alias("members"))
+        .where(F.col("members") > 1)
     )
+    by_name = spread_join(members, measured(anchors), ["block"], "inner")
+    by_email = shared_emails(versions).select(
+        F.explode("ids").alias("customer_id"), F.col("ids").alias("partners"), "email"
+    )
+    ends = "customer_id", "partner"
     return (
-        spread_join(blocks, anchors, ["block"], "inner")
-        .where(F.col("a") != F.col("customer_id"))
-        .groupBy("a", F.col("customer_id").alias("b"))
-        .agg(F.bool_or("same_email").alias("same_email"))
+        stack(by_name, by_email)
+        .withColumn("partner", F.explode("partners"))
+        .where(F.col("partner") != F.col("customer_id"))
+        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .agg(F.bool_or(F.isnotnull("email")).alias("same_email"))
     )
 
 
 def _blocks(people: DataFrame, shared: str, *also_shared: list[str]) -> DataFrame:
     """Put each person in one block per list of columns, with those equal in it and ``shared``."""
     blocks = (F.xxhash64(F.lit([shared, *columns]), shared, *columns) for columns in also_shared)
-    same_email = F.lit(shared == "email").alias("same_email")
-    return people.select("customer_id", F.explode(F.array(*blocks)).alias("block"), same_email)
+    no_email = ~F.col("email").contains("@").eqNullSafe(True)
+    return people.select(
+        "customer_id",
+        F.explode(F.array(*blocks)).alias("block"),
+        F.hash(no_email, F.isnull("city"), F.isnull("state")).alias("missing"),
+        F.xxhash64(*VERSION_ORDER).alias("content"),
+    )
 
 
 def compare(pairs: DataFrame, people: DataFrame) -> DataFrame:

@@ -159,6 +159,15 @@ def test_planted_errors_score_highest_for_the_right_reason(spark):
     assert dict(tuples(highest, "main_signal", "sale_id")) == expected
 
 
+def test_an_absurd_sale_of_a_product_seen_once_ranks_first(spark):
+    absurd = sale(-2, 7, "999999", product="Oak Trya", quantity=-5, unit_price=Decimal(88888))
+    rows = [*map(sale, range(300)), absurd, sale(-1, 8, product="Elm Tray")]
+    ranked = score_sales(frame(spark, "raw_sales", rows)).orderBy(F.desc("anomaly_score")).take(3)
+    assert [row.sale_id for row in ranked[:2]] == [-2, -1] and ranked[1].main_signal == "product"
+    assert min(ranked[0][f"{signal}_surprise"] for signal in ("price", "quantity", "arithmetic")) > 5
+    assert ranked[2].anomaly_score < 0.01
+
+
 def test_every_valid_sale_gets_a_finite_score(spark, odd_dir):
     scores = np.array(tuples(sale_anomaly_scores(spark, odd_dir), "anomaly_score"), dtype=float)
     assert len(scores) == sum(map(is_valid, read_rows(odd_dir, "raw_sales")))
@@ -211,6 +220,26 @@ def test_two_registrations_meet_although_others_lead_their_email_and_their_name(
     assert (3, 4, True) in tuples(pairs)
 
 
+def test_the_numbering_of_customers_does_not_decide_who_is_compared(spark):
+    # These people are made up, with few names, emails and places, so that many share a block.
+    draw, found = random.Random(6), []
+    choices = {
+        "name": ["maria lopez", "maria lopes", "mario lopes", "juan"],
+        "email": [None, *(f"{n}@x.example" for n in range(12))],
+        "city": [None, "Eastmoor", "Westmoor"],
+        "state": [None, "EM", "WM"],
+    }
+    people = [{column: draw.choice(values) for column, values in choices.items()} for _ in range(60)]
+    for ids in (list(range(60)), draw.sample(range(60), 60)):
+        rows = [version(ids[n], date(1960 + n, 1, 1), **person) for n, person in enumerate(people)]
+        versions = frame(spark, "customer_versions", rows)
+        pairs = tuples(candidate_pairs(versions.withColumn("name_key", F.col("name")), versions))
+        found.append({frozenset((ids.index(a), ids.index(b))) for a, b, _ in pairs})
+    emails = [person["email"] for person in people]
+    sharing = {frozenset((a, b)) for a in range(60) for b in range(a) if emails[a] and emails[a] == emails[b]}
+    assert sharing <= found[0] == found[1]
+
+
 def test_a_master_record_takes_the_newest_usable_values(spark):
     rows = [version(i, name=f"{i} " * 9, city=f"City {i}") for i in range(100, 160)]
     rows += [version(1), version(2, date(2025, 6, 1), name="PERSON 1", email="n/a")]
