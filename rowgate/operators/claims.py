@@ -1,5 +1,6 @@
 """First come, first served, where a claimant gets all of its items or none."""
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 
@@ -7,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.operators.joins import spread_join
+from rowgate.operators.components import connected_groups
+from rowgate.operators.joins import measured, spread_join
 from rowgate.sources.scratch import materialize
 
 
@@ -17,13 +19,14 @@ def refused_claimants(claims: DataFrame, task_claims: int = 250_000) -> DataFram
     ``claims`` has distinct rows of ``claimant``, whose sort order is the order of turns, and
     ``item``, where null is a value like any other. A refused claimant holds nothing.
 
-    Each step accepts at once all claimants that are first in line for every item they want, and
-    refuses their rivals. Once ``task_claims`` or fewer claims are open, one task plays out the
-    remaining turns, which spares a long chain of rivals from taking a step for each link.
+    A step accepts at once all claimants that are first in line for every item they want, and
+    refuses their rivals. The others fall into groups that share no item, and tasks play out the
+    turns of each group in parallel, however long its chains of rivals are. Only a group with more
+    than ``task_claims`` open claims goes on step by step.
     """
     refused = []
     claims = materialize(_contested(claims))
-    while True:
+    for step in itertools.count(1):
         is_first = F.col("claimant") == F.col("first")
         accepted = (
             claims.groupBy("claimant")
@@ -36,7 +39,12 @@ def refused_claimants(claims: DataFrame, task_claims: int = 250_000) -> DataFram
         remaining = spread_join(claims.drop("first"), refused[-1], ["claimant"], "left_anti")
         claims = materialize(_contested(remaining))
         if claims.count() <= task_claims:
-            return reduce(DataFrame.union, refused, _finish_in_task(claims))
+            return reduce(DataFrame.union, refused, _played_out(claims.withColumn("group", F.lit(0))))
+        # An oversized group may fall apart, but looking for that after every step would be dear.
+        if step.bit_count() == 1:
+            grouped, fits = _in_groups(claims), F.col("group_claims") <= task_claims
+            refused.append(_played_out(grouped.where(fits)))
+            claims = grouped.where(~fits).select(*claims.columns)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -60,23 +68,38 @@ def _contested(claims: DataFrame) -> DataFrame:
     return spread_join(claims, items.select("item", "first"), ["item"], "inner", null_safe=True)
 
 
-def _finish_in_task(claims: DataFrame) -> DataFrame:
-    """Play out the turns of open claims that have been counted and found few."""
+def _in_groups(claims: DataFrame) -> DataFrame:
+    """Add each claim's connected ``group`` of claimants, and the number of ``group_claims``."""
+    # If two claimants have the same hash, their groups are merely played out together.
+    claims = claims.withColumn("node", F.xxhash64("claimant"))
+    nodes = claims.groupBy("node").count()
+    groups = materialize(connected_groups(nodes, "node", claims.select("node", F.xxhash64("first"))))
+    sizes = groups.groupBy("group_id").agg(F.sum("count").alias("group_claims"))
+    sized = spread_join(groups, measured(sizes), ["group_id"], "inner").select(
+        "node", F.col("group_id").alias("group"), "group_claims"
+    )
+    return materialize(spread_join(claims, measured(sized), ["node"], "inner"))
+
+
+def _played_out(claims: DataFrame) -> DataFrame:
+    """Take the turns of each ``group``, whose claims have been counted and found few."""
 
     def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = set()
+        playing, held = None, set()
         for batch in batches:
             refused = []
-            for items in batch["items"].to_pylist():
+            for group, items in zip(batch["group"].to_pylist(), batch["items"].to_pylist()):
+                if group != playing:
+                    playing, held = group, set()
                 refused.append(not held.isdisjoint(items))
                 if not refused[-1]:
                     held.update(items)
             yield batch.select(["claimant"]).filter(pa.array(refused, pa.bool_()))
 
     return (
-        claims.coalesce(1)
-        .groupBy("claimant")
+        claims.repartition("group")
+        .groupBy("group", "claimant")
         .agg(F.collect_list(F.struct("item"))["item"].alias("items"))
-        .sortWithinPartitions("claimant")
+        .sortWithinPartitions("group", "claimant")
         .mapInArrow(take_turns, claims.select("claimant").schema)
     )

@@ -150,7 +150,7 @@ def test_replay_of_a_long_chain_of_overlapping_files(spark):
     assert_same_rows(replay_publishing(frame(spark, "raw_sales", sales)), replayed(sales))
 
 
-@pytest.mark.parametrize("task_claims", [0, 1000])
+@pytest.mark.parametrize("task_claims", [0, 6, 1000])
 def test_claims_are_settled_in_turn(spark, task_claims):
     draw = random.Random(2)
     wishes = {turn: draw.sample([None, *range(90)], draw.randint(1, 3)) for turn in range(70)}
@@ -165,6 +165,19 @@ def test_claims_are_settled_in_turn(spark, task_claims):
     assert tuples(refused_claimants(claims, task_claims)) == expected
 
 
+def test_long_chains_of_rivals_take_no_more_jobs_than_short_ones(spark):
+    jobs = []
+    for length in (10, 160):
+        turns = [chain * 1000 + link for chain in range(50) for link in range(length)]
+        rows = [(turn, turn + step) for turn in turns for step in (0, 1)]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"chains of {length}")
+        refused = refused_claimants(spark.createDataFrame(rows, "claimant int, item long"), 400)
+        assert tuples(refused) == [(turn,) for turn in turns if turn % 2]
+        jobs.append(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chains of {length}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs[1]) <= 1.5 * len(jobs[0])
+
+
 @pytest.mark.parametrize("task_links", [0, 1000])
 def test_chains_stars_and_loners_are_grouped(spark, task_links):
     ids = random.Random(3).sample(range(2**62, 2**62 + 1000), 200)
