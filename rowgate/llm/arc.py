@@ -67,7 +67,7 @@ class ArcReader:
             offset += len(block)
             self.ended_early = len(block) < int(header["length"])
             if describes_file:
-                version = 2 if block.lstrip().startswith(b"2") else 1
+                version = {b"1": 1, b"2": 2}.get(block.lstrip()[:1], version)
             url, ip, content_type = header.group("url", "ip", "content_type")
             yield ArcRecord(start, url, ip, date, content_type, block, self.ended_early)
 

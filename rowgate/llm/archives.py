@@ -121,9 +121,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
         .select(F.col("record_id").alias("refers_to"), own.alias("original"))
         .dropDuplicates(["refers_to"])
     )
-    resolved = spread_join(records.where(is_revisit).drop("original"), holders, ["refers_to"], "left")
+    revisits = records.where(is_revisit).drop("original")
     others = records.where(~is_revisit.eqNullSafe(True)).withColumn("original", own)
-    return others.unionByName(resolved)
+    return others.unionByName(spread_join(revisits, holders, ["refers_to"], "left"))
 
 
 def _files(spark: SparkSession, source: str) -> DataFrame:
@@ -210,13 +210,13 @@ def _warc_records(
 def _equivalent(record: ArcRecord, original: dict | None) -> tuple[dict[str, str | None], bytes]:
     """Return the WARC headers and block that say what an ARC record says."""
     kind, content_type, head, payload = "resource", record.content_type, b"", record.block
-    if record.url.startswith("filedesc:"):
-        kind, content_type = "metadata", "text/plain"
-    elif record.url.startswith("dns:"):
-        kind = "response"
-    elif _is_http(record):
+    if _is_http(record):
         kind, content_type = "response", HTTP_RESPONSE
         head, payload = split_http(record.block)
+    elif record.url.startswith("dns:"):
+        kind = "response"
+    elif record.url.startswith("filedesc:"):
+        kind, content_type = "metadata", "text/plain"
     headers = {
         "WARC-Type": kind,
         "WARC-Date": record.date,

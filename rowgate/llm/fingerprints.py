@@ -66,5 +66,5 @@ def likeness(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text", size: int = SIGNATURE_SIZE) -> DataFrame:
-    """Set ``fingerprint`` for every row, repeated ones too. Other columns stay; none is shuffled."""
+    """Set ``fingerprint`` for every row, repeated ones too, and keep the other columns."""
     return docs.withColumn("fingerprint", fingerprint(text, size))

@@ -117,7 +117,7 @@ class _Stripper:
         self._has_link = self._has_words = False
 
     def lines(self, html: str) -> list[str]:
-        """Return the lines in page order. If the page marks its article, those outside are blank."""
+        """Return the lines in order. If the page marks its article, those outside are blank."""
         position = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])

@@ -65,9 +65,9 @@ def plan_mix(
 ) -> DataFrame:
     """Set each row's ``size``, its ``source_size`` and ``target``, and the words ``taken`` of it.
 
-    ``weights`` maps sources to weights, or is a table of ``source`` and ``weight``. Null is a source
-    of its own, and one without a positive weight gives nothing. A target stops at ``max_passes``
-    times its source's size, and the excess is shared among the others by weight.
+    ``weights`` maps sources to weights, or is a table of ``source`` and ``weight``. Null is a
+    source of its own, and one without a positive weight gives nothing. A target stops at
+    ``max_passes`` times its source's size, and the excess is shared among the others by weight.
 
     ``taken`` counts repeats. It is a multiple of ``size``, except for the one document per shard
     in which the last block ends. Rows with the same id, source and text share their words equally,

@@ -88,9 +88,9 @@ def nearest_neighbours(
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` for each query's ``k`` nearest found.
 
     ``score`` is the cosine of the original vectors in double precision. Ties go to the smaller id,
-    and no query finds the row with its own id. A query that finds fewer than ``k`` is searched again
-    with a wider radius, so it ends with fewer only if the index has no more. Queries are held to the
-    same conditions as indexed rows.
+    and no query finds the row with its own id. A query that finds fewer than ``k`` is searched
+    again with a wider radius, so it ends with fewer only if the index has no more. Queries are held
+    to the same conditions as indexed rows.
     """
     waiting = materialize(_coded(_usable(queries, key, vector), index.coder))
     radius, step, answers = index.radius, 2, None

@@ -6,7 +6,7 @@ is then tokenized and cut into sequences as it streams by: the texts are shuffle
 token ids not at all.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowgate.llm.text import portions, tally, whole_text, word_hashes
+from rowgate.llm.text import converted, tally, whole_text, word_hashes
 from rowgate.llm.tokens import ID_BYTES, ShortcutTokenizer
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -53,20 +53,21 @@ def curve_key(text: Column | str, dimensions: int = 6, seed: int = 0) -> Column:
     """A text's place on the curve. Texts with the same words in the same shares have the same."""
     bits = min(62 // dimensions, 31)
 
-    def project(texts: Sequence[str], directions: np.ndarray) -> np.ndarray:
-        words, bounds = word_hashes(texts)
-        owners = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(bounds))
+    def project(words: np.ndarray, bounds: np.ndarray, directions: np.ndarray) -> np.ndarray:
+        size = len(bounds) - 1
+        owners = np.repeat(np.arange(size, dtype=np.uint32), np.diff(bounds))
         hashed = (words >> (64 - _BUCKET_BITS)).astype(np.uint32)
         cells, counts = tally((owners << _BUCKET_BITS) | hashed)
         rows, buckets = np.divmod(cells.astype(np.intp), 1 << _BUCKET_BITS)
-        norms = np.sqrt(np.bincount(rows, counts**2, len(texts))).clip(min=1)
-        sums = [np.bincount(rows, way[buckets] * counts, len(texts)) for way in directions]
+        norms = np.sqrt(np.bincount(rows, counts**2, size)).clip(min=1)
+        sums = [np.bincount(rows, way[buckets] * counts, size) for way in directions]
         return np.column_stack(sums) / norms[:, None]
 
     @F.arrow_udf("long")
     def hilbert_key(texts: pa.Array) -> pa.Array:
         directions = np.random.default_rng(seed).standard_normal((dimensions, 1 << _BUCKET_BITS))
-        points = np.concatenate([project(part, directions) for part in portions(texts)])
+        parts = converted(texts, word_hashes)
+        points = np.concatenate([project(*part, directions) for part in parts])
         # The coordinates are standard normal; this is close to their distribution function.
         evened = (1 + np.tanh(0.85 * points)) / 2
         return pa.array(hilbert_index(evened * ((1 << bits) - 1), bits))

@@ -4,8 +4,9 @@ A function that takes several texts returns one array for all of them, and ``bou
 owns the items from ``bounds[i]`` up to ``bounds[i + 1]``.
 """
 
+import re
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -16,17 +17,21 @@ from pyspark.sql import functions as F
 
 # Every text counts as this much longer, which limits the rows of a portion as well as its bytes.
 _ROW_BYTES = 128
+_PORTION_BYTES = 1 << 18
+_BLANK_BEFORE_WORD = re.compile(r" (?=\w)")
 _ODD = 0x9E3779B97F4A7C15
 # Kana and Han characters, which are written without spaces between words.
 _UNSPACED = range(0x3040, 0xA000)
 
+Items = tuple[np.ndarray, np.ndarray]
+
 
 def whole_text(text: Column | str) -> Column:
     """Read null as the empty text, and bytes that are not UTF-8 as the replacement character."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def portions(texts: pa.Array, size: int = 1 << 18) -> Iterator[list[str]]:
+def portions(texts: pa.Array, size: int = _PORTION_BYTES) -> Iterator[list[str]]:
     """Hand out a batch's whole texts in order, about ``size`` bytes at a time."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
@@ -34,7 +39,33 @@ def portions(texts: pa.Array, size: int = 1 << 18) -> Iterator[list[str]]:
         yield texts[first:last].to_pylist()
 
 
-def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def converted(
+    texts: pa.Array, convert: Callable[[Sequence[str]], Items], size: int = _PORTION_BYTES
+) -> Iterator[Items]:
+    """Yield the items and bounds that ``convert`` gives for each portion.
+
+    A longer text is converted in stretches, so that its working arrays stay small. Each but the
+    first starts at a blank before a word, which neither a word nor a token reaches across.
+    """
+    for portion in portions(texts, size):
+        # A text that is longer than a portion is always the first of one.
+        start, earlier = 0, []
+        while portion and (cut := _BLANK_BEFORE_WORD.search(portion[0], start + size)):
+            earlier.append(convert([portion[0][start : cut.start()]])[0])
+            start = cut.start()
+        items, bounds = convert([portion[0][start:], *portion[1:]] if earlier else portion)
+        bounds[1:] += sum(map(len, earlier))
+        yield np.concatenate([*earlier, items]), bounds
+
+
+def by_text(parts: Iterable[Items]) -> Iterator[np.ndarray]:
+    """Yield each text's own items."""
+    for items, bounds in parts:
+        for first, last in pairwise(bounds.tolist()):
+            yield items[first:last]
+
+
+def code_points(texts: Sequence[str]) -> Items:
     """Return the code points of the texts, and their bounds."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     return points, np.cumsum([0, *map(len, texts)])
@@ -56,7 +87,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Sequence[str]) -> Items:
     """Return a 64-bit hash of every word, and the bounds of the texts.
 
     A word is a run of letters, marks and digits, or one Kana or Han character. Case is ignored.
@@ -74,10 +105,7 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def words_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
     """Yield the word hashes of each text of a batch."""
-    for portion in portions(texts):
-        words, bounds = word_hashes(portion)
-        for first, last in pairwise(bounds.tolist()):
-            yield words[first:last]
+    return by_text(converted(texts, word_hashes))
 
 
 def gram_hashes(words: np.ndarray, offsets: Sequence[int]) -> np.ndarray:

@@ -12,7 +12,6 @@ import re
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rowgate.llm.text import code_points, portions, translate, whole_text
+from rowgate.llm.text import Items, by_text, code_points, converted, translate, whole_text
 
 ID_BYTES = 4
 
@@ -65,18 +64,22 @@ class ShortcutTokenizer:
 
     def counts(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Yield the number of tokens of each text, for a portion of the batch at a time."""
-        for portion in portions(texts, _PORTION_BYTES):
-            encodings, picks, bounds = self._encode_distinct(portion)
-            lengths = np.fromiter(map(len, encodings), np.int64, len(encodings)) // ID_BYTES
-            yield np.diff(np.append(0, np.cumsum(lengths[picks]))[bounds])
+        for lengths, bounds in converted(texts, self._pre_token_lengths, _PORTION_BYTES):
+            yield np.diff(np.append(0, np.cumsum(lengths, dtype=np.int64))[bounds])
 
     def ids(self, texts: pa.Array) -> Iterator[bytes]:
         """Yield the ids of each text, as little-endian unsigned 32-bit numbers."""
-        for portion in portions(texts, _PORTION_BYTES):
-            encodings, picks, bounds = self._encode_distinct(portion)
-            _, offsets, data = pa.array(encodings, pa.large_binary()).take(picks).buffers()
-            for first, last in pairwise(np.frombuffer(offsets, np.int64)[bounds].tolist()):
-                yield data[first:last].to_pybytes()
+        return (ids.tobytes() for ids in by_text(converted(texts, self._all_ids, _PORTION_BYTES)))
+
+    def _pre_token_lengths(self, texts: Sequence[str]) -> Items:
+        encodings, picks, bounds = self._encode_distinct(texts)
+        return (np.fromiter(map(len, encodings), np.int32) // ID_BYTES)[picks], bounds
+
+    def _all_ids(self, texts: Sequence[str]) -> Items:
+        encodings, picks, bounds = self._encode_distinct(texts)
+        _, offsets, data = pa.array(encodings, pa.large_binary()).take(picks).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[bounds] // ID_BYTES
+        return np.frombuffer(data, "<u4", bounds[-1]), bounds
 
     def _encode_distinct(self, texts: Sequence[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """Return the ids of each distinct pre-token, which one stands where, and the bounds."""
@@ -163,7 +166,10 @@ def _proven(definition: str) -> tuple[Tokenizer, dict[str, int]]:
         or not split.get("use_regex", True)
         or config["normalizer"]
         or config["model"].get("dropout")
-        or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in config["added_tokens"])
+        or any(
+            added["lstrip"] or added["rstrip"] or added["single_word"] or " " in added["content"]
+            for added in config["added_tokens"]
+        )
     ):
         raise ValueError("The shortcut needs a byte-level tokenizer that takes text as it is.")
     tokenizer = Tokenizer.from_str(definition)

@@ -177,7 +177,7 @@ def _feature_hashes(words: np.ndarray) -> np.ndarray:
 
 
 def _recurring(hash_sets: Sequence[np.ndarray]) -> np.ndarray:
-    """Return the hashes that several sets hold, ascending. Only a slice of them is copied at once."""
+    """Return the hashes that several sets hold, ascending. They are copied a slice at a time."""
     found = [np.zeros(0, np.uint64)]
     for part in range(1 << _SLICE_BITS) if hash_sets else ():
         slices = [own[own >> (64 - _SLICE_BITS) == part] for own in hash_sets]

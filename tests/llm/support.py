@@ -71,6 +71,7 @@ def edit_distance(a, b):
     for row, x in enumerate(a, 1):
         current = [row]
         for column, y in enumerate(b):
-            current.append(min(previous[column] + (x != y), previous[column + 1] + 1, current[-1] + 1))
+            skipping = min(previous[column + 1], current[-1]) + 1
+            current.append(min(previous[column] + (x != y), skipping))
         previous = current
     return previous[-1]

@@ -90,7 +90,8 @@ def test_each_kind_of_capture_gets_its_equivalent(spark, tmp_path):
         assert headers["warc-date"] == "1996-11-04T14:21:03Z"
         assert headers["warc-block-digest"] == f"sha256:{hashlib.sha256(block).hexdigest()}"
     page = records[2][0]
-    assert (page["warc-target-uri"], page["warc-ip-address"]) == ("http://a/%C3%A9%20x", "192.0.2.7")
+    assert page["warc-target-uri"] == "http://a/%C3%A9%20x"
+    assert page["warc-ip-address"] == "192.0.2.7"
     assert page["warc-payload-digest"].endswith(hashlib.sha256(b"\xff\x00").hexdigest())
     assert zlib.decompressobj(31).decompress(packed).count(b"WARC/1.1\r\n") == 1
 
@@ -133,7 +134,8 @@ def test_damage_is_reported_and_the_sound_records_are_kept(spark, tmp_path):
         packed=gzip.compress(version_block(1) + sound) + gzip.compress(sound)[:20],
     )
     report = convert_arc(spark, source, str(tmp_path / "out")).orderBy("arc_path").collect()
-    assert [row[2:] for row in report] == [(3, 0, 0, True), (2, 0, len(junk), False), (2, 0, 0, True)]
+    found = [(row.records, row.skipped_bytes, row.ended_early) for row in report]
+    assert found == [(3, 0, True), (2, len(junk), False), (2, 0, True)]
     assert b"WARC-Truncated" in gzip.decompress(Path(report[0].warc_path[5:]).read_bytes())
     assert read_warc(spark, str(tmp_path / "out")).where("payload = binary('sound')").count() == 3
 

@@ -50,7 +50,8 @@ def test_all_text_between_the_first_surge_and_the_last_dive_stays():
 )
 def test_what_is_labelled_as_no_article_goes_even_from_within_it(element):
     extra = element.format(prose(6, 300))
-    assert main_text(f"{extra}<article>{BODY}{extra}<p>Bye.</article>") == " ".join([*STORY, "Bye."])
+    page = f"{extra}<article>{BODY}{extra}<p>Bye.</article>"
+    assert main_text(page) == " ".join([*STORY, "Bye."])
 
 
 @pytest.mark.parametrize(

@@ -34,7 +34,8 @@ def grams(text):
 
 def test_posteriors_equal_those_of_naive_bayes_without_hashing(spark, model):
     texts = ["c", "D, e!", "ed", "fad", "abba"]
-    found = tuples(identify_language(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    identified = identify_language(documents(spark, texts), model)
+    found = tuples(identified, "doc_id", "lang_pred", "score")
     for text, (_, predicted, score) in zip(texts, found):
         joint = {}
         for name in model.languages:

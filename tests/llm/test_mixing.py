@@ -59,14 +59,15 @@ def test_the_excess_is_shared_again_until_no_cap_is_exceeded(spark, total, targe
     assert tuples(shares, "n", "target") == list(enumerate(targets))
 
 
-def test_weights_go_round_in_code_point_order_with_null_last(spark):
+def test_weights_are_dealt_in_code_point_order_with_null_last(spark):
     names = ["", "B", "a", "a10", "a2", "￿", "😀", None]
     docs = documents(spark, [(1, "", None, name) for name in names[::-1] * 2])
     assert dict(cycled_weights(docs, [5, 2, 1]).collect()) == dict(zip(names, [5, 2, 1] * 3))
 
 
 def test_shards_meet_the_targets_in_whole_blocks_whatever_the_plan(spark, corpus, request):
-    weights, recipe = {"web": 1, "books": 2, None: 1}, Recipe(max_block_words=16, shard_documents=25)
+    weights = {"web": 1, "books": 2, None: 1}
+    recipe = Recipe(max_block_words=16, shard_documents=25)
     rows = plan_mix(corpus, weights, recipe).collect()
     total = sum(row.size for row in rows)
     for source, words in taken_by_source(rows).items():

@@ -98,7 +98,8 @@ def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     words, long = prose(1, 104).split(), prose(2, 60_000)
     other = prose(3, 104).split()
     texts = [" ".join(words), " ".join(words[:84]).upper(), " ".join(other), " ".join(other[:83])]
-    texts += [" ".join(words[52:] + words[:52]), long, edited(long, 0, 900), long + prose(4, 20_000)]
+    texts += [" ".join(words[52:] + words[:52])]
+    texts += [long, edited(long, 0, 900), long + prose(4, 20_000)]
     found = tuples(duplicate_classes(documents(spark, texts)), "doc_id", "class_id")
     assert [name for _, name in found] == [0, 0, 2, 3, 4, 5, 5, 7]
 

@@ -20,7 +20,8 @@ from tests.support import tuples
 
 def data_dir(spark, folder, docs, labels):
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labelled.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 

@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rowgate.llm.text import gram_hashes, portions, words_by_text
+from rowgate.llm.text import by_text, converted, gram_hashes, portions, word_hashes, words_by_text
 
 
 def hashes(*texts):
@@ -31,3 +31,9 @@ def test_skip_grams_ignore_the_skipped_word_and_differ_from_pairs():
 @given(st.lists(st.text(max_size=300), max_size=20))
 def test_portions_keep_every_text_whole_and_in_order(texts):
     assert sum(portions(pa.array(texts, pa.string()), size=400), []) == texts
+
+
+@given(st.lists(st.text("ab é,", max_size=40), max_size=4))
+def test_converting_in_stretches_changes_no_word(texts):
+    found = by_text(converted(pa.array(texts, pa.string()), word_hashes, size=3))
+    assert [words.tolist() for words in found] == hashes(*texts)

@@ -1,6 +1,7 @@
 import json
 from array import array
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -19,8 +20,10 @@ PARTS = [*" \n\t'stdmSé1²!\xa0\x1c", "  ", "re", "ve", "ll", "the", "<|endofte
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=2)).map("".join), max_size=4))
 def test_ids_equal_those_of_the_library(tokenizer, plain_ids, texts):
-    found = tokenizer.ids(pa.array(texts, pa.string()))
-    assert [array("I", ids).tolist() for ids in found] == list(map(plain_ids, texts))
+    for stretch in (2, 1000):
+        with patch("rowgate.llm.tokens._PORTION_BYTES", stretch):
+            found = list(tokenizer.ids(pa.array(texts, pa.string())))
+        assert [array("I", ids).tolist() for ids in found] == list(map(plain_ids, texts))
 
 
 def test_only_pre_tokens_that_are_not_whole_are_merged(spark, tokenizer_path, monkeypatch):
@@ -58,7 +61,7 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tokenize
     assert tuples(count_tokens(broken, tokenizer), "n_tokens") == [(len(plain_ids("a�b")),)]
 
 
-def test_the_query_agrees_with_the_library_and_shuffles_nothing(spark, small_dir, plain_ids, capsys):
+def test_the_query_is_exact_and_shuffles_nothing(spark, small_dir, plain_ids, capsys):
     result = token_counts(spark, small_dir)
     rows = [(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")]
     counts = [(doc_id, len(text.encode()), len(plain_ids(text))) for doc_id, text in rows]
