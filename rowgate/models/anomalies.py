@@ -41,7 +41,7 @@ def _cell() -> Column:
 
 
 def _product_surprises(sales: DataFrame) -> DataFrame:
-    """Compare each cell's band, per signal, with the commonest band of its product's other sales."""
+    """Compare each cell's band, per signal, with the commonest of its product's other sales."""
     cells = materialize(sales.groupBy(_cell().alias("cell")).count())
     banded = cells.select(
         "cell", "cell.product", "count", F.posexplode("cell.bands").alias("signal", "band")
@@ -50,7 +50,8 @@ def _product_surprises(sales: DataFrame) -> DataFrame:
     overall = materialize(banded.groupBy("signal", "band").agg(F.sum("count").alias("all_rows")))
     commonest = dict(overall.groupBy("signal").max("all_rows").collect())
     sizes = cells.groupBy("cell.product").agg(F.sum("count").alias("rows"))
-    total, log_sizes = sizes.agg(F.sum("rows"), F.sum(F.col("rows") * F.log("rows"))).fillna(1).first()
+    sums = F.sum("rows"), F.sum(F.col("rows") * F.log("rows"))
+    total, log_sizes = sizes.agg(*sums).fillna(1).first()
 
     prior = _PRIOR_PRODUCT_SALES / total
     own = banded.groupBy(*in_band).agg(F.sum("count").alias("rows"))

@@ -44,8 +44,8 @@ def candidate_pairs(people: DataFrame, versions: DataFrame) -> DataFrame:
     An email has ten holders at most, and every two of them are paired. The other blocks may be of
     any size. What their members agree in is known, so two of them compare alike unless one lacks a
     value, and each member meets one anchor per combination of missing values. Matches are closed
-    into groups afterwards, and members who agree in more meet again in a narrower block. Anchors are
-    picked by their values, so the numbering of the ids decides nothing.
+    into groups afterwards, and members who agree in more meet again in a narrower block. Anchors
+    are picked by their values, so the numbering of the ids decides nothing.
     """
     named = people.where(F.isnotnull("name_key"))
     place = ["city", "state"]

@@ -39,7 +39,8 @@ def refused_claimants(claims: DataFrame, task_claims: int = 250_000) -> DataFram
         remaining = spread_join(claims.drop("first"), refused[-1], ["claimant"], "left_anti")
         claims = materialize(_contested(remaining))
         if claims.count() <= task_claims:
-            return reduce(DataFrame.union, refused, _played_out(claims.withColumn("group", F.lit(0))))
+            as_one_group = claims.withColumn("group", F.lit(0))
+            return reduce(DataFrame.union, refused, _played_out(as_one_group))
         # An oversized group may fall apart, but looking for that after every step would be dear.
         if step.bit_count() == 1:
             grouped, fits = _in_groups(claims), F.col("group_claims") <= task_claims
@@ -72,8 +73,8 @@ def _in_groups(claims: DataFrame) -> DataFrame:
     """Add each claim's connected ``group`` of claimants, and the number of ``group_claims``."""
     # If two claimants have the same hash, their groups are merely played out together.
     claims = claims.withColumn("node", F.xxhash64("claimant"))
-    nodes = claims.groupBy("node").count()
-    groups = materialize(connected_groups(nodes, "node", claims.select("node", F.xxhash64("first"))))
+    nodes, links = claims.groupBy("node").count(), claims.select("node", F.xxhash64("first"))
+    groups = materialize(connected_groups(nodes, "node", links))
     sizes = groups.groupBy("group_id").agg(F.sum("count").alias("group_claims"))
     sized = spread_join(groups, measured(sizes), ["group_id"], "inner").select(
         "node", F.col("group_id").alias("group"), "group_claims"

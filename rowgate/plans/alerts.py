@@ -59,7 +59,7 @@ def alarm_changes(
 def long_pauses(logs: DataFrame, factor: int = PAUSE_FACTOR) -> DataFrame:
     """List the pauses of a job that exceed ``factor`` times its mean recent pause.
 
-    A pause that has not ended has no ``resumed_at``, and is measured up to the newest log of any job.
+    A pause that has not ended has no ``resumed_at``, and counts up to the newest log of any job.
     """
     runs = materialize(distinct_runs(logs, []).select("job_name", "executed_at"))
     newest = runs.agg(F.max("executed_at")).scalar()

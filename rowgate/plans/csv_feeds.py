@@ -67,7 +67,8 @@ def extra_column(name: str) -> str:
 
     A plain name stays. One that is taken, or has other characters, gets a prefix and is escaped.
     """
-    if re.fullmatch("[a-z][a-z0-9_]*", name) and not (name in _OWN_COLUMNS or name.startswith(_EXTRA)):
+    is_taken = name in _OWN_COLUMNS or name.startswith(_EXTRA)
+    if re.fullmatch("[a-z][a-z0-9_]*", name) and not is_taken:
         return name
     return _EXTRA + quote(name, safe="").replace(".", "%2E")
 
@@ -136,8 +137,8 @@ def refresh_from_csv(
 
     The new layers replace the old ones whatever the status, unless ``keep_last_good`` is set.
     Nothing is removed: each layer is a new folder under its path, which the result's ``folders``
-    names for any Parquet reader. Call ``raise_if_blocked`` on the result to turn a failed or critical
-    run into an error, as the command line does. ``started`` is as for ``Lake``.
+    names for any Parquet reader. Call ``raise_if_blocked`` on the result to turn a failed or
+    critical run into an error, as the command line does. ``started`` is as for ``Lake``.
     """
     places = {"logs": logs_path, "trusted": trusted_path, "quarantine": quarantine_path}
     lake = Lake(spark, logs_path, started, **places)

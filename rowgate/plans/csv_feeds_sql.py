@@ -22,7 +22,8 @@ _EXTRAS = f"""nullif(array_to_string(
 
 LAYERS_WITH_EXTRAS = f"""
     SELECT source_file, {SALE}, extras,
-           CASE WHEN raw_line IS NOT NULL THEN 'malformed_row' ELSE {REASON} END AS quarantine_reason
+           CASE WHEN raw_line IS NOT NULL THEN 'malformed_row' ELSE {REASON} END
+               AS quarantine_reason
     FROM {typed("sales_csv", SALE_TYPES, by_name=True, extras=_EXTRAS)}"""
 
 

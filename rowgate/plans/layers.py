@@ -73,9 +73,9 @@ class Run:
         )
 
     def folders(self) -> dict[str, list[str]]:
-        """Name the published folders of each layer. After a refresh, each has one of plain Parquet."""
-        tables = self.log["tables"]
-        return {name: Table(**tables[name]).paths for name in (TRUSTED, QUARANTINE) if name in tables}
+        """Name each layer's published folders. After a refresh, that is one of plain Parquet."""
+        tables, layers = self.log["tables"], (TRUSTED, QUARANTINE)
+        return {name: Table(**tables[name]).paths for name in layers if name in tables}
 
     def raise_if_blocked(self) -> "Run":
         """Raise a ``QualityError`` if the run is FAILED or CRITICAL."""

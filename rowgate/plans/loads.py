@@ -68,8 +68,8 @@ def load_new_sales(
     A delivery is a ``source_file`` with its ``arrived_at``, and must be whole once it shows. The
     list of loaded ones is published together with the rows. So a stopped run can be started again,
     and a repeated one finds nothing and returns ``None``. A sale that has already been corrected is
-    left out, and logged among the ``superseded_rows``. Rows are stamped with ``load_no``, by default
-    one more than that of the last load.
+    left out, and logged among the ``superseded_rows``. Rows are stamped with ``load_no``, by
+    default one more than that of the last load.
     """
     draft = lake.draft()
     if until:

@@ -67,7 +67,8 @@ SERVED_AFTER_EACH_REFRESH = f"""
         SELECT run_no, total_amount, {IS_VALID} AS is_valid,
                row_number() OVER (
                    PARTITION BY run_no, is_valid, sale_id
-                   ORDER BY arrived_at, source_file, {SALE.replace(",", " NULLS FIRST,")} NULLS FIRST
+                   ORDER BY arrived_at, source_file,
+                            {SALE.replace(",", " NULLS FIRST,")} NULLS FIRST
                ) = 1 AND is_valid AS is_trusted
         FROM cutoffs JOIN raw_sales ON arrived_at < cutoff),
     runs AS (

@@ -295,4 +295,5 @@ class Draft:
         table, folders = self.tables[name], set(map(folder_of, touched))
         self.tables[name] = table.without(touched)
         rows = table.keeping(lambda folder: folder in folders).scan(self._lake.spark)
-        return rows.where(table.is_in(touched)) if folders & self.tables[name].folders.keys() else rows
+        is_all_taken = folders.isdisjoint(self.tables[name].folders)
+        return rows if is_all_taken else rows.where(table.is_in(touched))

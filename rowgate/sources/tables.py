@@ -22,7 +22,7 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, **options: str |
 
 
 def stream_reader(spark: SparkSession, **options: str | int) -> DataStreamReader:
-    """Read files of any age, and a backlog in batches of 64 GiB unless ``options`` say otherwise."""
+    """Read files of any age, and a backlog in batches of 64 GiB unless ``options`` size them."""
     size = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": BATCH_BYTES}
     # By default Spark would skip a file that is copied in with a date over a week old.
     return spark.readStream.options(**{"maxFileAge": "36500d", **size, **options})

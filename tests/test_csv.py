@@ -248,7 +248,8 @@ def test_extra_columns_widen_the_layers_and_overwrite_nothing(lake, tmp_path):
     ]
     for number, lines in enumerate(loads):
         load_with_extras(lake, write_csv(tmp_path / f"{number}.csv", *lines), people)
-    rows, odd = both_layers(lake), "a.`b`=3;customer_city=1;extra_customer_city=2;extras=7;raw_line=5"
+    rows = both_layers(lake)
+    odd = "a.`b`=3;customer_city=1;extra_customer_city=2;extras=7;raw_line=5"
     assert tuples(rows, "sale_id", "channel", "customer_city", listed_extras(rows), "raw_line") == [
         (None, None, None, None, "cut"),
         (1, "web", "Norvale", "channel=web", None),
@@ -268,7 +269,8 @@ def judged_one_by_one(data_dir):
         ids, rejected = Counter(row["sale_id"] for row in valid), len(own) - len(valid)
         faults = sum(count > 1 for count in ids.values()), len(published & ids.keys())
         rate = 100 * rejected / max(len(own), 1)
-        status = "FAILED" if any(faults) else ("SUCCESS", "WARNING", "CRITICAL")[(rate > 5) + (rate > 30)]
+        by_rate = "CRITICAL" if rate > 30 else "WARNING" if rate > 5 else "SUCCESS"
+        status = "FAILED" if any(faults) else by_rate
         kept = valid if status in ("SUCCESS", "WARNING") else []
         published.update(row["sale_id"] for row in kept)
         unmatched = sum(row["customer_id"] not in known for row in kept)

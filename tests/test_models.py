@@ -164,7 +164,7 @@ def test_an_absurd_sale_of_a_product_seen_once_ranks_first(spark):
     rows = [*map(sale, range(300)), absurd, sale(-1, 8, product="Elm Tray")]
     ranked = score_sales(frame(spark, "raw_sales", rows)).orderBy(F.desc("anomaly_score")).take(3)
     assert [row.sale_id for row in ranked[:2]] == [-2, -1] and ranked[1].main_signal == "product"
-    assert min(ranked[0][f"{signal}_surprise"] for signal in ("price", "quantity", "arithmetic")) > 5
+    assert min(ranked[0][f"{of}_surprise"] for of in ("price", "quantity", "arithmetic")) > 5
     assert ranked[2].anomaly_score < 0.01
 
 
@@ -229,14 +229,14 @@ def test_the_numbering_of_customers_does_not_decide_who_is_compared(spark):
         "city": [None, "Eastmoor", "Westmoor"],
         "state": [None, "EM", "WM"],
     }
-    people = [{column: draw.choice(values) for column, values in choices.items()} for _ in range(60)]
+    people = [{key: draw.choice(values) for key, values in choices.items()} for _ in range(60)]
     for ids in (list(range(60)), draw.sample(range(60), 60)):
         rows = [version(ids[n], date(1960 + n, 1, 1), **person) for n, person in enumerate(people)]
         versions = frame(spark, "customer_versions", rows)
         pairs = tuples(candidate_pairs(versions.withColumn("name_key", F.col("name")), versions))
         found.append({frozenset((ids.index(a), ids.index(b))) for a, b, _ in pairs})
-    emails = [person["email"] for person in people]
-    sharing = {frozenset((a, b)) for a in range(60) for b in range(a) if emails[a] and emails[a] == emails[b]}
+    emails = [person["email"] or number for number, person in enumerate(people)]
+    sharing = {frozenset((a, b)) for a in range(60) for b in range(a) if emails[a] == emails[b]}
     assert sharing <= found[0] == found[1]
 
 
