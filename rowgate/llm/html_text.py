@@ -28,18 +28,18 @@ _MARKUP = re.compile(
 )
 # HTML elements by what they do to the text.
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-_CONTAINERS = set("article aside body center div footer form header main nav section table".split())
+_CONTAINERS = set("article aside body center div footer form header main nav section td".split())
 _LINE_ENDS = _PROSE | _CONTAINERS | set(
-    "address br caption dd details dl dt figcaption figure hr li ol summary td th tr ul".split()
+    "address br caption dd details dl dt figcaption figure hr li ol summary table th tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
+_FURNITURE = set("aside button dialog footer header menu nav select svg template".split())
 # Words by which the class, id or role of an element says that it is not the article.
 _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies copyright footer masthead menu modal
     nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sharing sidebar sponsor sponsored subscribe toolbar""".split()
+    sharing sidebar sponsor sponsored subscribe toolbar topbar""".split()
 )
 _LABELS = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # Labels such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
@@ -97,7 +97,6 @@ def extract_main_text(
 
 class _Element(NamedTuple):
     name: str
-    is_furniture: bool
     standing: int
     # "prose" inside a paragraph or heading, else "link" inside a link.
     role: str | None
@@ -109,7 +108,12 @@ class _Stripper:
 
     def __init__(self, gap: int):
         self._gap = gap
-        self._open = [_Element("", False, _OUTSIDE, None, 0)]
+        self._open = [_Element("", _OUTSIDE, None, 0)]
+        # The depths of the open elements that hide their text. Labels and forms are only suspects,
+        # since some pages wrap everything in one.
+        self._furniture: set[int] = set()
+        self._suspects: set[int] = set()
+        self._has_headline = False
         self._depth: Counter[str] = Counter()
         self._lines: list[tuple[str, int]] = []
         self._blanks_before: Counter[int] = Counter()
@@ -147,17 +151,25 @@ class _Stripper:
                 self._close(name)
         if name in _VOID or (attributes.endswith("/") and name != "a"):
             return
-        _, inherited, standing, role, _ = self._open[-1]
-        is_headline = name == "header" and standing == _IN_ARTICLE
-        is_furniture = name not in ("html", "body", "main") and (
-            inherited or (name in _FURNITURE and not is_headline) or _is_labelled_away(attributes)
-        )
+        _, standing, role, _ = self._open[-1]
+        self._judge(name, attributes, standing == _IN_ARTICLE)
         if name in _STANDINGS:
             standing, role = max(standing, _STANDINGS[name]), None
         role = "prose" if name in _PROSE else role or ("link" if name == "a" else None)
-        self._open.append(_Element(name, is_furniture, standing, role, len(self._lines)))
+        self._open.append(_Element(name, standing, role, len(self._lines)))
         self._depth[name] += 1
 
+    def _judge(self, name: str, attributes: str, in_article: bool) -> None:
+        """Note whether an opening element hides its text, or shows that those around it do not."""
+        if name in ("html", "body", "main"):
+            self._furniture, self._suspects = set(), set()
+        elif name in _FURNITURE and not (name == "header" and in_article):
+            self._furniture.add(len(self._open))
+        elif name == "form" or _is_labelled_away(attributes):
+            (self._furniture if in_article else self._suspects).add(len(self._open))
+        elif name == "h1" and not (self._furniture or self._has_headline):
+            self._suspects, self._has_headline = set(), True
+
     def _close(self, name: str) -> None:
         if name in _LINE_ENDS:
             self._end_line()
@@ -165,13 +177,15 @@ class _Stripper:
         while self._depth[name] > remaining:
             closed = self._open.pop()
             self._depth[closed.name] -= 1
-            if closed.name in _CONTAINERS:
+            self._furniture.discard(len(self._open))
+            self._suspects.discard(len(self._open))
+            if closed.name in _CONTAINERS and not (self._furniture or self._suspects):
                 blanks = self._gap if len(self._lines) - closed.first_line > 1 else 1
                 self._leave_blank(closed.first_line, blanks)
                 self._leave_blank(len(self._lines), blanks)
 
     def _add_text(self, text: str) -> None:
-        if text and not self._open[-1].is_furniture:
+        if text and not (self._furniture or self._suspects):
             self._parts.append(unescape(text))
             if self._open[-1].role == "link":
                 self._has_link = True

@@ -27,6 +27,19 @@ def test_the_distribution_alone_finds_an_article_that_nothing_marks():
     assert main_text(page) == " ".join(STORY)
 
 
+def test_an_article_is_found_in_a_table_layout_and_around_a_labelled_advert():
+    advert = "<div class=ad><div><div>Buy now</div></div></div>"
+    side = f"<td><b>Weather</b><br>{prose(4, 15)}"
+    page = f"<table><tr><td>{LINKS}<td>{BODY}{advert}<p>Bye.</td>{side}</table>Imprint"
+    assert main_text(page) == " ".join([*STORY, "Bye."])
+
+
+@pytest.mark.parametrize("wrapper", ["<form>", "<div class='page sidebar-right'>"])
+def test_a_wrapper_around_the_headline_hides_nothing(wrapper):
+    remarks = f"<div id=comments><h1>Remarks</h1><p>{prose(4, 500)}</div>"
+    assert main_text(f"{wrapper}<div>{BODY}</div>{remarks}") == " ".join(STORY)
+
+
 def test_all_text_between_the_first_surge_and_the_last_dive_stays():
     page = f"<div>{BODY}</div>{LINKS}<div>A caption</div>{LINKS}<div>{BODY}</div>{LINKS}<p>Imprint"
     assert main_text(page) == " ".join([*STORY, "A caption", *STORY])
