@@ -29,6 +29,7 @@ _SEQUENCES = pa.schema(
 )
 _BUCKET_BITS = 16
 _BATCH_TOKENS = 1 << 20
+_BALLAST_BYTES = 4096
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -103,7 +104,7 @@ def pack_sequences(
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
             (doc_id, ids + end)
-            for batch in batches
+            for batch in (rows.filter(rows["text"].is_valid()) for rows in batches)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.ids(batch["text"]))
         )
         numbered = enumerate(_cut(documents, length), TaskContext.get().partitionId() << 32)
@@ -114,12 +115,15 @@ def pack_sequences(
         for rows in batched(sequences, max(_BATCH_TOKENS // length, 1)):
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
 
+    # Spark evens ranges out by rows, and long texts lie close together on the curve. So each text
+    # brings an empty row of ballast for every few kilobytes.
+    ballast = F.array_repeat(F.lit(None), (F.octet_length("text") / _BALLAST_BYTES).cast("int"))
     return (
-        docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+        docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
         .withColumn("place", curve_key("text", seed=seed))
+        .withColumn("text", F.explode_outer(F.concat(F.array("text"), ballast)))
         .repartitionByRange("place", "doc_id")
         .sortWithinPartitions("place", "doc_id", "text")
-        .select("doc_id", whole_text("text").alias("text"))
         .mapInArrow(pack_range, from_arrow_schema(_SEQUENCES))
     )
 
