@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.operators.joins import spread_join
-from rowgate.sources.scratch import materialize
+from rowgate.sources.scratch import materialize, materialize_only
 
 
 def connected_groups(
@@ -20,6 +20,14 @@ def connected_groups(
     neighbour, which shrinks the graph by a constant factor, so chains of any length take a
     logarithmic number of steps. Once ``task_links`` or fewer links remain, one task finishes.
     """
+    members = materialize_only(ids.sparkSession, lambda: _members(links, task_links))
+    return ids.join(members.withColumnRenamed("node", key), key, "left").withColumns(
+        {"group_id": F.coalesce("group_id", key), "group_size": F.coalesce("group_size", F.lit(1))}
+    )
+
+
+def _members(links: DataFrame, task_links: int) -> DataFrame:
+    """Return each linked ``node`` with its ``group_id`` and ``group_size``."""
     links = materialize(_tidy(links.toDF("a", "b")))
     steps = []
     for step in itertools.count():
@@ -34,12 +42,7 @@ def connected_groups(
     groups = names.groupBy("name").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    members = spread_join(names, groups, ["name"], "inner").select(
-        F.col("node").alias(key), "group_id", "group_size"
-    )
-    return ids.join(members, key, "left").withColumns(
-        {"group_id": F.coalesce("group_id", key), "group_size": F.coalesce("group_size", F.lit(1))}
-    )
+    return spread_join(names, groups, ["name"], "inner").drop("name")
 
 
 def _tidy(links: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keeps intermediate results so that they are computed once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -34,8 +34,15 @@ def materialize(df: DataFrame) -> DataFrame:
     The result has no lineage, survives the loss of any executor, and has a measured size for
     Spark to plan joins with.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    return materialize_only(df.sparkSession, lambda: df)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        df = build()
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowgate.session import CHECKPOINT_DIR, shared_folder, side_by_side
 from rowgate.sources import files
 from rowgate.sources.lake import Lake
-from rowgate.sources.scratch import materialize, scratch_folder, scratch_scope
+from rowgate.sources.scratch import materialize, materialize_only, scratch_folder, scratch_scope
 from tests.support import files_of, notes, publish, stopped_at_commit, tuples
 
 
@@ -201,3 +201,14 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
         inner = Path(urlparse(folder).path)
         assert inner.exists()
     assert outer.exists() and not inner.exists()
+
+
+def test_a_result_outlasts_the_scratch_tables_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert tuples(materialize_only(spark, build)) == [(1,), (2,)]
+    assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())
