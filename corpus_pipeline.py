@@ -7,6 +7,7 @@ Each stage takes all that the one before it kept. All but the last return the co
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from rowgate.llm.queries import SOURCE_WEIGHTS, held_out_for_language, held_out_
 from rowgate.llm.tokens import load_tokenizer
 from rowgate.llm.toxicity import drop_toxic, fit_toxicity
 from rowgate.session import open_session
-from rowgate.sources.scratch import scratch_folder, scratch_scope
+from rowgate.sources.scratch import materialize_only
 from rowgate.sources.tables import load
 
 
@@ -66,11 +67,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
     docs = load(spark, sf_dir, "documents")
-    folder = scratch_folder(spark)
-    for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    for _, stage in STAGES:
+        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
