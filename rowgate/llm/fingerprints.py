@@ -50,19 +50,11 @@ def likeness(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE
     Both fingerprints must have been made with at least this ``size``. Two empty texts have
     likeness 1, an empty text and another have 0, and a null fingerprint gives null.
     """
-
-    def shared(*pair: str | None) -> float | None:
-        if None in pair:
-            return None
-        hashes = np.frombuffer(bytes.fromhex("".join(pair)), ">u4").astype(np.uint32)
-        holders = tally(hashes)[1][:size]
-        return np.count_nonzero(holders == 2) / len(holders) if len(holders) else 1.0
-
-    @F.arrow_udf("double")
-    def fingerprint_likeness(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array(map(shared, lefts.to_pylist(), rights.to_pylist()), pa.float64())
-
-    return fingerprint_likeness(left, right)
+    first, second = (F.regexp_extract_all(side, F.lit(".{8}"), 0) for side in (left, right))
+    smallest = F.slice(F.sort_array(F.array_union(first, second)), 1, size)
+    shared = F.array_size(F.array_intersect(smallest, F.array_intersect(first, second)))
+    both_empty = F.concat(left, right) == ""
+    return F.when(both_empty, 1.0).otherwise(F.try_divide(shared, F.array_size(smallest)))
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text", size: int = SIGNATURE_SIZE) -> DataFrame:
