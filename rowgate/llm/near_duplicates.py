@@ -9,8 +9,8 @@ groups:
    one tile, or in overlapping tiles if it is large. That finds nearly all links at linear cost.
 3. A bucket stays open if it still spans several groups and tiles. A text leaves it if other groups
    hold too few of its shingles, as with texts that only quote the same passage.
-4. What is left outside the largest group of each open bucket is compared with the whole bucket,
-   tile by tile. So no pair that agrees in a sketch is lost.
+4. Open buckets with the same largest group are pooled. What is left outside that group is compared
+   with the whole pool, tile by tile. So no pair that agrees in a sketch is lost.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.order_minhash import OrderMinHash, with_occurrences
+from rowgate.llm.order_minhash import OrderMinHash
+from rowgate.llm.own_shingles import could_link
 from rowgate.llm.text import whole_text
 from rowgate.operators.components import connected_groups
 from rowgate.operators.joins import measured, spread_join
@@ -89,8 +90,9 @@ def _classes(
     def linked(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
         # Few bytes mean much work here, so Spark must not merge the partitions.
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = tiles.select(*by, "group", "keys", "text").repartition(tasks, *by).groupBy(*by)
-        return materialize(dealt.applyInArrow(lambda tile: method.links(tile), "a long, b long"))
+        dealt = tiles.select(*by, "group", "keys", "text").repartitionByRange(tasks, *by)
+        links = dealt.groupBy(*by).applyInArrow(lambda tile: method.links(tile), "a long, b long")
+        return materialize(links)
 
     def grouped(links: DataFrame) -> DataFrame:
         place = F.xxhash64("home", F.col("tiles")[0]).alias("place")
@@ -103,9 +105,10 @@ def _classes(
     unsettled = _in_open_buckets(members.join(groups, "node"))
     if not unsettled.isEmpty():
         suspects = candidates.join(unsettled.select("node", "group").distinct(), "node")
-        unsettled = _in_open_buckets(unsettled.join(_could_link(suspects, method), "node"))
+        remaining = materialize(could_link(suspects, method))
+        unsettled = _in_open_buckets(unsettled.join(remaining, "node"))
         tiles = _grid(unsettled, tile_shingles).join(candidates.drop("size"), "node")
-        more = linked(tiles, ["bucket", "down", "across"])
+        more = linked(tiles, ["pool", "down", "across"])
         if not more.isEmpty():
             groups = grouped(links.union(more))
     return materialize(_named(texts, groups))
@@ -145,7 +148,9 @@ def _candidates(
     """Fetch the texts that share a bucket, and give each a ``home`` and two of its ``tiles``."""
     homes = members.groupBy("node").agg(F.min("leader").alias("home"))
     wanted = materialize(texts.join(homes, "node"))
-    loads = wanted.groupBy("home").agg(_tiles_for(_weight(), tile_shingles).alias("tiles"))
+    # A home that does not fit one tile needs twice the room, as each of its texts is dealt twice.
+    needed = _tiles_for(_weight(), tile_shingles)
+    loads = wanted.groupBy("home").agg(F.when(needed > 1, 2 * needed).otherwise(1).alias("tiles"))
     fetched = spread_join(rows, wanted, ["digest", "id"], "inner", null_safe=True)
     tiles = F.array_distinct(F.array(_dealt("tiles", 0), _dealt("tiles", 1)))
     placed = spread_join(wanted.select("node", "home"), measured(loads), ["home"], "inner")
@@ -163,53 +168,33 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
     return materialize(spread_join(members, measured(buckets), ["bucket"], "left_semi"))
 
 
-def _could_link(suspects: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Return the ``node`` and ``size`` of texts with enough shingles that other groups hold too."""
-
-    @F.arrow_udf("array<long>")
-    def labelled_shingles(texts: pa.Array) -> pa.Array:
-        labelled = [with_occurrences(shingles).view("int64") for shingles in method.shingles(texts)]
-        return pa.array(labelled, pa.list_(pa.int64()))
-
-    bags = materialize(
-        suspects.select("node", "group", "size", labelled_shingles("text").alias("shingles"))
-    )
-    shingles = bags.select("node", "group", "size", F.explode("shingles").alias("shingle"))
-    crossing = (
-        shingles.groupBy("shingle")
-        .agg((F.min("group") != F.max("group")).alias("crosses"))
-        .where("crosses")
-    )
-    return materialize(
-        spread_join(shingles, materialize(crossing), ["shingle"], "left_semi")
-        .groupBy("node", "size")
-        .count()
-        .where(F.col("count") >= F.floor(F.col("size") * method.similarity))
-        .drop("count")
-    )
-
-
 def _grid(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Lay each bucket out in tiles: all members across, those outside its largest group down."""
-    buckets = (
+    """Lay each pool of buckets out in tiles: all members across, and the outsiders down."""
+    largest = (
         members.groupBy("bucket", "group")
-        .agg(_weight().alias("weight"))
+        .agg(F.sum(_weight()).alias("weight"))
         .groupBy("bucket")
-        .agg(
-            F.max_by("group", "weight").alias("largest"),
-            _tiles_for(F.sum("weight") - F.max("weight"), tile_shingles).alias("height"),
-            _tiles_for(F.sum("weight"), tile_shingles).alias("width"),
-        )
+        .agg(F.max_by("group", F.struct("weight", "group")).alias("pool"))
+    )
+    members = materialize(
+        spread_join(members, measured(largest), ["bucket"], "inner")
+        .select("pool", "node", "group", "size")
+        .distinct()
+    )
+    is_outsider = F.col("group") != F.col("pool")
+    pools = members.groupBy("pool").agg(
+        _tiles_for(F.when(is_outsider, _weight()), tile_shingles).alias("height"),
+        _tiles_for(_weight(), tile_shingles).alias("width"),
     )
-    members = spread_join(members, materialize(buckets), ["bucket"], "inner")
+    members = spread_join(members, measured(pools), ["pool"], "inner")
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     columns = members.withColumns({"down": every("height"), "across": _dealt("width", 0)})
-    outsiders = members.where(F.col("group") != F.col("largest"))
+    outsiders = members.where(is_outsider)
     rows = outsiders.withColumns({"down": _dealt("height", 1), "across": every("width")})
-    return columns.union(rows).select("bucket", "down", "across", "node", "group").distinct()
+    return columns.union(rows).select("pool", "down", "across", "node", "group").distinct()
 
 
 def _named(texts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -228,11 +213,11 @@ def _named(texts: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _weight() -> Column:
-    return F.sum(F.col("size") + _ROW_SHINGLES)
+    return F.col("size") + _ROW_SHINGLES
 
 
 def _tiles_for(weight: Column, tile_shingles: int) -> Column:
-    return F.ceil(weight / tile_shingles)
+    return F.ceil(F.sum(weight) / tile_shingles)
 
 
 def _dealt(tiles: str, draw: int) -> Column:

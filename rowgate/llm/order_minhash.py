@@ -1,9 +1,7 @@
 """Order MinHash (Marçais et al., 2019): sketches that agree when edit similarity is high."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,36 +53,31 @@ class OrderMinHash:
             keys = scramble(keys + picked)
         return keys.view(np.int64)
 
-    def allowed_edits(self, longer: int) -> int:
-        """Return how many edits may separate near duplicates, given the longer one's length."""
-        return math.floor(round((1 - self.similarity) * longer, 6))
-
     def links(self, tile: pa.Table) -> pa.Table:
         """Join the groups of a tile's near duplicates, with one link (``a``, ``b``) per merge.
 
         ``tile`` has the columns ``group``, ``keys`` and ``text``. Two texts are aligned only if a
-        sketch agrees, they are not yet in one group, and they share enough shingles. If the tile
-        has a ``bucket``, it leaves out the pairs whose first agreeing sketch is another.
+        sketch agrees, they are not yet in one group, and they share enough shingles.
         """
         sequences = list(self.shingles(tile["text"].combine_chunks()))
         keys = tile["keys"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        own = keys == tile["bucket"][0].as_py() if "bucket" in tile.column_names else keys == keys
-        groups = tile["group"].to_numpy().copy()
-        bag = cache(lambda row: set(with_occurrences(sequences[row]).tolist()))
-
-        def alike(a: int, b: int) -> bool:
-            longer = max(len(sequences[a]), len(sequences[b]))
-            edits = self.allowed_edits(longer)
-            return len(bag(a) & bag(b)) >= longer - edits and within_edits(
-                sequences[a].tolist(), sequences[b].tolist(), edits
-            )
+        groups, sizes = tile["group"].to_numpy().copy(), np.array([*map(len, sequences)])
+        labelled = np.concatenate([*map(with_occurrences, sequences)])
+        codes, starts = np.unique(labelled, return_inverse=True)[1], np.cumsum(sizes) - sizes
 
         merges = []
         for row in range(1, len(tile)):
-            agree = keys[:row] == keys[row]
-            wanted = agree.any(axis=1) & own[row, agree.argmax(axis=1)]
-            for other in np.flatnonzero(wanted & (groups[:row] != groups[row])).tolist():
-                if groups[other] != groups[row] and alike(row, other):
+            agree = (keys[:row] == keys[row]).any(axis=1) & (groups[:row] != groups[row])
+            if not agree.any():
+                continue
+            own = np.zeros(len(codes), bool)
+            own[codes[starts[row] : starts[row] + sizes[row]]] = True
+            shared = np.add.reduceat(own[codes[: starts[row]]], starts[:row])
+            longer = np.maximum(sizes[:row], sizes[row])
+            edits = np.round((1 - self.similarity) * longer, 6).astype(int)
+            for other in np.flatnonzero(agree & (shared >= longer - edits)).tolist():
+                pair = memoryview(sequences[row]), memoryview(sequences[other])
+                if groups[other] != groups[row] and within_edits(*pair, int(edits[other])):
                     merges.append((groups[other], groups[row]))
                     groups[groups == groups[row]] = groups[other]
         return pa.table(list(np.array(merges, np.int64).reshape(-1, 2).T), names=["a", "b"])

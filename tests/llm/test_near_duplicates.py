@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowgate.llm import own_shingles
 from rowgate.llm.alignment import banded_distance, within_edits
 from rowgate.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from rowgate.llm.order_minhash import OrderMinHash, with_occurrences
@@ -94,6 +95,16 @@ def test_no_link_is_lost_among_families_chains_and_shared_passages(spark, reques
     ]
 
 
+def test_only_texts_whose_shingles_other_groups_hold_could_link(spark, monkeypatch):
+    monkeypatch.setattr(own_shingles, "_SLICE_SHINGLES", 100)
+    passage, family = prose("passage", 84), prose("family", 30)
+    rests = [(0, ""), (1, prose(1, 20)), (2, prose(2, 23)), (3, family), (3, family)]
+    texts = [(group, f"{passage} {rest}") for group, rest in rests]
+    rows = [(n, group, len(text.split()) - 4, text) for n, (group, text) in enumerate(texts)]
+    table = spark.createDataFrame(rows, "node long, group long, size long, text string")
+    assert tuples(own_shingles.could_link(table, OrderMinHash())) == [(0, 80), (1, 100)]
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     words, long = prose(1, 104).split(), prose(2, 60_000)
     other = prose(3, 104).split()
