@@ -103,9 +103,10 @@ def pack_sequences(
 
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
-            (doc_id, ids + end)
-            for batch in (rows.filter(rows["text"].is_valid()) for rows in batches)
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.ids(batch["text"]))
+            (doc_id.as_py(), ids + end)
+            for doc_ids, ballast, texts, _ in (batch.columns for batch in batches)
+            for doc_id, number, ids in zip(doc_ids, ballast.to_pylist(), tokenizer.ids(texts))
+            if number == 0
         )
         numbered = enumerate(_cut(documents, length), TaskContext.get().partitionId() << 32)
         sequences = (
@@ -117,11 +118,12 @@ def pack_sequences(
 
     # Spark evens ranges out by rows, and long texts lie close together on the curve. So each text
     # brings an empty row of ballast for every few kilobytes.
-    ballast = F.array_repeat(F.lit(None), (F.octet_length("text") / _BALLAST_BYTES).cast("int"))
+    ballast = F.array_repeat(F.lit(""), (F.octet_length("text") / _BALLAST_BYTES).cast("int"))
+    with_ballast = F.posexplode_outer(F.concat(F.array("text"), ballast))
     return (
         docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
         .withColumn("place", curve_key("text", seed=seed))
-        .withColumn("text", F.explode_outer(F.concat(F.array("text"), ballast)))
+        .select("doc_id", with_ballast.alias("ballast", "text"), "place")
         .repartitionByRange("place", "doc_id")
         .sortWithinPartitions("place", "doc_id", "text")
         .mapInArrow(pack_range, from_arrow_schema(_SEQUENCES))

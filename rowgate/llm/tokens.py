@@ -10,18 +10,19 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rowgate.llm.text import Items, by_text, code_points, converted, translate, whole_text
+from rowgate.llm.text import Items, by_text, code_points, converted, portions, translate, whole_text
 
 ID_BYTES = 4
 
@@ -29,8 +30,7 @@ _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 # The endings that the byte-level split pattern keeps together with an apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _PORTION_BYTES = 1 << 22
-# How many merged pre-tokens a worker remembers, and up to what length.
-_MEMO_ENTRIES, _MEMO_CHARACTERS = 600_000, 48
+_MEMO_BYTES = 1 << 24
 
 
 def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
@@ -54,9 +54,11 @@ class ShortcutTokenizer:
     """
 
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer, proven: Mapping[str, int]):
-        whole = {string: token.to_bytes(ID_BYTES, "little") for string, token in proven.items()}
-        # A worker keeps its copy of a broadcast between tasks, and with it the memo of merges.
-        self._shared = spark.sparkContext.broadcast((tokenizer, whole, {}))
+        ids = [token.to_bytes(ID_BYTES, "little") for token in proven.values()]
+        known = [pa.array(list(proven), pa.large_string()), pa.array(ids, pa.large_binary())]
+        # A worker keeps its copy of a broadcast between tasks, and adds what it merges to it.
+        self._shared = spark.sparkContext.broadcast((tokenizer, known))
+        self._whole_count = len(proven)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(added, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
@@ -65,7 +67,7 @@ class ShortcutTokenizer:
     def counts(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Yield the number of tokens of each text, for a portion of the batch at a time."""
         for lengths, bounds in converted(texts, self._pre_token_lengths, _PORTION_BYTES):
-            yield np.diff(np.append(0, np.cumsum(lengths, dtype=np.int64))[bounds])
+            yield np.diff(np.append(0, np.cumsum(lengths))[bounds])
 
     def ids(self, texts: pa.Array) -> Iterator[bytes]:
         """Yield the ids of each text, as little-endian unsigned 32-bit numbers."""
@@ -73,37 +75,38 @@ class ShortcutTokenizer:
 
     def _pre_token_lengths(self, texts: Sequence[str]) -> Items:
         encodings, picks, bounds = self._encode_distinct(texts)
-        return (np.fromiter(map(len, encodings), np.int32) // ID_BYTES)[picks], bounds
+        return pc.binary_length(encodings).to_numpy()[picks] // ID_BYTES, bounds
 
     def _all_ids(self, texts: Sequence[str]) -> Items:
         encodings, picks, bounds = self._encode_distinct(texts)
-        _, offsets, data = pa.array(encodings, pa.large_binary()).take(picks).buffers()
+        _, offsets, data = encodings.take(picks).buffers()
         bounds = np.frombuffer(offsets, np.int64)[bounds] // ID_BYTES
         return np.frombuffer(data, "<u4", bounds[-1]), bounds
 
-    def _encode_distinct(self, texts: Sequence[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def _encode_distinct(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Return the ids of each distinct pre-token, which one stands where, and the bounds."""
-        _, whole, merged = self._shared.value
-        pre_tokens, bounds = self._split(texts)
-        coded = pre_tokens.dictionary_encode()
-        encodings = [
-            whole.get(string) or merged.get(string) or self._merge(string)
-            for string in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        return encodings, coded.indices.to_numpy(), bounds
-
-    def _merge(self, pre_token: str) -> bytes:
-        tokenizer, _, merged = self._shared.value
-        symbols, _ = codecs.charmap_decode(pre_token.encode(), "strict", self._alphabet)
-        ids = array("I", [token.id for token in tokenizer.model.tokenize(symbols)]).tobytes()
-        if len(pre_token) <= _MEMO_CHARACTERS:
-            if len(merged) >= _MEMO_ENTRIES:
-                merged.clear()
-            merged[pre_token] = ids
-        return ids
+        strings, ids = known = self._shared.value[1]
+        # Splitting takes many bytes per character, so it is done for a few texts at a time.
+        pre_tokens, counts = zip(*map(self._split, portions(pa.array(texts, pa.large_string()))))
+        # The known strings come first in the dictionary, so just those after them are new.
+        coded = pa.concat_arrays([strings, *pre_tokens]).dictionary_encode()
+        new = coded.dictionary[len(strings) :].to_numpy(zero_copy_only=False)
+        encodings = pa.concat_arrays([ids, pa.array(self._merge(new), ids.type)])
+        known[:] = coded.dictionary, encodings
+        if coded.dictionary.nbytes + encodings.nbytes > _MEMO_BYTES:
+            known[:] = [column[: (self._whole_count + len(column)) // 2] for column in known]
+        picks = coded.indices.to_numpy()[len(strings) :]
+        return encodings, picks, np.cumsum(np.concatenate([[0], *counts]))
+
+    def _merge(self, pre_tokens: Iterable[str]) -> list[bytes]:
+        tokenize, merged = self._shared.value[0].model.tokenize, []
+        for pre_token in pre_tokens:
+            symbols, _ = codecs.charmap_decode(pre_token.encode(), "strict", self._alphabet)
+            merged.append(array("I", [token.id for token in tokenize(symbols)]).tobytes())
+        return merged
 
     def _split(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-        """Return the pre-tokens of the texts, special tokens among them, and the bounds."""
+        """Return the pre-tokens of the texts, special tokens among them, and how many each has."""
         points, bounds = code_points(texts)
         specials = [
             (first + found.start(), first + found.end())
@@ -122,7 +125,7 @@ class ShortcutTokenizer:
         pre_tokens = pa.LargeStringArray.from_buffers(
             len(starts) - 1, pa.py_buffer(offsets), pa.py_buffer(data)
         )
-        return pre_tokens, np.searchsorted(starts, bounds)
+        return pre_tokens, np.diff(np.searchsorted(starts, bounds))
 
     def _kind(self, character: str) -> int:
         """Ask the tokenizer what a character is, as its Unicode tables may not be Python's."""

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rowgate.llm.queries import token_counts
-from rowgate.llm.tokens import ShortcutTokenizer, count_tokens, load_tokenizer, whole_tokens
+from rowgate.llm.tokens import count_tokens, load_tokenizer, whole_tokens
 from tests.llm.support import assert_extras_kept, documents, odd_rows, prose, with_clashes
 from tests.support import plan_of, read_rows, tuples
 
@@ -26,11 +26,19 @@ def test_ids_equal_those_of_the_library(tokenizer, plain_ids, texts):
         assert [array("I", ids).tolist() for ids in found] == list(map(plain_ids, texts))
 
 
-def test_only_pre_tokens_that_are_not_whole_are_merged(spark, tokenizer_path, monkeypatch):
-    merged = []
-    monkeypatch.setattr(ShortcutTokenizer, "_merge", lambda _, text: merged.append(text) or b"1234")
-    list(load_tokenizer(spark, tokenizer_path).counts(pa.array(["the house zqxj and zqxj."])))
-    assert merged == [" zqxj"]
+def test_only_pre_tokens_that_are_not_whole_are_merged_and_only_once(spark, tokenizer_path):
+    fresh = load_tokenizer(spark, tokenizer_path)
+    with patch.object(fresh, "_merge", wraps=fresh._merge) as merge:
+        for _ in range(2):
+            list(fresh.counts(pa.array(["the house zqxj and zqxj."])))
+    assert [list(call.args[0]) for call in merge.call_args_list] == [[" zqxj"], []]
+
+
+def test_forgetting_merges_changes_no_id(spark, tokenizer_path, plain_ids, monkeypatch):
+    monkeypatch.setattr("rowgate.llm.tokens._MEMO_BYTES", 0)
+    forgetful = load_tokenizer(spark, tokenizer_path)
+    for text in [f"{prose(n % 3, 40)}<|endoftext|>" for n in range(7)]:
+        assert array("I", *forgetful.ids(pa.array([text]))).tolist() == plain_ids(text)
 
 
 def test_an_entry_that_the_merges_never_reach_is_not_whole(spark, tokenizer_path, tmp_path):
