@@ -27,7 +27,7 @@ _SLICE_BITS = 4
 # How many made-up texts pull each feature's share of toxic texts towards the overall share.
 _PRIOR_TEXTS = 10
 
-# The numbers of a text's features, and its label.
+# A text's features, and its label.
 Example = tuple[np.ndarray, int]
 
 
@@ -86,8 +86,8 @@ def fit_toxicity(
     """Learn from the whole texts whose ``key`` has a ``label`` of 0 or 1 in ``labels``.
 
     Online training is sequential, so one task runs it on a seeded sample. That has at most
-    ``max_per_class`` documents of each label, and ends once it holds ``max_features`` features,
-    which also bounds the model.
+    ``max_per_class`` documents of each label, and ``max_features`` features in all, which also
+    bounds the model.
 
     Null ids, labels and texts are left out. An id with both labels is toxic, an id with several
     texts gives the one that sorts first, and copies of a text count once. With no example at all,
@@ -104,19 +104,10 @@ def fit_toxicity(
         known.where(F.col("label") == kind).orderBy("draw").limit(max_per_class) for kind in (0, 1)
     )
 
-    @F.arrow_udf("binary")
-    def features(texts: pa.Array) -> pa.Array:
-        hashes = (tally(_feature_hashes(words))[0] for words in words_by_text(texts))
-        return pa.array([distinct.tobytes() for distinct in hashes], pa.binary())
-
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, room = [], max_features
-        for row in (row for batch in batches for row in batch.to_pylist() if room > 0):
-            examples.append((np.frombuffer(row["features"], np.uint64), row["label"]))
-            room -= len(examples[-1][0])
+        examples = _distinct_examples(batches, max_features)
         hashes = _recurring([own for own, _ in examples])
-        for number, (own, label) in enumerate(examples):
-            examples[number] = _places(own, hashes), label
+        examples = [(_places(own, hashes), label) for own, label in examples]
         weights = settings.train(examples, len(hashes))
         used = np.flatnonzero(weights[:-1])
         model = [[hashes[used].tobytes()], [weights[used].tobytes()], weights[-1:]]
@@ -128,10 +119,8 @@ def fit_toxicity(
         .join(F.broadcast(clean.union(toxic)), "id")
         .groupBy("id", "label")
         .agg(F.min("text").alias("text"))
-        .select("label", features("text").alias("features"))
-        .distinct()
         .repartition(1)
-        .sortWithinPartitions(F.xxhash64(F.lit(settings.seed), "features"), "label")
+        .sortWithinPartitions(F.xxhash64(F.lit(settings.seed), "text"), "label")
         .mapInArrow(train, "hashes binary, weights binary, bias float")
         .collect()
     )
@@ -176,6 +165,19 @@ def _feature_hashes(words: np.ndarray) -> np.ndarray:
     return np.concatenate([gram_hashes(words, offsets) for offsets in _GRAMS])
 
 
+def _distinct_examples(batches: Iterator[pa.RecordBatch], room: int) -> list[Example]:
+    """Return the feature hashes and label of each different text that there is ``room`` for."""
+    # Unlike many small arrays, one large one goes back to the system when the task ends.
+    examples, store = {}, np.empty(room, np.uint64)
+    for batch in batches:
+        for label, words in zip(batch["label"].to_pylist(), words_by_text(batch["text"])):
+            own, _ = tally(_feature_hashes(words))
+            if len(own) < room and (identity := (own.sum(), label)) not in examples:
+                place = store[room - len(own) : room]
+                place[:], examples[identity], room = own, (place, label), room - len(own)
+    return list(examples.values())
+
+
 def _recurring(hash_sets: Sequence[np.ndarray]) -> np.ndarray:
     """Return the hashes that several sets hold, ascending. They are copied a slice at a time."""
     found = [np.zeros(0, np.uint64)]
