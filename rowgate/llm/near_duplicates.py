@@ -14,6 +14,7 @@ groups:
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from rowgate.llm.own_shingles import could_link
 from rowgate.llm.text import whole_text
 from rowgate.operators.components import connected_groups
 from rowgate.operators.joins import measured, spread_join
-from rowgate.sources.scratch import materialize
+from rowgate.sources.scratch import materialize, materialize_only
 
 TILE_SHINGLES = 250_000
 
@@ -46,7 +47,8 @@ def duplicate_classes(
     itself, and null is the empty text. Every row stays with its other columns, and repeated rows
     count each time. Ids only name the classes, so they may repeat or be null.
     """
-    classes = _classes(docs, key, text, method, tile_shingles)
+    find = partial(_classes, docs, key, text, method, tile_shingles)
+    classes = materialize_only(docs.sparkSession, find)
     rows = spread_join(_wrapped(docs, key, text), classes, ["digest"], "inner")
     added = ["class_id", "class_size"]
     own = [F.col("row")[name].alias(name) for name in docs.drop(*added).columns]
@@ -61,7 +63,8 @@ def drop_near_duplicates(
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """Keep, unchanged, exactly one row of each class: one with the least id, null coming last."""
-    kept = _classes(docs, key, text, method, tile_shingles).where("is_kept")
+    find = partial(_classes, docs, key, text, method, tile_shingles)
+    kept = materialize_only(docs.sparkSession, find).where("is_kept")
     return (
         _wrapped(docs, key, text)
         .groupBy("digest")
@@ -106,12 +109,11 @@ def _classes(
     if not unsettled.isEmpty():
         suspects = candidates.join(unsettled.select("node", "group").distinct(), "node")
         remaining = materialize(could_link(suspects, method))
-        unsettled = _in_open_buckets(unsettled.join(remaining, "node"))
-        tiles = _grid(unsettled, tile_shingles).join(candidates.drop("size"), "node")
-        more = linked(tiles, ["pool", "down", "across"])
+        tiles = _grid(unsettled.join(remaining, "node"), tile_shingles)
+        more = linked(tiles.join(candidates, "node"), ["pool", "down", "across"])
         if not more.isEmpty():
             groups = grouped(links.union(more))
-    return materialize(_named(texts, groups))
+    return _named(texts, groups)
 
 
 def _distinct_texts(rows: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -161,20 +163,25 @@ def _candidates(
     )
 
 
+def _is_open() -> Column:
+    """Tell whether a bucket may hold a pair that is neither linked nor compared yet."""
+    spans = [F.min(column) != F.max(column) for column in ("group", "place")]
+    return (spans[0] & spans[1]).alias("is_open")
+
+
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """Keep the members of buckets that may hold a pair which is neither linked nor compared."""
-    is_open = (F.min("group") != F.max("group")) & (F.min("place") != F.max("place"))
-    buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
+    buckets = members.groupBy("bucket").agg(_is_open()).where("is_open")
     return materialize(spread_join(members, measured(buckets), ["bucket"], "left_semi"))
 
 
 def _grid(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Lay each pool of buckets out in tiles: all members across, and the outsiders down."""
+    """Lay each pool of open buckets out in tiles: all members across, and the outsiders down."""
     largest = (
         members.groupBy("bucket", "group")
         .agg(F.sum(_weight()).alias("weight"))
         .groupBy("bucket")
         .agg(F.max_by("group", F.struct("weight", "group")).alias("pool"))
+        .join(members.groupBy("bucket").agg(_is_open()).where("is_open"), "bucket", "left_semi")
     )
     members = materialize(
         spread_join(members, measured(largest), ["bucket"], "inner")
