@@ -5,7 +5,8 @@ the source's shards: seeded groups of a few thousand documents, so that a large
 tasks. A shard lays its documents out in a seeded order and cuts them into blocks. It takes whole
 passes over them while its quota lasts, and the rest of the quota from the first blocks.
 
-Only counts are shuffled to decide this; the texts are read to count and to hash them.
+Only counts are shuffled to decide this. The outcome is one row per shard, so the texts stay where
+they are as long as that table fits a broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,12 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgate.llm.apportionment import capped_shares, sainte_lague
-from rowgate.operators.joins import spread_join
+from rowgate.operators.joins import measured, spread_join
 from rowgate.operators.ordered import running_total
-from rowgate.sources.scratch import materialize
+from rowgate.sources.scratch import materialize, materialize_only
 
 Weights = DataFrame | Mapping[str | None, float]
 
+_IDENTITY = ("source", "id", "draw")
+_SHARD = ["source", "shard"]
 _ADDED = ("size", "source_size", "target", "taken")
 # Blocks shrink until the smallest target holds this many, so that rounding barely moves it.
 _BLOCKS_PER_TARGET = 200
@@ -74,8 +77,12 @@ def plan_mix(
     rounded. Null texts have size 0 and ids may be null. Every row stays, with its other columns.
     The result depends on the seed, and not on the order or partitioning of the rows.
     """
+    rows = _drawn(docs, recipe, key, text, source)
+    decided = materialize_only(
+        docs.sparkSession, lambda: _decided(rows, weights, recipe).select(*_IDENTITY, *_ADDED)
+    )
     own = [F.col("row")[name].alias(name) for name in docs.drop(*_ADDED).columns]
-    return _planned(docs, weights, recipe, key, text, source).select(*own, *_ADDED)
+    return spread_join(rows, decided, _IDENTITY, "inner", null_safe=True).select(*own, *_ADDED)
 
 
 def mix_documents(
@@ -91,46 +98,56 @@ def mix_documents(
     Texts stay whole: a document that the last block cuts counts if half of it is taken. Documents
     without words are never taken.
     """
-    copies = F.zeroifnull(F.round(F.try_divide("taken", "size"))).cast("int")
-    planned = _planned(docs, weights, recipe, key, text, source)
-    return planned.select(F.inline(F.array_repeat("row", copies)))
+    rows = _drawn(docs, recipe, key, text, source)
+    once_more = F.round(F.try_divide("taken", "size")) > F.col("passes")
+    last_draw = F.max(F.when(once_more, F.col("draw"))).alias("last_draw")
+    shards = materialize_only(
+        docs.sparkSession,
+        lambda: _decided(rows, weights, recipe).groupBy(*_SHARD, "shards", "passes").agg(last_draw),
+    )
+    sources = measured(shards.select("source", "shards").distinct())
+    worded = _in_shards(rows.where(F.col("text").rlike(r"\S")), sources).drop("shards")
+    copies = F.col("passes") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    chosen = spread_join(worded, shards, _SHARD, "inner")
+    return chosen.select(F.inline(F.array_repeat("row", copies.cast("int"))))
 
 
-def _planned(
-    docs: DataFrame, weights: Weights, recipe: Recipe, key: str, text: str, source: str
-) -> DataFrame:
-    if isinstance(weights, Mapping):
-        pairs = [(name, float(weight)) for name, weight in weights.items()]
-        weights = docs.sparkSession.createDataFrame(pairs, "source string, weight double")
-    rows = docs.select(
+def _drawn(docs: DataFrame, recipe: Recipe, key: str, text: str, source: str) -> DataFrame:
+    """Give each row its seeded ``draw``, and keep its own columns out of the way in a struct."""
+    return docs.select(
         F.struct("*").alias("row"),
         _source_key(source),
         F.col(key).alias("id"),
+        F.col(text).alias("text"),
         F.xxhash64(F.lit(recipe.seed), key, text).alias("draw"),
     )
-    identity = ["source", "id", "draw"]
+
+
+def _in_shards(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    with_counts = spread_join(rows, sources, ["source"], "inner")
+    return with_counts.withColumn("shard", F.pmod("draw", "shards"))
+
+
+def _decided(rows: DataFrame, weights: Weights, recipe: Recipe) -> DataFrame:
+    """Return each distinct row's identity and shard, with the words ``taken`` of it."""
+    if isinstance(weights, Mapping):
+        pairs = [(name, float(weight)) for name, weight in weights.items()]
+        weights = rows.sparkSession.createDataFrame(pairs, "source string, weight double")
     sized = materialize(
-        rows.groupBy(*identity, word_count(F.col("row")[text]).alias("size"))
+        rows.groupBy(*_IDENTITY, word_count("text").alias("size"))
         .agg(F.count("*").alias("repeats"))
         .withColumn("words", F.col("size") * F.col("repeats"))
     )
     sources = _targets(sized, weights, recipe)
-    sharded = spread_join(sized, sources, ["source"], "inner").withColumn(
-        "shard", F.pmod("draw", "shards")
-    )
+    sharded = _in_shards(sized, sources)
     quotas = materialize(_shard_quotas(sharded, sources, recipe))
 
-    in_shard = Window.partitionBy("source", "shard").orderBy("draw", "id")
+    in_shard = Window.partitionBy(_SHARD).orderBy("draw", "id")
     before = F.sum("words").over(in_shard) - F.col("words")
     of_last_pass = F.greatest(F.least(F.col("rest") - before, "words"), F.lit(0))
     taken = F.col("passes") * F.col("size") + F.round(of_last_pass / F.col("repeats")).cast("long")
-    decided = (
-        sharded.join(quotas, ["source", "shard"], "left")
-        .fillna(0, ["passes", "rest"])
-        .withColumn("taken", taken)
-        .select(*identity, *_ADDED)
-    )
-    return spread_join(rows, materialize(decided), identity, "inner", null_safe=True)
+    with_quotas = sharded.join(quotas, _SHARD, "left").fillna(0, ["passes", "rest"])
+    return with_quotas.withColumn("taken", taken)
 
 
 def _source_key(source: str) -> Column:
@@ -168,7 +185,7 @@ def _shard_quotas(sharded: DataFrame, sources: DataFrame, recipe: Recipe) -> Dat
     blocks = sainte_lague(wanted.withColumn("house", house), ["house"], "source").select(
         "source", F.col("seats").alias("house")
     )
-    shards = sharded.groupBy("source", "shard").agg(F.sum("words").alias("votes"))
+    shards = sharded.groupBy(_SHARD).agg(F.sum("words").alias("votes"))
     shards = spread_join(shards.where(F.col("votes") > 0), materialize(blocks), ["source"], "inner")
     words = F.least(F.col("seats") * block, F.col("votes") * recipe.max_passes)
     return sainte_lague(materialize(shards), ["source"], "shard").select(

@@ -83,7 +83,8 @@ def test_the_mix_holds_whole_documents_chosen_by_the_seed(spark, corpus):
     assert first.schema.names == docs.schema.names
     assert_extras_kept(first)
     copies = Counter(tuples(first, *corpus.columns))
-    assert copies.keys() <= set(tuples(corpus))
+    planned = plan_mix(corpus, weights, Recipe(share=0.5, seed=1)).collect()
+    assert copies == +Counter({row[:4]: int(row.taken / row.size + 0.5) for row in planned})
     assert {(row[3], count) for row, count in copies.items()} == {("web", 1), (None, 3)}
     assert tuples(first, "doc_id") != tuples(second, "doc_id")
 
