@@ -1,13 +1,13 @@
-"""Binary codes of vectors, and an index that finds all codes within a Hamming radius."""
+"""Binary codes of vectors, and an index that finds all codes within a Hamming radius.
+
+A code is a row of unsigned 64-bit words.
+"""
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
-CODE_BITS = 64
-
 _ROTATION_STEPS = 20
 
 
@@ -19,26 +19,29 @@ class Coder:
     projection: np.ndarray
 
     @classmethod
-    def fit(cls, units: np.ndarray, seed: int = 0) -> "Coder":
-        """Learn the rotation that loses least to the signs (Gong and Lazebnik, 2011)."""
-        mean = units.mean(axis=0)
+    def fit(cls, units: np.ndarray, bits: int, seed: int = 0) -> "Coder":
+        """Learn codes of a multiple of 64 bits. Shorter vectors get several rotations."""
+        if bits <= 0 or bits % 64:
+            raise ValueError("The bits of a code must be a multiple of 64.")
+        mean, random = units.mean(axis=0), np.random.default_rng(seed)
         centred = units - mean
-        components = np.linalg.eigh(centred.T @ centred)[1][:, -CODE_BITS:]
-        reduced, bits = centred @ components, components.shape[1]
-        rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, bits)))[0]
-        for _ in range(_ROTATION_STEPS):
-            left, _, right = np.linalg.svd(reduced.T @ np.sign(reduced @ rotation))
-            rotation = left @ right
-        return cls(mean, components @ rotation)
+        components = np.linalg.eigh(centred.T @ centred)[1][:, -bits:]
+        reduced, count = centred @ components, math.ceil(bits / components.shape[1])
+        rotations = np.hstack([_learned_rotation(reduced, random) for _ in range(count)])
+        return cls(mean, components @ rotations[:, :bits])
 
     @property
     def bits(self) -> int:
         return self.projection.shape[1]
 
     def encode(self, units: np.ndarray) -> np.ndarray:
-        """Return one unsigned 64-bit code per row."""
-        signs = ((units - self.mean) @ self.projection > 0).astype(np.uint64)
-        return (signs << np.arange(self.bits, dtype=np.uint64)).sum(axis=1)
+        """Return one code per row."""
+        return np.packbits((units - self.mean) @ self.projection > 0, axis=1).view(np.uint64)
+
+
+def hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Count the bits in which each of the codes differs from one."""
+    return np.bitwise_count(codes ^ code).sum(axis=1, dtype=np.int32)
 
 
 class MultiIndex:
@@ -47,25 +50,40 @@ class MultiIndex:
     Substrings are about as long as it takes to give each code a bucket of its own.
     """
 
-    def __init__(self, codes: np.ndarray, bits: int, radius: int):
+    def __init__(self, codes: np.ndarray, radius: int):
         self._codes, self._radius, self._tables = codes, radius, []
-        count = math.ceil(bits / min(max(len(codes).bit_length(), 4), 16))
-        cuts = [bits * part // count for part in range(count + 1)]
-        for number, (first, last) in enumerate(pairwise(cuts)):
-            values = np.arange(1 << (last - first))
+        bits = 64 * codes.shape[1]
+        count = math.ceil(bits / min(max(len(codes).bit_length(), 8), 16))
+        parts = np.array_split(np.arange(bits), count)
+        self._place_values = np.zeros((bits, count), np.float32)
+        for number, part in enumerate(parts):
+            self._place_values[part, number] = 1 << np.arange(len(part))
+        for number, substrings in enumerate(self._substrings(codes).T):
+            values = np.arange(1 << len(parts[number]))
             # Pigeonhole: a code further than this in every table is beyond the radius overall.
             flips = values[np.bitwise_count(values).astype(int) <= (radius - number) // count]
-            substrings = ((codes >> first) % len(values)).astype(np.intp)
             sizes = np.bincount(substrings, minlength=len(values))
-            self._tables.append((first, flips, sizes, np.cumsum(sizes), np.argsort(substrings)))
+            self._tables.append((flips, sizes, np.cumsum(sizes), np.argsort(substrings)))
 
-    def within_radius(self, code: np.uint64) -> np.ndarray:
+    def within_radius(self, code: np.ndarray) -> np.ndarray:
         """Return the position of every code that differs in at most ``radius`` bits, ascending."""
         probed = np.zeros(len(self._codes), bool)
-        for first, flips, sizes, ends, rows in self._tables:
-            buckets = flips ^ (int(code) >> first) % len(sizes)
+        for substring, (flips, sizes, ends, rows) in zip(self._substrings(code), self._tables):
+            buckets = flips ^ substring
             filled = sizes[buckets]
             shifts = np.repeat(ends[buckets] - np.cumsum(filled), filled)
             probed[rows[shifts + np.arange(len(shifts))]] = True
         found = np.flatnonzero(probed)
-        return found[np.bitwise_count(self._codes[found] ^ code) <= self._radius]
+        return found[hamming(self._codes[found], code) <= self._radius]
+
+    def _substrings(self, codes: np.ndarray) -> np.ndarray:
+        return (np.unpackbits(codes.view(np.uint8), axis=-1) @ self._place_values).astype(np.intp)
+
+
+def _learned_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Rotate the points so that they lose least to their signs (Gong and Lazebnik, 2011)."""
+    rotation = np.linalg.qr(random.standard_normal((points.shape[1],) * 2))[0]
+    for _ in range(_ROTATION_STEPS):
+        left, _, right = np.linalg.svd(points.T @ np.sign(points @ rotation))
+        rotation = left @ right
+    return rotation

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, through multi-index hashing of binary codes.
 
-Every vector gets a learned code of up to 64 bits. The vectors are dealt by id into shards and the
+Every vector gets a learned binary code. The vectors are dealt by id into shards and the
 queries into blocks, both of bounded size, so copies of one vector never pile up. A task indexes one
 shard, retrieves for each query of one block all codes within the Hamming radius, and ranks those
 by their exact cosine.
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.llm.binary_codes import Coder, MultiIndex
+from rowgate.llm.binary_codes import Coder, MultiIndex, hamming
 from rowgate.sources.scratch import materialize
 
 _FOUND = pa.schema(
@@ -44,14 +44,15 @@ def build_index(
     vector: str = "embedding",
     k: int = 5,
     recall: float = 0.98,
+    bits: int = 256,
     sample_rows: int = 8192,
     trial_queries: int = 200,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every usable vector, with the least radius that reaches ``recall`` for ``k``.
 
-    The codes are learned from at most ``sample_rows`` vectors. The radius is measured: up to
-    ``trial_queries`` of those are searched against all rows by brute force.
+    Codes of ``bits`` bits are learned from at most ``sample_rows`` vectors. The radius is measured:
+    up to ``trial_queries`` others are searched against all rows by brute force.
 
     A row takes no part if its id or vector is null, or if its vector is zero, has a null or
     non-finite component, or is not of the commonest length. Rows with the same id count as one,
@@ -61,16 +62,20 @@ def build_index(
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     length, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(size, 1)))
+    wanted = trial_queries + sample_rows
     sample = materialize(
-        usable.where((F.size("vector") == length) & (draw < 2 * sample_rows + 64))
+        usable.where((F.size("vector") == length) & (draw < 2 * wanted + 64))
         .orderBy(draw, "id")
-        .limit(sample_rows)
+        .limit(wanted)
     )
-    units = _units(sample.toArrow().sort_by("id")["vector"].combine_chunks(), length)
-    coder = Coder.fit(units if size else np.ones((1, 1)), seed)
+    # The codes fit the vectors that taught them best, so those would ask for too small a radius.
+    sample, trial_count = sample.orderBy(draw, "id"), min(trial_queries, size // 2)
+    teaching = sample.offset(trial_count).limit(sample_rows).toArrow()
+    units = np.unique(_units(teaching["vector"].combine_chunks(), length), axis=0)
+    coder = Coder.fit(units if size else np.ones((1, 1)), bits, seed)
     index = VectorIndex(materialize(_coded(usable, coder)), size, coder)
 
-    trials = materialize(_coded(sample.orderBy(draw, "id").limit(trial_queries), coder))
+    trials = materialize(_coded(sample.limit(trial_count), coder))
     distances = _search(index, trials, k, None).select("hamming").toArrow()["hamming"].to_numpy()
     if not len(distances):
         return index
@@ -118,31 +123,31 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 def _coded(rows: DataFrame, coder: Coder) -> DataFrame:
     length = len(coder.mean)
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("binary")
     def binary_code(vectors: pa.Array) -> pa.Array:
-        return pa.array(coder.encode(_units(vectors, length)).view(np.int64))
+        return pa.array([code.tobytes() for code in coder.encode(_units(vectors, length))])
 
     return rows.where(F.size("vector") == length).withColumn("code", binary_code("vector"))
 
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, radius: int | None) -> DataFrame:
     """Rank the rows within ``radius`` of each query, or all rows if there is no radius."""
-    length, bits = len(index.coder.mean), index.coder.bits
+    coder, length = index.coder, len(index.coder.mean)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(queries.count() * length / index.task_numbers), 1)
     shards = max(math.ceil(index.size * length / index.task_numbers), math.ceil(cores / blocks))
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        ids, codes, units = _arrays(shard.sort_by("id"), length)
-        tables = None if radius is None else MultiIndex(codes, bits, radius)
+        ids, codes, units = _arrays(shard.sort_by("id"), coder)
+        tables = None if radius is None else MultiIndex(codes, radius)
         found = []
-        for query_id, code, unit in zip(*_arrays(block, length)):
+        for query_id, code, unit in zip(*_arrays(block, coder)):
             rows = tables.within_radius(code) if tables else np.arange(len(ids))
             rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
             scores = np.einsum("ij,j->i", units[rows], unit)
             best = _highest(scores, k)
-            distances = np.bitwise_count(codes[rows[best]] ^ code)
+            distances = hamming(codes[rows[best]], code)
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best], distances))
         columns = [np.concatenate(parts) for parts in zip(*found)]
         return pa.table(columns, schema=_FOUND) if found else _FOUND.empty_table()
@@ -173,9 +178,10 @@ def _highest(scores: np.ndarray, k: int) -> np.ndarray:
     return places[np.argsort(-scores[places], kind="stable")[:k]]
 
 
-def _arrays(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    units = _units(rows["vector"].combine_chunks(), length)
-    return rows["id"].to_numpy(), rows["code"].to_numpy().view(np.uint64), units
+def _arrays(rows: pa.Table, coder: Coder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    units = _units(rows["vector"].combine_chunks(), len(coder.mean))
+    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint64)
+    return rows["id"].to_numpy(), codes.reshape(-1, coder.bits // 64), units
 
 
 def _units(vectors: pa.Array, length: int) -> np.ndarray:

@@ -33,19 +33,20 @@ def clustered(count, length):
     return centres[np.arange(count) % 40] + 0.3 * draw.standard_normal((count, length))
 
 
-@pytest.mark.parametrize(("bits", "count"), [(64, 3000), (64, 7), (37, 500), (3, 50), (64, 0)])
-def test_probing_retrieves_exactly_the_codes_within_the_radius(bits, count):
-    codes = np.random.default_rng(0).integers(0, 1 << bits, count + 5, np.uint64)
+@pytest.mark.parametrize(("words", "count"), [(1, 3000), (1, 7), (3, 500), (2, 0)])
+def test_probing_retrieves_exactly_the_codes_within_the_radius(words, count):
+    draw, bits = np.random.default_rng(0), 64 * words
+    code = draw.integers(0, 1 << 64, words, np.uint64)
+    flipped = draw.random((count, bits)) < draw.random((count, 1))
+    codes = code ^ np.packbits(flipped, axis=1).view(np.uint64)
     for radius in range(bits + 2):
-        index = MultiIndex(codes[:count], bits, radius)
-        for code in (codes[0], codes[1] ^ 5, *codes[-3:]):
-            within = np.flatnonzero(np.bitwise_count(codes[:count] ^ code) <= radius)
-            assert np.array_equal(index.within_radius(code), within)
+        within = np.flatnonzero(flipped.sum(axis=1) <= radius)
+        assert np.array_equal(MultiIndex(codes, radius).within_radius(code), within)
 
 
 def test_the_learned_rotation_fits_the_signs_better_than_a_random_one():
     vectors = clustered(2000, 96)
-    coder = Coder.fit(vectors)
+    coder = Coder.fit(vectors, 64)
     learned = (vectors - coder.mean) @ coder.projection
     turned = learned @ np.linalg.qr(np.random.default_rng(1).standard_normal((64, 64)))[0]
     assert np.allclose(coder.projection.T @ coder.projection, np.eye(64))
@@ -57,7 +58,8 @@ def test_clustered_vectors_need_a_small_radius_and_tiling_changes_nothing(spark)
     vectors |= {n: vectors[0] for n in range(0, 1200, 3)}
     table = embeddings(spark, list(vectors.items()))
     index, queries = build_index(table, sample_rows=400), table.where("vec_id % 20 = 0")
-    assert (index.size, index.rows.count()) == (1200, 1200) and index.radius < 16
+    assert (index.size, index.rows.count()) == (1200, 1200)
+    assert index.radius < index.coder.bits / 4
     found = tuples(nearest_neighbours(index, queries))
     assert recall(found, by_brute_force(vectors, range(0, 1200, 20))) >= 0.95
     assert [n for _, _, n, _ in found[:5]] == [3, 6, 9, 12, 15]
