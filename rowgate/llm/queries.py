@@ -9,6 +9,7 @@ from rowgate.llm.mixing import cycled_weights, plan_mix
 from rowgate.llm.near_duplicates import duplicate_classes
 from rowgate.llm.neighbours import build_index, nearest_neighbours
 from rowgate.llm.packing import pack_sequences, pieces_of
+from rowgate.llm.text import prefer_small_batches
 from rowgate.llm.tokens import count_tokens, load_tokenizer
 from rowgate.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from rowgate.sources.tables import load
@@ -17,6 +18,12 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKEN_LIMIT = 1024
 
 
+def load_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read a table of long texts, and size the session's batches for them."""
+    prefer_small_batches(spark)
+    return load(spark, data_dir, name)
+
+
 def held_out_for_language() -> Column:
     """A fixed fifth of the documents, which the language model does not learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -35,7 +42,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
-    counted = count_tokens(load(spark, data_dir, "documents"), load_tokenizer(spark))
+    counted = count_tokens(load_texts(spark, data_dir), load_tokenizer(spark))
     return counted.select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
@@ -46,40 +53,40 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. The held-out ones show how well the model does."""
-    docs = load(spark, data_dir, "documents").withColumn("held_out", held_out_for_language())
+    docs = load_texts(spark, data_dir).withColumn("held_out", held_out_for_language())
     model = fit_languages(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum."""
-    sequences = pack_sequences(load(spark, data_dir, "documents"), load_tokenizer(spark))
+    sequences = pack_sequences(load_texts(spark, data_dir), load_tokenizer(spark))
     return pieces_of(sequences).drop("token_ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document, when the sources weigh 5, 2 and 1 in turn."""
-    docs = load(spark, data_dir, "documents")
+    docs = load_texts(spark, data_dir)
     planned = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named after its least id."""
-    classes = duplicate_classes(load(spark, data_dir, "documents"))
+    classes = duplicate_classes(load_texts(spark, data_dir))
     return classes.select("doc_id", "class_id", "class_size")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    return extract_main_text(load(spark, data_dir, "pages")).select(
+    return extract_main_text(load_texts(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
     )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score. The held-out ones show how well the model does."""
-    docs = load(spark, data_dir, "documents")
+    docs = load_texts(spark, data_dir)
     model = fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out_for_toxicity()))
     return score_toxicity(docs, model).select(
         "doc_id",

@@ -12,12 +12,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Every text counts as this much longer, which limits the rows of a portion as well as its bytes.
 _ROW_BYTES = 128
 _PORTION_BYTES = 1 << 18
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLANK_BEFORE_WORD = re.compile(r" (?=\w)")
 _ODD = 0x9E3779B97F4A7C15
 # Kana and Han characters, which are written without spaces between words.
@@ -26,6 +27,15 @@ _UNSPACED = range(0x3040, 0xA000)
 Items = tuple[np.ndarray, np.ndarray]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 4 MB at a time, unless it names a size of its own.
+
+    Spark's 64 MB are held several times over, outside the heap of each executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def whole_text(text: Column | str) -> Column:
     """Read null as the empty text, and bytes that are not UTF-8 as the replacement character."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

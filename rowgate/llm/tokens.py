@@ -29,7 +29,7 @@ ID_BYTES = 4
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 # The endings that the byte-level split pattern keeps together with an apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-_PORTION_BYTES = 1 << 22
+_PORTION_BYTES = 5 << 20
 _MEMO_BYTES = 1 << 24
 
 
