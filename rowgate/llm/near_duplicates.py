@@ -95,7 +95,7 @@ def _classes(
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         dealt = tiles.select(*by, "group", "keys", "text").repartitionByRange(tasks, *by)
         links = dealt.groupBy(*by).applyInArrow(lambda tile: method.links(tile), "a long, b long")
-        return materialize(links)
+        return materialize(links.hint("rebalance"))
 
     def grouped(links: DataFrame) -> DataFrame:
         place = F.xxhash64("home", F.col("tiles")[0]).alias("place")
@@ -108,9 +108,9 @@ def _classes(
     unsettled = _in_open_buckets(members.join(groups, "node"))
     if not unsettled.isEmpty():
         suspects = candidates.join(unsettled.select("node", "group").distinct(), "node")
-        remaining = materialize(could_link(suspects, method))
-        tiles = _grid(unsettled.join(remaining, "node"), tile_shingles)
-        more = linked(tiles.join(candidates, "node"), ["pool", "down", "across"])
+        remaining = materialize(unsettled.join(could_link(suspects, method), "node"))
+        tiles = _grid(remaining, tile_shingles).join(candidates, "node")
+        more = linked(tiles, ["pool", "down", "across"])
         if not more.isEmpty():
             groups = grouped(links.union(more))
     return _named(texts, groups)
