@@ -54,7 +54,7 @@ def could_link(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("own").alias("own"))
     )
-    needed = F.floor(F.col("size") * method.similarity)
+    needed = F.ceil(F.round(F.col("size") * method.similarity, 6))
     counted = texts.select("node", "size").join(own, "node", "left")
     return counted.where(F.col("size") - F.zeroifnull("own") >= needed).drop("own")
 

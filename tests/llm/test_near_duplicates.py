@@ -98,7 +98,7 @@ def test_no_link_is_lost_among_families_chains_and_shared_passages(spark, reques
 def test_only_texts_whose_shingles_other_groups_hold_could_link(spark, monkeypatch):
     monkeypatch.setattr(own_shingles, "_SLICE_SHINGLES", 100)
     passage, family = prose("passage", 84), prose("family", 30)
-    rests = [(0, ""), (1, prose(1, 20)), (2, prose(2, 23)), (3, family), (3, family)]
+    rests = [(0, ""), (1, prose(1, 20)), (2, prose(2, 21)), (3, family), (3, family)]
     texts = [(group, f"{passage} {rest}") for group, rest in rests]
     rows = [(n, group, len(text.split()) - 4, text) for n, (group, text) in enumerate(texts)]
     table = spark.createDataFrame(rows, "node long, group long, size long, text string")
