@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Mapping
+from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ def serve(spark: SparkSession, database: str, name: str, table: Table, run_no: i
     shape, location = f"({columns}) USING parquet {partitioned}", sql_string(_root(spark, table))
 
     served = target = _quoted(database, name)
-    if _properties(spark, served).get(_SHAPE) == shape:
+    shape_digest = sha256(shape.encode()).hexdigest()
+    if _properties(spark, served).get(_SHAPE) == shape_digest:
         spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
     else:
         if spark.catalog.tableExists(served):
@@ -43,7 +45,7 @@ def serve(spark: SparkSession, database: str, name: str, table: Table, run_no: i
     if keys:
         specs = (_spec((key, value_of(f)) for key, value_of in keys.items()) for f in table.folders)
         _set_partitions(spark, target, dict(zip(specs, table.paths)), WRITE_ID not in keys)
-    properties = f"'{_RUN}' = '{run_no}', '{_SHAPE}' = {sql_string(shape)}"
+    properties = f"'{_RUN}' = '{run_no}', '{_SHAPE}' = '{shape_digest}'"
     spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({properties})")
     if target != served:
         spark.sql(f"DROP TABLE {served}")
