@@ -115,6 +115,8 @@ def pack_sequences(
         )
         for rows in batched(sequences, max(_BATCH_TOKENS // length, 1)):
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
+        # The worker goes on to other tasks, and Arrow would keep the tokenizer's freed buffers.
+        pa.default_memory_pool().release_unused()
 
     # Spark evens ranges out by rows, and long texts lie close together on the curve. So each text
     # brings an empty row of ballast for every few kilobytes.
