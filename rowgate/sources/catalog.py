@@ -1,12 +1,13 @@
 """Makes the published tables of a lake available to SQL, without copying their rows."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowgate.functions.text import sql_string
 from rowgate.sources import files
@@ -23,7 +24,8 @@ def serve(spark: SparkSession, database: str, name: str, table: Table, run_no: i
     A catalog knows one folder per partition. So while a partition, or an unpartitioned table, lies
     in several folders, the table has one more partition column: ``write_id``.
 
-    The table is altered in place. Only if its columns change is another built and swapped in.
+    The table is altered in place, also when it gains columns, so it keeps its grants and comments.
+    Only for any other change of its columns is another built and swapped in.
     """
     refuse_managed(spark, database, name)
     keys = {table.partition_by: partition_of} if table.partition_by else {}
@@ -35,7 +37,8 @@ def serve(spark: SparkSession, database: str, name: str, table: Table, run_no: i
 
     served = target = _quoted(database, name)
     shape_digest = sha256(shape.encode()).hexdigest()
-    if _properties(spark, served).get(_SHAPE) == shape_digest:
+    is_same = _properties(spark, served).get(_SHAPE) == shape_digest
+    if is_same or _widen(spark, served, columns, keys):
         spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
     else:
         if spark.catalog.tableExists(served):
@@ -95,6 +98,25 @@ def _properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if exists else {}
 
 
+def _widen(spark: SparkSession, name: str, columns: str, keys: Collection[str]) -> bool:
+    """Append columns to a table if that gives it the wanted shape, and tell whether it did."""
+    if _SHAPE not in _properties(spark, name):
+        return False
+    stored_keys = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+    fields = StructType.fromDDL(columns)
+    stored, wanted = (
+        [(field.name, field.dataType) for field in schema]
+        for schema in (spark.table(name).schema, fields)
+    )
+    # Partition columns come last in both.
+    first, last = len(stored) - len(keys), len(wanted) - len(keys)
+    if stored_keys != list(keys) or first > last or wanted[:first] + wanted[last:] != stored:
+        return False
+    if first < last:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({fields[first:last].toDDL()})")
+    return True
+
+
 def _root(spark: SparkSession, table: Table) -> str:
     """Return the folder that holds all of the table and nothing else, or else an empty place."""
     writes = set(map(write_of, table.folders))

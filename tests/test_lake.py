@@ -153,6 +153,20 @@ def test_blocked_and_stopped_runs_leave_the_catalog_and_a_new_column_reaches_it(
         assert tuples(served) == [(1, "a", "x")]
 
 
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_a_catalog_table_gains_a_column_without_being_dropped(spark, lake, partition_by):
+    served, rows = f"widened_{partition_by}.t", notes(spark, (1, "a", "x"))
+    lake.register(*served.split("."))
+    publish(lake, rows, partition_by)
+    spark.sql(f"ALTER TABLE {served} SET TBLPROPERTIES ('steward' = 'finance')")
+    publish(lake, rows.withColumn("sales channel", F.lit("web")), partition_by, replace=True)
+    assert tuples(spark.table(served), "id", "sales channel", "month") == [(1, "web", "x")]
+    assert spark.sql(f"SHOW TBLPROPERTIES {served} ('steward')").first()["value"] == "finance"
+
+    publish(lake, rows.drop("note"), partition_by, replace=True)
+    assert tuples(spark.table(served)) == [(1, "x")]
+
+
 def test_a_one_month_query_reads_only_that_partition(spark, lake):
     publish(lake, notes(spark, (1, "a", "2025-01"), (2, "b", "2025-02")), "month")
     publish(lake, notes(spark, (3, "c", "2025-01")), "month")
