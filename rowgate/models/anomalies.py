@@ -103,7 +103,7 @@ def score_sales(sales: DataFrame) -> DataFrame:
     customers = sales.groupBy("customer_id").agg(history.alias("history"))
     cells = measured(_product_surprises(sales))
     by_product = spread_join(sales.withColumn("cell", _cell()), cells, ["cell"], "left")
-    with_history = spread_join(by_product, customers, ["customer_id"], "left")
+    with_history = spread_join(by_product, customers, ["customer_id"], "left", skewed_like=sales)
 
     surprises = {signal: F.col(f"{signal}_surprise") for signal in SIGNALS}
     largest = F.greatest(*surprises.values())

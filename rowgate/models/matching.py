@@ -93,9 +93,10 @@ def _blocks(people: DataFrame, shared: str, *also_shared: list[str]) -> DataFram
 def compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     """Give each pair its agreement in ``name``, ``email`` and ``place``."""
     traits = F.struct("name_key", "city", "state", F.col("email").contains("@").alias("has_email"))
+    described = pairs
     for end in "ab":
         person = people.select(F.col("customer_id").alias(end), traits.alias(f"of_{end}"))
-        pairs = spread_join(pairs, person, [end], "inner")
+        described = spread_join(described, person, [end], "inner", skewed_like=pairs)
     a, b = F.col("of_a"), F.col("of_b")
 
     def level(same: Column, close: Column) -> Column:
@@ -105,7 +106,7 @@ def compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     same_state = a["state"] == b["state"]
     same_email = F.when(F.col("same_email"), True).when(a["has_email"] & b["has_email"], False)
     same_place = (a["city"] == b["city"]) & F.coalesce(same_state, F.lit(True))
-    return pairs.select(
+    return described.select(
         "a",
         "b",
         level(edits == 0, edits > 0).alias("name"),

@@ -1,7 +1,7 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,12 +32,12 @@ def _members(links: DataFrame, task_links: int) -> DataFrame:
     steps = []
     for step in itertools.count():
         steps.append(materialize(_random_neighbours(links, step)))
-        links = materialize(_tidy(_renamed(_renamed(links, "a", steps[-1]), "b", steps[-1])))
+        links = materialize(_tidy(_renamed(links, ["a", "b"], steps[-1])))
         if links.count() <= task_links:
             break
     names = _finish_in_task(links)
     for earlier in reversed(steps):
-        names = materialize(_renamed(earlier, "name", names))
+        names = materialize(_renamed(earlier, ["name"], names))
 
     groups = names.groupBy("name").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
@@ -63,10 +63,13 @@ def _random_neighbours(links: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    lookup = names.select(F.col("node").alias(column), F.col("name").alias("_new"))
-    joined = spread_join(df, lookup, [column], "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+def _renamed(df: DataFrame, columns: Sequence[str], names: DataFrame) -> DataFrame:
+    renamed = df
+    for column in columns:
+        lookup = names.select(F.col("node").alias(column), F.col("name").alias("_new"))
+        joined = spread_join(renamed, lookup, [column], "left", skewed_like=df)
+        renamed = joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return renamed
 
 
 def _finish_in_task(links: DataFrame) -> DataFrame:

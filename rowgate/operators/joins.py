@@ -69,18 +69,25 @@ def within_key_ranges(table: DataFrame, wanted: DataFrame, key: str) -> DataFram
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join a table that may have hot keys to one with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The result has the left
     columns in their order, then the other right columns. A right side that fits is broadcast.
     Otherwise the hot keys of the left side are salted, which costs one more pass over its keys.
+    In a chain of joins, give the table that the chain starts from as ``skewed_like``. The hot keys
+    are then sought there, and the earlier joins are not run again.
     """
     if fits_broadcast(right):
         right = F.broadcast(right)
     elif not fits_broadcast(left):
-        left, right = _salted(left, right, keys)
+        left, right = _salted(left, right, keys, skewed_like)
     twins = {key: f"_right_{key}" for key in [*keys, _SALT] if key in right.columns}
     equal = [
         F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
@@ -135,7 +142,9 @@ def followed_within(
     return pairs.where(F.col(end).between(F.col(start), latest)).drop("_slot")
 
 
-def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Deal the left rows of hot keys over several salts, and copy their right rows to each.
 
     The salt follows the input partition. That spreads even identical rows, and unlike a random
@@ -143,7 +152,7 @@ def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[Dat
     """
     key_types = left.schema.toNullable()
     key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key].dataType) for key in keys))
-    hot = _salts_by_hot_key(left, key_hash)
+    hot = _salts_by_hot_key(left if skewed_like is None else skewed_like, key_hash)
     if not hot:
         return left, right
     lookup = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

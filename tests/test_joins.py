@@ -58,6 +58,16 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, facts, labels):
         assert largest_task_share(spark, joined) < 0.15
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_chain_of_joins_is_spread_without_running_its_earlier_links(spark, facts, labels):
+    spread_join(facts.where("assert_true(id < 0) IS NULL"), labels, ["key"], "left", False, facts)
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        first = spread_join(facts, spark.range(ROWS), ["id"], "inner")
+        second = spread_join(first, labels, ["key"], "left", skewed_like=facts)
+        assert largest_task_share(spark, second) < 0.15
+    assert tuples(second.drop("key")) == tuples(facts.join(labels, "key", "left").drop("key"))
+
+
 def test_only_a_side_that_fits_is_broadcast(spark, facts, labels, capsys):
     assert "Broadcast" in plan_of(spread_join(facts, labels, ["key"], "left"), capsys)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
