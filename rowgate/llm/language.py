@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 _MATRIX_CELLS = 1 << 24
 _BUCKET_BITS = 18
 _WINDOW_CHARACTERS = 1 << 19
+_VERDICT = "struct<language: string, score: double, fit: double>"
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,18 @@ def fit_languages(
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Set ``lang_pred`` to each whole text's likeliest language, and ``score`` to its posterior.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
-    no language. A tie goes to the language that sorts first. Every row stays, repeated ones too,
-    with its other columns.
+    The posterior only compares the learned languages, so it can be 1 for a text in none of them.
+    ``lang_fit`` shows that: it is the bits per n-gram by which the language predicts the text
+    better than blind guessing, and is negative for a script that was not learned.
+
+    A text that is null or has no letter gets ``und`` and zeros, as does every text if the model
+    knows no language. A tie goes to the language that sorts first. Every row stays, repeated ones
+    too, with its other columns.
     """
     best = _best_language(docs.sparkSession, model, text)
-    return docs.withColumns({"lang_pred": best["language"], "score": best["score"]})
+    return docs.withColumns(
+        {"lang_pred": best["language"], "score": best["score"], "lang_fit": best["fit"]}
+    )
 
 
 def keep_identified(
@@ -94,33 +101,41 @@ def keep_identified(
     text: str = "text",
     min_score: float = 0.65,
     languages: Collection[str] | None = None,
+    min_fit: float = 0.0,
 ) -> DataFrame:
     """Keep, unchanged, the rows that are in one of ``languages`` with at least ``min_score``.
 
-    By default every learned language is wanted. A text without a letter is never kept, except that
-    a model that knows no language cannot judge, and so rejects nothing.
+    By default every learned language is wanted. A text is not kept if it has no letter, or if its
+    ``lang_fit`` is under ``min_fit``. A model that knows no language cannot judge, and so rejects
+    nothing.
     """
     if not model.languages:
         return docs
     best = _best_language(docs.sparkSession, model, text)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
-    return docs.where(best["language"].isin(sorted(wanted)) & (best["score"] >= min_score))
+    is_clear = (best["score"] >= min_score) & (best["fit"] >= min_fit)
+    return docs.where(best["language"].isin(sorted(wanted)) & is_clear)
 
 
 def _best_language(spark: SparkSession, model: LanguageModel, text: str) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_VERDICT)
     matrix = spark.sparkContext.broadcast(model.log_probabilities)
     languages, priors, longest_gram = model.languages, model.log_priors, model.longest_gram
 
     def judge(texts: Sequence[str]) -> pa.Array:
-        joint = priors + _log_likelihoods(texts, matrix.value, longest_gram)
+        sums = _log_likelihoods(texts, matrix.value, longest_gram)
+        joint, grams = priors + sums[:, :-1], sums[:, -1]
+        winners = joint.argmax(axis=1)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts], bool)
-        best = pc.if_else(has_letter, pa.array(languages).take(joint.argmax(axis=1)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, posterior * has_letter], ["language", "score"])
+        best = pc.if_else(has_letter, pa.array(languages).take(winners), UNDETERMINED)
+        surprise = -sums[np.arange(len(texts)), winners] / grams.clip(min=1) / np.log(2)
+        fit = np.log2(matrix.value.shape[1]) - surprise
+        columns = [best, posterior * has_letter, np.where(has_letter, fit, 0)]
+        return pa.StructArray.from_arrays(columns, ["language", "score", "fit"])
 
-    @F.arrow_udf("language string, score double")
+    @F.arrow_udf(_VERDICT)
     def best_language(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([judge(portion) for portion in portions(texts)])
 
@@ -128,12 +143,16 @@ def _best_language(spark: SparkSession, model: LanguageModel, text: str) -> Colu
 
 
 def _log_likelihoods(texts: Sequence[str], matrix: np.ndarray, longest_gram: int) -> np.ndarray:
-    """Multiply the sparse counts of the texts with the matrix: one row per text comes out."""
-    sums = np.zeros((len(texts), len(matrix)))
+    """Multiply the sparse counts of the texts with the matrix: one row per text comes out.
+
+    It has a column for each language, and a last one with the number of n-grams.
+    """
+    sums = np.zeros((len(texts), len(matrix) + 1))
     bits = matrix.shape[1].bit_length() - 1
     for rows, buckets, counts in _sparse_counts(texts, longest_gram, bits):
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         counts = counts.astype(np.float64)
+        sums[rows[starts], -1] += np.add.reduceat(counts, starts)
         for language, weights in enumerate(matrix):
             sums[rows[starts], language] += np.add.reduceat(weights.take(buckets) * counts, starts)
     return sums

@@ -85,6 +85,14 @@ def test_filtering_keeps_the_wanted_languages_unchanged(spark, model):
     assert_extras_kept(keep_identified(docs, model))
 
 
+def test_a_script_that_was_not_learned_is_rejected_despite_a_sure_posterior(spark, model):
+    docs = documents(spark, [prose(7, 300, "абвгде"), prose(8, 300, "abcde"), None])
+    foreign, known, blank = tuples(identify_language(docs, model), "doc_id", "score", "lang_fit")
+    assert foreign[1] > 0.99 and foreign[2] < blank[2] == 0 < known[2]
+    assert tuples(keep_identified(docs, model), "doc_id") == [(1,)]
+    assert tuples(keep_identified(docs, model, min_fit=-math.inf), "doc_id") == [(0,), (1,)]
+
+
 def test_a_model_of_an_empty_table_judges_nothing(spark):
     blank, docs = fit_languages(documents(spark, [])), documents(spark, ["some text"])
     assert tuples(identify_language(docs, blank), "lang_pred", "score") == [("und", 0.0)]
