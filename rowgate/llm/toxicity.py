@@ -26,6 +26,8 @@ _SIEVE_BITS = 20
 _SLICE_BITS = 4
 # How many made-up texts pull each feature's share of toxic texts towards the overall share.
 _PRIOR_TEXTS = 10
+# The log odds against a feature saying anything about the label, before it has been counted.
+_PRIOR_DOUBT = 4
 
 # A text's features, and its label.
 Example = tuple[np.ndarray, int]
@@ -198,13 +200,17 @@ def _log_count_ratios(examples: Sequence[Example], size: int) -> np.ndarray:
     """Scale each feature by how unevenly the labels share it (Wang and Manning, 2012).
 
     This keeps the thousands of neutral words of a long text from drowning the few telling ones.
+    Among millions of rare features, many lean to one label by chance, so each ratio is weighed by
+    the probability that its lean is real.
     """
     counts = np.zeros((2, size), np.float32)
     for features, label in examples:
         counts[label, features] += 1
     totals = counts.sum(axis=1, keepdims=True) + 1
-    clean, toxic = np.log(counts * (totals.sum() / totals) + _PRIOR_TEXTS)
-    return np.abs(toxic - clean)
+    balanced = counts * (totals.sum() / totals)
+    clean, toxic = np.log(balanced + _PRIOR_TEXTS)
+    evidence = (counts * np.log(balanced.clip(min=1) / counts.sum(axis=0).clip(min=1))).sum(axis=0)
+    return np.abs(toxic - clean) * _sigmoid(evidence - _PRIOR_DOUBT)
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -70,6 +70,14 @@ def test_words_pairs_and_skip_grams_are_learned_with_few_weights(spark, model):
     assert len(model.hashes) < 1000
 
 
+def test_a_word_that_two_toxic_texts_share_by_chance_counts_far_less_than_a_cue():
+    cue, accident, neutral = range(3)
+    toxic = [[cue, accident, neutral]] * 2 + [[cue, neutral]] * 18
+    examples = [(np.array(own), 1) for own in toxic] + [(np.array([neutral]), 0)] * 80
+    scales = toxicity._log_count_ratios(examples, 3)
+    assert scales[accident] < 0.1 * scales[cue]
+
+
 def test_one_insult_at_the_end_of_a_long_text_is_found(spark, model):
     unseen = " ".join(made_up_words(1, 50_000, "αβγδεζ"))
     clean, toxic = scores(spark, model, [unseen, f"{unseen} grawlix"])
