@@ -4,15 +4,19 @@ Each document's hashed word counts are projected onto a few random directions. T
 turns that point into one key, so that a range sort brings similar documents together. Each range
 is then tokenized and cut into sequences as it streams by: the texts are shuffled once, and the
 token ids not at all.
+
+The ranges are cut here, from a bounded sample. Spark's own would project every text twice, hold
+equally many rows instead of bytes, and leave all repeats of a row to one task.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,7 +33,14 @@ _SEQUENCES = pa.schema(
 )
 _BUCKET_BITS = 16
 _BATCH_TOKENS = 1 << 20
-_BALLAST_BYTES = 4096
+_DIMENSIONS = 6
+# Every text counts as this much longer, so that many empty ones fill a range too.
+_ROW_BYTES = 64
+# Each range ends in a short sequence, so it has at least this many bytes per token of a sequence.
+_LEAST_RANGE_BYTES_PER_TOKEN = 512
+_MOST_RANGE_BYTES = 1 << 28
+_SAMPLES_PER_RANGE = 32
+_MOST_SAMPLES = 1 << 22
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -50,11 +61,12 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def curve_key(text: Column | str, dimensions: int = 6, seed: int = 0) -> Column:
-    """A text's place on the curve. Texts with the same words in the same shares have the same."""
+def curve_places(texts: pa.Array, dimensions: int = _DIMENSIONS, seed: int = 0) -> np.ndarray:
+    """Return the place on the curve of each text of a batch."""
     bits = min(62 // dimensions, 31)
+    directions = np.random.default_rng(seed).standard_normal((dimensions, 1 << _BUCKET_BITS))
 
-    def project(words: np.ndarray, bounds: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    def project(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         size = len(bounds) - 1
         owners = np.repeat(np.arange(size, dtype=np.uint32), np.diff(bounds))
         hashed = (words >> (64 - _BUCKET_BITS)).astype(np.uint32)
@@ -64,14 +76,18 @@ def curve_key(text: Column | str, dimensions: int = 6, seed: int = 0) -> Column:
         sums = [np.bincount(rows, way[buckets] * counts, size) for way in directions]
         return np.column_stack(sums) / norms[:, None]
 
+    points = np.concatenate([project(*part) for part in converted(texts, word_hashes)])
+    # The coordinates are standard normal; this is close to their distribution function.
+    evened = (1 + np.tanh(0.85 * points)) / 2
+    return hilbert_index(evened * ((1 << bits) - 1), bits)
+
+
+def curve_key(text: Column | str, dimensions: int = _DIMENSIONS, seed: int = 0) -> Column:
+    """A text's place on the curve. Texts with the same words in the same shares have the same."""
+
     @F.arrow_udf("long")
     def hilbert_key(texts: pa.Array) -> pa.Array:
-        directions = np.random.default_rng(seed).standard_normal((dimensions, 1 << _BUCKET_BITS))
-        parts = converted(texts, word_hashes)
-        points = np.concatenate([project(*part, directions) for part in parts])
-        # The coordinates are standard normal; this is close to their distribution function.
-        evened = (1 + np.tanh(0.85 * points)) / 2
-        return pa.array(hilbert_index(evened * ((1 << bits) - 1), bits))
+        return pa.array(curve_places(texts, dimensions, seed))
 
     return hilbert_key(whole_text(text))
 
@@ -95,18 +111,17 @@ def pack_sequences(
     ``offset`` in the sequence.
 
     Sequence ids rise along the curve, with gaps between ranges. The order of the documents is
-    fixed, with ties going to the smaller id, while the ranges are Spark's choice. A null or empty
-    text is ``end_id`` alone, a null id stays null, a repeated row is packed each time, and an
-    empty table gives no sequence. Other columns are not read.
+    fixed, with ties going to the smaller id, while the ranges depend on the input's partitions. A
+    null or empty text is ``end_id`` alone, a null id stays null, a repeated row is packed each
+    time, and an empty table gives no sequence. Other columns are not read.
     """
     end, pad = (token.to_bytes(ID_BYTES, "little") for token in (end_id, pad_id))
 
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
             (doc_id.as_py(), ids + end)
-            for doc_ids, ballast, texts, _ in (batch.columns for batch in batches)
-            for doc_id, number, ids in zip(doc_ids, ballast.to_pylist(), tokenizer.ids(texts))
-            if number == 0
+            for batch in batches
+            for doc_id, ids in zip(batch["doc_id"], tokenizer.ids(batch["text"]))
         )
         numbered = enumerate(_cut(documents, length), TaskContext.get().partitionId() << 32)
         sequences = (
@@ -118,15 +133,9 @@ def pack_sequences(
         # The worker goes on to other tasks, and Arrow would keep the tokenizer's freed buffers.
         pa.default_memory_pool().release_unused()
 
-    # Spark evens ranges out by rows, and long texts lie close together on the curve. So each text
-    # brings an empty row of ballast for every few kilobytes.
-    ballast = F.array_repeat(F.lit(""), (F.octet_length("text") / _BALLAST_BYTES).cast("int"))
-    with_ballast = F.posexplode_outer(F.concat(F.array("text"), ballast))
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return (
-        docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-        .withColumn("place", curve_key("text", seed=seed))
-        .select("doc_id", with_ballast.alias("ballast", "text"), "place")
-        .repartitionByRange("place", "doc_id")
+        _in_ranges(rows, _range_ends(rows, length, seed), seed)
         .sortWithinPartitions("place", "doc_id", "text")
         .mapInArrow(pack_range, from_arrow_schema(_SEQUENCES))
     )
@@ -147,6 +156,60 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     )
 
 
+def _tie_breaker() -> Column:
+    return F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min))
+
+
+def _range_count(spark: SparkSession, total_bytes: int, length: int) -> int:
+    """One per shuffle partition; more for much text, and fewer for little if Spark may merge."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        tasks = min(tasks, total_bytes // (length * _LEAST_RANGE_BYTES_PER_TOKEN))
+    return max(tasks, total_bytes // _MOST_RANGE_BYTES + 1)
+
+
+def _range_ends(rows: DataFrame, length: int, seed: int) -> list[tuple[int, int]]:
+    """Return the places and ids that cut the curve into ranges of about equally many bytes."""
+    size = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    ranges = _range_count(rows.sparkSession, total, length)
+    if ranges == 1:
+        return []
+    # A text is drawn in proportion to its size, and then stands for at least this many bytes.
+    step = total / min(ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES)
+    sample = (
+        rows.where(F.rand(seed) * step < size)
+        .select(curve_key("text", seed=seed), _tie_breaker(), F.greatest(size, F.lit(step)))
+        .toArrow()
+    )
+    places, ids, sizes = (column.to_numpy() for column in sample.columns)
+    order = np.lexsort((ids, places))
+    shares = sizes[order].cumsum() / sizes.sum()
+    ends = order[np.searchsorted(shares, np.arange(1, ranges) / ranges)]
+    return list(zip(places[ends].tolist(), ids[ends].tolist()))
+
+
+def _in_ranges(rows: DataFrame, ends: list[tuple[int, int]], seed: int) -> DataFrame:
+    """Give each row its ``place``, and each range a partition."""
+    shared = rows.sparkSession.sparkContext.broadcast(ends)
+
+    @F.arrow_udf("place long, range int")
+    def locate(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        places, task, ranges = curve_places(texts, seed=seed), TaskContext.get().partitionId(), []
+        for key in zip(places.tolist(), ids.to_pylist()):
+            # Repeats that fill several ranges are dealt by task, which is the same on a retry.
+            first, last = bisect_left(shared.value, key), bisect_right(shared.value, key)
+            ranges.append(first + task % max(last - first, 1))
+        return pa.StructArray.from_arrays([places, np.int32(ranges)], ["place", "range"])
+
+    return (
+        rows.withColumn("text", whole_text("text"))
+        .withColumn("at", locate("text", _tie_breaker()))
+        .select("doc_id", "text", "at.*")
+        .repartitionById(len(ends) + 1, "range")
+    )
+
+
 def _cut(
     documents: Iterable[tuple[int | None, bytes]], length: int
 ) -> Iterator[tuple[bytes, list[tuple]]]:

@@ -2,11 +2,12 @@ import itertools
 import random
 import zlib
 from array import array
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from rowgate.llm.packing import hilbert_index, pack_sequences, pieces_of
+from rowgate.llm.packing import curve_key, hilbert_index, pack_sequences, pieces_of
 from rowgate.llm.queries import packed_pieces
 from tests.llm.support import documents, made_up_words, odd_rows, prose, with_clashes
 from tests.support import plan_of, read_rows, settings, tuples
@@ -56,6 +57,22 @@ def test_ties_go_by_id_and_a_power_of_two_is_not_padded(spark, tokenizer, count,
     assert [piece.doc_id for piece in sequence.pieces] == list(range(1, count + 1))
 
 
+def test_ranges_are_even_despite_long_texts_and_a_row_that_is_a_third_of_all(spark, tokenizer):
+    rows = [(n, prose(n, 600 if n < 60 else 10)) for n in range(2_000)]
+    rows += [(None, prose("repeated", 50))] * 1_000
+    docs = documents(spark, rows).repartition(16)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pieces = in_order(pieces_of(pack_sequences(docs, tokenizer, length=32)))
+    tokens = Counter()
+    for piece in pieces:
+        tokens[piece.sequence_id >> 32] += piece.length
+    assert max(tokens.values()) < 0.15 * tokens.total()
+
+    along_the_curve = docs.orderBy(curve_key("text"), "doc_id").collect()
+    packed = [piece.doc_id for piece in pieces if piece.start == 0]
+    assert packed == [row.doc_id for row in along_the_curve]
+
+
 def test_an_empty_table_gives_no_sequence(spark, tokenizer):
     assert pack_sequences(documents(spark, []), tokenizer).isEmpty()
 
@@ -70,7 +87,7 @@ def test_neighbours_on_the_curve_mostly_share_their_topic(spark, tokenizer):
 
 def test_the_query_places_every_id_once_with_one_shuffle(spark, small_dir, plain_ids, capsys):
     result = packed_pieces(spark, small_dir)
-    assert plan_of(result, capsys).count("partitioning(") == 1
+    assert plan_of(result, capsys).count(") Exchange\n") == 1
     ids = {row["doc_id"]: [*plain_ids(row["text"]), 1] for row in read_rows(small_dir, "documents")}
     pieces, placed = in_order(result), dict.fromkeys(ids, 0)
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
