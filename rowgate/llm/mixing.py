@@ -181,8 +181,9 @@ def _shard_quotas(sharded: DataFrame, sources: DataFrame, recipe: Recipe) -> Dat
     wanted = sources.where(F.col("target") > 0).select("source", F.col("target").alias("votes"))
     least, total = wanted.agg(F.min("votes"), F.sum("votes")).fillna(0).first()
     block = min(max(int(least // _BLOCKS_PER_TARGET), 1), recipe.max_block_words)
-    house = F.lit(round(round(total) / block))
-    blocks = sainte_lague(wanted.withColumn("house", house), ["house"], "source").select(
+    # Unless it is stored, Spark folds this constant key away and plans a cross join.
+    parties = materialize(wanted.withColumn("house", F.lit(round(round(total) / block))))
+    blocks = sainte_lague(parties, ["house"], "source").select(
         "source", F.col("seats").alias("house")
     )
     shards = sharded.groupBy(_SHARD).agg(F.sum("words").alias("votes"))

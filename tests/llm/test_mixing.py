@@ -4,12 +4,13 @@ from fractions import Fraction
 
 import pytest
 
-from rowgate.llm import mixing_sql
+from rowgate.llm import mixing, mixing_sql
 from rowgate.llm.apportionment import capped_shares, sainte_lague
 from rowgate.llm.mixing import Recipe, cycled_weights, mix_documents, plan_mix
 from rowgate.llm.queries import source_mix
+from rowgate.sources.scratch import materialize
 from tests.llm.support import assert_extras_kept, documents, odd_rows, prose, with_clashes
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, plan_of, run_sql, tuples
 
 
 def seat_by_seat(votes, house):
@@ -113,3 +114,17 @@ def test_the_query_meets_the_targets_that_sql_gives(spark, small_dir):
     assert_same_rows(result.select(expected.column_names), expected)
     rows = result.collect()
     assert taken_by_source(rows) == pytest.approx({r.source: r.target for r in rows}, rel=0.01)
+
+
+def test_the_quotas_are_found_without_a_cross_join(spark, monkeypatch, capsys):
+    plans = []
+
+    def recorded(df):
+        plans.append(plan_of(df, capsys))
+        return materialize(df)
+
+    monkeypatch.setattr(mixing, "materialize", recorded)
+    docs = documents(spark, [(n, prose(n, 10), None, f"s{n % 2}") for n in range(20)])
+    plan_mix(docs, {"s0": 2, "s1": 1})
+    assert any("Join" in plan for plan in plans)
+    assert not any("NestedLoop" in plan or "Cartesian" in plan for plan in plans)
