@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,10 @@ _SAMPLE_FRACTION = 0.01
 _HOT_KEY_RANKS = 1000
 _SALTS_PER_PARTITION = 4
 _KEY_RANGES = 32
+# A Bloom filter gets a 64-bit word for every two keys, until it holds 8 MiB of bits.
+_KEYS_PER_WORD = 2
+_MAX_WORDS = 2**20
+_BITS_PER_KEY = 3
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -48,6 +53,36 @@ def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
 
 
+def screened(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split a table, without a shuffle, into the rows that may have a wanted key and the rest.
+
+    Only the first part has to be joined. It holds every match, nulls too, and the few other rows
+    that pass a Bloom filter of the keys. The filter's size is bounded, so with tens of millions of
+    keys more rows pass. ``wanted`` is read several times, so it should be stored or cached.
+    """
+    if table.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        # Equal values of different types hash differently.
+        return table, table.limit(0)
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    slot = F.pmod(key_hash, min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_WORDS))
+    places = (F.shiftrightunsigned(key_hash, 58 - 6 * n) % 64 for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = materialize(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_word")))
+    probed = table.join(F.broadcast(words), slot == F.col("_slot"), "left")
+    passes = F.zeroifnull("_word").bitwiseAND(mask) == mask
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
+def candidates(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a table for an inner or semi join, so that rows without a match are not shuffled."""
+    if fits_broadcast(wanted) or fits_broadcast(table):
+        return table
+    return screened(table, wanted, keys)[0]
+
+
 def within_key_ranges(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Keep at least the rows whose key is wanted, by a filter that lets a scan skip most files.
 

@@ -7,7 +7,7 @@ from rowgate.functions.hashing import checksum_term
 from rowgate.operators.checks import check_unique, enforce, tally
 from rowgate.operators.dimensions import daily_versions, validity_ranges
 from rowgate.operators.duplicates import conflicting_keys
-from rowgate.operators.joins import as_of_join, narrowed, spread_join
+from rowgate.operators.joins import as_of_join, candidates, narrowed, spread_join
 from rowgate.operators.profiling import first_rows
 from rowgate.plans.layers import MONTH, TRUSTED, commit_if, split_sales
 from rowgate.plans.refresh import replace_layers
@@ -111,7 +111,8 @@ def _changed_sales(trusted: DataFrame, stale: DataFrame) -> DataFrame:
     attributes = F.struct(*ATTRIBUTES.values())
     kind = F.when(F.col(KNOWN), "changed").otherwise("resolved")
     sales = trusted.withColumns({"stored": attributes, "change_kind": kind})
-    renewed = spread_join(sales.drop(*ATTRIBUTES.values(), KNOWN), stale, ["customer_id"], "inner")
+    sales = candidates(sales.drop(*ATTRIBUTES.values(), KNOWN), stale, ["customer_id"])
+    renewed = spread_join(sales, stale, ["customer_id"], "inner")
     return renewed.where(attributes != F.col("stored")).drop("stored")
 
 

@@ -15,8 +15,9 @@ from rowgate.functions.grading import BLOCKING, CRITICAL, DEFAULT_LIMITS, PASSIN
 from rowgate.functions.periods import month_label
 from rowgate.operators.checks import QualityError
 from rowgate.operators.health import audit_split
+from rowgate.operators.joins import fits_broadcast
 from rowgate.operators.rules import Rule, split
-from rowgate.plans.sales import classify_sales, enrich_sales
+from rowgate.plans.sales import classify_sales, current_versions, enrich_sales
 from rowgate.sources.lake import Draft, Lake
 from rowgate.sources.layout import Table
 
@@ -32,12 +33,16 @@ logger = logging.getLogger("rowgate")
 
 @dataclass(frozen=True)
 class Layers:
-    """An input and the two layers made of it. ``before_join`` is trusted before enrichment."""
+    """An input and the two layers made of it. ``before_join`` is trusted before enrichment.
+
+    ``shuffled`` says that enrichment deals trusted out over even tasks, which can then write it.
+    """
 
     source: DataFrame
     trusted: DataFrame
     quarantine: DataFrame
     before_join: DataFrame | None = None
+    shuffled: bool = False
 
     def tables(self, partition_by: str | None = None) -> dict[str, DataFrame]:
         """Name the layers for a lake, adding the sale month if they are partitioned by it."""
@@ -49,7 +54,9 @@ class Layers:
 
     def append_to(self, draft: Draft, partition_by: str | None = None) -> "Layers":
         """Write both layers, and return them as read back from storage."""
-        return replace(self, **draft.append(self.tables(partition_by), partition_by))
+        tables, in_place = self.tables(partition_by), [TRUSTED] if self.shuffled else []
+        stored = draft.append(tables, partition_by, in_place=in_place)
+        return replace(self, **stored, shuffled=False)
 
     def rows(self) -> DataFrame:
         """Return both layers as one table, in which trusted rows have no reason."""
@@ -94,7 +101,9 @@ def split_sales(
     valid, rejected = split(classify_sales(sales, rules))
     if versions is None:
         return Layers(sales, valid, rejected)
-    return Layers(sales, enrich_sales(valid, versions, mark_known), rejected, before_join=valid)
+    trusted = enrich_sales(valid, versions, mark_known)
+    shuffled = not (fits_broadcast(current_versions(versions)) or fits_broadcast(valid))
+    return Layers(sales, trusted, rejected, before_join=valid, shuffled=shuffled)
 
 
 def both_layers(lake: Lake | Draft) -> DataFrame:

@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.operators.joins import fits_broadcast, spread_join
+from rowgate.operators.joins import candidates, fits_broadcast, screened, spread_join
 from rowgate.session import side_by_side
 from rowgate.sources import catalog, files
 from rowgate.sources.layout import Table, folder_of, partition_of
@@ -39,9 +39,18 @@ def _laid_out(rows: DataFrame, partition_by: str | None, sort_by: str | None = N
 def _joined_in_layout(
     stored: DataFrame, other: DataFrame, keys: Sequence[str], how: str, partition_by: str | None
 ) -> DataFrame:
-    """Join stored rows for writing again. A broadcast leaves them in place and needs no shuffle."""
-    joined = spread_join(stored, other, keys, how, null_safe=True)
-    return joined if fits_broadcast(other) else _laid_out(joined, partition_by)
+    """Join stored rows for writing again, as ``left`` or ``left_anti``.
+
+    A broadcast leaves them all in place. Without one, only those that may match are shuffled.
+    """
+    if fits_broadcast(other):
+        return spread_join(stored, other, keys, how, null_safe=True)
+    near, unmatched = screened(stored, other, keys)
+    joined = spread_join(near, other, keys, how, null_safe=True)
+    if how == "left_anti":
+        # Each task is left with a few rows, too few for files of their own.
+        joined = _laid_out(joined, partition_by)
+    return unmatched.unionByName(joined, allowMissingColumns=True)
 
 
 def _tables_in(log: Mapping[str, Any]) -> dict[str, Table]:
@@ -161,15 +170,18 @@ class Draft:
         rows: Mapping[str, DataFrame],
         partition_by: str | None = None,
         sort_by: str | None = None,
+        in_place: Collection[str] = (),
     ) -> dict[str, DataFrame]:
         """Add rows to the named tables, and return the added rows as read back from storage.
 
-        Files that are sorted by a column let a lookup of its values skip most of them.
+        Files that are sorted by a column let a lookup of its values skip most of them. Tables
+        named ``in_place`` are written as their rows lie, in one file per task and partition.
         """
-        writes = (
-            partial(self._write, name, _laid_out(df, partition_by, sort_by), partition_by)
+        laid_out = {
+            name: df if name in in_place else _laid_out(df, partition_by, sort_by)
             for name, df in rows.items()
-        )
+        }
+        writes = (partial(self._write, name, df, partition_by) for name, df in laid_out.items())
         return dict(zip(rows, side_by_side(self._lake.spark, *writes)))
 
     def upsert(
@@ -286,7 +298,7 @@ class Draft:
         if not table or not table.folders:
             return {}
         file = table.file().alias("_file"), F.col("_metadata.file_size").alias("_bytes")
-        stored = self.read(name).select(*keys.columns, *file)
+        stored = candidates(self.read(name).select(*keys.columns, *file), keys, keys.columns)
         matches = spread_join(stored, keys, keys.columns, "left_semi", null_safe=True)
         return dict(matches.select("_file", "_bytes").distinct().collect())
 
