@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowgate.functions.periods import month_label, month_start, time_slot
 from rowgate.operators.checks import tally
 from rowgate.operators.dimensions import latest_per_key
-from rowgate.operators.joins import measured, narrowed, spread_join
+from rowgate.operators.joins import candidates, measured, narrowed, spread_join
 from rowgate.operators.ordered import running_minimum
 from rowgate.operators.rules import REASON, Rule
 from rowgate.plans.layers import (
@@ -78,8 +78,9 @@ def _not_yet_applied(latest: DataFrame, stored: DataFrame) -> DataFrame:
     marks = latest.select("sale_id", *CORRECTION_ORDER, F.lit("").alias("origin")).limit(0)
     delivery = [column for column in reversed(DELIVERY) if column in stored.columns]
     marked = stored.unionByName(marks, allowMissingColumns=True).select(*marks.columns, *delivery)
+    ids = latest.select("sale_id")
     held = (
-        spread_join(marked, latest.select("sale_id"), ["sale_id"], "left_semi")
+        spread_join(candidates(marked, ids, ["sale_id"]), ids, ["sale_id"], "left_semi")
         .groupBy("sale_id")
         .agg(
             F.count("*").alias("stored_rows"),

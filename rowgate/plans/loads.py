@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.periods import month_range
-from rowgate.operators.joins import measured, spread_join
+from rowgate.operators.joins import fits_broadcast, measured, screened, spread_join
 from rowgate.operators.rules import REASON, Rule, not_null
 from rowgate.plans.corrections import merge_corrections
 from rowgate.plans.layers import (
@@ -45,13 +45,25 @@ def _corrected_rows(draft: Draft) -> DataFrame | None:
     return None
 
 
+def _delivered_in(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Keep the sales of the given deliveries, adding what is noted about these.
+
+    Both layers and the audit read the result, so a join that shuffles is run once and stored.
+    """
+    rows = spread_join(sales, deliveries, DELIVERY, "inner", null_safe=True)
+    return rows if fits_broadcast(deliveries) else materialize(rows)
+
+
 def _not_superseded(sales: DataFrame, corrected: DataFrame | None) -> tuple[DataFrame, int]:
     """Leave out the sales that a stored correction stands for, and count them."""
     if corrected is None:
         return sales, 0
     ids = measured(corrected.select("sale_id"))
-    superseded = spread_join(sales.select("sale_id"), ids, ["sale_id"], "left_semi").count()
-    return spread_join(sales, ids, ["sale_id"], "left_anti"), superseded
+    near, uncorrected = sales, sales.limit(0)
+    if not fits_broadcast(ids):
+        near, uncorrected = screened(sales, ids, ["sale_id"])
+    superseded = spread_join(near.select("sale_id"), ids, ["sale_id"], "left_semi").count()
+    return spread_join(near, ids, ["sale_id"], "left_anti").unionByName(uncorrected), superseded
 
 
 def load_new_sales(
@@ -89,8 +101,7 @@ def load_new_sales(
     # The time filter lets the scan skip the files of earlier loads.
     is_recent = F.col("arrived_at") >= F.lit(earliest).cast("timestamp_ntz")
     recent = sales.where(is_recent | F.isnull("arrived_at"))
-    arrived = spread_join(recent, new, DELIVERY, "inner", null_safe=True)
-    rows, superseded = _not_superseded(arrived, _corrected_rows(draft))
+    rows, superseded = _not_superseded(_delivered_in(recent, new), _corrected_rows(draft))
     stored = split_sales(rows, versions, rules).append_to(draft, partition_by)
     return close_load(draft, stored, superseded_rows=superseded)
 
@@ -113,7 +124,7 @@ def backfill(
     first, last = (F.lit(f"{month}-01").cast("date") for month in (first_month, last_month))
     rows = sales.where(F.col("sale_date").between(first, F.last_day(last)))
     if (loaded := loaded_deliveries(draft)) is not None:
-        rows = spread_join(rows, loaded, DELIVERY, "inner", null_safe=True)
+        rows = _delivered_in(rows, loaded)
     corrected = _corrected_rows(draft)
     rows, superseded = _not_superseded(rows, corrected)
     if corrected is not None:

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgate.operators import joins
+from rowgate.plans.corrections import merge_corrections
 from rowgate.plans.customers import reenrich
-from rowgate.plans.layers import MONTH, TRUSTED, split_sales
+from rowgate.plans.layers import MONTH, TRUSTED, both_layers, split_sales
+from rowgate.plans.loads import backfill, load_new_sales
 from rowgate.plans.refresh import replace_layers
 from rowgate.sources.lake import Draft
-from tests.support import frame, plan_of, sale, tuples, version
+from tests.support import correction, frame, plan_of, sale, tuples, version
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -88,3 +90,19 @@ def test_reenriching_joins_little_more_than_the_changed_sales(
     assert 10 <= max(rows for _, rows in joined_rows) < ROWS / 10
     assert tuples(changed, "sale_id", "customer_city") == [(n, "Eastmoor") for n in range(10)]
     assert tuples(lake.read(TRUSTED)) == tuples(split_sales(sales, versions).tables(MONTH)[TRUSTED])
+
+
+def test_only_corrected_sales_are_joined_by_id_through_a_lifecycle(spark, lake, sales, joined_rows):
+    late = sales.withColumns({"sale_id": F.col("sale_id") + ROWS, "source_file": F.lit("late.csv")})
+    corrected, delivered = range(0, 2 * ROWS, 100), sales.union(late)
+    fixes = frame(spark, "sale_corrections", [correction(n, n, total="4.00") for n in corrected])
+    replace_layers(lake, split_sales(sales), MONTH)
+    merge_corrections(lake, fixes)
+    no_versions = frame(spark, "customer_versions", [])
+    loaded = load_new_sales(lake, delivered, no_versions, partition_by=MONTH)
+    rebuilt = backfill(lake, delivered, "2025-01", "2025-03")
+    assert (loaded.log["superseded_rows"], rebuilt.log["superseded_rows"]) == (6, 12)
+    assert max(rows for keys, rows in joined_rows if keys == ["sale_id"]) < ROWS / 10
+    assert tuples(both_layers(lake), "sale_id", "total_amount") == [
+        (n, 4 if n in corrected else 10) for n in range(2 * ROWS)
+    ]
