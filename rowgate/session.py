@@ -1,9 +1,11 @@
 """The Spark session: the settings that the jobs expect, its shared folder and its threads."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +25,9 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_lent_settings: list[tuple[SparkSession, str]] = []
+_settings_lock = Lock()
+
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master, memory and partition counts come from ``spark-submit``."""
@@ -30,6 +35,27 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the block, unless the session has its own.
+
+    Blocks may overlap in several threads. The last one to end takes the value back.
+    """
+    loan = spark, key
+    with _settings_lock:
+        if is_lent := loan in _lent_settings or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            _lent_settings.append(loan)
+    try:
+        yield
+    finally:
+        if is_lent:
+            with _settings_lock:
+                _lent_settings.remove(loan)
+                if loan not in _lent_settings:
+                    spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate tables, which every executor must be able to reach.
 

@@ -22,13 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.operators.joins import candidates, fits_broadcast, screened, spread_join
-from rowgate.session import side_by_side
+from rowgate.session import default_setting, side_by_side
 from rowgate.sources import catalog, files
 from rowgate.sources.layout import Table, folder_of, partition_of
 from rowgate.sources.scratch import scratch_folder
 
 LOGS = "logs"
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file buffers one row group, so these two bound what a writing task holds.
+_OPEN_FILES = 32
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def _laid_out(rows: DataFrame, partition_by: str | None, sort_by: str | None = None) -> DataFrame:
     """Gather a partition's rows into few files, yet split a hot partition over many tasks."""
@@ -53,6 +58,16 @@ def _joined_in_layout(
     return unmatched.unionByName(joined, allowMissingColumns=True)
 
 
+def _write_partitions(rows: DataFrame, partition_by: str, path: str) -> None:
+    """Stream rows into an open file per partition; by default a task first sorts all its rows.
+
+    Only a task that meets more partitions than it may open sorts the rest, spilling as needed.
+    """
+    writer = rows.write.partitionBy(partition_by).option("parquet.block.size", _ROW_GROUP_BYTES)
+    with default_setting(rows.sparkSession, OPEN_WRITERS, str(_OPEN_FILES)):
+        writer.parquet(path)
+
+
 def _tables_in(log: Mapping[str, Any]) -> dict[str, Table]:
     return {name: Table(**table) for name, table in log["tables"].items()}
 
@@ -266,7 +281,7 @@ class Draft:
         path = f"{location}/{write_id}"
         if partition_by:
             rows = rows.select(*rows.drop(partition_by).columns, partition_by)
-            rows.write.partitionBy(partition_by).parquet(path)
+            _write_partitions(rows, partition_by, path)
             partitions = files.names_matching(spark, f"{path}/{partition_by}=*")
             written = [f"{write_id}/{partition}" for partition in partitions]
         else:

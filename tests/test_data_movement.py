@@ -4,8 +4,10 @@ import sys
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rowgate import session
 from rowgate.operators import joins
 from rowgate.plans.corrections import merge_corrections
 from rowgate.plans.customers import reenrich
@@ -13,7 +15,7 @@ from rowgate.plans.layers import MONTH, TRUSTED, both_layers, split_sales
 from rowgate.plans.loads import backfill, load_new_sales
 from rowgate.plans.refresh import replace_layers
 from rowgate.sources.lake import Draft
-from tests.support import correction, frame, plan_of, sale, tuples, version
+from tests.support import correction, frame, plan_of, publish, sale, tuples, version
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -106,3 +108,40 @@ def test_only_corrected_sales_are_joined_by_id_through_a_lifecycle(spark, lake,
     assert tuples(both_layers(lake), "sale_id", "total_amount") == [
         (n, 4 if n in corrected else 10) for n in range(2 * ROWS)
     ]
+
+
+@pytest.mark.parametrize("partitions", [3, 40])
+def test_a_partitioned_merge_plans_no_sort_of_the_rows_it_writes(
+    spark, lake, monkeypatch, partitions
+):
+    rows = spark.range(ROWS).withColumn("month", (F.col("id") % partitions).cast("string"))
+    probe, plans, parquet = f"write_probe_{partitions}", [], DataFrameWriter.parquet
+    rows.limit(0).write.partitionBy("month").saveAsTable(probe)
+
+    def write_plan():
+        return spark.sql(f"EXPLAIN INSERT INTO {probe} SELECT id, string(id) FROM range(9)").first()
+
+    def note(writer, path):
+        if lake.location("t") in path:
+            plans.append(write_plan())
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note)
+    publish(lake, rows, "month")
+    moved, draft = rows.where("id < 50").withColumn("month", F.lit("new")), lake.draft()
+    draft.upsert({"t": moved}, moved.select("id"), "month")
+    assert ["Sort" in row.plan for row in [*plans, write_plan()]] == [False, False, True]
+    assert tuples(draft.read("t")) == tuples(moved.union(rows.where("id >= 50")))
+
+
+def test_a_default_setting_outlasts_overlapping_blocks_and_yields_to_the_session(spark):
+    key = "spark.rowgate.example"
+    first, second = (session.default_setting(spark, key, "lent") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "lent"
+    assert spark.conf.get(key, None) is None
+    with session.default_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
